@@ -2,13 +2,16 @@
 
 Rounds are reduced to distinct states (occupancy mask, sorted tray) -- equal
 boards with equal trays give equal answers -- and the states are spread by a
-hash shuffle before the CPU-heavy expansion.  The first placement is a join to
-the broadcast placement table (bounded by the piece catalogue).  The second
-piece loops over at most 64 placement masks inside the row (``exists`` /
-``aggregate``), and whether the third piece fits anywhere is one closed-form
-expression (nine shifted ANDs), so the fan-out never becomes rows.  Lines are
-cleared after every placement: full rows and columns empty together, nothing
-falls.
+hash shuffle before the CPU-heavy expansion.  Placements expand as rows: the
+first by joining the broadcast placement table (bounded by the piece
+catalogue), the second by exploding the next piece's placement masks, both in
+whole-stage codegen with each intermediate mask materialised once.  Whether
+the last piece fits anywhere is one closed-form expression (nine shifted ANDs),
+so the third level never becomes rows.  Partial aggregation folds the second
+level back to one row per first placement before any shuffle.
+
+Lines are cleared after every placement: full rows and columns empty together,
+nothing falls.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.bits import band, bor, popcount
-from strata.functions.boards import fit_positions, fits_anywhere, full_lines
+from strata.functions.bits import COL0, ROW0, band, bnot, bor, popcount, shl, shr
+from strata.functions.boards import fit_positions
 from strata.operators.moves import R
 from strata.operators.pieces import piece_struct, placements
 
@@ -28,6 +31,30 @@ def _fits(m: Column, q: Column) -> Column:
     return band(m, q) == 0
 
 
+def with_cleared(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out`` (``src`` with its full rows and columns emptied) and
+    ``out``_lines (how many lines were full).  ``src`` must be a column."""
+    m = F.col(src)
+    r = m
+    for k in range(1, 8):
+        r = band(r, shr(m, k))
+    c = m
+    for k in range(1, 8):
+        c = band(c, shr(m, 8 * k))
+    df = df.withColumn(f"{out}_r", band(r, COL0)).withColumn(f"{out}_c", band(c, ROW0))
+    rows_full = bor(*[shl(F.col(f"{out}_r"), k) for k in range(8)])
+    cols_full = bor(*[shl(F.col(f"{out}_c"), 8 * k) for k in range(8)])
+    return (df.withColumn(out, band(m, bnot(bor(rows_full, cols_full))))
+            .withColumn(f"{out}_rows", popcount(F.col(f"{out}_r")).cast("int"))
+            .withColumn(f"{out}_cols", popcount(F.col(f"{out}_c")).cast("int"))
+            .withColumn(f"{out}_lines", F.col(f"{out}_rows") + F.col(f"{out}_cols"))
+            .drop(f"{out}_r", f"{out}_c"))
+
+
+def dim_select(dims: DataFrame) -> DataFrame:
+    return dims.select("piece_id", "cells", "valid", *[f"o{i}" for i in range(1, 10)], "masks")
+
+
 def valid_rounds(rollup: DataFrame) -> DataFrame:
     """Rounds whose opening board and tray passed validation, with the tray key."""
     return rollup.where(F.col("validity") == 1).select(
@@ -44,37 +71,40 @@ def search_states(rounds: DataFrame, dims: DataFrame) -> DataFrame:
     return st.select(*STATE, F.array("p0", "p1", "p2").alias("pieces"))
 
 
-def dim_select(dims: DataFrame) -> DataFrame:
-    return dims.select("piece_id", "cells", "valid", *[f"o{i}" for i in range(1, 10)], "masks")
-
-
 def first_placements(states: DataFrame, distinct_pieces: bool = False) -> DataFrame:
-    """Every legal first placement: the chosen slot's piece, the other two pieces
-    (in tray order) and the board after placing and clearing."""
+    """Every legal first placement: slot i, its piece, the other two pieces (in
+    tray order) and the board m1 after placing and clearing."""
     ex = states.select(*STATE, F.posexplode("pieces").alias("i", "pc"), "pieces")
     if distinct_pieces:
         prev_id = F.when(F.col("i") > 0, F.get("pieces", F.col("i") - 1)["piece_id"])
         ex = ex.where(prev_id.isNull() | (prev_id != F.col("pc")["piece_id"]))
     others = F.filter("pieces", lambda x, j: j != F.col("i"))
-    ex = ex.select(*STATE, "i", "pc", F.get(others, 0).alias("a"), F.get(others, 1).alias("b"),
-                   F.explode(F.col("pc")["masks"]).alias("q"))
-    ex = ex.where(_fits(F.col("board_mask"), F.col("q")))
-    fl = full_lines(bor(F.col("board_mask"), F.col("q")))
-    return ex.select("*", fl["next"].alias("m1"), (fl["rows"] + fl["cols"]).alias("lines1"))
-
-
-def _then_fits(m1: Column, x: Column, y: Column) -> Column:
-    """Some placement of x on m1 leaves room for y somewhere."""
-    return F.exists(x["masks"], lambda q: _fits(m1, q) & fits_anywhere(full_lines(bor(m1, q))["next"], y))
+    ex = ex.select(*STATE, "i", F.col("pc")["piece_id"].alias("pid"), F.get(others, 0).alias("a"),
+                   F.get(others, 1).alias("b"), F.explode(F.col("pc")["masks"]).alias("q"))
+    ex = ex.where(_fits(F.col("board_mask"), F.col("q"))).withColumn("m1_raw", bor(F.col("board_mask"), F.col("q")))
+    return with_cleared(ex, "m1_raw", "m1")
+
+
+def second_placements(l1: DataFrame, both_orders: bool, distinct_orders: bool = False) -> DataFrame:
+    """Every legal second placement after each first one, for the order (a, b)
+    and, when asked, (b, a): ``x`` is placed, ``y`` is the piece left."""
+    orders = [F.struct(F.col("a").alias("x"), F.col("b").alias("y"))]
+    if both_orders:
+        orders.append(F.struct(F.col("b").alias("x"), F.col("a").alias("y")))
+    ex = l1.withColumn("_o", F.explode(F.array(*orders)))
+    if distinct_orders:
+        ex = ex.where((F.col("_o")["x"]["piece_id"] != F.col("_o")["y"]["piece_id"]) | (F.col("_o")["x"] == F.col("a")))
+    ex = ex.select("*", F.col("_o")["y"].alias("y"), F.explode(F.col("_o")["x"]["masks"]).alias("q2")).drop("_o")
+    ex = ex.where(_fits(F.col("m1"), F.col("q2"))).withColumn("m2_raw", bor(F.col("m1"), F.col("q2")))
+    return with_cleared(ex, "m2_raw", "m2")
 
 
 def solvability(states: DataFrame) -> DataFrame:
     """(state, solvable 0/1): some order and placement of all three pieces."""
-    l1 = first_placements(states, distinct_pieces=True).select(*STATE, "m1", "a", "b").dropDuplicates(
-        STATE + ["m1", "a"])
-    a, b, m1 = F.col("a"), F.col("b"), F.col("m1")
-    ok = _then_fits(m1, a, b) | ((a["piece_id"] != b["piece_id"]) & _then_fits(m1, b, a))
-    got = l1.groupBy(*STATE).agg(F.max(ok.cast("int")).alias("solvable"))
+    l1 = first_placements(states, distinct_pieces=True).dropDuplicates(STATE + ["pid", "m1"])
+    l2 = second_placements(l1, both_orders=True, distinct_orders=True)
+    ok = fit_positions(F.col("m2"), F.col("y")) != 0
+    got = l2.groupBy(*STATE).agg(F.max(ok.cast("int")).alias("solvable"))
     return states.select(*STATE).join(got, STATE, "left").select(
         *STATE, F.coalesce("solvable", F.lit(0)).alias("solvable"))
 
@@ -82,37 +112,36 @@ def solvability(states: DataFrame) -> DataFrame:
 def solution_count(states: DataFrame, cap: int = 10) -> DataFrame:
     """(state, solutions): complete placement sequences over distinct piece orders, capped."""
     l1 = first_placements(states, distinct_pieces=True)
-    a, b, m1 = F.col("a"), F.col("b"), F.col("m1")
-
-    def seqs(x: Column, y: Column) -> Column:
-        return F.aggregate(
-            x["masks"], F.lit(0).cast("bigint"),
-            lambda acc, q: acc + F.when(_fits(m1, q), popcount(fit_positions(full_lines(bor(m1, q))["next"], y))).otherwise(F.lit(0)).cast("bigint"),
-        )
-
-    n = seqs(a, b) + F.when(a["piece_id"] != b["piece_id"], seqs(b, a)).otherwise(F.lit(0).cast("bigint"))
-    got = l1.groupBy(*STATE).agg(F.sum(n).alias("n"))
+    l2 = second_placements(l1, both_orders=True, distinct_orders=True)
+    n = popcount(fit_positions(F.col("m2"), F.col("y")))
+    got = l2.groupBy(*STATE).agg(F.sum(n).alias("n"))
     return states.select(*STATE).join(got, STATE, "left").select(
         *STATE, F.least(F.coalesce("n", F.lit(0)), F.lit(cap)).cast("int").alias("solutions"))
 
 
 def clear_reachable(states: DataFrame) -> DataFrame:
-    """(state, reachable): some sequence of one to three pieces clears a line."""
+    """(state, reachable): some sequence of one to three pieces clears a line.
+
+    Later steps only follow placements that cleared nothing, so their boards are
+    plain unions; the last step tests the remaining piece's placement masks."""
     l1 = first_placements(states, distinct_pieces=True)
-    a, b = F.col("a"), F.col("b")
-    # Deeper steps only follow placements that cleared nothing, so the board is m | q.
-    m1 = bor(F.col("board_mask"), F.col("q"))
-
-    def reach(x: Column, y: Column) -> Column:
-        def second(q):
-            m2 = bor(m1, q)
-            return _fits(m1, q) & (full_lines(m2)["any"] | F.exists(y["masks"], lambda z: _fits(m2, z) & full_lines(bor(m2, z))["any"]))
-        return F.exists(x["masks"], second)
-
-    hit = (F.col("lines1") > 0) | reach(a, b) | ((a["piece_id"] != b["piece_id"]) & reach(b, a))
-    got = l1.groupBy(*STATE).agg(F.max(hit.cast("int")).alias("r"))
-    return states.select(*STATE).join(got, STATE, "left").select(
-        *STATE, (F.coalesce("r", F.lit(0)) == 1).alias("reachable"))
+    first = l1.groupBy(*STATE).agg(F.max((F.col("m1_lines") > 0).cast("int")).alias("r1"))
+    quiet = l1.where(F.col("m1_lines") == 0).dropDuplicates(STATE + ["pid", "m1"])
+    l2 = second_placements(quiet, both_orders=True, distinct_orders=True)
+    m2 = F.col("m2_raw")
+
+    def completes(z):
+        x = bor(m2, z)
+        r, c = x, x
+        for k in range(1, 8):
+            r = band(r, shr(x, k))
+            c = band(c, shr(x, 8 * k))
+        return _fits(m2, z) & ((band(r, COL0) != 0) | (band(c, ROW0) != 0))
+
+    hit = (F.col("m2_lines") > 0) | F.exists(F.col("y")["masks"], completes)
+    second = l2.groupBy(*STATE).agg(F.max(hit.cast("int")).alias("r2"))
+    out = states.select(*STATE).join(first, STATE, "left").join(second, STATE, "left")
+    return out.select(*STATE, ((F.coalesce("r1", F.lit(0)) + F.coalesce("r2", F.lit(0))) > 0).alias("reachable"))
 
 
 def death_rate(states: DataFrame) -> DataFrame:
@@ -123,43 +152,30 @@ def death_rate(states: DataFrame) -> DataFrame:
     placement with no alive path counts as exactly one dead.
     """
     l1 = first_placements(states)
-    m1 = F.col("m1")
-
-    def counts(x: Column, y: Column) -> Column:
-        zero = F.struct(F.lit(0).cast("bigint").alias("alive"), F.lit(0).cast("bigint").alias("dead"))
-
-        def step(acc, q):
-            ok = _fits(m1, q)
-            alive = ok & fits_anywhere(full_lines(bor(m1, q))["next"], y)
-            return F.struct(
-                (acc["alive"] + F.when(alive, 1).otherwise(0)).alias("alive"),
-                (acc["dead"] + F.when(ok & ~alive, 1).otherwise(0)).alias("dead"))
-
-        return F.aggregate(x["masks"], zero, step)
-
-    ab, ba = counts(F.col("a"), F.col("b")), counts(F.col("b"), F.col("a"))
-    per = l1.select(*STATE, (ab["alive"] + ba["alive"]).alias("al"), (ab["dead"] + ba["dead"]).alias("de"))
-    per = per.select(*STATE, F.col("al").alias("alive"),
-                     F.when(F.col("al") == 0, F.lit(1)).otherwise(F.col("de")).cast("bigint").alias("dead"))
+    l2 = second_placements(l1, both_orders=True)
+    alive = (fit_positions(F.col("m2"), F.col("y")) != 0).cast("bigint")
+    per_first = l2.groupBy(*STATE, "i", "q").agg(F.sum(alive).alias("al"), F.sum(1 - alive).alias("de"))
+    firsts = l1.select(*STATE, "i", "q").join(per_first, STATE + ["i", "q"], "left")
+    al, de = F.coalesce("al", F.lit(0)), F.coalesce("de", F.lit(0))
+    per = firsts.select(*STATE, al.alias("alive"), F.when(al == 0, F.lit(1)).otherwise(de).alias("dead"))
     got = per.groupBy(*STATE).agg(F.sum("dead").alias("dead"), F.sum("alive").alias("alive"))
     out = states.select(*STATE).join(got, STATE, "left")
-    dead, alive = F.coalesce("dead", F.lit(0)), F.coalesce("alive", F.lit(0))
+    dead, alv = F.coalesce("dead", F.lit(0)), F.coalesce("alive", F.lit(0))
     return out.select(
         *STATE,
-        F.when(dead + alive == 0, F.lit(100.0)).otherwise(F.round(dead * 100.0 / (dead + alive), 4)).alias("rate"),
-        dead.cast("bigint").alias("dead"), alive.cast("bigint").alias("alive"))
+        F.when(dead + alv == 0, F.lit(100.0)).otherwise(F.round(dead * 100.0 / (dead + alv), 4)).alias("rate"),
+        dead.cast("bigint").alias("dead"), alv.cast("bigint").alias("alive"))
 
 
 def best_clears(rounds: DataFrame, dims: DataFrame) -> DataFrame:
     """(mask, piece_id, best_lines): most lines one placement of the piece clears."""
     pairs = rounds.select("board_mask", F.explode("opening_tray").alias("piece_id")).distinct()
-    ps = F.broadcast(piece_struct(dim_select(dims)))
-    j = pairs.join(ps, "piece_id", "left")
-    m = F.col("board_mask")
-    best = F.aggregate(
-        F.coalesce(F.col("piece")["masks"], F.array().cast("array<bigint>")), F.lit(0),
-        lambda acc, q: F.greatest(acc, F.when(_fits(m, q), full_lines(bor(m, q))["rows"] + full_lines(bor(m, q))["cols"]).otherwise(F.lit(0))))
-    return j.select("board_mask", "piece_id", best.cast("int").alias("best_lines"))
+    pl = F.broadcast(placements(dims).select("piece_id", "pmask"))
+    j = pairs.join(pl, "piece_id", "inner").where(_fits(F.col("board_mask"), F.col("pmask")))
+    j = with_cleared(j.withColumn("_raw", bor(F.col("board_mask"), F.col("pmask"))), "_raw", "_c")
+    got = j.groupBy("board_mask", "piece_id").agg(F.max("_c_lines").alias("best_lines"))
+    return pairs.join(got, ["board_mask", "piece_id"], "left").select(
+        "board_mask", "piece_id", F.coalesce("best_lines", F.lit(0)).cast("int").alias("best_lines"))
 
 
 def legal_placements(rounds: DataFrame, dims: DataFrame, outcomes: bool = False) -> DataFrame:
@@ -167,12 +183,11 @@ def legal_placements(rounds: DataFrame, dims: DataFrame, outcomes: bool = False)
     slots = rounds.select(*R, "board_mask", F.posexplode("opening_tray").alias("slot", "piece_id"))
     pl = F.broadcast(placements(dims))
     j = slots.join(pl, "piece_id", "inner").where(_fits(F.col("board_mask"), F.col("pmask")))
-    cols = [*R, "slot", "piece_id", "row", "col"]
     if not outcomes:
-        return j.select(*cols)
-    fl = full_lines(bor(F.col("board_mask"), F.col("pmask")))
-    return j.select(*R, "slot", "row", "col", fl["next"].alias("next_mask"),
-                    fl["rows"].alias("rows_cleared"), fl["cols"].alias("cols_cleared"))
+        return j.select(*R, F.col("slot").cast("int"), "piece_id", "row", "col")
+    j = with_cleared(j.withColumn("_raw", bor(F.col("board_mask"), F.col("pmask"))), "_raw", "nx")
+    return j.select(*R, F.col("slot").cast("int"), "row", "col", F.col("nx").alias("next_mask"),
+                    F.col("nx_rows").alias("rows_cleared"), F.col("nx_cols").alias("cols_cleared"))
 
 
 def per_round(rollup: DataFrame, table: DataFrame) -> DataFrame:
