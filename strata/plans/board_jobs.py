@@ -138,3 +138,10 @@ def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(*R, boards.complexity(m).alias("complexity"), reg["empty_regions"].alias("empty_regions"),
                     edg["exposed"].alias("exposed"), cor["concave"].alias("concave"), F.col("solvable").cast("int"),
                     F.coalesce("death_rate", F.lit(100.0)).alias("death_rate"), F.col("best_lines").cast("int"))
+
+
+def round_death_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability that each held-out round ends its game."""
+    from strata.operators import model
+    t = Telemetry(spark, data_dir)
+    return model.round_death_model(t.rollup, t.dims)
