@@ -10,8 +10,9 @@ from strata.functions.events import game_keys, parse_payload, payload_ok, utc_da
 
 
 def dedup_game_events(raw: DataFrame) -> DataFrame:
-    """The earliest-arriving copy of each event (smallest dt, hour)."""
-    w = Window.partitionBy("uuid").orderBy("dt", "hour")
+    """The earliest-arriving copy of each event (smallest dt, hour; ties by
+    client time, so the choice is deterministic even for inconsistent copies)."""
+    w = Window.partitionBy("uuid").orderBy("dt", "hour", "event_timestamp")
     first = raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return first.select("uuid", "distinct_id", "event_name", "properties", "event_timestamp", "dt", "hour")
 

@@ -112,7 +112,7 @@ FROM names n CROSS JOIN grid g
 LEFT JOIN counts c ON c.table_name = n.table_name AND c.dt = g.dt AND c.hour = g.hour"""
 
 LATE_ARRIVAL_SQL = """
-WITH first AS (SELECT * FROM game_events QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY dt, hour) = 1),
+WITH first AS (SELECT * FROM game_events QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY dt, hour, event_timestamp) = 1),
 d AS (SELECT CAST(make_timestamp(event_timestamp * 1000) AS DATE) AS event_day, CAST(dt AS DATE) AS arrival FROM first),
 c AS (SELECT event_day, CAST(arrival - event_day AS INTEGER) AS late_days, count(*) AS events FROM d GROUP BY ALL)
 SELECT event_day, late_days, events,
