@@ -61,9 +61,20 @@ def valid_rounds(rollup: DataFrame) -> DataFrame:
         *R, "board_mask", "opening_tray", F.sort_array("opening_tray").alias("tray_key"))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread CPU-heavy rows over ``spark.sql.shuffle.partitions`` tasks.
+
+    Adaptive execution sizes partitions by bytes, and a few bytes of state can
+    expand into thousands of rows of work, so the count is set explicitly (an
+    explicit count is never coalesced)."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def search_states(rounds: DataFrame, dims: DataFrame) -> DataFrame:
-    """Distinct (mask, sorted three-piece tray) states with the three piece structs."""
-    st = rounds.where(F.size("tray_key") == 3).select(*STATE).distinct()
+    """Distinct (mask, sorted three-piece tray) states with the three piece
+    structs, spread by hash before the expansion."""
+    st = spread(rounds.where(F.size("tray_key") == 3).select(*STATE).distinct(), STATE)
     ps = F.broadcast(piece_struct(dim_select(dims)))
     for i in range(3):
         p = ps.select(F.col("piece_id").alias(f"_id{i}"), F.col("piece").alias(f"p{i}"))
