@@ -1,36 +1,46 @@
 """Game-grain tables: game-end detail, per-game rollups of rounds and events,
 and the game table that joins them.
 
-Every input is grouped on the game key G, so the joins are between frames
-already hash-partitioned on G; player dimensions join on (player, day).
+Game events are hash-partitioned once on the internal game key and reduced in
+one aggregate (latest game end, in-game ads, lifecycle); round totals come from
+the round rollup, which is partitioned on the same key, so joining them is a
+co-partitioned join with no further shuffle.  Only the player snapshot join
+(player, day) shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions.events import json_text_list, utc_date_of_ts
-from strata.operators.moves import G, R, distinct_within, parsed_events
+from strata.functions.events import utc_date_of_ts
+from strata.operators.moves import G, GK, decoded_keys, distinct_within, parsed_events
+
+GAME_EVENTS = (
+    config.GAME_END_EVENT, config.GAME_END_STATS_EVENT, config.REVIVE_EVENT, config.REVIVE_CLICK_EVENT,
+    config.START_EVENT, *config.MEDIATION_REVENUE_EVENTS, config.BANNER_REVENUE_EVENT, config.AD_SHOW_EVENT,
+)
+AD_EVENTS = (*config.MEDIATION_REVENUE_EVENTS, config.BANNER_REVENUE_EVENT, config.AD_SHOW_EVENT)
+LIFECYCLE_EVENTS = (config.GAME_END_STATS_EVENT, config.REVIVE_EVENT, config.REVIVE_CLICK_EVENT, config.START_EVENT)
+HARD_TRAY = [config.HARD_PUZZLE] * 3
 
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.round(F.try_divide(num.cast("double"), den.cast("double")), 4)
 
 
-def game_detail(raw: DataFrame) -> DataFrame:
-    """One row per game with a parsable game_end event; the latest wins."""
-    ev = parsed_events(raw, [config.GAME_END_EVENT]).where(F.col("parsed"))
-    w = Window.partitionBy(*G).orderBy(F.col("event_ms").desc(), F.col("uuid").desc())
-    ev = ev.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    p = F.col("p")
+def game_event_rollup(raw: DataFrame) -> DataFrame:
+    """Per game (internal key): the latest parsable game end, in-game ad views,
+    revenue and requests, and lifecycle fields, in one aggregate."""
+    ev = distinct_within(parsed_events(raw, GAME_EVENTS), GK)
+    p, name = F.col("p"), F.col("event_name")
+    order = F.struct("event_ms", "uuid")
+    end = (name == config.GAME_END_EVENT) & F.col("parsed")
     game_time = p["game_time"].try_cast("double")
-    end_ts = F.timestamp_millis("event_ms")
-    return ev.select(
-        *G,
+    detail = F.struct(
         F.timestamp_micros(F.col("event_ms") * 1000 - F.round(game_time * 1_000_000).cast("bigint")).alias("start_ts"),
-        end_ts.alias("end_ts"),
+        F.timestamp_millis("event_ms").alias("end_ts"),
         p["game_time"].try_cast("bigint").alias("game_seconds"),
         F.col("round_id").alias("final_round"),
         p["score"].try_cast("bigint").alias("score"),
@@ -38,10 +48,61 @@ def game_detail(raw: DataFrame) -> DataFrame:
         p["revice_success_cnt"].try_cast("int").alias("revives"),
         p["is_solvable"].try_cast("int").alias("is_solvable"),
         p["ABStatus"].alias("ab_status"),
-        "os", "country",
+        F.col("os"), F.col("country"),
         p["travel_id"].try_cast("int").alias("travel_id"),
         p["travel_lv"].try_cast("int").alias("travel_lv"),
     )
+    keyed = F.col("game_id").isNotNull()
+    fmt = F.lower(F.trim(p["adFormat"]))
+    med = name.isin(list(config.MEDIATION_REVENUE_EVENTS)) & keyed
+    banner = (name == config.BANNER_REVENUE_EVENT) & keyed
+    show = (name == config.AD_SHOW_EVENT) & keyed
+    rev = F.coalesce(p["revenue"].try_cast("double"), F.lit(0.0))
+    ad_type = p["adType"].try_cast("int")
+    lo, hi = config.INTERSTITIAL_AD_TYPES
+    inter, rewarded = med & (fmt == "inter"), med & (fmt == "rewarded")
+    stats = name == config.GAME_END_STATS_EVENT
+    agg = ev.groupBy(*GK).agg(
+        F.max_by(detail, F.when(end, order)).alias("_d"),
+        F.count_if(inter).alias("inter_views"),
+        F.count_if(rewarded).alias("rewarded_views"),
+        F.count_if(banner).alias("banner_views"),
+        F.sum(F.when(inter, rev).otherwise(0.0)).alias("inter_revenue"),
+        F.sum(F.when(rewarded, rev).otherwise(0.0)).alias("rewarded_revenue"),
+        F.sum(F.when(banner, rev).otherwise(0.0)).alias("banner_revenue"),
+        F.count_if(show & (ad_type >= lo) & (ad_type < hi)).alias("inter_requests"),
+        F.count_if(show & (ad_type >= config.REWARDED_AD_TYPE_MIN)).alias("rewarded_requests"),
+        F.max((med | banner | show).cast("int")).alias("_has_ad"),
+        F.max_by(p["RealTime"].try_cast("bigint"), F.when(stats, order)).alias("real_time"),
+        F.max_by(p["weight"].try_cast("double"), F.when(stats, order)).alias("end_weight"),
+        F.sort_array(F.collect_set(F.when(name == config.REVIVE_EVENT, F.col("round_id")))).alias("revive_rounds"),
+        F.count_if(name == config.REVIVE_CLICK_EVENT).alias("revive_clicks"),
+        F.max_by(p["matrix"], F.when(name == config.START_EVENT, order)).alias("opening_board"),
+        F.max(name.isin(list(LIFECYCLE_EVENTS)).cast("int")).alias("_has_life"),
+    )
+    return agg.select(*decoded_keys(), *[c for c in agg.columns if c != "player_id"])
+
+
+DETAIL_COLUMNS = ["start_ts", "end_ts", "game_seconds", "final_round", "score", "max_combo", "revives",
+                  "is_solvable", "ab_status", "os", "country", "travel_id", "travel_lv"]
+
+
+def game_detail(events: DataFrame) -> DataFrame:
+    """One row per game with a parsable game_end event; the latest wins."""
+    d = events.where(F.col("_d").isNotNull())
+    return d.select(*G, "_g", "_m", *[F.col("_d")[c].alias(c) for c in DETAIL_COLUMNS])
+
+
+def game_ad_revenue(events: DataFrame) -> DataFrame:
+    return events.where(F.col("_has_ad") == 1).select(
+        *G, "inter_views", "rewarded_views", "banner_views", "inter_revenue", "rewarded_revenue",
+        "banner_revenue", "inter_requests", "rewarded_requests")
+
+
+def game_lifecycle(events: DataFrame) -> DataFrame:
+    return events.where(F.col("_has_life") == 1).select(
+        *G, "real_time", "end_weight", F.coalesce("revive_rounds", F.array().cast("array<int>")).alias("revive_rounds"),
+        "revive_clicks", "opening_board")
 
 
 def game_rollup(rounds: DataFrame) -> DataFrame:
@@ -57,9 +118,9 @@ def game_rollup(rounds: DataFrame) -> DataFrame:
             F.coalesce("slot_order", F.lit("")).alias("slot_order"),
         ).alias("e"),
     )
-    hard = F.array(*[F.lit(config.HARD_PUZZLE)] * 3)
+    hard = F.array(*[F.lit(x) for x in HARD_TRAY])
     orders = ["012", "021", "102", "120", "201", "210"]
-    agg = rounds.groupBy(*G).agg(
+    agg = rounds.groupBy(*GK).agg(
         F.count(F.lit(1)).alias("rounds"),
         F.sum("moves").alias("moves"), F.sum("lines").alias("lines"), F.sum("clears").alias("clears"),
         F.sum("combo_moves").alias("combo_moves"), F.sum("clear_combo_moves").alias("clear_combo_moves"),
@@ -71,8 +132,8 @@ def game_rollup(rounds: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.when(F.col("actual") == hard, F.col("round_id")))).alias("hard_rounds"),
     )
     return agg.select(
-        *G, "rounds", "moves", "lines", "clears", "combo_moves", "clear_combo_moves", "streaks", "multi",
-        *[f"o{o}" for o in orders],
+        *decoded_keys(), "_g", "_m", "rounds", "moves", "lines", "clears", "combo_moves", "clear_combo_moves",
+        "streaks", "multi", *[f"o{o}" for o in orders],
         F.transform("_tl", lambda x: x["e"]).alias("timeline"),
         "last_round",
         F.col("_final")["opening_tray"].alias("final_tray"),
@@ -86,87 +147,41 @@ def game_rollup(rounds: DataFrame) -> DataFrame:
     )
 
 
-def game_ad_revenue(raw: DataFrame) -> DataFrame:
-    """In-game ad views, revenue and requests per game."""
-    kinds = list(config.MEDIATION_REVENUE_EVENTS) + [config.BANNER_REVENUE_EVENT, config.AD_SHOW_EVENT]
-    ev = parsed_events(raw, kinds).where(F.col("game_id").isNotNull())
-    ev = distinct_within(ev, G)
-    p = F.col("p")
-    fmt = F.lower(F.trim(p["adFormat"]))
-    med = F.col("event_name").isin(list(config.MEDIATION_REVENUE_EVENTS))
-    banner = F.col("event_name") == config.BANNER_REVENUE_EVENT
-    show = F.col("event_name") == config.AD_SHOW_EVENT
-    rev = F.coalesce(p["revenue"].try_cast("double"), F.lit(0.0))
-    ad_type = p["adType"].try_cast("int")
-    lo, hi = config.INTERSTITIAL_AD_TYPES
-    inter, rewarded = med & (fmt == "inter"), med & (fmt == "rewarded")
-    return ev.groupBy(*G).agg(
-        F.count_if(inter).alias("inter_views"),
-        F.count_if(rewarded).alias("rewarded_views"),
-        F.count_if(banner).alias("banner_views"),
-        F.sum(F.when(inter, rev).otherwise(0.0)).alias("inter_revenue"),
-        F.sum(F.when(rewarded, rev).otherwise(0.0)).alias("rewarded_revenue"),
-        F.sum(F.when(banner, rev).otherwise(0.0)).alias("banner_revenue"),
-        F.count_if(show & (ad_type >= lo) & (ad_type < hi)).alias("inter_requests"),
-        F.count_if(show & (ad_type >= config.REWARDED_AD_TYPE_MIN)).alias("rewarded_requests"),
-    )
-
-
-def game_lifecycle(raw: DataFrame) -> DataFrame:
-    """Real play time, end weight, revived rounds, revive clicks and opening board."""
-    kinds = [config.GAME_END_STATS_EVENT, config.REVIVE_EVENT, config.REVIVE_CLICK_EVENT, config.START_EVENT]
-    ev = distinct_within(parsed_events(raw, kinds), G)
-    p = F.col("p")
-    name = F.col("event_name")
-    order = F.struct("event_ms", "uuid")
-    end = name == config.GAME_END_STATS_EVENT
-    return ev.groupBy(*G).agg(
-        F.max_by(p["RealTime"].try_cast("bigint"), F.when(end, order)).alias("real_time"),
-        F.max_by(p["weight"].try_cast("double"), F.when(end, order)).alias("end_weight"),
-        F.sort_array(F.collect_set(F.when(name == config.REVIVE_EVENT, F.col("round_id")))).alias("revive_rounds"),
-        F.count_if(name == config.REVIVE_CLICK_EVENT).alias("revive_clicks"),
-        F.max_by(p["matrix"], F.when(name == config.START_EVENT, order)).alias("opening_board"),
-    )
-
-
 def death_reason(final_actual: Column, is_solvable: Column) -> Column:
-    hard = F.array(*[F.lit(config.HARD_PUZZLE)] * 3)
+    hard = F.array(*[F.lit(x) for x in HARD_TRAY])
     return (F.when(F.coalesce(final_actual == hard, F.lit(False)), F.lit(1))
             .when(F.coalesce(is_solvable == 1, F.lit(False)), F.lit(2))
             .otherwise(F.lit(-1)))
 
 
-def game_fact(detail: DataFrame, round_table: DataFrame, games: DataFrame, revenue: DataFrame,
-              lifecycle: DataFrame, snapshot: DataFrame) -> DataFrame:
+def game_fact(events: DataFrame, round_table: DataFrame, games: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each ended game with round totals, slot-order count, final tray, ad revenue,
     real play time, the player's latest arm at the end day, and the death reason.
 
-    ``round_table`` is the round fact (rounds and lines), ``games`` the game rollup
-    (final tray and strategies)."""
-    rt = round_table.groupBy(*G).agg(
+    ``events`` is the game event rollup, ``round_table`` the round fact and
+    ``games`` the game rollup; all three are keyed and partitioned on the
+    internal game key."""
+    rt = round_table.groupBy(*GK).agg(
         F.count(F.lit(1)).alias("rt_rounds"), F.sum("lines").alias("rt_lines"),
         F.count_if(F.col("slot_order") == "012").alias("rt_012"),
         F.max_by("opening_tray", "round_id").alias("rt_final_tray"))
-    eq = lambda a, b: [a[k].eqNullSafe(b[k]) for k in G]
-    d = detail.alias("d")
-    j = (d.join(rt.alias("t"), eq(d, rt), "left")
-         .join(games.select(*G, "final_actual").alias("g"), eq(d, games), "left")
-         .join(revenue.alias("v"), eq(d, revenue), "left")
-         .join(lifecycle.select(*G, "real_time").alias("l"), eq(d, lifecycle), "left"))
-    j = j.select(
-        *[F.col(f"d.{k}").alias(k) for k in G],
-        F.coalesce("t.rt_rounds", F.lit(0)).cast("bigint").alias("rounds"),
-        F.coalesce("t.rt_lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("t.rt_012", F.lit(0)).cast("bigint").alias("order_012"),
-        F.col("t.rt_final_tray").alias("final_tray"),
-        F.coalesce("v.inter_views", F.lit(0)).cast("bigint").alias("inter_views"),
-        F.coalesce("v.rewarded_views", F.lit(0)).cast("bigint").alias("rewarded_views"),
-        F.coalesce("v.inter_revenue", F.lit(0.0)).alias("inter_revenue"),
-        F.coalesce("v.rewarded_revenue", F.lit(0.0)).alias("rewarded_revenue"),
-        F.coalesce("v.banner_revenue", F.lit(0.0)).alias("banner_revenue"),
-        F.col("l.real_time"),
-        death_reason(F.col("g.final_actual"), F.col("d.is_solvable")).alias("death_reason"),
-        F.date_format(utc_date_of_ts(F.col("d.end_ts")), "yyyy-MM-dd").alias("_day"),
+    d = game_detail(events).join(rt, GK, "left").join(
+        events.select(*GK, "inter_views", "rewarded_views", "inter_revenue", "rewarded_revenue", "banner_revenue",
+                      "real_time"), GK, "left").join(games.select(*GK, "final_actual"), GK, "left")
+    j = d.select(
+        *G,
+        F.coalesce("rt_rounds", F.lit(0)).cast("bigint").alias("rounds"),
+        F.coalesce("rt_lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("rt_012", F.lit(0)).cast("bigint").alias("order_012"),
+        F.col("rt_final_tray").alias("final_tray"),
+        F.coalesce("inter_views", F.lit(0)).cast("bigint").alias("inter_views"),
+        F.coalesce("rewarded_views", F.lit(0)).cast("bigint").alias("rewarded_views"),
+        F.coalesce("inter_revenue", F.lit(0.0)).alias("inter_revenue"),
+        F.coalesce("rewarded_revenue", F.lit(0.0)).alias("rewarded_revenue"),
+        F.coalesce("banner_revenue", F.lit(0.0)).alias("banner_revenue"),
+        F.col("real_time"),
+        death_reason(F.col("final_actual"), F.col("is_solvable")).alias("death_reason"),
+        F.date_format(utc_date_of_ts(F.col("end_ts")), "yyyy-MM-dd").alias("_day"),
     )
     s = snapshot.select(F.col("distinct_id").alias("_pid"), F.col("dt").alias("_sday"), "latest_arm")
     j = j.join(s, (j["player_id"] == s["_pid"]) & (j["_day"] == s["_sday"]), "left")

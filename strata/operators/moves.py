@@ -22,6 +22,36 @@ from strata.functions.events import (
 
 G = ["player_id", "game_id", "game_mode"]
 R = G + ["round_id"]
+# Internal non-null copies of the keys (NULL becomes a sentinel) used for
+# partitioning, grouping and joining: plain-column equality keeps the game-key
+# partitioning reusable, where null-safe equality would force a reshuffle.
+GK = ["player_id", "_g", "_m"]
+RK = GK + ["_r"]
+NULL_LONG = -(1 << 63)
+NULL_INT = -(1 << 31)
+
+SEQUENCE_EVENTS = (config.MOVE_EVENT, config.START_EVENT)
+ROUND_SIDE_EVENTS = (config.DEAL_EVENT, config.REVIVE_OFFER_EVENT, config.REVIVE_CLICK_EVENT, config.REVIVE_EVENT)
+
+
+def key_columns(df: DataFrame) -> DataFrame:
+    """Add the internal non-null key copies _g, _m and _r."""
+    return (df.withColumn("_g", F.coalesce(F.col("game_id"), F.lit(NULL_LONG)))
+            .withColumn("_m", F.coalesce(F.col("game_mode"), F.lit(NULL_INT)))
+            .withColumn("_r", F.coalesce(F.col("round_id"), F.lit(NULL_INT))))
+
+
+def decoded_keys() -> list[Column]:
+    """The public key columns from the internal ones."""
+    return [
+        F.col("player_id"),
+        F.when(F.col("_g") != NULL_LONG, F.col("_g")).alias("game_id"),
+        F.when(F.col("_m") != NULL_INT, F.col("_m")).alias("game_mode"),
+    ]
+
+
+def decoded_round() -> Column:
+    return F.when(F.col("_r") != NULL_INT, F.col("_r")).alias("round_id")
 
 
 def parsed_events(raw: DataFrame, events=None) -> DataFrame:
@@ -29,7 +59,7 @@ def parsed_events(raw: DataFrame, events=None) -> DataFrame:
     df = raw if events is None else raw.where(F.col("event_name").isin(list(events)))
     df = df.withColumn("p", parse_payload(F.col("properties")))
     df = with_game_keys(df).withColumn("parsed", payload_ok(F.col("p")))
-    return df.withColumn("event_ms", F.col("event_timestamp"))
+    return key_columns(df.withColumn("event_ms", F.col("event_timestamp")))
 
 
 def distinct_within(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,9 +84,10 @@ def move_fields(df: DataFrame) -> DataFrame:
     clean = json_text_list(p["clean"])
     position = json_text_list(p["position"])
     return df.select(
-        "uuid", "player_id", "game_id", "game_mode", "round_id", "event_name", "event_ms",
+        "uuid", "player_id", "game_id", "game_mode", "round_id", "_g", "_m", "_r", "event_name", "event_ms",
         "dt", "hour", "parsed", "os", "country",
         (F.col("event_name") == config.MOVE_EVENT).alias("is_move"),
+        F.col("event_name").isin(list(SEQUENCE_EVENTS)).alias("is_seq"),
         p["matrix"].alias("board"),
         clean.alias("cleared"),
         F.when(clean.isNotNull(), F.size(clean)).otherwise(F.lit(0)).alias("lines"),
@@ -76,18 +107,22 @@ def move_fields(df: DataFrame) -> DataFrame:
         p["gain_score_per_done"].try_cast("bigint").alias("move_score"),
         p["travel_id"].try_cast("int").alias("travel_id"),
         p["travel_lv"].try_cast("int").alias("travel_lv"),
+        p["cost_time"].try_cast("bigint").alias("cost_time"),
     )
 
 
-def move_sequence(raw: DataFrame, dims: DataFrame | None = None) -> DataFrame:
+def move_sequence(raw: DataFrame, dims: DataFrame | None = None, side_events=()) -> DataFrame:
     """Moves and start events of each game in (event time, uuid) order with
     neighbour context, clear flags, rule score, timing, combo state and move number.
 
-    ``dims`` is the piece dimension (for piece cells); without it piece_cells is NULL.
+    ``side_events`` (such as deals and revives) ride along in the same single
+    shuffle on the game key; they sit in window partitions of their own and are
+    only read by the round rollup.  ``dims`` is the piece dimension (for piece
+    cells); without it piece_cells is NULL.
     """
-    ev = parsed_events(raw, [config.MOVE_EVENT, config.START_EVENT])
-    seq = move_fields(distinct_within(ev, G))
-    w = Window.partitionBy(*G).orderBy("event_ms", "uuid")
+    ev = parsed_events(raw, list(SEQUENCE_EVENTS) + list(side_events))
+    seq = move_fields(distinct_within(ev, GK))
+    w = Window.partitionBy(*GK, "is_seq").orderBy("event_ms", "uuid")
     is_clear = F.col("is_move") & (F.col("lines") > 0)
     combo = F.coalesce(F.col("combo_cnt"), F.lit(-1))
     seq = seq.withColumn("is_clear", is_clear).withColumn("k0", F.when(F.col("is_move"), combo).otherwise(F.lit(-1)))
@@ -117,7 +152,7 @@ def move_sequence(raw: DataFrame, dims: DataFrame | None = None) -> DataFrame:
         F.lag("board").over(w).alias("board_before"),
         combo_state.alias("combo_state"),
     )
-    wr = Window.partitionBy(*R, "is_move").orderBy("event_ms", "uuid")
+    wr = Window.partitionBy(*RK, "is_move").orderBy("event_ms", "uuid")
     seq = seq.withColumn("move_no", F.when(F.col("is_move"), F.row_number().over(wr)))
     if dims is not None:
         cells = dims.select(F.col("piece_id"), F.col("cells").alias("piece_cells"))
@@ -148,13 +183,14 @@ def move_sequence(raw: DataFrame, dims: DataFrame | None = None) -> DataFrame:
     )
 
 
-def valid_moves(seq: DataFrame) -> DataFrame:
-    """Moves with an earlier row in the game and a strictly later time, with the
-    game-level flags and whole-game and running totals over valid moves only."""
-    v = seq.where(F.col("is_move") & F.col("gap_ok"))
-    wg = Window.partitionBy(*G)
-    wr = Window.partitionBy(*R)
-    run = Window.partitionBy(*G).orderBy("event_ms", "uuid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def with_validity(seq: DataFrame) -> DataFrame:
+    """Flag valid moves (an earlier row in the game and a strictly later time)
+    and add game-level flags and whole-game and running totals computed over
+    valid moves only; other rows keep their own window partitions."""
+    v = seq.withColumn("valid", F.col("is_move") & F.col("gap_ok"))
+    wg = Window.partitionBy(*GK, "valid")
+    wr = Window.partitionBy(*RK, "valid")
+    run = Window.partitionBy(*GK, "valid").orderBy("event_ms", "uuid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     clears = F.col("is_clear").cast("bigint")
     score = F.coalesce(F.col("rule_score"), F.lit(0)).cast("bigint")
     secs = F.coalesce(F.col("gap_s"), F.lit(0.0))
@@ -173,6 +209,11 @@ def valid_moves(seq: DataFrame) -> DataFrame:
     ).withColumn("score_before", F.col("run_score") - F.coalesce(F.col("rule_score"), F.lit(0)))
 
 
+def valid_moves(seq: DataFrame) -> DataFrame:
+    """Valid moves with their game-level flags and totals."""
+    return with_validity(seq).where("valid")
+
+
 def move_fact(seq: DataFrame) -> DataFrame:
     """One row per valid move with its clears, score, timing, combo state, piece
     size, board complexity and game-level flags and totals."""

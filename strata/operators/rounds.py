@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from strata import config
 from strata.functions import boards
 from strata.functions.events import json_text_list, utc_date_of_ts
-from strata.operators.moves import G, R, distinct_within, parsed_events, valid_moves
+from strata.operators.moves import (
+    G, NULL_INT, R, RK, decoded_keys, decoded_round, distinct_within, parsed_events, with_validity,
+)
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -38,50 +40,70 @@ def opening_tray_text(tray_text: Column, piece: Column) -> Column:
 
 
 def round_rollup(seq: DataFrame) -> DataFrame:
-    """Every per-round measure of the valid moves, in one aggregate."""
-    v = valid_moves(seq)
-    first = F.col("move_no") == 1
+    """Every per-round measure in one aggregate over the game-keyed frame.
+
+    Move measures count valid moves only; deal and revive events riding in the
+    same frame (see ``move_sequence``) give the round's latest deal and its
+    revive and offer counts, revives being assigned to the round before in
+    endless mode.  Grouping on the internal round key reuses the one shuffle on
+    the game key, so the round table needs no join to its side tables.
+    """
+    v = with_validity(seq)
+    name = F.col("event_name")
+    is_revive_kind = name.isin(config.REVIVE_OFFER_EVENT, config.REVIVE_CLICK_EVENT, config.REVIVE_EVENT)
+    shifted = F.when((F.col("_m") == config.MODE_ENDLESS) & (F.col("_r") != -1) & (F.col("_r") != NULL_INT),
+                     F.col("_r") - 1).otherwise(F.col("_r"))
+    v = v.withColumn("_r", F.when(is_revive_kind, shifted).otherwise(F.col("_r")))
+    ok = F.col("valid")
+    first = ok & (F.col("move_no") == 1)
 
     def at_first(c: Column) -> Column:
         return F.first(F.when(first, c), ignorenulls=True)
 
-    ordered = F.sort_array(F.collect_list(F.struct(
+    def when_ok(c: Column) -> Column:
+        return F.when(ok, c)
+
+    deal = (name == config.DEAL_EVENT) & F.col("game_id").isNotNull()
+    ordered = F.sort_array(F.collect_list(when_ok(F.struct(
         F.col("slot"), F.col("move_no"), F.col("color"), F.col("weight"),
-        F.col("piece_cells"), F.col("position"))))
-    by_move = F.sort_array(F.collect_list(F.struct(F.col("move_no"), F.col("slot"))))
-    agg = v.groupBy(*R).agg(
-        F.count(F.lit(1)).alias("moves"),
-        F.count_if(F.col("is_clear")).alias("clears"),
-        F.sum(F.col("lines").cast("bigint")).alias("lines"),
-        F.sum(F.col("rule_score").cast("bigint")).alias("rule_score"),
-        F.sum("think_s").alias("think_s"),
-        F.count_if(F.col("board_empty")).alias("empty_boards"),
-        F.avg("lines").alias("mean_lines"),
-        F.min("prev_ts").alias("round_start"),
-        F.max("move_ts").alias("round_end"),
-        F.min("move_ts").alias("first_move_ts"),
-        F.max("lines").alias("max_lines_in_move"),
-        F.count_if(F.col("combo_state")).alias("combo_moves"),
-        F.count_if(F.col("combo_state") & F.col("is_clear")).alias("clear_combo_moves"),
-        F.count_if(F.col("is_clear") & (F.col("combo_cnt") == 1)).alias("streaks"),
-        F.count_if(F.col("lines") > 1).alias("multi"),
-        F.count_if(F.col("combo_cnt") == 5).alias("m5"),
-        F.count_if(F.col("combo_cnt") == 10).alias("m10"),
-        F.count_if(F.col("combo_cnt") == 15).alias("m15"),
+        F.col("piece_cells"), F.col("position")))))
+    by_move = F.sort_array(F.collect_list(when_ok(F.struct(F.col("move_no"), F.col("slot")))))
+    agg = v.groupBy(*RK).agg(
+        F.count_if(ok).alias("moves"),
+        F.count_if(ok & F.col("is_clear")).alias("clears"),
+        F.sum(when_ok(F.col("lines").cast("bigint"))).alias("lines"),
+        F.sum(when_ok(F.col("rule_score").cast("bigint"))).alias("rule_score"),
+        F.sum(when_ok(F.col("think_s"))).alias("think_s"),
+        F.count_if(ok & F.col("board_empty")).alias("empty_boards"),
+        F.avg(when_ok(F.col("lines"))).alias("mean_lines"),
+        F.min(when_ok(F.col("prev_ts"))).alias("round_start"),
+        F.max(when_ok(F.col("move_ts"))).alias("round_end"),
+        F.min(when_ok(F.col("move_ts"))).alias("first_move_ts"),
+        F.max(when_ok(F.col("lines"))).alias("max_lines_in_move"),
+        F.count_if(ok & F.col("combo_state")).alias("combo_moves"),
+        F.count_if(ok & F.col("combo_state") & F.col("is_clear")).alias("clear_combo_moves"),
+        F.count_if(ok & F.col("is_clear") & (F.col("combo_cnt") == 1)).alias("streaks"),
+        F.count_if(ok & (F.col("lines") > 1)).alias("multi"),
+        F.count_if(ok & (F.col("combo_cnt") == 5)).alias("m5"),
+        F.count_if(ok & (F.col("combo_cnt") == 10)).alias("m10"),
+        F.count_if(ok & (F.col("combo_cnt") == 15)).alias("m15"),
         ordered.alias("_lists"),
         by_move.alias("_order"),
-        F.max_by("weight", "move_no").alias("last_weight"),
-        F.max(F.col("is_final_round").cast("int")).alias("_final"),
+        F.max_by("weight", when_ok(F.col("move_no"))).alias("last_weight"),
+        F.max(when_ok(F.col("is_final_round").cast("int"))).alias("_final"),
         at_first(F.col("board_before")).alias("board_before"),
         at_first(F.col("planned")).alias("planned"),
         at_first(F.col("actual")).alias("actual"),
         at_first(opening_tray(F.col("tray"), F.col("piece_id"))).alias("opening_tray"),
         at_first(opening_tray_text(F.col("tray_text"), F.col("piece_id"))).alias("tray_text"),
         F.max(F.when(first, F.lit(1))).alias("_has_first"),
-    )
+        F.count_if(name == config.REVIVE_EVENT).alias("revives"),
+        F.count_if(name == config.REVIVE_OFFER_EVENT).alias("revive_offers"),
+        F.max_by(F.col("cost_time"), F.when(deal, F.struct("event_ms", "uuid"))).alias("deal_cost_time"),
+    ).where(F.col("moves") > 0)
     agg = agg.withColumn("tray_text", F.when(F.col("_has_first") == 1, F.col("tray_text")))
     return agg.select(
-        "*",
+        *decoded_keys(), decoded_round(), *[c for c in agg.columns if c != "player_id"],
         F.transform("_lists", lambda x: x["color"]).alias("colors"),
         F.transform("_lists", lambda x: x["weight"]).alias("weights"),
         F.transform("_lists", lambda x: x["piece_cells"]).alias("cells"),
@@ -161,35 +183,26 @@ def round_player_labels(rollup: DataFrame, snapshot: DataFrame) -> DataFrame:
     return j.select(*R, "game_way_type", "arms", "latest_arm", "is_sdk_sample")
 
 
-def round_fact(rollup: DataFrame, revives: DataFrame, deals: DataFrame, snapshot: DataFrame,
-               solvability: DataFrame) -> DataFrame:
+def round_fact(rollup: DataFrame, snapshot: DataFrame, solvability: DataFrame) -> DataFrame:
     """The round table: totals, opening tray, slot order, revive and deal details,
     sample flag, validity and (for endless-mode final or revived rounds) solvability.
 
-    ``solvability`` maps (board_mask, tray key) to a flag; see operators.search.
+    ``rollup`` must come from a frame carrying deal and revive events;
+    ``solvability`` maps (board_mask, tray key) to a flag (see operators.search).
     """
-    keys_eq = lambda a, b: [a[k].eqNullSafe(b[k]) for k in R]
-    base = rollup.alias("r")
-    rv = revives.select(*R, "revives", F.col("offers").alias("revive_offers")).alias("v")
-    dl = deals.select(*R, F.col("cost_time").alias("deal_cost_time")).alias("d")
-    j = base.join(rv, keys_eq(base, rv), "left").join(dl, keys_eq(base, dl), "left")
-    j = j.select(
-        *[F.col(f"r.{k}").alias(k) for k in R],
-        F.col("r.moves").cast("int").alias("moves"), F.col("r.lines"), F.col("r.round_start"),
-        F.col("r.round_end"), F.col("r.opening_tray"), F.col("r.slot_order"),
-        F.coalesce(F.col("v.revives"), F.lit(0)).alias("revives"),
-        F.coalesce(F.col("v.revive_offers"), F.lit(0)).alias("revive_offers"),
-        F.col("d.deal_cost_time"), F.col("r.validity"), F.col("r.board_mask"), F.col("r.is_final"),
-        F.date_format(utc_date_of_ts(F.col("r.round_start")), "yyyy-MM-dd").alias("_day"),
+    j = rollup.select(
+        *R, "_g", "_m", "_r", F.col("moves").cast("int").alias("moves"), "lines", "round_start", "round_end",
+        "opening_tray", "slot_order", "revives", "revive_offers", "deal_cost_time", "validity", "board_mask",
+        "is_final", F.date_format(utc_date_of_ts(F.col("round_start")), "yyyy-MM-dd").alias("_day"),
     )
     flags = snapshot.select(F.col("distinct_id").alias("_pid"), F.col("dt").alias("_sday"), "is_sdk_sample")
     j = j.join(flags, (j["player_id"] == flags["_pid"]) & (j["_day"] == flags["_sday"]), "left")
     needs = (F.col("game_mode") == config.MODE_ENDLESS) & (F.col("is_final") | (F.col("revives") > 0))
     j = j.withColumn("_tray_key", F.sort_array("opening_tray"))
-    s = solvability.select(F.col("board_mask").alias("_m"), F.col("tray_key").alias("_t"), F.col("solvable").alias("_s"))
-    j = j.join(s, (j["board_mask"] == s["_m"]) & (j["_tray_key"] == s["_t"]), "left")
+    s = solvability.select(F.col("board_mask").alias("_m_"), F.col("tray_key").alias("_t"), F.col("solvable").alias("_s"))
+    j = j.join(s, (j["board_mask"] == s["_m_"]) & (j["_tray_key"] == s["_t"]), "left")
     return j.select(
-        *R, "moves", "lines", "round_start", "round_end", "opening_tray", "slot_order",
+        *R, "_g", "_m", "_r", "moves", "lines", "round_start", "round_end", "opening_tray", "slot_order",
         F.col("revives").cast("bigint").alias("revives"),
         F.col("revive_offers").cast("bigint").alias("revive_offers"),
         "deal_cost_time", "is_sdk_sample", F.col("validity").cast("int").alias("validity"),

@@ -123,7 +123,7 @@ def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features, solvability, death rate and best single-piece clear."""
     from strata.plans.telemetry_jobs import round_fact_frame
     t = Telemetry(spark, data_dir)
-    rf = round_fact_frame(t).where((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("validity") == 1)
+    rf = round_fact_frame(t).drop("_g", "_m", "_r").where((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("validity") == 1)
                                    & F.col("solvable").isNotNull())
     r = t.rollup.select(*R, "board_mask", F.sort_array("opening_tray").alias("tray_key"), "opening_tray")
     sel = rf.select(*R, "solvable").join(r, R, "inner")

@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import moves, pieces, rounds, search
+from strata.operators import games, moves, pieces, rounds, search
 from strata.sources.tables import read_table
 
 
@@ -37,9 +37,18 @@ class Telemetry:
     def sequence(self) -> DataFrame:
         return moves.move_sequence(self.raw, self.dims)
 
+    @cached_property
+    def round_sequence(self) -> DataFrame:
+        """The move sequence with deal and revive events riding in the same shuffle."""
+        return moves.move_sequence(self.raw, self.dims, side_events=moves.ROUND_SIDE_EVENTS)
+
     @cached_property
     def rollup(self) -> DataFrame:
-        return rounds.round_rollup(self.sequence)
+        return rounds.round_rollup(self.round_sequence)
+
+    @cached_property
+    def game_events(self) -> DataFrame:
+        return games.game_event_rollup(self.raw)
 
     @cached_property
     def snapshot(self) -> DataFrame:

@@ -142,9 +142,11 @@ def _write_day_tables(t: Telemetry, base: str, keep_games: DataFrame | None = No
         return df.join(keep_games, [df[k].eqNullSafe(keep_games[k]) for k in G], "left_semi")
 
     mf = restrict(moves.move_fact(t.sequence)).withColumn("day", F.date_format(F.to_date("move_ts"), "yyyy-MM-dd"))
-    rt = restrict(telemetry_jobs.round_fact_frame(t))
-    gd = restrict(games.game_detail(t.raw)).withColumn("day", F.date_format(F.to_date("end_ts"), "yyyy-MM-dd"))
-    gf = restrict(telemetry_jobs.game_fact_frame(t, rt))
+    rt_full = telemetry_jobs.round_fact_frame(t)
+    rt = restrict(rt_full.drop("_g", "_m", "_r"))
+    gd = restrict(games.game_detail(t.game_events).drop("_g", "_m")).withColumn(
+        "day", F.date_format(F.to_date("end_ts"), "yyyy-MM-dd"))
+    gf = restrict(telemetry_jobs.game_fact_frame(t, rt_full))
     rv = restrict(t.revives).withColumn("day", F.lit(None).cast("string"))
     dl = restrict(t.deals).withColumn("day", F.date_format(F.to_date("deal_ts"), "yyyy-MM-dd"))
     for name, df in (("move_fact", mf), ("revive_rounds", rv), ("deal_rounds", dl), ("game_detail", gd),

@@ -49,9 +49,11 @@ def think_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_revenue_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    d = games.game_detail(t.raw)
-    r = games.game_ad_revenue(t.raw)
-    j = d.join(r, [d[k].eqNullSafe(r[k]) for k in G], "left")
+    ev = t.game_events
+    d = games.game_detail(ev)
+    r = ev.select(*[F.col(k).alias(f"_{k}") for k in ("_g", "_m")], "player_id", "inter_views", "rewarded_views",
+                  "banner_views", "inter_revenue", "rewarded_revenue", "banner_revenue").withColumnRenamed("player_id", "_p")
+    j = d.join(r, (d["player_id"] == r["_p"]) & (d["_g"] == r["__g"]) & (d["_m"] == r["__m"]), "left")
     views = (F.coalesce(r["inter_views"], F.lit(0)) + F.coalesce(r["rewarded_views"], F.lit(0))
              + F.coalesce(r["banner_views"], F.lit(0)))
     revenue = (F.coalesce(r["inter_revenue"], F.lit(0.0)) + F.coalesce(r["rewarded_revenue"], F.lit(0.0))
@@ -64,7 +66,7 @@ def game_revenue_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_game_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = games.game_detail(Telemetry(spark, data_dir).raw)
+    d = games.game_detail(Telemetry(spark, data_dir).game_events)
     day = utc_date_of_ts(F.col("end_ts"))
     return d.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("games"),
@@ -75,7 +77,7 @@ def player_game_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fact_with_detail(t: Telemetry) -> DataFrame:
     f = game_fact_frame(t)
-    d = games.game_detail(t.raw)
+    d = games.game_detail(t.game_events)
     return f.join(d.select(*G, "end_ts", "score", "revives", "travel_id", "travel_lv"),
                   [f[k].eqNullSafe(d[k]) for k in G], "inner").select(f["*"], "end_ts", "score", "revives",
                                                                      "travel_id", "travel_lv")

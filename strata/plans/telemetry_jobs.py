@@ -13,7 +13,7 @@ from strata import config
 from strata.functions.events import utc_date_of_ms
 from strata.operators import events as ev_ops
 from strata.operators import games, moves, rounds, search
-from strata.operators.moves import G, R
+from strata.operators.moves import G, GK, R
 from strata.plans.context import Telemetry
 
 
@@ -109,14 +109,17 @@ def player_day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_fact_frame(t: Telemetry) -> DataFrame:
-    needs = t.rollup.where((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("validity") == 1))
+    """The round table with its day and internal keys; solvability is searched
+    only for endless-mode rounds that are final or revived."""
+    needs = t.rollup.where((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("validity") == 1)
+                           & (F.col("is_final") | (F.col("revives") > 0)))
     states = search.search_states(search.valid_rounds(needs), t.dims)
     solv = search.solvability(states)
-    return rounds.round_fact(t.rollup, t.revives, t.deals, t.snapshot, solv)
+    return rounds.round_fact(t.rollup, t.snapshot, solv)
 
 
 def round_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return round_fact_frame(Telemetry(spark, data_dir)).drop("day")
+    return round_fact_frame(Telemetry(spark, data_dir)).drop("day", "_g", "_m", "_r")
 
 
 def _game_rollup(t: Telemetry) -> DataFrame:
@@ -145,30 +148,29 @@ def game_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return games.game_ad_revenue(Telemetry(spark, data_dir).raw)
+    return games.game_ad_revenue(Telemetry(spark, data_dir).game_events)
 
 
 def game_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return games.game_lifecycle(Telemetry(spark, data_dir).raw)
+    return games.game_lifecycle(Telemetry(spark, data_dir).game_events)
 
 
 def game_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = games.game_detail(Telemetry(spark, data_dir).raw)
-    return d.drop("travel_id", "travel_lv")
+    d = games.game_detail(Telemetry(spark, data_dir).game_events)
+    return d.drop("travel_id", "travel_lv", "_g", "_m")
 
 
 def game_death_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    d = games.game_detail(t.raw)
-    g = _game_rollup(t).select(*G, "final_actual")
-    j = d.join(g, [d[k].eqNullSafe(g[k]) for k in G], "left")
-    return j.select(*[d[k] for k in G], games.death_reason(F.col("final_actual"), F.col("is_solvable")).alias("death_reason"))
+    d = games.game_detail(t.game_events)
+    g = _game_rollup(t).select(*GK, "final_actual")
+    j = d.join(g, GK, "left")
+    return j.select(*G, games.death_reason(F.col("final_actual"), F.col("is_solvable")).alias("death_reason"))
 
 
 def game_fact_frame(t: Telemetry, round_table: DataFrame | None = None) -> DataFrame:
     rt = round_table if round_table is not None else round_fact_frame(t)
-    return games.game_fact(games.game_detail(t.raw), rt, _game_rollup(t), games.game_ad_revenue(t.raw),
-                           games.game_lifecycle(t.raw), t.snapshot)
+    return games.game_fact(t.game_events, rt, _game_rollup(t), t.snapshot)
 
 
 def game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +179,7 @@ def game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_games(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
     """The first n ended games by key, for dry runs of the game jobs."""
-    d = games.game_detail(Telemetry(spark, data_dir).raw).select(*G)
+    d = games.game_detail(Telemetry(spark, data_dir).game_events).select(*G)
     return d.orderBy(*[F.col(k).asc_nulls_first() for k in G]).limit(n)
 
 
