@@ -50,7 +50,8 @@ def serving_export(df: DataFrame, table_path: str, staging_path: str, dt: str, h
     finished partition into place, so readers see the old hour or the new one),
     and the served count must equal the staged count.  Rerunning replaces the
     hour, never appends to it.  Rows are written from the executors; nothing
-    passes through the Spark driver.
+    passes through the Spark driver.  The returned frame lists the hour's files
+    as served now; a later rerun replaces them, so read the table afresh then.
     """
     spark = df.sparkSession
     hour_rows = df.where((F.col("dt") == dt) & (F.col("hour") == hour))
