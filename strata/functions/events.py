@@ -12,6 +12,14 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 
+def first_copy_order() -> list[Column]:
+    """Total order choosing the first copy of an event: earliest arrival, then
+    client time, then a copy with a payload, so the choice never depends on
+    row order even when copies disagree."""
+    return [F.col("dt"), F.col("hour"), F.col("event_timestamp"), F.col("properties").asc_nulls_last(),
+            F.col("event_name").asc_nulls_last(), F.col("distinct_id").asc_nulls_last()]
+
+
 def parse_payload(text: Column) -> Column:
     """The payload struct: every key as text, plus the corrupt-record column."""
     return F.from_json(text, PAYLOAD)

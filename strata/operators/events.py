@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions.events import game_keys, parse_payload, payload_ok, utc_date_of_ms
+from strata.functions.events import first_copy_order, game_keys, parse_payload, payload_ok, utc_date_of_ms
 
 
 def dedup_game_events(raw: DataFrame) -> DataFrame:
     """The earliest-arriving copy of each event (smallest dt, hour; ties by
     client time, so the choice is deterministic even for inconsistent copies)."""
-    w = Window.partitionBy("uuid").orderBy("dt", "hour", "event_timestamp")
+    w = Window.partitionBy("uuid").orderBy(*first_copy_order())
     first = raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return first.select("uuid", "distinct_id", "event_name", "properties", "event_timestamp", "dt", "hour")
 
 
 def unify_platforms(raw: DataFrame) -> DataFrame:
     """One event schema for payload-only and promoted-column rows, with a platform."""
-    w = Window.partitionBy("uuid").orderBy("dt", "hour")
+    w = Window.partitionBy("uuid").orderBy(*first_copy_order())
     first = raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     p = parse_payload(F.col("properties"))
     keys = game_keys(F.col("game_id"), F.col("game_type"), F.col("round_id"), p)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata import config
 from strata.functions import boards
 from strata.functions.events import (
-    dominant, json_text_list, ms_to_ts, parse_payload, payload_ok, with_game_keys,
+    dominant, first_copy_order, json_text_list, ms_to_ts, parse_payload, payload_ok, with_game_keys,
 )
 
 G = ["player_id", "game_id", "game_mode"]
@@ -54,28 +54,30 @@ def decoded_round() -> Column:
     return F.when(F.col("_r") != NULL_INT, F.col("_r")).alias("round_id")
 
 
-def parsed_events(raw: DataFrame, events=None) -> DataFrame:
-    """Raw game events with the payload parsed once and the game keys typed."""
-    df = raw if events is None else raw.where(F.col("event_name").isin(list(events)))
+def first_copies(raw: DataFrame) -> DataFrame:
+    """One row per uuid: the earliest arrival (dt, hour), ties by client time.
+
+    Rows sharing a uuid are one event even when their contents differ, so this
+    runs over every event kind before any kind is selected.  It is a top-1 per
+    key (Catalyst adds a partial limit before the shuffle on uuid)."""
+    w = Window.partitionBy("uuid").orderBy(*first_copy_order())
+    return raw.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
+def parsed_events(raw: DataFrame, events=None, deduplicated: bool = False) -> DataFrame:
+    """Raw game events, one per uuid, with the payload parsed once and the game
+    keys typed; ``deduplicated`` says the input already holds first copies."""
+    df = raw if deduplicated else first_copies(raw)
+    df = df if events is None else df.where(F.col("event_name").isin(list(events)))
     df = df.withColumn("p", parse_payload(F.col("properties")))
     df = with_game_keys(df).withColumn("parsed", payload_ok(F.col("p")))
     return key_columns(df.withColumn("event_ms", F.col("event_timestamp")))
 
 
 def distinct_within(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one copy of each event (uuid), partitioned by ``keys``.
-
-    Copies of an event carry the same payload and so the same keys; after a
-    repartition on ``keys`` the duplicate check is partition-local and later
-    windows or aggregates on ``keys`` (or finer) need no further shuffle.
-    """
-    w = Window.partitionBy(*keys, "uuid").orderBy("dt", "hour")
-    return (
-        df.repartition(*keys)
-        .withColumn("_copy", F.row_number().over(w))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    """Partition first copies of events on ``keys`` (the game key), so later
+    windows, aggregates and joins on ``keys`` or finer need no further shuffle."""
+    return df.repartition(*keys)
 
 
 def move_fields(df: DataFrame) -> DataFrame:
@@ -231,8 +233,6 @@ def move_fact(seq: DataFrame) -> DataFrame:
 def parsed_moves(raw: DataFrame) -> DataFrame:
     """Typed move and game-start records, one per distinct uuid with a parsable payload."""
     ev = parsed_events(raw, [config.MOVE_EVENT, config.START_EVENT]).where(F.col("parsed"))
-    w = Window.partitionBy("uuid").orderBy("dt", "hour")
-    ev = ev.withColumn("_c", F.row_number().over(w)).where(F.col("_c") == 1)
     f = move_fields(ev)
     mv = F.col("is_move")
     return f.select(
@@ -253,8 +253,6 @@ def distinct_moves(raw: DataFrame, parsed_only: bool = True) -> DataFrame:
     ev = parsed_events(raw, [config.MOVE_EVENT])
     if parsed_only:
         ev = ev.where(F.col("parsed"))
-    w = Window.partitionBy("uuid").orderBy("dt", "hour")
-    ev = ev.withColumn("_c", F.row_number().over(w)).where(F.col("_c") == 1)
     return move_fields(ev)
 
 

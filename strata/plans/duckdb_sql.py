@@ -112,7 +112,7 @@ FROM names n CROSS JOIN grid g
 LEFT JOIN counts c ON c.table_name = n.table_name AND c.dt = g.dt AND c.hour = g.hour"""
 
 LATE_ARRIVAL_SQL = """
-WITH first AS (SELECT * FROM game_events QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY dt, hour, event_timestamp) = 1),
+WITH first AS (SELECT * FROM game_events QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY dt, hour, event_timestamp, properties NULLS LAST, event_name NULLS LAST, distinct_id NULLS LAST) = 1),
 d AS (SELECT CAST(make_timestamp(event_timestamp * 1000) AS DATE) AS event_day, CAST(dt AS DATE) AS arrival FROM first),
 c AS (SELECT event_day, CAST(arrival - event_day AS INTEGER) AS late_days, count(*) AS events FROM d GROUP BY ALL)
 SELECT event_day, late_days, events,
@@ -129,3 +129,71 @@ cc AS (SELECT dt, crid, count(*) AS clicks FROM c WHERE crid IS NOT NULL GROUP B
 r AS (SELECT *, row_number() OVER (PARTITION BY dt ORDER BY impressions DESC, crid) AS rank FROM ci)
 SELECT r.dt, CAST(r.rank AS INTEGER) AS rank, r.crid, r.impressions, coalesce(cc.clicks, 0) AS clicks, r.revenue
 FROM r LEFT JOIN cc ON cc.dt = r.dt AND cc.crid = r.crid WHERE r.rank <= 10"""
+
+# Client events with the payload checked and the game keys normalised: first of
+# promoted column, snake-case key, camel-case key; round text '<null>' is -1.
+_EVENTS = """
+WITH ev AS (
+  SELECT *, coalesce(json_valid(properties) AND starts_with(ltrim(properties), '{'), false) AS parsed
+  FROM game_events QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY dt, hour, event_timestamp, properties NULLS LAST, event_name NULLS LAST, distinct_id NULLS LAST) = 1
+), keyed AS (
+  SELECT *,
+    TRY_CAST(coalesce(game_id, CASE WHEN parsed THEN json_extract_string(properties, '$.game_id') END,
+                      CASE WHEN parsed THEN json_extract_string(properties, '$.gameId') END) AS BIGINT) AS g,
+    TRY_CAST(coalesce(game_type, CASE WHEN parsed THEN json_extract_string(properties, '$.game_type') END,
+                      CASE WHEN parsed THEN json_extract_string(properties, '$.GameType') END) AS INTEGER) AS m,
+    coalesce(round_id, CASE WHEN parsed THEN json_extract_string(properties, '$.round_id') END,
+             CASE WHEN parsed THEN json_extract_string(properties, '$.roundId') END) AS rtext
+  FROM ev
+), k AS (
+  SELECT *, CASE WHEN trim(rtext) = '<null>' THEN -1 ELSE TRY_CAST(rtext AS INTEGER) END AS r FROM keyed
+)"""
+
+MOVE_NUMBERS_SQL = _EVENTS + """
+SELECT uuid, distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id,
+       CAST(row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_timestamp, uuid) AS INTEGER) AS move_no
+FROM k WHERE event_name = 'game_touchend_block_done' AND g IS NOT NULL AND r IS NOT NULL"""
+
+MOVE_TIMING_SQL = _EVENTS + """, s AS (
+  SELECT uuid, event_name, event_timestamp,
+         TRY_CAST(CASE WHEN parsed THEN json_extract_string(properties, '$.last_click_time') END AS BIGINT) AS click,
+         lag(event_timestamp) OVER (PARTITION BY distinct_id, g, m ORDER BY event_timestamp, uuid) AS prev
+  FROM k WHERE event_name IN ('game_touchend_block_done', 'usr_data_game_start'))
+SELECT uuid, (event_timestamp - prev) / 1000.0 AS gap_s, (event_timestamp - click) / 1000.0 AS action_s,
+       (event_timestamp - prev) / 1000.0 - (event_timestamp - click) / 1000.0 AS think_s,
+       coalesce(event_timestamp > prev, false) AS valid
+FROM s WHERE event_name = 'game_touchend_block_done'"""
+
+DEAL_ROUNDS_SQL = _EVENTS + """
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id,
+       make_timestamp(event_timestamp * 1000) AS deal_ts,
+       TRY_CAST(CASE WHEN parsed THEN json_extract_string(properties, '$.cost_time') END AS BIGINT) AS cost_time,
+       TRY_CAST(CASE WHEN parsed THEN json_extract_string(properties, '$.downReason') END AS INTEGER) AS down_reason
+FROM k WHERE event_name = 'game_get_block_end' AND g IS NOT NULL AND distinct_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_timestamp DESC, uuid DESC) = 1"""
+
+GAME_DETAIL_SQL = _EVENTS + """
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
+       make_timestamp(event_timestamp * 1000) AS end_ts,
+       TRY_CAST(json_extract_string(properties, '$.game_time') AS BIGINT) AS game_seconds,
+       r AS final_round,
+       TRY_CAST(json_extract_string(properties, '$.score') AS BIGINT) AS score,
+       TRY_CAST(json_extract_string(properties, '$.max_combo') AS INTEGER) AS max_combo,
+       TRY_CAST(json_extract_string(properties, '$.revice_success_cnt') AS INTEGER) AS revives,
+       TRY_CAST(json_extract_string(properties, '$.is_solvable') AS INTEGER) AS is_solvable,
+       json_extract_string(properties, '$.ABStatus') AS ab_status, os, country
+FROM k WHERE event_name = 'game_end' AND parsed
+QUALIFY row_number() OVER (PARTITION BY distinct_id, g, m ORDER BY event_timestamp DESC, uuid DESC) = 1"""
+
+DAILY_ACTIVE_PLAYERS_SQL = """
+WITH a AS (SELECT *, CAST(make_timestamp(event_timestamp * 1000) AS DATE) AS day FROM game_events),
+b AS (SELECT * FROM a WHERE CAST(dt AS DATE) - day BETWEEN -2 AND 15)
+SELECT day, os, country, count(DISTINCT distinct_id) AS players, count(DISTINCT uuid) AS events
+FROM b GROUP BY ALL"""
+
+CREATIVE_SCAN_JOIN_SQL = """
+SELECT s.event_id AS submission_id, c.event_id AS scan_id, s.project_id, s.dt, s.hour, s.crid,
+       c.scan_timestamp AS scan_ts, c.creative_url,
+       CASE WHEN json_valid(c.resp) THEN json_extract_string(c.resp, '$.status') END AS scan_status
+FROM creative_submissions s
+LEFT JOIN creative_scans c ON c.project_id = s.project_id AND c.dt = s.dt AND c.hour = s.hour"""

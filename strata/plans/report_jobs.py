@@ -48,18 +48,13 @@ def think_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_revenue_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Telemetry(spark, data_dir)
-    ev = t.game_events
-    d = games.game_detail(ev)
-    r = ev.select(*[F.col(k).alias(f"_{k}") for k in ("_g", "_m")], "player_id", "inter_views", "rewarded_views",
-                  "banner_views", "inter_revenue", "rewarded_revenue", "banner_revenue").withColumnRenamed("player_id", "_p")
-    j = d.join(r, (d["player_id"] == r["_p"]) & (d["_g"] == r["__g"]) & (d["_m"] == r["__m"]), "left")
-    views = (F.coalesce(r["inter_views"], F.lit(0)) + F.coalesce(r["rewarded_views"], F.lit(0))
-             + F.coalesce(r["banner_views"], F.lit(0)))
-    revenue = (F.coalesce(r["inter_revenue"], F.lit(0.0)) + F.coalesce(r["rewarded_revenue"], F.lit(0.0))
-               + F.coalesce(r["banner_revenue"], F.lit(0.0)))
-    j = j.select(utc_date_of_ts(d["end_ts"]).alias("day"), d["game_mode"].alias("game_mode"),
-                 views.alias("views"), revenue.alias("revenue"))
+    """In-game ad views and revenue per end day and game mode.  Each ended game's
+    detail and its ad totals come from the same per-game aggregate row."""
+    ev = Telemetry(spark, data_dir).game_events.where(F.col("_d").isNotNull())
+    views = F.col("inter_views") + F.col("rewarded_views") + F.col("banner_views")
+    revenue = F.col("inter_revenue") + F.col("rewarded_revenue") + F.col("banner_revenue")
+    j = ev.select(utc_date_of_ts(F.col("_d")["end_ts"]).alias("day"), "game_mode", views.alias("views"),
+                  revenue.alias("revenue"))
     return j.groupBy("day", "game_mode").agg(
         F.count(F.lit(1)).alias("games"), F.sum("views").cast("bigint").alias("views"),
         F.sum("revenue").alias("revenue")).withColumn("revenue_per_game", F.col("revenue") / F.col("games"))
