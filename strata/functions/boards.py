@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strata.functions.bits import (
-    COL0, COL7, MIN64, NOT_COL0, NOT_COL7, NOT_ROW7, ROW0, ROW7,
-    above, band, below, bnot, bor, dilate, left_of, lit64, popcount, right_of, shl, shr,
+    COL0, COL7, MIN64, NOT_COL7, NOT_ROW7, ROW0, ROW7,
+    above, band, below, bnot, bor, dilate, left_of, popcount, right_of, shl, shr,
 )
 
 # Highest piece id of the catalogue; tray ids must lie in 1..MAX_PIECE_ID.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata import config
 from strata.functions import boards
-from strata.functions.events import json_text_list, utc_date_of_ts
+from strata.functions.events import json_text_list, utc_date_of_ms, utc_date_of_ts
 from strata.operators.moves import (
     G, NULL_INT, R, RK, decoded_keys, decoded_round, distinct_within, parsed_events, with_validity,
 )
@@ -145,9 +145,11 @@ def revive_rounds(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("event_name") == config.REVIVE_CLICK_EVENT).alias("clicks"),
         F.count_if(F.col("event_name") == config.REVIVE_EVENT).alias("revives"),
         F.max_by(F.col("colors"), F.when(is_offer, F.struct("event_ms", "uuid"))).alias("offer_colors"),
+        F.min("event_ms").alias("_first_ms"),
     )
     joined = counts.join(end_colors, [counts[k].eqNullSafe(end_colors[k]) for k in G], "left")
-    return joined.select(*[counts[k] for k in R], "offers", "clicks", "revives", "offer_colors", "end_colors")
+    return joined.select(*[counts[k] for k in R], "offers", "clicks", "revives", "offer_colors", "end_colors",
+                         F.date_format(utc_date_of_ms(F.col("_first_ms")), "yyyy-MM-dd").alias("day"))
 
 
 def deal_rounds(raw: DataFrame) -> DataFrame:

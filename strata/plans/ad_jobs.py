@@ -6,7 +6,6 @@ Each function takes (spark, data_dir) and returns the DataFrame it defines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import ads, creatives
 from strata.sources.tables import read_table

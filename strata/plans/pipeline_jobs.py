@@ -131,9 +131,20 @@ def schema_evolution_read(spark: SparkSession, data_dir: str, cutoff_day: str =
     return spark.table(name).select("player_id", "game_id", "game_mode", "round_id", "moves", "deal_cost_time")
 
 
+def _completed(spark: SparkSession, path: str) -> bool:
+    """True when a stage at ``path`` was committed (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
 def _write_day_tables(t: Telemetry, base: str, keep_games: DataFrame | None = None) -> dict[str, tuple]:
     """Write move, revive, deal, game detail, round and game tables of the run's
-    input, each partitioned by day; returns table -> path."""
+    input, each partitioned by day; a table whose write already committed in an
+    earlier run of the same folder is kept, so a rerun resumes after the last
+    completed stage.  Returns table -> (path, schema)."""
     out: dict[str, str] = {}
 
     def restrict(df: DataFrame) -> DataFrame:
@@ -147,12 +158,13 @@ def _write_day_tables(t: Telemetry, base: str, keep_games: DataFrame | None = No
     gd = restrict(games.game_detail(t.game_events).drop("_g", "_m")).withColumn(
         "day", F.date_format(F.to_date("end_ts"), "yyyy-MM-dd"))
     gf = restrict(telemetry_jobs.game_fact_frame(t, rt_full))
-    rv = restrict(t.revives).withColumn("day", F.lit(None).cast("string"))
+    rv = restrict(t.revives)
     dl = restrict(t.deals).withColumn("day", F.date_format(F.to_date("deal_ts"), "yyyy-MM-dd"))
     for name, df in (("move_fact", mf), ("revive_rounds", rv), ("deal_rounds", dl), ("game_detail", gd),
                      ("round_fact", rt), ("game_fact", gf)):
         path = f"{base}/{name}"
-        sinks.overwrite_partitions(df, path, ["day"])
+        if not _completed(t.spark, path):
+            sinks.overwrite_partitions(df, path, ["day"])
         out[name] = (path, df.schema)
     return out
 
@@ -175,7 +187,9 @@ def daily_telemetry_run(spark: SparkSession, data_dir: str, day: str | None = No
             c = shard.between(lo, hi)
             cond = c if cond is None else (cond | c)
         part = part.where(cond)
-    staged = sinks.stage_table(part, f"{base}/stage/events")
+    stage = f"{base}/stage/events"
+    staged = (sinks.read_written(spark, stage, part.schema) if _completed(spark, stage)
+              else sinks.stage_table(part, stage))
     t = Telemetry(spark, data_dir, raw=staged)
     paths = _write_day_tables(t, f"{base}/tables")
     rows = [(name, sinks.read_written(spark, p, sch).count()) for name, (p, sch) in paths.items()]

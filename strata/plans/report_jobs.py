@@ -14,7 +14,7 @@ from strata.operators import events as ev_ops
 from strata.operators import games, moves, search
 from strata.operators.moves import G, R
 from strata.plans.context import Telemetry
-from strata.plans.telemetry_jobs import game_fact_frame, round_fact_frame
+from strata.plans.telemetry_jobs import game_fact_frame
 
 
 def _accepted_events(t: Telemetry) -> DataFrame:

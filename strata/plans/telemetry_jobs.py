@@ -6,11 +6,10 @@ the operators it composes live in ``strata.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions.events import utc_date_of_ms
 from strata.operators import events as ev_ops
 from strata.operators import games, moves, rounds, search
 from strata.operators.moves import G, GK, R
@@ -96,7 +95,7 @@ def round_player_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revive_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Telemetry(spark, data_dir).revives
+    return Telemetry(spark, data_dir).revives.drop("day")
 
 
 def deal_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

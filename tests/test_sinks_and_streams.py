@@ -76,3 +76,19 @@ def test_windowed_streams_emit_every_window_once(spark, data_root, job):
     keys = [c for c in out.columns if c not in ("requests", "fills", "wins", "impressions", "clicks", "revenue",
                                                  "games", "score")]
     assert out.count() == out.dropDuplicates(keys).count() > 0
+
+
+def test_daily_run_resumes_and_shards_combine(spark, data_root):
+    from strata.plans import pipeline_jobs
+    d = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="daily-")
+    whole = {r.table_name: r.rows for r in pipeline_jobs.daily_telemetry_run(spark, d, "2025-06-03", folder=folder).collect()}
+    again = {r.table_name: r.rows for r in pipeline_jobs.daily_telemetry_run(spark, d, "2025-06-03", folder=folder).collect()}
+    assert whole == again and whole["move_fact"] > 0
+    parts = [pipeline_jobs.daily_telemetry_run(spark, d, "2025-06-03", shard_ranges=[r], folder=tempfile.mkdtemp(prefix="shard-"))
+             for r in [(1, 4), (5, 7), (8, 10)]]
+    summed = {}
+    for p in parts:
+        for r in p.collect():
+            summed[r.table_name] = summed.get(r.table_name, 0) + r.rows
+    assert summed == whole
