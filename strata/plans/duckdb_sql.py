@@ -174,6 +174,8 @@ QUALIFY row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_time
 
 GAME_DETAIL_SQL = _EVENTS + """
 SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
+       make_timestamp(event_timestamp * 1000
+                      - CAST(round(TRY_CAST(json_extract_string(properties, '$.game_time') AS DOUBLE) * 1000000) AS BIGINT)) AS start_ts,
        make_timestamp(event_timestamp * 1000) AS end_ts,
        TRY_CAST(json_extract_string(properties, '$.game_time') AS BIGINT) AS game_seconds,
        r AS final_round,

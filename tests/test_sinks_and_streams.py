@@ -92,3 +92,24 @@ def test_daily_run_resumes_and_shards_combine(spark, data_root):
         for r in p.collect():
             summed[r.table_name] = summed.get(r.table_name, 0) + r.rows
     assert summed == whole
+
+
+def test_client_json_lines_keep_malformed_rows(spark):
+    from strata.operators.events import client_event_status
+    from strata.sources.client_json import read_client_json, split_malformed
+    folder = tempfile.mkdtemp(prefix="json-")
+    # Made-up client log lines for the test: one good event, one with a far-off
+    # client clock, one with a truncated payload, and one line that is not JSON.
+    lines = [
+        '{"uuid":"u1","distinct_id":"p1","event_name":"game_end","properties":"{\\"game_id\\":1}","event_timestamp":1748822400000}',
+        '{"uuid":"u2","distinct_id":"p1","event_name":"game_end","properties":"{\\"game_id\\":2}","event_timestamp":1600000000000}',
+        '{"uuid":"u3","distinct_id":"p1","event_name":"game_end","properties":"{\\"game_id\\":","event_timestamp":1748822400000}',
+        '{"uuid":"u4", "distinct_id":',
+    ]
+    with open(f"{folder}/part-0.json", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = read_client_json(spark, folder, dt="2025-06-02", hour="00")
+    good, bad = split_malformed(df)
+    assert [r.line for r in bad.collect()] == [lines[3]]
+    got = {r.uuid: r.status for r in client_event_status(good).collect()}
+    assert got == {"u1": "accepted", "u2": "bad_date", "u3": "bad_payload"}
