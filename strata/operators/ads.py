@@ -52,8 +52,13 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
 
 
 def funnel_bids(requests: DataFrame) -> DataFrame:
-    """Parsable bids, one per (hour, rid, index): the first by (ts, event_id, position)."""
-    rows = bid_rows(requests, keep_ts=True).where(F.col("parsed"))
+    """Parsable bids, one per (hour, rid, index): the first by (ts, event_id, position).
+
+    Requests are hash-partitioned on (dt, hour, rid) before their bid lists are
+    exploded and parsed: fewer rows cross the shuffle, parsing runs on the
+    reduce side, and the per-bid window key contains the partition key, so the
+    deduplication needs no second shuffle."""
+    rows = bid_rows(requests.repartition(*HOUR, "rid"), keep_ts=True).where(F.col("parsed"))
     return first_per_key(rows, HOUR + ["rid", "idx"], ["ts", "event_id", "position"])
 
 
