@@ -50,12 +50,7 @@ def game_keys(promoted_game: Column, promoted_mode: Column, promoted_round: Colu
 def with_game_keys(df, payload_col: str = "p"):
     """Add player_id, game_id, game_mode and round_id to a raw event frame."""
     keys = game_keys(F.col("game_id"), F.col("game_type"), F.col("round_id"), F.col(payload_col))
-    return (
-        df.withColumn("game_id", keys["game_id"])
-        .withColumn("game_mode", keys["game_mode"])
-        .withColumn("round_id", keys["round_id"])
-        .withColumn("player_id", F.col("distinct_id"))
-    )
+    return df.withColumns({**keys, "player_id": F.col("distinct_id")})
 
 
 def utc_date_of_ms(ms: Column) -> Column:

@@ -36,9 +36,11 @@ ROUND_SIDE_EVENTS = (config.DEAL_EVENT, config.REVIVE_OFFER_EVENT, config.REVIVE
 
 def key_columns(df: DataFrame) -> DataFrame:
     """Add the internal non-null key copies _g, _m and _r."""
-    return (df.withColumn("_g", F.coalesce(F.col("game_id"), F.lit(NULL_LONG)))
-            .withColumn("_m", F.coalesce(F.col("game_mode"), F.lit(NULL_INT)))
-            .withColumn("_r", F.coalesce(F.col("round_id"), F.lit(NULL_INT))))
+    return df.withColumns({
+        "_g": F.coalesce(F.col("game_id"), F.lit(NULL_LONG)),
+        "_m": F.coalesce(F.col("game_mode"), F.lit(NULL_INT)),
+        "_r": F.coalesce(F.col("round_id"), F.lit(NULL_INT)),
+    })
 
 
 def decoded_keys() -> list[Column]:
@@ -70,8 +72,8 @@ def parsed_events(raw: DataFrame, events=None, deduplicated: bool = False) -> Da
     df = raw if deduplicated else first_copies(raw)
     df = df if events is None else df.where(F.col("event_name").isin(list(events)))
     df = df.withColumn("p", parse_payload(F.col("properties")))
-    df = with_game_keys(df).withColumn("parsed", payload_ok(F.col("p")))
-    return key_columns(df.withColumn("event_ms", F.col("event_timestamp")))
+    df = with_game_keys(df).withColumns({"parsed": payload_ok(F.col("p")), "event_ms": F.col("event_timestamp")})
+    return key_columns(df)
 
 
 def distinct_within(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -48,8 +48,7 @@ def piece_dimension(pieces: DataFrame) -> DataFrame:
         lambda acc, r: bor(acc, shl(row_anchors, r * 8)),
     )
     dim = dim.withColumn("valid", F.when((F.col("height") <= 8) & (F.col("width") <= 8) & (F.col("cells") > 0), valid).otherwise(F.lit(0).cast("bigint")))
-    for i in range(1, 10):
-        dim = dim.withColumn(f"o{i}", F.coalesce(F.get("offsets", i - 1), F.get("offsets", 0), F.lit(0)))
+    dim = dim.withColumns({f"o{i}": F.coalesce(F.get("offsets", i - 1), F.get("offsets", 0), F.lit(0)) for i in range(1, 10)})
     base = F.col("base")
     adjacent = popcount(band(base, shr(base, 1), ~(COL0 << 7) & ((1 << 64) - 1))) + popcount(band(base, shr(base, 8)))
     dim = dim.withColumn("perimeter", (F.col("cells") * 4 - adjacent * 2).cast("int"))

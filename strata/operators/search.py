@@ -41,14 +41,18 @@ def with_cleared(df: DataFrame, src: str, out: str) -> DataFrame:
     c = m
     for k in range(1, 8):
         c = band(c, shr(m, 8 * k))
-    df = df.withColumn(f"{out}_r", band(r, COL0)).withColumn(f"{out}_c", band(c, ROW0))
-    rows_full = bor(*[shl(F.col(f"{out}_r"), k) for k in range(8)])
-    cols_full = bor(*[shl(F.col(f"{out}_c"), 8 * k) for k in range(8)])
-    return (df.withColumn(out, band(m, bnot(bor(rows_full, cols_full))))
-            .withColumn(f"{out}_rows", popcount(F.col(f"{out}_r")).cast("int"))
-            .withColumn(f"{out}_cols", popcount(F.col(f"{out}_c")).cast("int"))
-            .withColumn(f"{out}_lines", F.col(f"{out}_rows") + F.col(f"{out}_cols"))
-            .drop(f"{out}_r", f"{out}_c"))
+    df = df.withColumns({f"{out}_r": band(r, COL0), f"{out}_c": band(c, ROW0)})
+    rr, cc = F.col(f"{out}_r"), F.col(f"{out}_c")
+    rows_full = bor(*[shl(rr, k) for k in range(8)])
+    cols_full = bor(*[shl(cc, 8 * k) for k in range(8)])
+    keep = [x for x in df.columns if x not in (f"{out}_r", f"{out}_c")]
+    return df.select(
+        *keep,
+        band(m, bnot(bor(rows_full, cols_full))).alias(out),
+        popcount(rr).cast("int").alias(f"{out}_rows"),
+        popcount(cc).cast("int").alias(f"{out}_cols"),
+        (popcount(rr) + popcount(cc)).cast("int").alias(f"{out}_lines"),
+    )
 
 
 def dim_select(dims: DataFrame) -> DataFrame:

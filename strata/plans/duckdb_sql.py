@@ -199,3 +199,19 @@ SELECT s.event_id AS submission_id, c.event_id AS scan_id, s.project_id, s.dt, s
        CASE WHEN json_valid(c.resp) THEN json_extract_string(c.resp, '$.status') END AS scan_status
 FROM creative_submissions s
 LEFT JOIN creative_scans c ON c.project_id = s.project_id AND c.dt = s.dt AND c.hour = s.hour"""
+
+BIDDER_DAILY_REPORT_SQL = f"""
+WITH f AS ({HOURLY_AD_FUNNEL_SQL}),
+d AS (SELECT dt, dsp_id, sum(requests) AS requests, sum(fills) AS fills, sum(wins) AS wins,
+             sum(impressions) AS impressions, sum(clicks) AS clicks, CAST(sum(revenue) AS DECIMAL(18,9)) AS revenue
+      FROM f GROUP BY ALL)
+SELECT *, round(fills / nullif(requests, 0), 6) AS fill_rate, round(wins / nullif(fills, 0), 6) AS win_rate,
+       round(clicks / nullif(impressions, 0), 6) AS ctr
+FROM d"""
+
+PLAYER_GAME_HISTORY_SQL = f"""
+WITH g AS ({GAME_DETAIL_SQL})
+SELECT player_id, count(*) AS games, CAST(sum(coalesce(game_seconds, 0)) AS BIGINT) AS play_seconds,
+       max(score) AS best_score, min(CAST(end_ts AS DATE)) AS first_day, max(CAST(end_ts AS DATE)) AS last_day,
+       count(*) FILTER (WHERE os = 'ios') AS ios_games
+FROM g GROUP BY ALL"""
