@@ -1,9 +1,10 @@
 """The piece catalogue as a dimension, and every in-bounds placement.
 
 Pieces never rotate.  A shape is text: '#' a cell, '.' a gap, '/' a new row.
-The dimension is built from the ``pieces`` table with Spark; it is bounded by
-the catalogue (42 rows, at most 64 anchors each), so joins to it are broadcast
-after a size check.
+The dimension is built from the ``pieces`` table with Spark and keeps only ids
+1..MAX_PIECE_ID, the ids a valid tray may hold; piece ids are unique, so it has
+at most 42 rows and 42 x 64 placements whatever the table holds, which is the
+size bound behind broadcasting it.
 """
 
 from __future__ import annotations
@@ -12,19 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.bits import COL0, band, bor, popcount, shl, shr
-
-# A catalogue above this many rows is joined without a broadcast.
-BROADCAST_PIECE_LIMIT = 10_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
+from strata.functions.boards import MAX_PIECE_ID
 
 def piece_dimension(pieces: DataFrame) -> DataFrame:
     """One row per piece: cells, height, width, perimeter, base mask at anchor 0,
     in-bounds anchors, padded cell offsets o1..o9 and all placement masks."""
+    pieces = pieces.where(F.col("piece_id").between(1, MAX_PIECE_ID))
     lines = pieces.select("piece_id", "shape", "piece_class", "difficulty_weight",
                           F.posexplode(F.split("shape", "/")).alias("dr", "line"))
     cells = lines.select(
