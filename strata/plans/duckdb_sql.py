@@ -215,3 +215,52 @@ SELECT player_id, count(*) AS games, CAST(sum(coalesce(game_seconds, 0)) AS BIGI
        max(score) AS best_score, min(CAST(end_ts AS DATE)) AS first_day, max(CAST(end_ts AS DATE)) AS last_day,
        count(*) FILTER (WHERE os = 'ios') AS ios_games
 FROM g GROUP BY ALL"""
+
+REVIVE_ROUNDS_SQL = _EVENTS + """, colors AS (
+  SELECT *, CASE WHEN parsed THEN TRY_CAST(json_extract(properties, '$.color_list') AS VARCHAR[]) END AS cl FROM k
+), rv AS (
+  SELECT *, CASE WHEN m = 0 AND r <> -1 THEN r - 1 ELSE r END AS ar FROM colors
+  WHERE event_name IN ('game_revive_ui_show', 'game_popup_revive_click', 'game_revive')
+), ends AS (
+  SELECT distinct_id, g, m, cl AS end_colors FROM colors WHERE event_name = 'usr_data_game_end'
+  QUALIFY row_number() OVER (PARTITION BY distinct_id, g, m ORDER BY event_timestamp DESC, uuid DESC) = 1
+), c AS (
+  SELECT distinct_id, g, m, ar,
+         count(*) FILTER (WHERE event_name = 'game_revive_ui_show') AS offers,
+         count(*) FILTER (WHERE event_name = 'game_popup_revive_click') AS clicks,
+         count(*) FILTER (WHERE event_name = 'game_revive') AS revives,
+         arg_max(cl, (event_timestamp, uuid)) FILTER (WHERE event_name = 'game_revive_ui_show') AS offer_colors
+  FROM rv GROUP BY ALL)
+SELECT c.distinct_id AS player_id, c.g AS game_id, c.m AS game_mode, c.ar AS round_id, offers, clicks, revives,
+       offer_colors, e.end_colors
+FROM c LEFT JOIN ends e ON e.distinct_id = c.distinct_id AND e.g IS NOT DISTINCT FROM c.g AND e.m IS NOT DISTINCT FROM c.m"""
+
+MOVE_CLEAR_SCORE_SQL = _EVENTS + """, mv AS (
+  SELECT uuid, json_extract(properties, '$.clean') AS clean, json_extract(properties, '$.matrix')::VARCHAR AS board,
+         coalesce(TRY_CAST(json_extract_string(properties, '$.combo_cnt') AS INTEGER), -1) AS kk,
+         TRY_CAST(json_extract_string(properties, '$.block_id') AS INTEGER) AS piece
+  FROM k WHERE event_name = 'game_touchend_block_done' AND parsed
+), f AS (
+  SELECT mv.*, coalesce(CASE WHEN json_type(clean) = 'ARRAY' THEN json_array_length(clean) END, 0) AS n,
+         coalesce(regexp_full_match(board, '\\s*\\[(\\s*\\[\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*(,\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*){7}\\]\\s*,){7}\\s*\\[\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*(,\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*){7}\\]\\s*\\]\\s*')
+                  AND list_max(flatten(TRY_CAST(board AS DOUBLE[][]))) < 0, false) AS board_empty,
+         length(p.shape) - length(replace(p.shape, '#', '')) AS s
+  FROM mv LEFT JOIN pieces p ON p.piece_id = mv.piece
+)
+SELECT uuid, CAST(n AS INTEGER) AS lines, n > 0 AS is_clear, board_empty,
+       CAST(CASE WHEN board_empty THEN 300 WHEN n = 0 THEN s WHEN kk <> -1 AND n = 1 THEN 10 * (kk + 2) + s
+                 WHEN kk <> -1 AND n > 1 THEN 10 * (kk + 2) * n * (n - 1) + s ELSE 10 * n + s END AS INTEGER) AS rule_score
+FROM f"""
+
+DOMINANT_STRATEGY_SQL = _EVENTS + """, mv AS (
+  SELECT uuid, CASE WHEN parsed AND json_type(json_extract(properties, '$.rec_strategy_fact')) = 'ARRAY'
+                    THEN json_extract_string(properties, '$.rec_strategy_fact[*]') END AS a
+  FROM k WHERE event_name = 'game_touchend_block_done'
+), pos AS (
+  SELECT uuid, a, generate_subscripts(a, 1) AS i FROM mv WHERE len(a) > 0
+), counted AS (
+  SELECT uuid, i, a[i] AS v, count(*) OVER (PARTITION BY uuid, a[i]) AS c FROM pos
+), best AS (
+  SELECT uuid, v FROM counted QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY c DESC, i) = 1
+)
+SELECT mv.uuid, best.v AS dominant_strategy FROM mv LEFT JOIN best USING (uuid)"""
