@@ -264,3 +264,52 @@ DOMINANT_STRATEGY_SQL = _EVENTS + """, mv AS (
   SELECT uuid, v FROM counted QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY c DESC, i) = 1
 )
 SELECT mv.uuid, best.v AS dominant_strategy FROM mv LEFT JOIN best USING (uuid)"""
+
+_SEQUENCE = _EVENTS + """, seq AS (
+  SELECT uuid, event_name, distinct_id, g, m, r, event_timestamp,
+         event_name = 'game_touchend_block_done' AS is_move,
+         CASE WHEN event_name = 'game_touchend_block_done' AND parsed THEN json_extract(properties, '$.clean') END AS clean,
+         CASE WHEN event_name = 'game_touchend_block_done' AND parsed
+              THEN coalesce(TRY_CAST(json_extract_string(properties, '$.combo_cnt') AS INTEGER), -1) ELSE -1 END AS kk,
+         CASE WHEN parsed THEN json_extract(properties, '$.matrix')::VARCHAR END AS board,
+         CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.block_id') AS INTEGER) END AS piece
+  FROM k WHERE event_name IN ('game_touchend_block_done', 'usr_data_game_start')
+), lined AS (
+  SELECT *, coalesce(CASE WHEN json_type(clean) = 'ARRAY' THEN json_array_length(clean) END, 0) AS n FROM seq
+), ctx AS (
+  SELECT *, is_move AND n > 0 AS c0,
+    lag(event_timestamp) OVER w AS prev,
+    coalesce(lag(is_move AND n > 0, 1) OVER w, false) AS c_1, coalesce(lag(is_move AND n > 0, 2) OVER w, false) AS c_2,
+    coalesce(lag(is_move AND n > 0, 3) OVER w, false) AS c_3, coalesce(lag(is_move AND n > 0, 4) OVER w, false) AS c_4,
+    coalesce(lag(is_move AND n > 0, 5) OVER w, false) AS c_5,
+    coalesce(lead(is_move AND n > 0, 1) OVER w, false) AS c1, coalesce(lead(is_move AND n > 0, 2) OVER w, false) AS c2,
+    coalesce(lead(is_move AND n > 0, 3) OVER w, false) AS c3,
+    coalesce(lag(kk, 1) OVER w, -1) AS k_1, coalesce(lag(kk, 2) OVER w, -1) AS k_2
+  FROM lined WINDOW w AS (PARTITION BY distinct_id, g, m ORDER BY event_timestamp, uuid)
+)"""
+
+MOVE_COMBO_STATE_SQL = _SEQUENCE + """
+SELECT uuid, CASE WHEN c0 THEN c_3 OR c_2 OR c_1 OR (kk = -1 AND (c1 OR c2 OR c3))
+  ELSE (c_1 AND c_2) OR (c_1 AND k_1 = -1 AND (c1 OR c2)) OR (c_1 AND k_1 > -1 AND (c_3 OR c_4))
+       OR (c_2 AND k_2 = -1 AND c1) OR (c_2 AND k_2 > -1 AND (c_5 OR c_4 OR c_3)) END AS combo_state
+FROM ctx WHERE is_move"""
+
+ROUND_TOTALS_SQL = _SEQUENCE + """, valid AS (
+  SELECT ctx.*, coalesce(regexp_full_match(board, '\\s*\\[(\\s*\\[\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*(,\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*){7}\\]\\s*,){7}\\s*\\[\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*(,\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*){7}\\]\\s*\\]\\s*')
+                  AND list_max(flatten(TRY_CAST(board AS DOUBLE[][]))) < 0, false) AS board_empty,
+         length(p.shape) - length(replace(p.shape, '#', '')) AS s,
+         CASE WHEN u.parsed THEN TRY_CAST(json_extract_string(u.properties, '$.last_click_time') AS BIGINT) END AS click
+  FROM ctx LEFT JOIN pieces p ON p.piece_id = ctx.piece JOIN k u USING (uuid)
+  WHERE ctx.is_move AND ctx.event_timestamp > ctx.prev
+), scored AS (
+  SELECT *, CASE WHEN board_empty THEN 300 WHEN n = 0 THEN s WHEN kk <> -1 AND n = 1 THEN 10 * (kk + 2) + s
+                 WHEN kk <> -1 AND n > 1 THEN 10 * (kk + 2) * n * (n - 1) + s ELSE 10 * n + s END AS rule_score,
+         (event_timestamp - prev) / 1000.0 - (event_timestamp - click) / 1000.0 AS think_s
+  FROM valid
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, count(*) AS moves,
+       count(*) FILTER (WHERE n > 0) AS clears, sum(n) AS lines, sum(rule_score) AS rule_score, sum(think_s) AS think_s,
+       count(*) FILTER (WHERE board_empty) AS empty_boards, avg(n) AS mean_lines,
+       make_timestamp(min(prev) * 1000) AS round_start, make_timestamp(max(event_timestamp) * 1000) AS round_end,
+       make_timestamp(min(event_timestamp) * 1000) AS first_move_ts, CAST(max(n) AS INTEGER) AS max_lines_in_move
+FROM scored GROUP BY ALL"""
