@@ -113,3 +113,44 @@ def test_client_json_lines_keep_malformed_rows(spark):
     assert [r.line for r in bad.collect()] == [lines[3]]
     got = {r.uuid: r.status for r in client_event_status(good).collect()}
     assert got == {"u1": "accepted", "u2": "bad_date", "u3": "bad_payload"}
+
+
+def test_stream_funnel_equals_batch(spark, data_root):
+    from decimal import Decimal
+
+    from strata import config
+    from strata.operators import ads
+    d = f"{data_root}/sf0.01"
+    out = streams.ad_stream_funnel(spark, d, tempfile.mkdtemp(prefix="sf-"))
+    hour = lambda df: df.withColumn("ws", F.window("ts", "1 hour")["start"])
+    bids = ads.first_per_key(hour(ads.bid_rows(read_table(spark, d, "ad_requests"), keep_ts=True).where("parsed")),
+                             ["ws", "rid", "idx"], ["ts", "event_id", "position"])
+    imps = ads.first_per_key(hour(read_table(spark, d, "ad_impressions")), ["ws", "rid"], ["ts", "event_id"])
+    clks = ads.first_per_key(hour(read_table(spark, d, "ad_clicks")), ["ws", "rid"], ["ts", "event_id"])
+    measures, _ = ads.funnel_measures(bids, imps, clks, window=F.col("ws"))
+    dims = list(config.FUNNEL_DIMENSIONS)
+    batch = measures.groupBy("window_start", *dims).agg(
+        *[F.sum(c).alias(c) for c in ("requests", "fills", "wins", "impressions", "clicks")],
+        (F.sum("revenue") / 1000).cast(ads.REVENUE).alias("revenue"))
+    cols = ["window_start", *dims, "requests", "fills", "wins", "impressions", "clicks", "revenue"]
+
+    def rows(df):
+        return sorted((tuple(str(x) if isinstance(x, Decimal) else x for x in r) for r in df.select(*cols).collect()),
+                      key=repr)
+
+    assert rows(out) == rows(batch)
+
+
+def test_stream_game_end_counts_equal_batch(spark, data_root):
+    from strata import config
+    from strata.operators import events as ev_ops
+    from strata.operators.moves import parsed_events
+    d = f"{data_root}/sf0.01"
+    out = streams.stream_game_end_counts(spark, d, tempfile.mkdtemp(prefix="ge-"))
+    raw = ev_ops.accept_event_dates(read_table(spark, d, "game_events")).where("accepted")
+    ends = parsed_events(raw.drop("lag_days", "accepted"), [config.GAME_END_EVENT]).where("parsed")
+    batch = ends.groupBy(F.window(F.timestamp_millis("event_timestamp"), "1 hour")["start"].alias("window_start"),
+                         "game_mode").agg(F.count(F.lit(1)).alias("games"),
+                                          F.sum(F.coalesce(F.col("p")["score"].try_cast("bigint"), F.lit(0))).alias("score"))
+    cols = ["window_start", "game_mode", "games", "score"]
+    assert sorted(tuple(r) for r in out.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
