@@ -199,10 +199,17 @@ def round_fact(rollup: DataFrame, snapshot: DataFrame, solvability: DataFrame) -
     )
     flags = snapshot.select(F.col("distinct_id").alias("_pid"), F.col("dt").alias("_sday"), "is_sdk_sample")
     j = j.join(flags, (j["player_id"] == flags["_pid"]) & (j["_day"] == flags["_sday"]), "left")
-    needs = (F.col("game_mode") == config.MODE_ENDLESS) & (F.col("is_final") | (F.col("revives") > 0))
-    j = j.withColumn("_tray_key", F.sort_array("opening_tray"))
+    # Only endless-mode rounds that are final or revived are searched, so only
+    # they take part in the join on the board state; the rest of the round
+    # table keeps its partitioning and is unioned back.
+    needs = F.coalesce((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("is_final") | (F.col("revives") > 0)),
+                       F.lit(False))
     s = solvability.select(F.col("board_mask").alias("_m_"), F.col("tray_key").alias("_t"), F.col("solvable").alias("_s"))
-    j = j.join(s, (j["board_mask"] == s["_m_"]) & (j["_tray_key"] == s["_t"]), "left")
+    searched = j.where(needs).withColumn("_tray_key", F.sort_array("opening_tray"))
+    searched = searched.join(s, (searched["board_mask"] == s["_m_"]) & (searched["_tray_key"] == s["_t"]), "left").drop(
+        "_m_", "_t", "_tray_key")
+    others = j.where(~needs).withColumn("_s", F.lit(None).cast("int"))
+    j = searched.unionByName(others)
     return j.select(
         *R, "_g", "_m", "_r", "moves", "lines", "round_start", "round_end", "opening_tray", "slot_order",
         F.col("revives").cast("bigint").alias("revives"),
