@@ -108,3 +108,27 @@ def strategy_death_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("rate").alias("mean_death_rate")).select(
         "game_mode", "strategy", "rounds", "final_rounds",
         F.round(F.col("final_rounds") / F.col("rounds"), 6).alias("final_share"), "mean_death_rate")
+
+
+def board_difficulty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily opening-board difficulty per game mode: rounds with a valid opening
+    state, mean and approximate median and 90th-percentile complexity, mean
+    death rate, and the share of rounds whose tray cannot be placed in full."""
+    from strata.functions import boards
+    t = Telemetry(spark, data_dir)
+    r = t.rollup.where(F.col("validity") == 1).select(
+        *R, "board_mask", F.sort_array("opening_tray").alias("tray_key"),
+        utc_date_of_ts(F.col("round_start")).alias("day"))
+    states = t.states
+    dr = search.death_rate(states).select(*search.STATE, "rate")
+    sv = search.solvability(states)
+    j = r.join(dr, search.STATE, "left").join(sv, search.STATE, "left")
+    j = j.withColumn("complexity", boards.complexity(F.col("board_mask")))
+    return j.groupBy("day", "game_mode").agg(
+        F.count(F.lit(1)).alias("rounds"),
+        F.avg("complexity").alias("mean_complexity"),
+        F.percentile_approx("complexity", 0.5, 10000).alias("p50_complexity"),
+        F.percentile_approx("complexity", 0.9, 10000).alias("p90_complexity"),
+        F.avg("rate").alias("mean_death_rate"),
+        F.round(F.avg((F.coalesce(F.col("solvable"), F.lit(0)) == 0).cast("double")), 6).alias("unsolvable_share"),
+    )

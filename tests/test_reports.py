@@ -62,3 +62,26 @@ def test_death_model_beats_chance_on_held_out_rounds(spark, data_root):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_ends_game", labelCol="label").evaluate(
         scored.withColumn("label", F.col("ends_game").cast("double")))
     assert auc > 0.6
+
+
+def test_board_difficulty_daily_matches_per_round_jobs(spark, data_root):
+    from strata.plans import board_jobs
+    d = f"{data_root}/sf0.001"
+    key = ["player_id", "game_id", "game_mode", "round_id"]
+    valid = {tuple(r[k] for k in key) for r in telemetry_jobs.round_validity(spark, d).where("code = 1").collect()}
+    start = {tuple(r[k] for k in key): r.round_start.date() for r in telemetry_jobs.round_totals(spark, d).collect()}
+    boards = {tuple(r[k] for k in key): r.board_before for r in telemetry_jobs.round_opening(spark, d).collect()}
+    cx = {r.board: r.complexity for r in board_jobs.board_complexity(spark, d).collect()}
+    solv = {tuple(r[k] for k in key): r.solvable for r in board_jobs.round_solvability(spark, d).collect()}
+    rate = {tuple(r[k] for k in key): r.rate for r in board_jobs.round_death_rate(spark, d).collect()}
+    want = {}
+    for k in valid:
+        g = want.setdefault((start[k], k[2]), [])
+        g.append((cx[boards[k]], rate[k], solv[k]))
+    got = {(r.day, r.game_mode): r for r in report_jobs.board_difficulty_daily(spark, d).collect()}
+    assert set(got) == set(want)
+    for k, rows in want.items():
+        assert got[k].rounds == len(rows)
+        assert abs(got[k].mean_complexity - sum(c for c, _, _ in rows) / len(rows)) < 1e-9
+        assert abs(got[k].mean_death_rate - sum(r for _, r, _ in rows) / len(rows)) < 1e-9
+        assert got[k].unsolvable_share == round(sum(s == 0 for _, _, s in rows) / len(rows), 6)
