@@ -313,3 +313,36 @@ SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, co
        make_timestamp(min(prev) * 1000) AS round_start, make_timestamp(max(event_timestamp) * 1000) AS round_end,
        make_timestamp(min(event_timestamp) * 1000) AS first_move_ts, CAST(max(n) AS INTEGER) AS max_lines_in_move
 FROM scored GROUP BY ALL"""
+
+GAME_AD_REVENUE_SQL = _EVENTS + """, ads AS (
+  SELECT *, lower(trim(CASE WHEN parsed THEN json_extract_string(properties, '$.adFormat') END)) AS fmt,
+         coalesce(TRY_CAST(CASE WHEN parsed THEN json_extract_string(properties, '$.revenue') END AS DOUBLE), 0) AS rev,
+         TRY_CAST(CASE WHEN parsed THEN json_extract_string(properties, '$.adType') END AS INTEGER) AS ad_type,
+         event_name IN ('med_revenue_a', 'med_revenue_b', 'med_revenue_c', 'med_revenue_d') AS med
+  FROM k WHERE g IS NOT NULL AND event_name IN ('med_revenue_a', 'med_revenue_b', 'med_revenue_c', 'med_revenue_d',
+                                               'banner_revenue', 'usr_data_ad_show')
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
+       count(*) FILTER (WHERE med AND fmt = 'inter') AS inter_views,
+       count(*) FILTER (WHERE med AND fmt = 'rewarded') AS rewarded_views,
+       count(*) FILTER (WHERE event_name = 'banner_revenue') AS banner_views,
+       sum(CASE WHEN med AND fmt = 'inter' THEN rev ELSE 0 END) AS inter_revenue,
+       sum(CASE WHEN med AND fmt = 'rewarded' THEN rev ELSE 0 END) AS rewarded_revenue,
+       sum(CASE WHEN event_name = 'banner_revenue' THEN rev ELSE 0 END) AS banner_revenue,
+       count(*) FILTER (WHERE event_name = 'usr_data_ad_show' AND ad_type >= 400 AND ad_type < 500) AS inter_requests,
+       count(*) FILTER (WHERE event_name = 'usr_data_ad_show' AND ad_type >= 500) AS rewarded_requests
+FROM ads GROUP BY ALL"""
+
+GAME_LIFECYCLE_SQL = _EVENTS + """, life AS (
+  SELECT * FROM k WHERE event_name IN ('usr_data_game_end', 'game_revive', 'game_popup_revive_click', 'usr_data_game_start')
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
+       arg_max(CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.RealTime') AS BIGINT) END,
+               (event_timestamp, uuid)) FILTER (WHERE event_name = 'usr_data_game_end') AS real_time,
+       arg_max(CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.weight') AS DOUBLE) END,
+               (event_timestamp, uuid)) FILTER (WHERE event_name = 'usr_data_game_end') AS end_weight,
+       coalesce(list_sort(list_distinct(list(r) FILTER (WHERE event_name = 'game_revive' AND r IS NOT NULL))), []) AS revive_rounds,
+       count(*) FILTER (WHERE event_name = 'game_popup_revive_click') AS revive_clicks,
+       arg_max(CASE WHEN parsed THEN json_extract(properties, '$.matrix')::VARCHAR END,
+               (event_timestamp, uuid)) FILTER (WHERE event_name = 'usr_data_game_start') AS opening_board
+FROM life GROUP BY ALL"""
