@@ -9,7 +9,7 @@ WITH exploded AS (
   FROM ad_requests
 ), parsed AS (
   SELECT *, TRY_CAST(json_extract_string(txt, '$.index') AS INTEGER) AS idx
-  FROM exploded WHERE json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+  FROM exploded WHERE coalesce(json_valid(txt) AND starts_with(ltrim(txt), '{'), false)
 ), bids AS (
   SELECT dt, hour, rid, pid, p_type, country, os, bundle_id, ver_n, devicetype,
          json_extract_string(txt, '$.dsp_id') AS dsp_id, json_extract_string(txt, '$.dsp_name') AS dsp_name,
