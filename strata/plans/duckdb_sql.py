@@ -294,7 +294,7 @@ SELECT uuid, CASE WHEN c0 THEN c_3 OR c_2 OR c_1 OR (kk = -1 AND (c1 OR c2 OR c3
        OR (c_2 AND k_2 = -1 AND c1) OR (c_2 AND k_2 > -1 AND (c_5 OR c_4 OR c_3)) END AS combo_state
 FROM ctx WHERE is_move"""
 
-ROUND_TOTALS_SQL = _SEQUENCE + """, valid AS (
+_VALID_MOVES = _SEQUENCE + """, valid AS (
   SELECT ctx.*, coalesce(regexp_full_match(board, '\\s*\\[(\\s*\\[\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*(,\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*){7}\\]\\s*,){7}\\s*\\[\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*(,\\s*-?\\d+(\\.\\d+)?([eE][+-]?\\d+)?\\s*){7}\\]\\s*\\]\\s*')
                   AND list_max(flatten(TRY_CAST(board AS DOUBLE[][]))) < 0, false) AS board_empty,
          length(p.shape) - length(replace(p.shape, '#', '')) AS s,
@@ -307,6 +307,9 @@ ROUND_TOTALS_SQL = _SEQUENCE + """, valid AS (
          (event_timestamp - prev) / 1000.0 - (event_timestamp - click) / 1000.0 AS think_s
   FROM valid
 )
+"""
+
+ROUND_TOTALS_SQL = _VALID_MOVES + """
 SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, count(*) AS moves,
        count(*) FILTER (WHERE n > 0) AS clears, sum(n) AS lines, sum(rule_score) AS rule_score, sum(think_s) AS think_s,
        count(*) FILTER (WHERE board_empty) AS empty_boards, avg(n) AS mean_lines,
@@ -346,3 +349,67 @@ SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
        arg_max(CASE WHEN parsed THEN json_extract(properties, '$.matrix')::VARCHAR END,
                (event_timestamp, uuid)) FILTER (WHERE event_name = 'usr_data_game_start') AS opening_board
 FROM life GROUP BY ALL"""
+
+_FIRST_COPY = "ORDER BY dt, hour, event_timestamp, properties NULLS LAST, event_name NULLS LAST, distinct_id NULLS LAST"
+
+DEDUP_GAME_EVENTS_SQL = f"""
+SELECT uuid, distinct_id, event_name, properties, event_timestamp, dt, hour FROM game_events
+QUALIFY row_number() OVER (PARTITION BY uuid {_FIRST_COPY}) = 1"""
+
+UNIFY_PLATFORMS_SQL = _EVENTS + """
+SELECT uuid, lower(os) AS platform, distinct_id AS player_id, event_name, g AS game_id, m AS game_mode, r AS round_id,
+       make_timestamp(event_timestamp * 1000) AS event_ts, dt, hour
+FROM k"""
+
+ACCEPT_EVENT_DATES_SQL = """
+SELECT uuid, dt, hour, CAST(CAST(dt AS DATE) - CAST(make_timestamp(event_timestamp * 1000) AS DATE) AS INTEGER) AS lag_days,
+       coalesce(CAST(dt AS DATE) - CAST(make_timestamp(event_timestamp * 1000) AS DATE) BETWEEN -2 AND 15, false) AS accepted
+FROM game_events"""
+
+PIECE_ATTRIBUTES_SQL = _EVENTS + """, mv AS (
+  SELECT uuid, CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.block_id') AS INTEGER) END AS piece_id
+  FROM k WHERE event_name = 'game_touchend_block_done'
+), cells AS (
+  SELECT piece_id, r AS dr, c AS dc
+  FROM (SELECT piece_id, unnest(string_split(shape, '/')) AS line, generate_subscripts(string_split(shape, '/'), 1) AS r
+        FROM pieces) t, LATERAL (SELECT unnest(range(length(t.line))) AS c) u
+  WHERE substr(t.line, u.c + 1, 1) = '#'
+), adj AS (
+  SELECT a.piece_id, count(*) AS pairs FROM cells a JOIN cells b ON b.piece_id = a.piece_id
+    AND ((b.dr = a.dr AND b.dc = a.dc + 1) OR (b.dr = a.dr + 1 AND b.dc = a.dc))
+  GROUP BY a.piece_id
+), dims AS (
+  SELECT c.piece_id, count(*) AS cells, 4 * count(*) - 2 * coalesce(any_value(adj.pairs), 0) AS perimeter
+  FROM cells c LEFT JOIN adj USING (piece_id) GROUP BY c.piece_id
+)
+SELECT mv.uuid, mv.piece_id, CAST(d.cells AS INTEGER) AS cells, CAST(d.perimeter AS INTEGER) AS perimeter
+FROM mv LEFT JOIN dims d ON d.piece_id = mv.piece_id"""
+
+ROUND_SLOT_ORDER_SQL = _EVENTS + """, mv AS (
+  SELECT distinct_id, g, m, r, uuid, event_timestamp,
+         CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.index_id') AS INTEGER) END AS slot,
+         row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_timestamp, uuid) AS move_no
+  FROM k WHERE event_name = 'game_touchend_block_done'
+), seq AS (
+  SELECT uuid, lag(event_timestamp) OVER (PARTITION BY distinct_id, g, m ORDER BY event_timestamp, uuid) AS prev, event_name
+  FROM k WHERE event_name IN ('game_touchend_block_done', 'usr_data_game_start')
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id,
+       coalesce(string_agg(CAST(slot AS VARCHAR), '' ORDER BY move_no), '') AS slot_order
+FROM mv JOIN seq USING (uuid) WHERE mv.event_timestamp > seq.prev GROUP BY ALL"""
+
+GAME_ACCUMULATORS_SQL = _VALID_MOVES + """, acc AS (
+  SELECT *, CASE WHEN board_empty THEN 300 WHEN n = 0 THEN s WHEN kk <> -1 AND n = 1 THEN 10 * (kk + 2) + s
+                 WHEN kk <> -1 AND n > 1 THEN 10 * (kk + 2) * n * (n - 1) + s ELSE 10 * n + s END AS rule_score,
+         (event_timestamp - prev) / 1000.0 AS secs
+  FROM valid
+)
+SELECT uuid,
+  count(*) FILTER (WHERE n > 0) OVER g AS game_clears, sum(n) OVER g AS game_lines,
+  sum(secs) OVER g AS game_seconds, sum(coalesce(rule_score, 0)) OVER g AS game_score,
+  count(*) FILTER (WHERE n > 0) OVER run AS run_clears, sum(n) OVER run AS run_lines,
+  sum(secs) OVER run AS run_seconds, sum(coalesce(rule_score, 0)) OVER run AS run_score,
+  sum(coalesce(rule_score, 0)) OVER run - coalesce(rule_score, 0) AS score_before
+FROM acc
+WINDOW g AS (PARTITION BY distinct_id, g, m),
+       run AS (PARTITION BY distinct_id, g, m ORDER BY event_timestamp, uuid ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
