@@ -413,3 +413,50 @@ SELECT uuid,
 FROM acc
 WINDOW g AS (PARTITION BY distinct_id, g, m),
        run AS (PARTITION BY distinct_id, g, m ORDER BY event_timestamp, uuid ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+_COMBO = """CASE WHEN c0 THEN c_3 OR c_2 OR c_1 OR (kk = -1 AND (c1 OR c2 OR c3))
+  ELSE (c_1 AND c_2) OR (c_1 AND k_1 = -1 AND (c1 OR c2)) OR (c_1 AND k_1 > -1 AND (c_3 OR c_4))
+       OR (c_2 AND k_2 = -1 AND c1) OR (c_2 AND k_2 > -1 AND (c_5 OR c_4 OR c_3)) END"""
+
+_ROUND_COUNTS = _VALID_MOVES + f""", cm AS (
+  SELECT *, {_COMBO} AS combo_state FROM valid
+), rc AS (
+  SELECT distinct_id, g, m, r, count(*) AS moves, count(*) FILTER (WHERE n > 0) AS clears, sum(n) AS lines,
+         count(*) FILTER (WHERE combo_state) AS combo_moves,
+         count(*) FILTER (WHERE combo_state AND n > 0) AS clear_combo_moves,
+         count(*) FILTER (WHERE n > 0 AND kk = 1) AS streaks, count(*) FILTER (WHERE n > 1) AS multi,
+         count(*) FILTER (WHERE kk = 5) AS m5, count(*) FILTER (WHERE kk = 10) AS m10, count(*) FILTER (WHERE kk = 15) AS m15
+  FROM cm GROUP BY ALL
+)"""
+
+
+def _ratios(prefix: str = "") -> str:
+    def r(a, b):
+        return f"round(CAST({prefix}{a} AS DOUBLE) / nullif({prefix}{b}, 0), 4)"
+    return (f"{r('clear_combo_moves', 'combo_moves')} AS r_clear_combo, {r('combo_moves', 'moves')} AS r_density, "
+            f"{r('combo_moves', 'streaks')} AS r_streak_len, {r('clears', 'moves')} AS r_clear, "
+            f"{r('multi', 'moves')} AS r_multi")
+
+
+ROUND_COMBO_METRICS_SQL = _ROUND_COUNTS + f"""
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, combo_moves, clear_combo_moves, streaks,
+       {_ratios()}, m5, m10, m15
+FROM rc"""
+
+GAME_TOTALS_SQL = _ROUND_COUNTS + f""", gt AS (
+  SELECT distinct_id, g, m, count(*) AS rounds, sum(moves) AS moves, sum(lines) AS lines, sum(clears) AS clears,
+         sum(combo_moves) AS combo_moves, sum(clear_combo_moves) AS clear_combo_moves, sum(streaks) AS streaks,
+         sum(multi) AS multi
+  FROM rc GROUP BY ALL
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, rounds, moves, lines, clears, combo_moves, streaks,
+       {_ratios()}
+FROM gt"""
+
+GAME_SLOT_ORDERS_SQL = f"""
+WITH so AS ({ROUND_SLOT_ORDER_SQL})
+SELECT player_id, game_id, game_mode,
+       count(*) FILTER (WHERE slot_order = '012') AS o012, count(*) FILTER (WHERE slot_order = '021') AS o021,
+       count(*) FILTER (WHERE slot_order = '102') AS o102, count(*) FILTER (WHERE slot_order = '120') AS o120,
+       count(*) FILTER (WHERE slot_order = '201') AS o201, count(*) FILTER (WHERE slot_order = '210') AS o210
+FROM so GROUP BY ALL"""
