@@ -229,7 +229,7 @@ REVIVE_ROUNDS_SQL = _EVENTS + """, colors AS (
          count(*) FILTER (WHERE event_name = 'game_revive_ui_show') AS offers,
          count(*) FILTER (WHERE event_name = 'game_popup_revive_click') AS clicks,
          count(*) FILTER (WHERE event_name = 'game_revive') AS revives,
-         arg_max(cl, (event_timestamp, uuid)) FILTER (WHERE event_name = 'game_revive_ui_show') AS offer_colors
+         arg_max_null(cl, (event_timestamp, uuid)) FILTER (WHERE event_name = 'game_revive_ui_show') AS offer_colors
   FROM rv GROUP BY ALL)
 SELECT c.distinct_id AS player_id, c.g AS game_id, c.m AS game_mode, c.ar AS round_id, offers, clicks, revives,
        offer_colors, e.end_colors
@@ -340,13 +340,13 @@ GAME_LIFECYCLE_SQL = _EVENTS + """, life AS (
   SELECT * FROM k WHERE event_name IN ('usr_data_game_end', 'game_revive', 'game_popup_revive_click', 'usr_data_game_start')
 )
 SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
-       arg_max(CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.RealTime') AS BIGINT) END,
+       arg_max_null(CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.RealTime') AS BIGINT) END,
                (event_timestamp, uuid)) FILTER (WHERE event_name = 'usr_data_game_end') AS real_time,
-       arg_max(CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.weight') AS DOUBLE) END,
+       arg_max_null(CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.weight') AS DOUBLE) END,
                (event_timestamp, uuid)) FILTER (WHERE event_name = 'usr_data_game_end') AS end_weight,
        coalesce(list_sort(list_distinct(list(r) FILTER (WHERE event_name = 'game_revive' AND r IS NOT NULL))), []) AS revive_rounds,
        count(*) FILTER (WHERE event_name = 'game_popup_revive_click') AS revive_clicks,
-       arg_max(CASE WHEN parsed THEN json_extract(properties, '$.matrix')::VARCHAR END,
+       arg_max_null(CASE WHEN parsed THEN json_extract(properties, '$.matrix')::VARCHAR END,
                (event_timestamp, uuid)) FILTER (WHERE event_name = 'usr_data_game_start') AS opening_board
 FROM life GROUP BY ALL"""
 
@@ -460,3 +460,52 @@ SELECT player_id, game_id, game_mode,
        count(*) FILTER (WHERE slot_order = '102') AS o102, count(*) FILTER (WHERE slot_order = '120') AS o120,
        count(*) FILTER (WHERE slot_order = '201') AS o201, count(*) FILTER (WHERE slot_order = '210') AS o210
 FROM so GROUP BY ALL"""
+
+_OPENING = _EVENTS + """, sq AS (
+  SELECT uuid, distinct_id, g, m, r, event_name, event_timestamp, parsed, properties,
+         lag(event_timestamp) OVER w AS prev,
+         lag(CASE WHEN parsed THEN json_extract(properties, '$.matrix')::VARCHAR END) OVER w AS board_before
+  FROM k WHERE event_name IN ('game_touchend_block_done', 'usr_data_game_start')
+  WINDOW w AS (PARTITION BY distinct_id, g, m ORDER BY event_timestamp, uuid)
+), mv AS (
+  SELECT *, row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_timestamp, uuid) AS move_no,
+         coalesce(event_timestamp > prev, false) AS valid,
+         CASE WHEN parsed THEN json_extract(properties, '$.block_list')::VARCHAR END AS tray_text,
+         CASE WHEN parsed THEN TRY_CAST(json_extract_string(properties, '$.block_id') AS INTEGER) END AS piece,
+         CASE WHEN parsed AND json_type(json_extract(properties, '$.rec_strategy')) = 'ARRAY'
+              THEN json_extract_string(properties, '$.rec_strategy[*]') END AS planned,
+         CASE WHEN parsed AND json_type(json_extract(properties, '$.rec_strategy_fact')) = 'ARRAY'
+              THEN json_extract_string(properties, '$.rec_strategy_fact[*]') END AS actual
+  FROM sq WHERE event_name = 'game_touchend_block_done'
+), tr AS (
+  SELECT *, CASE WHEN regexp_full_match(tray_text, '\\s*\\[\\s*(-?\\d+\\s*(,\\s*-?\\d+\\s*)*)?\\]\\s*')
+                 THEN CAST(tray_text AS INTEGER[]) END AS tray FROM mv
+), rounds AS (
+  SELECT distinct_id, g, m, r FROM mv WHERE valid GROUP BY ALL
+), opening AS (
+  SELECT rounds.distinct_id, rounds.g, rounds.m, rounds.r, t.board_before, t.planned, t.actual,
+         CASE WHEN t.tray IS NULL THEN NULL WHEN list_position(t.tray, -1) IS NULL THEN t.tray
+              ELSE list_transform(t.tray, lambda x, i: CASE WHEN i = list_position(t.tray, -1) THEN t.piece ELSE x END) END
+           AS opening_tray
+  FROM rounds LEFT JOIN tr t ON t.distinct_id = rounds.distinct_id AND t.g IS NOT DISTINCT FROM rounds.g
+    AND t.m IS NOT DISTINCT FROM rounds.m AND t.r IS NOT DISTINCT FROM rounds.r AND t.move_no = 1 AND t.valid
+)"""
+
+ROUND_OPENING_SQL = _OPENING + """
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, board_before, planned, actual, opening_tray
+FROM opening"""
+
+GAME_FINAL_STATE_SQL = _OPENING + """
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, max(r) AS last_round,
+       arg_max_null(opening_tray, r) AS final_tray, arg_max_null(actual, r) AS final_actual,
+       coalesce(list_sort(list_distinct(list(r) FILTER (WHERE actual = ['hard_puzzle', 'hard_puzzle', 'hard_puzzle']
+                                                      AND r IS NOT NULL))), []) AS hard_rounds
+FROM opening GROUP BY ALL"""
+
+GAME_DEATH_REASON_SQL = f"""
+WITH d AS ({GAME_DETAIL_SQL}), f AS ({GAME_FINAL_STATE_SQL})
+SELECT d.player_id, d.game_id, d.game_mode,
+       CASE WHEN coalesce(f.final_actual = ['hard_puzzle', 'hard_puzzle', 'hard_puzzle'], false) THEN 1
+            WHEN coalesce(d.is_solvable = 1, false) THEN 2 ELSE -1 END AS death_reason
+FROM d LEFT JOIN f ON f.player_id = d.player_id AND f.game_id IS NOT DISTINCT FROM d.game_id
+                  AND f.game_mode IS NOT DISTINCT FROM d.game_mode"""
