@@ -509,3 +509,50 @@ SELECT d.player_id, d.game_id, d.game_mode,
             WHEN coalesce(d.is_solvable = 1, false) THEN 2 ELSE -1 END AS death_reason
 FROM d LEFT JOIN f ON f.player_id = d.player_id AND f.game_id IS NOT DISTINCT FROM d.game_id
                   AND f.game_mode IS NOT DISTINCT FROM d.game_mode"""
+
+ROUND_PLAYER_LABELS_SQL = _VALID_MOVES + """, rd AS (
+  SELECT distinct_id, g, m, r, strftime(CAST(make_timestamp(min(event_timestamp) * 1000) AS DATE), '%Y-%m-%d') AS day
+  FROM valid GROUP BY ALL
+), a AS (SELECT DISTINCT distinct_id, dt, game_way_type, nowwayarr FROM player_arms WHERE hour = '23'),
+f AS (SELECT DISTINCT distinct_id, dt, is_sdk_sample FROM player_flags WHERE hour = '23')
+SELECT rd.distinct_id AS player_id, rd.g AS game_id, rd.m AS game_mode, rd.r AS round_id, a.game_way_type,
+       a.nowwayarr AS arms, CASE WHEN len(a.nowwayarr) > 0 THEN a.nowwayarr[len(a.nowwayarr)] END AS latest_arm,
+       f.is_sdk_sample
+FROM rd LEFT JOIN a ON a.distinct_id = rd.distinct_id AND a.dt = rd.day
+        LEFT JOIN f ON f.distinct_id = rd.distinct_id AND f.dt = rd.day"""
+
+ROUND_MOVE_LISTS_SQL = _VALID_MOVES + """, numbered AS (
+  SELECT uuid, row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_timestamp, uuid) AS move_no
+  FROM k WHERE event_name = 'game_touchend_block_done'
+), lv AS (
+  SELECT v.*, nb.move_no,
+         CASE WHEN v.parsed THEN TRY_CAST(json_extract_string(v.properties, '$.index_id') AS INTEGER) END AS slot,
+         CASE WHEN v.parsed THEN TRY_CAST(json_extract_string(v.properties, '$.block_down_color') AS INTEGER) END AS color,
+         CASE WHEN v.parsed THEN TRY_CAST(json_extract_string(v.properties, '$.weight') AS DOUBLE) END AS weight,
+         CASE WHEN v.parsed AND json_type(json_extract(v.properties, '$.position')) = 'ARRAY'
+              THEN array_to_string(json_extract_string(v.properties, '$.position[*]'), ',') END AS position
+  FROM (SELECT valid.*, u.parsed, u.properties FROM valid JOIN (SELECT uuid, parsed, properties FROM k) u USING (uuid)) v
+  JOIN numbered nb USING (uuid)
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id,
+       list(color ORDER BY slot NULLS FIRST, move_no) AS colors, list(weight ORDER BY slot NULLS FIRST, move_no) AS weights,
+       list(s ORDER BY slot NULLS FIRST, move_no) AS cells, list(move_no ORDER BY slot NULLS FIRST, move_no) AS move_nos,
+       list(position ORDER BY slot NULLS FIRST, move_no) AS positions, arg_max_null(weight, move_no) AS last_weight
+FROM lv GROUP BY ALL"""
+
+GAME_TIMELINE_SQL = _VALID_MOVES + """, numbered AS (
+  SELECT uuid, row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_timestamp, uuid) AS move_no
+  FROM k WHERE event_name = 'game_touchend_block_done'
+), rr AS (
+  SELECT distinct_id, g, m, r, make_timestamp(min(prev) * 1000) AS round_start,
+         make_timestamp(max(event_timestamp) * 1000) AS round_end, count(*) AS moves, sum(n) AS lines,
+         sum(rule_score) AS rule_score,
+         coalesce(string_agg(CAST(CASE WHEN u.parsed THEN TRY_CAST(json_extract_string(u.properties, '$.index_id') AS INTEGER) END
+                                  AS VARCHAR), '' ORDER BY nb.move_no), '') AS slot_order
+  FROM scored JOIN (SELECT uuid, parsed, properties FROM k) u USING (uuid) JOIN numbered nb USING (uuid) GROUP BY ALL
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
+       list({'round_id': coalesce(r, -1), 'round_start': round_start, 'round_end': round_end,
+             'moves': coalesce(moves, -1), 'lines': coalesce(lines, -1), 'rule_score': coalesce(rule_score, -1),
+             'slot_order': coalesce(slot_order, '')} ORDER BY round_start, r) AS timeline
+FROM rr GROUP BY ALL"""
