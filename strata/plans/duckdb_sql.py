@@ -556,3 +556,64 @@ SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
              'moves': coalesce(moves, -1), 'lines': coalesce(lines, -1), 'rule_score': coalesce(rule_score, -1),
              'slot_order': coalesce(slot_order, '')} ORDER BY round_start, r) AS timeline
 FROM rr GROUP BY ALL"""
+
+
+def _same_game(a: str, b: str) -> str:
+    return (f"{a}.player_id = {b}.player_id AND {a}.game_id IS NOT DISTINCT FROM {b}.game_id "
+            f"AND {a}.game_mode IS NOT DISTINCT FROM {b}.game_mode")
+
+
+GAME_FACT_SQL = f"""
+WITH d AS ({GAME_DETAIL_SQL}),
+rt AS (SELECT player_id, game_id, game_mode, count(*) AS rounds, sum(lines) AS lines FROM ({ROUND_TOTALS_SQL}) GROUP BY ALL),
+so AS (SELECT player_id, game_id, game_mode, count(*) FILTER (WHERE slot_order = '012') AS o
+       FROM ({ROUND_SLOT_ORDER_SQL}) GROUP BY ALL),
+fs AS ({GAME_FINAL_STATE_SQL}),
+ad AS ({GAME_AD_REVENUE_SQL}),
+lc AS ({GAME_LIFECYCLE_SQL}),
+arms AS (SELECT DISTINCT distinct_id, dt, nowwayarr FROM player_arms WHERE hour = '23')
+SELECT d.player_id, d.game_id, d.game_mode, coalesce(rt.rounds, 0) AS rounds, coalesce(rt.lines, 0) AS lines,
+       coalesce(so.o, 0) AS order_012, fs.final_tray,
+       coalesce(ad.inter_views, 0) AS inter_views, coalesce(ad.rewarded_views, 0) AS rewarded_views,
+       coalesce(ad.inter_revenue, 0) AS inter_revenue, coalesce(ad.rewarded_revenue, 0) AS rewarded_revenue,
+       coalesce(ad.banner_revenue, 0) AS banner_revenue, lc.real_time,
+       CASE WHEN len(arms.nowwayarr) > 0 THEN arms.nowwayarr[len(arms.nowwayarr)] END AS latest_arm,
+       CASE WHEN coalesce(fs.final_actual = ['hard_puzzle', 'hard_puzzle', 'hard_puzzle'], false) THEN 1
+            WHEN coalesce(d.is_solvable = 1, false) THEN 2 ELSE -1 END AS death_reason
+FROM d
+LEFT JOIN rt ON {_same_game('rt', 'd')}
+LEFT JOIN so ON {_same_game('so', 'd')}
+LEFT JOIN fs ON {_same_game('fs', 'd')}
+LEFT JOIN ad ON {_same_game('ad', 'd')}
+LEFT JOIN lc ON {_same_game('lc', 'd')}
+LEFT JOIN arms ON arms.distinct_id = d.player_id AND arms.dt = strftime(CAST(d.end_ts AS DATE), '%Y-%m-%d')"""
+
+GAME_REVENUE_BY_MODE_SQL = f"""
+WITH d AS ({GAME_DETAIL_SQL}), ad AS ({GAME_AD_REVENUE_SQL})
+SELECT CAST(d.end_ts AS DATE) AS day, d.game_mode, count(*) AS games,
+       sum(coalesce(ad.inter_views, 0) + coalesce(ad.rewarded_views, 0) + coalesce(ad.banner_views, 0)) AS views,
+       sum(coalesce(ad.inter_revenue, 0) + coalesce(ad.rewarded_revenue, 0) + coalesce(ad.banner_revenue, 0)) AS revenue,
+       sum(coalesce(ad.inter_revenue, 0) + coalesce(ad.rewarded_revenue, 0) + coalesce(ad.banner_revenue, 0)) / count(*)
+         AS revenue_per_game
+FROM d LEFT JOIN ad ON {_same_game('ad', 'd')} GROUP BY ALL"""
+
+EXPERIMENT_ARM_OUTCOMES_SQL = f"""
+WITH f AS ({GAME_FACT_SQL}), d AS ({GAME_DETAIL_SQL})
+SELECT CAST(d.end_ts AS DATE) AS day, f.latest_arm AS arm, f.game_mode, count(*) AS games,
+       count(DISTINCT f.player_id) AS players, avg(d.score) AS mean_score, avg(f.rounds) AS mean_rounds,
+       round(avg(CASE WHEN coalesce(d.revives, 0) > 0 THEN 1.0 ELSE 0.0 END), 6) AS revive_share
+FROM f JOIN d ON {_same_game('d', 'f')} GROUP BY ALL"""
+
+LEVEL_PROGRESS_REPORT_SQL = _EVENTS + f""", ends AS (
+  SELECT distinct_id AS player_id, g AS game_id, m AS game_mode,
+         TRY_CAST(json_extract_string(properties, '$.travel_id') AS INTEGER) AS season,
+         TRY_CAST(json_extract_string(properties, '$.travel_lv') AS INTEGER) AS level
+  FROM k WHERE event_name = 'game_end' AND parsed
+  QUALIFY row_number() OVER (PARTITION BY distinct_id, g, m ORDER BY event_timestamp DESC, uuid DESC) = 1
+), f AS ({GAME_FACT_SQL}),
+offered AS (SELECT DISTINCT player_id, game_id, game_mode FROM ({REVIVE_ROUNDS_SQL}) WHERE offers > 0)
+SELECT e.season, e.level, count(*) AS games, count(DISTINCT f.player_id) AS players, avg(f.rounds) AS mean_rounds,
+       round(avg(CASE WHEN o.player_id IS NOT NULL THEN 1.0 ELSE 0.0 END), 6) AS offer_share
+FROM f JOIN ends e ON {_same_game('e', 'f')}
+LEFT JOIN offered o ON {_same_game('o', 'f')}
+WHERE f.game_mode = 2 GROUP BY ALL"""
