@@ -617,3 +617,51 @@ SELECT e.season, e.level, count(*) AS games, count(DISTINCT f.player_id) AS play
 FROM f JOIN ends e ON {_same_game('e', 'f')}
 LEFT JOIN offered o ON {_same_game('o', 'f')}
 WHERE f.game_mode = 2 GROUP BY ALL"""
+
+PARSED_MOVES_SQL = _EVENTS + """, pm AS (
+  SELECT *, event_name = 'game_touchend_block_done' AS mv,
+         json_extract(properties, '$.block_list')::VARCHAR AS tray_text, json_extract(properties, '$.clean') AS clean
+  FROM k WHERE parsed AND event_name IN ('game_touchend_block_done', 'usr_data_game_start')
+)
+SELECT uuid, distinct_id AS player_id, event_name, g AS game_id, m AS game_mode, r AS round_id, event_timestamp AS event_ms,
+       CASE WHEN mv THEN TRY_CAST(json_extract_string(properties, '$.block_id') AS INTEGER) END AS piece_id,
+       CASE WHEN mv THEN TRY_CAST(json_extract_string(properties, '$.index_id') AS INTEGER) END AS slot,
+       CASE WHEN mv THEN TRY_CAST(json_extract_string(properties, '$.combo_cnt') AS INTEGER) END AS combo_cnt,
+       CASE WHEN mv AND json_type(clean) = 'ARRAY' THEN json_extract_string(properties, '$.clean[*]') END AS cleared,
+       CASE WHEN mv AND regexp_full_match(tray_text, '\\s*\\[\\s*(-?\\d+\\s*(,\\s*-?\\d+\\s*)*)?\\]\\s*')
+            THEN CAST(tray_text AS INTEGER[]) END AS tray,
+       json_extract(properties, '$.matrix')::VARCHAR AS board,
+       CASE WHEN mv THEN TRY_CAST(json_extract_string(properties, '$.last_click_time') AS BIGINT) END AS last_click_ms
+FROM pm"""
+
+TRAY_PROFILE_SQL = _OPENING + """, shapes AS (
+  SELECT piece_id, piece_class, difficulty_weight, length(shape) - length(replace(shape, '#', '')) AS cells,
+         len(string_split(shape, '/')) AS height, list_max(list_transform(string_split(shape, '/'), lambda x: length(x))) AS width
+  FROM pieces
+), slots AS (
+  SELECT distinct_id, g, m, r, unnest(opening_tray) AS piece_id, generate_subscripts(opening_tray, 1) - 1 AS slot
+  FROM opening WHERE opening_tray IS NOT NULL
+)
+SELECT s.distinct_id AS player_id, s.g AS game_id, s.m AS game_mode, s.r AS round_id, CAST(s.slot AS INTEGER) AS slot,
+       s.piece_id, CAST(p.cells AS INTEGER) AS cells, CAST(p.height AS INTEGER) AS height, CAST(p.width AS INTEGER) AS width,
+       p.piece_class, p.difficulty_weight
+FROM slots s LEFT JOIN shapes p ON p.piece_id = s.piece_id"""
+
+BOARD_MASKS_SQL = _EVENTS + """, b AS (
+  SELECT DISTINCT json_extract(properties, '$.matrix')::VARCHAR AS board FROM k
+  WHERE parsed AND event_name IN ('game_touchend_block_done', 'usr_data_game_start')
+    AND json_extract(properties, '$.matrix') IS NOT NULL AND json_type(json_extract(properties, '$.matrix')) <> 'NULL'
+), cells AS (
+  SELECT board, CASE WHEN regexp_full_match(board, '\\s*\\[(\\s*\\[\\s*-?\\d+\\s*(,\\s*-?\\d+\\s*){7}\\]\\s*,){7}\\s*\\[\\s*-?\\d+\\s*(,\\s*-?\\d+\\s*){7}\\]\\s*\\]\\s*')
+                      THEN flatten(CAST(board AS BIGINT[][])) END AS v
+  FROM b
+), m AS (
+  SELECT board, v,
+         list_sum(list_transform(v, lambda x, i: CASE WHEN x >= 0 THEN CAST(1 AS UBIGINT) << (i - 1) ELSE CAST(0 AS UBIGINT) END)) AS u
+  FROM cells
+)
+SELECT board,
+       CAST(CASE WHEN v IS NULL THEN NULL WHEN u >= CAST(9223372036854775808 AS UBIGINT)
+                 THEN CAST(u AS HUGEINT) - CAST(18446744073709551616 AS HUGEINT) ELSE CAST(u AS HUGEINT) END AS BIGINT) AS mask,
+       CASE WHEN v IS NOT NULL THEN CAST(64 - len(list_filter(v, lambda x: x >= 0)) AS INTEGER) END AS empty_cells
+FROM m"""
