@@ -665,3 +665,97 @@ SELECT board,
                  THEN CAST(u AS HUGEINT) - CAST(18446744073709551616 AS HUGEINT) ELSE CAST(u AS HUGEINT) END AS BIGINT) AS mask,
        CASE WHEN v IS NOT NULL THEN CAST(64 - len(list_filter(v, lambda x: x >= 0)) AS INTEGER) END AS empty_cells
 FROM m"""
+
+# Board features restated cell by cell: f[i] says cell i (row-major, 1-based)
+# is filled; every count below walks rows, columns or windows of the grid.
+_BOARD_CELLS = BOARD_MASKS_SQL[:BOARD_MASKS_SQL.index("\nSELECT board,\n       CAST(CASE")] + """, fl AS (
+  SELECT board, CASE WHEN v IS NOT NULL THEN list_transform(v, lambda x: x >= 0) END AS f FROM m
+)"""
+
+
+def _cell(r: str, c: str) -> str:
+    return f"f[8 * ({r}) + ({c}) + 1]"
+
+
+def _empty_all(cells) -> str:
+    return " AND ".join(f"NOT {_cell(r, c)}" for r, c in cells)
+
+
+_LINES = f"""
+  list_sum(list_transform(range(8), lambda r: list_sum(list_transform(range(8), lambda c: CAST({_cell('r', 'c')} AS INTEGER)))
+    * list_sum(list_transform(range(7), lambda c: CAST({_cell('r', 'c')} <> {_cell('r', 'c + 1')} AS INTEGER)))))
+  + list_sum(list_transform(range(8), lambda c: list_sum(list_transform(range(8), lambda r: CAST({_cell('r', 'c')} AS INTEGER)))
+    * list_sum(list_transform(range(7), lambda r: CAST({_cell('r', 'c')} <> {_cell('r + 1', 'c')} AS INTEGER)))))"""
+
+BOARD_COMPLEXITY_SQL = _BOARD_CELLS + f""", parts AS (
+  SELECT board, f,
+    CAST(({_LINES}) AS DOUBLE) AS b,
+    len(list_filter(range(36), lambda k: {_empty_all([(f'k // 6 + {i}', f'k % 6 + {j}') for i in range(3) for j in range(3)])})) AS g,
+    len(list_filter(range(32), lambda k: {_empty_all([('k // 4', f'k % 4 + {j}') for j in range(5)])})) AS h,
+    len(list_filter(range(32), lambda k: {_empty_all([(f'k // 8 + {i}', 'k % 8') for i in range(5)])})) AS v,
+    64 - len(list_filter(f, lambda x: x)) AS e
+  FROM fl
+)
+SELECT board,
+  CASE WHEN f IS NOT NULL THEN CAST(floor(b - CASE WHEN g >= 3 THEN g + 20.0 ELSE 2.0 * g + h / 3.0 + v / 3.0 + 16.0 END
+    + CASE WHEN e >= 32 THEN -((e - 32) * (e - 32)) / 5.0 WHEN g > 0 THEN ((e - 32) * (e - 32)) / 5.0
+           ELSE ((e - 32) * (e - 32)) / 2.0 END + 246.0) AS INTEGER) END AS complexity
+FROM parts"""
+
+
+def _window_count(expr: str) -> str:
+    return f"CAST(len(list_filter(range(49), lambda k: {expr})) AS INTEGER)"
+
+
+_TL, _TR = _cell("k // 7", "k % 7"), _cell("k // 7", "k % 7 + 1")
+_BL, _BR = _cell("k // 7 + 1", "k % 7"), _cell("k // 7 + 1", "k % 7 + 1")
+_N = f"(CAST({_TL} AS INTEGER) + CAST({_TR} AS INTEGER) + CAST({_BL} AS INTEGER) + CAST({_BR} AS INTEGER))"
+
+BOARD_CORNERS_SQL = _BOARD_CELLS + f"""
+SELECT board,
+  CASE WHEN f IS NOT NULL THEN {_window_count(f"({_N} = 1 AND {_TL}) OR ({_N} = 2 AND {_TL} AND {_BR})")} END AS convex_1,
+  CASE WHEN f IS NOT NULL THEN {_window_count(f"({_N} = 1 AND {_TR}) OR ({_N} = 2 AND {_TR} AND {_BL})")} END AS convex_2,
+  CASE WHEN f IS NOT NULL THEN {_window_count(f"({_N} = 1 AND {_BR}) OR ({_N} = 2 AND {_TL} AND {_BR})")} END AS convex_3,
+  CASE WHEN f IS NOT NULL THEN {_window_count(f"({_N} = 1 AND {_BL}) OR ({_N} = 2 AND {_TR} AND {_BL})")} END AS convex_4,
+  CASE WHEN f IS NOT NULL THEN {_window_count(f"{_N} = 3")} END AS concave
+FROM fl"""
+
+
+def _units(side: str) -> str:
+    """Boundary units of one side of each cell as a 64-entry list (row-major)."""
+    r, c = "(i // 8)", "(i % 8)"
+    here = _cell(r, c)
+    other = {"top": (f"{r} = 0", _cell(f"{r} - 1", c)), "bottom": (f"{r} = 7", _cell(f"{r} + 1", c)),
+             "left": (f"{c} = 0", _cell(r, f"{c} - 1")), "right": (f"{c} = 7", _cell(r, f"{c} + 1"))}[side]
+    return f"list_transform(range(64), lambda i: {here} AND ({other[0]} OR NOT {other[1]}))"
+
+
+def _run_terms(units: str, along_rows: bool):
+    # A unit is in a run of length >= 2 when a neighbour along the line is a unit too.
+    if along_rows:
+        prev_ok, next_ok, prev_i, next_i = "i % 8 > 0", "i % 8 < 7", "i - 1", "i + 1"
+    else:
+        prev_ok, next_ok, prev_i, next_i = "i >= 8", "i < 56", "i - 8", "i + 8"
+    u = lambda j: f"u[({j}) + 1]"
+    starts = f"len(list_filter(range(64), lambda i: {u('i')} AND NOT ({prev_ok} AND {u(prev_i)}) AND {next_ok} AND {u(next_i)}))"
+    length = f"len(list_filter(range(64), lambda i: {u('i')} AND (({prev_ok} AND {u(prev_i)}) OR ({next_ok} AND {u(next_i)}))))"
+    return starts, length
+
+
+BOARD_EDGES_SQL = _BOARD_CELLS + """, un AS (
+  SELECT board, f, """ + _units("top") + " AS ut, " + _units("bottom") + " AS ub, " + _units("left") + " AS ul, " + \
+    _units("right") + """ AS ur FROM fl WHERE f IS NOT NULL
+), parts AS (
+  SELECT board, f,
+    len(list_filter(range(64), lambda i: i % 8 < 7 AND """ + _cell("i // 8", "i % 8") + " <> " + _cell("i // 8", "i % 8 + 1") + """))
+    + len(list_filter(range(64), lambda i: i < 56 AND """ + _cell("i // 8", "i % 8") + " <> " + _cell("i // 8 + 1", "i % 8") + """)) AS exposed,
+    """ + ", ".join(
+        f"{t.replace('u[', src + '[')} AS {name}"
+        for src, rows, prefix in (("ut", True, "t"), ("ub", True, "b"), ("ul", False, "l"), ("ur", False, "r"))
+        for t, name in zip(_run_terms("u", rows), (f"{prefix}_runs", f"{prefix}_len"))) + """
+  FROM un
+)
+SELECT fl.board,
+  CAST(p.exposed AS INTEGER) AS exposed, CAST(p.t_runs + p.b_runs + p.l_runs + p.r_runs AS INTEGER) AS runs,
+  CAST(p.t_len + p.b_len AS INTEGER) AS h_length, CAST(p.l_len + p.r_len AS INTEGER) AS v_length
+FROM fl LEFT JOIN parts p USING (board)"""
