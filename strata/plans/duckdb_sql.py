@@ -759,3 +759,35 @@ SELECT fl.board,
   CAST(p.exposed AS INTEGER) AS exposed, CAST(p.t_runs + p.b_runs + p.l_runs + p.r_runs AS INTEGER) AS runs,
   CAST(p.t_len + p.b_len AS INTEGER) AS h_length, CAST(p.l_len + p.r_len AS INTEGER) AS v_length
 FROM fl LEFT JOIN parts p USING (board)"""
+
+ROUND_VALIDITY_SQL = _OPENING + r""", fm AS (
+  SELECT rounds.distinct_id, rounds.g, rounds.m, rounds.r, t.board_before AS bb,
+         CASE WHEN t.tray_text IS NULL OR t.tray_text = 'null' THEN NULL
+              ELSE regexp_replace(t.tray_text, '([\[,]\s*)-1(\s*[,\]])',
+                                  '\1' || coalesce(CAST(t.piece AS VARCHAR), '-1') || '\2') END AS tt
+  FROM rounds LEFT JOIN tr t ON t.distinct_id = rounds.distinct_id AND t.g IS NOT DISTINCT FROM rounds.g
+    AND t.m IS NOT DISTINCT FROM rounds.m AND t.r IS NOT DISTINCT FROM rounds.r AND t.move_no = 1 AND t.valid
+), coded AS (
+  SELECT *,
+    CASE WHEN bb IS NULL OR bb = 'null' OR NOT coalesce(json_valid(bb), false) OR json_type(bb) <> 'ARRAY'
+              OR NOT coalesce(list_bool_and(list_transform(json_extract(bb, '$[*]'), lambda x: json_type(x) = 'ARRAY')), true)
+           THEN -103
+         WHEN NOT coalesce(list_bool_and(list_transform(json_extract(bb, '$[*][*]'),
+                                                        lambda x: json_type(x) IN ('UBIGINT', 'BIGINT'))), true)
+           THEN -100
+         WHEN len(json_extract(bb, '$[*]')) <> 8
+              OR NOT coalesce(list_bool_and(list_transform(json_extract(bb, '$[*]'), lambda x: json_array_length(x) = 8)), true)
+           THEN -101
+         WHEN tt IS NULL OR trim(tt) = '' THEN -200
+         WHEN NOT coalesce(json_valid(tt), false) OR json_type(tt) <> 'ARRAY' THEN -203
+         WHEN json_array_length(tt) = 0 THEN -200
+         WHEN contains(tt, '"') OR NOT coalesce(list_bool_and(list_transform(json_extract_string(tt, '$[*]'),
+                                                              lambda x: coalesce(regexp_full_match(x, '\s*\d+\s*'), false))), true)
+           THEN -202
+         WHEN coalesce(list_bool_or(list_transform(json_extract_string(tt, '$[*]'),
+                                                   lambda x: coalesce(TRY_CAST(x AS BIGINT) NOT BETWEEN 1 AND 42, true))), false)
+           THEN -201
+         ELSE 1 END AS code
+  FROM fm
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, code FROM coded"""
