@@ -791,3 +791,66 @@ ROUND_VALIDITY_SQL = _OPENING + r""", fm AS (
   FROM fm
 )
 SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, code FROM coded"""
+
+_PLACEMENTS = f"""
+WITH v AS ({ROUND_VALIDITY_SQL}), o AS ({ROUND_OPENING_SQL}),
+rounds AS (
+  SELECT o.*, flatten(CAST(o.board_before AS BIGINT[][])) AS cells
+  FROM o JOIN v ON v.player_id = o.player_id AND v.game_id IS NOT DISTINCT FROM o.game_id
+    AND v.game_mode IS NOT DISTINCT FROM o.game_mode AND v.round_id IS NOT DISTINCT FROM o.round_id
+  WHERE v.code = 1
+), masks AS (
+  SELECT *, list_sum(list_transform(cells, lambda x, i: CASE WHEN x >= 0 THEN CAST(1 AS UBIGINT) << (i - 1)
+                                                            ELSE CAST(0 AS UBIGINT) END)) AS bm
+  FROM rounds
+), slots AS (
+  SELECT player_id, game_id, game_mode, round_id, bm, unnest(opening_tray) AS piece_id,
+         generate_subscripts(opening_tray, 1) - 1 AS slot
+  FROM masks
+), shape_cells AS (
+  SELECT piece_id, t.r AS dr, u.c AS dc
+  FROM (SELECT piece_id, unnest(string_split(shape, '/')) AS line, generate_subscripts(string_split(shape, '/'), 1) - 1 AS r
+        FROM pieces) t, LATERAL (SELECT unnest(range(length(t.line))) AS c) u
+  WHERE substr(t.line, u.c + 1, 1) = '#'
+), bounds AS (
+  SELECT piece_id, len(string_split(shape, '/')) AS h, list_max(list_transform(string_split(shape, '/'), lambda x: length(x))) AS w
+  FROM pieces
+), anchors AS (
+  SELECT b.piece_id, a.row, a.col FROM bounds b,
+    LATERAL (SELECT x // 8 AS row, x % 8 AS col FROM range(64) t(x)) a
+  WHERE a.row <= 8 - b.h AND a.col <= 8 - b.w
+), pl AS (
+  SELECT a.piece_id, a.row, a.col, sum(CAST(1 AS UBIGINT) << (8 * (a.row + s.dr) + a.col + s.dc)) AS pm
+  FROM anchors a JOIN shape_cells s USING (piece_id) GROUP BY ALL
+), fits AS (
+  SELECT s.player_id, s.game_id, s.game_mode, s.round_id, CAST(s.slot AS INTEGER) AS slot, s.piece_id,
+         CAST(p.row AS INTEGER) AS row, CAST(p.col AS INTEGER) AS col, s.bm | CAST(p.pm AS UBIGINT) AS placed
+  FROM slots s JOIN pl p USING (piece_id) WHERE s.bm & CAST(p.pm AS UBIGINT) = 0
+), lines AS (
+  SELECT *,
+    list_filter(range(8), lambda r: (placed >> (8 * r)) & CAST(255 AS UBIGINT) = 255) AS full_rows,
+    list_filter(range(8), lambda c: list_bool_and(list_transform(range(8), lambda r: (placed >> (8 * r + c)) & CAST(1 AS UBIGINT) = 1))) AS full_cols
+  FROM fits
+), cleared AS (
+  SELECT *, placed & ~(
+      coalesce(list_sum(list_transform(full_rows, lambda r: CAST(255 AS UBIGINT) << (8 * r))), CAST(0 AS UBIGINT))
+    | coalesce(list_sum(list_transform(full_cols, lambda c: CAST(72340172838076673 AS UBIGINT) << c)), CAST(0 AS UBIGINT))) AS nx
+  FROM lines
+)"""
+
+LEGAL_PLACEMENTS_SQL = _PLACEMENTS + """
+SELECT player_id, game_id, game_mode, round_id, slot, piece_id, row, col FROM cleared"""
+
+PLACEMENT_OUTCOMES_SQL = _PLACEMENTS + """
+SELECT player_id, game_id, game_mode, round_id, slot, row, col,
+       CAST(CASE WHEN nx >= CAST(9223372036854775808 AS UBIGINT) THEN CAST(nx AS HUGEINT) - CAST(18446744073709551616 AS HUGEINT)
+                 ELSE CAST(nx AS HUGEINT) END AS BIGINT) AS next_mask,
+       CAST(len(full_rows) AS INTEGER) AS rows_cleared, CAST(len(full_cols) AS INTEGER) AS cols_cleared
+FROM cleared"""
+
+TRAY_BEST_CLEARS_SQL = _PLACEMENTS + """, best AS (
+  SELECT player_id, game_id, game_mode, round_id, slot, max(len(full_rows) + len(full_cols)) AS b FROM cleared GROUP BY ALL
+)
+SELECT s.player_id, s.game_id, s.game_mode, s.round_id, CAST(s.slot AS INTEGER) AS slot, CAST(coalesce(b.b, 0) AS INTEGER) AS best_lines
+FROM slots s LEFT JOIN best b ON b.player_id = s.player_id AND b.game_id IS NOT DISTINCT FROM s.game_id
+  AND b.game_mode IS NOT DISTINCT FROM s.game_mode AND b.round_id IS NOT DISTINCT FROM s.round_id AND b.slot = s.slot"""
