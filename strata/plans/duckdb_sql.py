@@ -854,3 +854,24 @@ TRAY_BEST_CLEARS_SQL = _PLACEMENTS + """, best AS (
 SELECT s.player_id, s.game_id, s.game_mode, s.round_id, CAST(s.slot AS INTEGER) AS slot, CAST(coalesce(b.b, 0) AS INTEGER) AS best_lines
 FROM slots s LEFT JOIN best b ON b.player_id = s.player_id AND b.game_id IS NOT DISTINCT FROM s.game_id
   AND b.game_mode IS NOT DISTINCT FROM s.game_mode AND b.round_id IS NOT DISTINCT FROM s.round_id AND b.slot = s.slot"""
+
+MOVE_FACT_SQL = _VALID_MOVES + f""", numbered AS (
+  SELECT uuid, row_number() OVER (PARTITION BY distinct_id, g, m, r ORDER BY event_timestamp, uuid) AS move_no
+  FROM k WHERE event_name = 'game_touchend_block_done'
+), cx AS ({BOARD_COMPLEXITY_SQL}),
+mf AS (
+  SELECT sc.*, nb.move_no, {_COMBO} AS combo_state,
+         CASE WHEN u.parsed THEN TRY_CAST(json_extract_string(u.properties, '$.index_id') AS INTEGER) END AS slot,
+         cx.complexity
+  FROM scored sc JOIN numbered nb USING (uuid) JOIN (SELECT uuid, parsed, properties FROM k) u USING (uuid)
+  LEFT JOIN cx ON cx.board = sc.board
+)
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, uuid AS move_uuid,
+       make_timestamp(event_timestamp * 1000) AS move_ts, slot, piece AS piece_id, CAST(move_no AS INTEGER) AS move_no,
+       CAST(n AS INTEGER) AS lines, board_empty, CAST(rule_score AS INTEGER) AS rule_score,
+       (event_timestamp - prev) / 1000.0 AS gap_s, (event_timestamp - click) / 1000.0 AS action_s, think_s,
+       combo_state, CAST(s AS INTEGER) AS piece_cells, complexity AS complexity_after,
+       coalesce(r = max(r) OVER (PARTITION BY distinct_id, g, m), false) AS is_final_round,
+       coalesce(move_no = max(move_no) OVER (PARTITION BY distinct_id, g, m, r), false) AS is_last_move,
+       sum(n) OVER (PARTITION BY distinct_id, g, m) AS game_lines
+FROM mf"""
