@@ -875,3 +875,78 @@ SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id, uu
        coalesce(move_no = max(move_no) OVER (PARTITION BY distinct_id, g, m, r), false) AS is_last_move,
        sum(n) OVER (PARTITION BY distinct_id, g, m) AS game_lines
 FROM mf"""
+
+AD_STREAM_LANDING_SQL = """
+SELECT 'ad_requests' AS table_name, dt, hour, count(*) AS rows FROM ad_requests GROUP BY ALL
+UNION ALL SELECT 'ad_impressions', dt, hour, count(*) FROM ad_impressions GROUP BY ALL
+UNION ALL SELECT 'ad_clicks', dt, hour, count(*) FROM ad_clicks GROUP BY ALL"""
+
+AD_STREAM_DEDUP_SQL = """
+SELECT event_id, ts, rid, crid, ecpm, dt, hour FROM ad_impressions
+QUALIFY row_number() OVER (PARTITION BY rid, dt, hour ORDER BY ts, event_id) = 1"""
+
+GAME_EVENT_STREAM_LANDING_SQL = DEDUP_GAME_EVENTS_SQL.replace(
+    "SELECT uuid, distinct_id, event_name, properties, event_timestamp, dt, hour FROM game_events",
+    "SELECT dt, hour, count(*) AS events FROM (SELECT uuid, dt, hour FROM game_events", 1) + ") GROUP BY ALL"
+
+STREAM_GAME_END_COUNTS_SQL = f"""
+WITH e AS (
+  SELECT * FROM game_events
+  WHERE event_name = 'game_end' AND coalesce(json_valid(properties) AND starts_with(ltrim(properties), '{{'), false)
+    AND CAST(dt AS DATE) - CAST(make_timestamp(event_timestamp * 1000) AS DATE) BETWEEN -2 AND 15
+  QUALIFY row_number() OVER (PARTITION BY uuid {_FIRST_COPY}) = 1
+)
+SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(event_timestamp * 1000)) AS window_start,
+       TRY_CAST(coalesce(game_type, json_extract_string(properties, '$.game_type'),
+                         json_extract_string(properties, '$.GameType')) AS INTEGER) AS game_mode,
+       count(*) AS games, sum(coalesce(TRY_CAST(json_extract_string(properties, '$.score') AS BIGINT), 0)) AS score
+FROM e GROUP BY ALL"""
+
+CLIENT_EVENT_INGEST_SQL = """
+SELECT dt, hour,
+       CASE WHEN NOT coalesce(json_valid(properties) AND starts_with(ltrim(properties), '{'), false) THEN 'bad_payload'
+            WHEN NOT coalesce(CAST(dt AS DATE) - CAST(make_timestamp(event_timestamp * 1000) AS DATE) BETWEEN -2 AND 15, false)
+              THEN 'bad_date'
+            ELSE 'accepted' END AS status,
+       count(*) AS rows
+FROM game_events GROUP BY ALL"""
+
+ALERT_SERVING_EXPORT_SQL = """
+WITH h AS (SELECT min((dt, hour)) AS first FROM creative_alerts)
+SELECT dt, hour, event_id, coalesce(event_name, '-') AS event_name, coalesce(project_id, '-') AS project_id,
+       coalesce(project_name, '-') AS project_name, coalesce(alert_name, '-') AS alert_name,
+       coalesce(trigger_type_id, '-') AS trigger_type_id, coalesce(trigger_type_name, '-') AS trigger_type_name,
+       coalesce(trigger_metadata, '-') AS trigger_metadata, coalesce(resp_json, '-') AS resp_json,
+       coalesce(timestamp, 0) AS timestamp, coalesce(crid, '-') AS crid, coalesce(country, '-') AS country
+FROM creative_alerts, h WHERE (dt, hour) = h.first"""
+
+FUNNEL_SERVING_EXPORT_SQL = f"""
+WITH f AS ({HOURLY_AD_FUNNEL_SQL}), h AS (SELECT min((dt, hour)) AS first FROM ad_requests)
+SELECT dt, hour, {", ".join(f"coalesce({d}, '-') AS {d}" for d in _DIMS.replace(" ", "").split(","))},
+       requests, fills, wins, impressions, clicks, CAST(revenue AS DECIMAL(18,6)) AS revenue
+FROM f, h WHERE (f.dt, f.hour) = h.first"""
+
+CREATIVE_SAFETY_REPORT_SQL = f"""
+WITH j AS ({CREATIVE_SCAN_JOIN_SQL}),
+s AS (SELECT event_id AS submission_id, country, os, dsp_group_id FROM creative_submissions),
+a AS ({ALERTS_TO_DATE_SQL}),
+i AS (SELECT * FROM ad_impressions QUALIFY row_number() OVER (PARTITION BY rid, dt, hour ORDER BY ts, event_id) = 1),
+c AS (SELECT * FROM ad_clicks QUALIFY row_number() OVER (PARTITION BY rid, dt, hour ORDER BY ts, event_id) = 1)
+SELECT j.dt, j.hour, j.submission_id, j.project_id, j.crid, s.country, s.os, s.dsp_group_id, j.scan_id, j.scan_ts,
+       j.scan_status, coalesce(a.alerts_to_date, 0) AS alerts_to_date,
+       (SELECT count(*) FROM i WHERE i.country IS NOT DISTINCT FROM s.country AND i.os IS NOT DISTINCT FROM s.os
+          AND i.crid IS NOT DISTINCT FROM j.crid AND i.dsp_group_id IS NOT DISTINCT FROM s.dsp_group_id
+          AND (i.dt, i.hour) <= (j.dt, j.hour)) AS impressions_to_date,
+       (SELECT count(*) FROM c WHERE c.country IS NOT DISTINCT FROM s.country AND c.os IS NOT DISTINCT FROM s.os
+          AND c.crid IS NOT DISTINCT FROM j.crid AND c.dsp_group_id IS NOT DISTINCT FROM s.dsp_group_id
+          AND (c.dt, c.hour) <= (j.dt, j.hour)) AS clicks_to_date
+FROM j JOIN s USING (submission_id)
+LEFT JOIN a ON a.dt = j.dt AND a.hour = j.hour AND a.project_id = j.project_id"""
+
+CREATIVE_SERVING_EXPORT_SQL = f"""
+WITH r AS ({CREATIVE_SAFETY_REPORT_SQL}), h AS (SELECT min((dt, hour)) AS first FROM creative_submissions)
+SELECT dt, hour, submission_id, coalesce(project_id, '-') AS project_id, coalesce(crid, '-') AS crid,
+       coalesce(country, '-') AS country, coalesce(os, '-') AS os, coalesce(dsp_group_id, '-') AS dsp_group_id,
+       coalesce(scan_id, 0) AS scan_id, coalesce(scan_ts, 0) AS scan_ts, coalesce(scan_status, '-') AS scan_status,
+       alerts_to_date, impressions_to_date, clicks_to_date
+FROM r, h WHERE (r.dt, r.hour) = h.first"""
