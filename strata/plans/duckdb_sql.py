@@ -950,3 +950,42 @@ SELECT dt, hour, submission_id, coalesce(project_id, '-') AS project_id, coalesc
        coalesce(scan_id, 0) AS scan_id, coalesce(scan_ts, 0) AS scan_ts, coalesce(scan_status, '-') AS scan_status,
        alerts_to_date, impressions_to_date, clicks_to_date
 FROM r, h WHERE (r.dt, r.hour) = h.first"""
+
+SAMPLE_GAMES_SQL = f"""
+SELECT player_id, game_id, game_mode FROM ({GAME_DETAIL_SQL})
+ORDER BY encode(player_id), game_id NULLS FIRST, game_mode NULLS FIRST LIMIT 10000"""
+
+SCHEMA_EVOLUTION_READ_SQL = f"""
+WITH t AS ({ROUND_TOTALS_SQL}), d AS ({DEAL_ROUNDS_SQL})
+SELECT t.player_id, t.game_id, t.game_mode, t.round_id, CAST(t.moves AS INTEGER) AS moves,
+       CASE WHEN CAST(t.round_start AS DATE) >= DATE '2025-06-05' THEN d.cost_time END AS deal_cost_time
+FROM t LEFT JOIN d ON d.player_id = t.player_id AND d.game_id IS NOT DISTINCT FROM t.game_id
+  AND d.game_mode IS NOT DISTINCT FROM t.game_mode AND d.round_id IS NOT DISTINCT FROM t.round_id"""
+
+AD_STREAM_FUNNEL_SQL = _BIDS.replace("PARTITION BY dt, hour, rid, idx ORDER BY ts, event_id, position",
+                                     "PARTITION BY time_bucket(INTERVAL 1 HOUR, ts), rid, idx ORDER BY ts, event_id, position"
+                                     ).replace("SELECT dt, hour, rid, pid,", "SELECT time_bucket(INTERVAL 1 HOUR, ts) AS w, rid, pid,", 1) + f""",
+i AS (SELECT * FROM ad_impressions QUALIFY row_number() OVER (PARTITION BY time_bucket(INTERVAL 1 HOUR, ts), rid ORDER BY ts, event_id) = 1),
+c AS (SELECT * FROM ad_clicks QUALIFY row_number() OVER (PARTITION BY time_bucket(INTERVAL 1 HOUR, ts), rid ORDER BY ts, event_id) = 1),
+u AS (
+  SELECT w, {_DIMS}, 1 AS requests, CAST(fill = 1 AS INTEGER) AS fills, CAST(ret_code = 10000 AS INTEGER) AS wins,
+         0 AS impressions, 0 AS clicks, CAST(0 AS DECIMAL(18,9)) AS revenue FROM bids
+  UNION ALL
+  SELECT time_bucket(INTERVAL 1 HOUR, ts), {_GDIMS}, 0, 0, 0, 1, 0, coalesce(TRY_CAST(ecpm AS DECIMAL(18,9)), 0) FROM i
+  UNION ALL
+  SELECT time_bucket(INTERVAL 1 HOUR, ts), {_GDIMS}, 0, 0, 0, 0, 1, 0 FROM c
+)
+SELECT w AS window_start, {_DIMS}, sum(requests) AS requests, sum(fills) AS fills, sum(wins) AS wins,
+       sum(impressions) AS impressions, sum(clicks) AS clicks, CAST(sum(revenue) * 0.001 AS DECIMAL(18,9)) AS revenue
+FROM u GROUP BY ALL"""
+
+HOURLY_AD_RUN_SQL = f"""
+WITH h AS (SELECT min((dt, hour)) AS first FROM ad_requests),
+f AS (SELECT count(*) AS n FROM ({HOURLY_AD_FUNNEL_SQL}) x, h WHERE (x.dt, x.hour) = h.first),
+r AS (SELECT count(*) AS n FROM ({CREATIVE_SAFETY_REPORT_SQL}) x, h WHERE (x.dt, x.hour) = h.first),
+a AS (SELECT count(*) AS n FROM creative_alerts x, h WHERE (x.dt, x.hour) = h.first)
+SELECT 'hourly_ad_funnel' AS table_name, n AS rows FROM f
+UNION ALL SELECT 'funnel_serving_export', n FROM f
+UNION ALL SELECT 'creative_safety_report', n FROM r
+UNION ALL SELECT 'creative_serving_export', n FROM r
+UNION ALL SELECT 'alert_serving_export', n FROM a"""
