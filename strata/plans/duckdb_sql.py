@@ -989,3 +989,86 @@ UNION ALL SELECT 'funnel_serving_export', n FROM f
 UNION ALL SELECT 'creative_safety_report', n FROM r
 UNION ALL SELECT 'creative_serving_export', n FROM r
 UNION ALL SELECT 'alert_serving_export', n FROM a"""
+
+
+def _in(lst: str, r: str, c: str) -> str:
+    """Cell (r, c) is in the 64-entry boolean list (false outside the grid)."""
+    return f"(({r}) BETWEEN 0 AND 7 AND ({c}) BETWEEN 0 AND 7 AND {lst}[8 * ({r}) + ({c}) + 1])"
+
+
+def _touch(r: str, c: str) -> str:
+    """The cell (r, c) is a wall (outside the grid) or filled on the board."""
+    return f"(NOT (({r}) BETWEEN 0 AND 7 AND ({c}) BETWEEN 0 AND 7) OR f[8 * ({r}) + ({c}) + 1])"
+
+
+_R, _C = "(i // 8)", "(i % 8)"
+_DIRS = {"up": ("-1", "0"), "down": ("1", "0"), "left": ("0", "-1"), "right": ("0", "1")}
+
+
+def _outer(d: str) -> str:
+    dr, dc = _DIRS[d]
+    return f"(p[i + 1] AND NOT {_in('p', f'{_R} + {dr}', f'{_C} + {dc}')})"
+
+
+def _outer_touch(d: str) -> str:
+    dr, dc = _DIRS[d]
+    return f"({_outer(d)} AND {_touch(f'{_R} + {dr}', f'{_C} + {dc}')})"
+
+
+def _count(expr: str) -> str:
+    return f"len(list_filter(range(64), lambda i: {expr}))"
+
+
+_CORNERS = [("up", "left"), ("up", "right"), ("down", "left"), ("down", "right")]
+
+MOVE_CONTACT_SQL = _OPENING + f""", shape_cells AS (
+  SELECT piece_id, t.r AS dr, u.c AS dc
+  FROM (SELECT piece_id, unnest(string_split(shape, '/')) AS line, generate_subscripts(string_split(shape, '/'), 1) - 1 AS r
+        FROM pieces) t, LATERAL (SELECT unnest(range(length(t.line))) AS c) u
+  WHERE substr(t.line, u.c + 1, 1) = '#'
+), bounds AS (
+  SELECT piece_id, len(string_split(shape, '/')) AS h, list_max(list_transform(string_split(shape, '/'), lambda x: length(x))) AS w
+  FROM pieces
+), placed AS (
+  SELECT mv.uuid, mv.board_before,
+         TRY_CAST((CASE WHEN mv.parsed AND json_type(json_extract(mv.properties, '$.position')) = 'ARRAY'
+                        THEN json_extract_string(mv.properties, '$.position[*]') END)[1] AS INTEGER) AS prow,
+         TRY_CAST((CASE WHEN mv.parsed AND json_type(json_extract(mv.properties, '$.position')) = 'ARRAY'
+                        THEN json_extract_string(mv.properties, '$.position[*]') END)[2] AS INTEGER) AS pcol,
+         mv.piece
+  FROM mv WHERE mv.valid
+), pbits AS (
+  SELECT pl.uuid, list(8 * (pl.prow + s.dr) + pl.pcol + s.dc) AS bits
+  FROM placed pl JOIN shape_cells s ON s.piece_id = pl.piece GROUP BY pl.uuid
+), geo AS (
+  SELECT pl.uuid,
+    CASE WHEN regexp_full_match(pl.board_before, '\\s*\\[(\\s*\\[\\s*-?\\d+\\s*(,\\s*-?\\d+\\s*){{7}}\\]\\s*,){{7}}\\s*\\[\\s*-?\\d+\\s*(,\\s*-?\\d+\\s*){{7}}\\]\\s*\\]\\s*')
+         THEN list_transform(flatten(CAST(pl.board_before AS BIGINT[][])), lambda x: x >= 0) END AS f,
+    list_transform(range(64), lambda i: coalesce(list_contains(pb.bits, i), false)) AS p,
+    b.h IS NOT NULL AND pl.prow BETWEEN 0 AND 8 - b.h AND pl.pcol BETWEEN 0 AND 8 - b.w AS in_bounds
+  FROM placed pl LEFT JOIN bounds b ON b.piece_id = pl.piece LEFT JOIN pbits pb ON pb.uuid = pl.uuid
+), ok AS (
+  SELECT uuid, f, p, f IS NOT NULL AND in_bounds
+         AND NOT coalesce(list_bool_or(list_transform(range(64), lambda i: p[i + 1] AND f[i + 1])), false) AS fits
+  FROM geo
+), counts AS (
+  SELECT uuid, fits,
+    {" + ".join(_count(_outer(d)) for d in _DIRS)} AS outer_sides,
+    {" + ".join(_count(_outer_touch(d)) for d in _DIRS)} AS touching_sides,
+    {" + ".join(_count(f"{_outer(a)} AND {_outer(b)}") for a, b in _CORNERS)} AS corners,
+    {" + ".join(_count(f"{_outer(a)} AND {_outer(b)} AND ({_outer_touch(a)} OR {_outer_touch(b)})") for a, b in _CORNERS)} AS touching_corners,
+    {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 1] AND p[i + 10] AND NOT p[i + 2]")}
+      + {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 1] AND p[i + 10] AND NOT p[i + 9]")}
+      + {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 2] AND p[i + 9] AND NOT p[i + 1]")}
+      + {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 2] AND p[i + 9] AND NOT p[i + 10]")} AS notches,
+    {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 1] AND p[i + 10] AND NOT p[i + 2] AND f[i + 2]")}
+      + {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 1] AND p[i + 10] AND NOT p[i + 9] AND f[i + 9]")}
+      + {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 2] AND p[i + 9] AND NOT p[i + 1] AND f[i + 1]")}
+      + {_count(f"{_C} < 7 AND {_R} < 7 AND p[i + 2] AND p[i + 9] AND NOT p[i + 10] AND f[i + 10]")} AS filled_notches
+  FROM ok
+)
+SELECT uuid,
+  CASE WHEN fits THEN touching_sides / outer_sides END AS edge,
+  CASE WHEN fits THEN touching_corners / corners END AS convex,
+  CASE WHEN fits AND notches > 0 THEN filled_notches / notches END AS concave
+FROM counts"""
