@@ -1072,3 +1072,67 @@ SELECT uuid,
   CASE WHEN fits THEN touching_corners / corners END AS convex,
   CASE WHEN fits AND notches > 0 THEN filled_notches / notches END AS concave
 FROM counts"""
+
+_U = "CAST({} AS UBIGINT)"
+
+
+def _clear(x: str) -> str:
+    """x with its full rows and columns emptied (x is an unsigned 64-bit mask)."""
+    rows = " | ".join(f"CASE WHEN ({x} >> {8 * r}) & {_U.format(255)} = {_U.format(255)} "
+                      f"THEN {_U.format(255)} << {8 * r} ELSE {_U.format(0)} END" for r in range(8))
+    col = _U.format(72340172838076673)
+    cols = " | ".join(f"CASE WHEN ({x} >> {c}) & {col} = {col} THEN {col} << {c} ELSE {_U.format(0)} END" for c in range(8))
+    return f"({x} & ~(({rows}) | ({cols})))"
+
+
+def _signed(x: str) -> str:
+    return (f"CAST(CASE WHEN {x} >= CAST(9223372036854775808 AS UBIGINT) THEN CAST({x} AS HUGEINT) - "
+            f"CAST(18446744073709551616 AS HUGEINT) ELSE CAST({x} AS HUGEINT) END AS BIGINT)")
+
+
+_SEARCH = _PLACEMENTS + f""", states AS (
+  SELECT DISTINCT bm, list_sort(opening_tray) AS tk FROM masks WHERE len(opening_tray) = 3
+), firsts AS (
+  SELECT s.bm, s.tk, o.i, o.a, o.b, p.pm AS q1, {_clear('(s.bm | CAST(p.pm AS UBIGINT))')} AS m1
+  FROM states s,
+    LATERAL (SELECT 1 AS i, s.tk[1] AS piece, s.tk[2] AS a, s.tk[3] AS b
+             UNION ALL SELECT 2, s.tk[2], s.tk[1], s.tk[3]
+             UNION ALL SELECT 3, s.tk[3], s.tk[1], s.tk[2]) o
+  JOIN pl p ON p.piece_id = o.piece AND s.bm & CAST(p.pm AS UBIGINT) = 0
+), seconds AS (
+  SELECT f.bm, f.tk, f.i, f.q1, o.y, {_clear('(f.m1 | CAST(p.pm AS UBIGINT))')} AS m2
+  FROM firsts f,
+    LATERAL (SELECT f.a AS x, f.b AS y UNION ALL SELECT f.b, f.a) o
+  JOIN pl p ON p.piece_id = o.x AND f.m1 & CAST(p.pm AS UBIGINT) = 0
+), judged AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM pl z WHERE z.piece_id = s.y AND s.m2 & CAST(z.pm AS UBIGINT) = 0) AS alive
+  FROM seconds s
+), per_first AS (
+  SELECT f.bm, f.tk, f.i, f.q1, count(j.alive) FILTER (WHERE j.alive) AS al, count(j.alive) FILTER (WHERE NOT j.alive) AS de
+  FROM firsts f LEFT JOIN judged j ON j.bm = f.bm AND j.tk = f.tk AND j.i = f.i AND j.q1 = f.q1 GROUP BY ALL
+), per_state AS (
+  SELECT bm, tk, sum(CASE WHEN al = 0 THEN 1 ELSE de END) AS dead, sum(al) AS alive, max(CAST(al > 0 AS INTEGER)) AS ok
+  FROM per_first GROUP BY ALL
+), all_rounds AS (
+  SELECT o.player_id, o.game_id, o.game_mode, o.round_id, v.code,
+         CASE WHEN v.code = 1 THEN list_sum(list_transform(flatten(CAST(o.board_before AS BIGINT[][])),
+              lambda x, i: CASE WHEN x >= 0 THEN CAST(1 AS UBIGINT) << (i - 1) ELSE CAST(0 AS UBIGINT) END)) END AS bm,
+         list_sort(o.opening_tray) AS tk
+  FROM o JOIN v ON v.player_id = o.player_id AND v.game_id IS NOT DISTINCT FROM o.game_id
+    AND v.game_mode IS NOT DISTINCT FROM o.game_mode AND v.round_id IS NOT DISTINCT FROM o.round_id
+), judged_rounds AS (
+  SELECT r.*, ps.dead, ps.alive, ps.ok FROM all_rounds r LEFT JOIN per_state ps ON ps.bm = r.bm AND ps.tk = r.tk
+)"""
+
+ROUND_SOLVABILITY_SQL = _SEARCH + """
+SELECT player_id, game_id, game_mode, round_id,
+       CAST(CASE WHEN code <> 1 THEN -1 ELSE coalesce(ok, 0) END AS INTEGER) AS solvable
+FROM judged_rounds"""
+
+ROUND_DEATH_RATE_SQL = _SEARCH + """
+SELECT player_id, game_id, game_mode, round_id,
+       CASE WHEN code <> 1 THEN NULL WHEN coalesce(dead, 0) + coalesce(alive, 0) = 0 THEN 100.0
+            ELSE round(100.0 * dead / (dead + alive), 4) END AS rate,
+       CASE WHEN code = 1 THEN CAST(coalesce(dead, 0) AS BIGINT) END AS dead,
+       CASE WHEN code = 1 THEN CAST(coalesce(alive, 0) AS BIGINT) END AS alive
+FROM judged_rounds"""
