@@ -1136,3 +1136,27 @@ SELECT player_id, game_id, game_mode, round_id,
        CASE WHEN code = 1 THEN CAST(coalesce(dead, 0) AS BIGINT) END AS dead,
        CASE WHEN code = 1 THEN CAST(coalesce(alive, 0) AS BIGINT) END AS alive
 FROM judged_rounds"""
+
+ROUND_FACT_SQL = f"""
+WITH t AS ({ROUND_TOTALS_SQL}),
+o AS ({ROUND_OPENING_SQL}),
+so AS ({ROUND_SLOT_ORDER_SQL}),
+rv AS ({REVIVE_ROUNDS_SQL}),
+dl AS ({DEAL_ROUNDS_SQL}),
+va AS ({ROUND_VALIDITY_SQL}),
+sv AS ({ROUND_SOLVABILITY_SQL}),
+fl AS (SELECT DISTINCT distinct_id, dt, is_sdk_sample FROM player_flags WHERE hour = '23'),
+fin AS (SELECT player_id, game_id, game_mode, max(round_id) AS top FROM t GROUP BY ALL)
+SELECT t.player_id, t.game_id, t.game_mode, t.round_id, CAST(t.moves AS INTEGER) AS moves, t.lines, t.round_start,
+       t.round_end, o.opening_tray, so.slot_order, coalesce(rv.revives, 0) AS revives,
+       coalesce(rv.offers, 0) AS revive_offers, dl.cost_time AS deal_cost_time, fl.is_sdk_sample, va.code AS validity,
+       CASE WHEN t.game_mode = 0 AND (t.round_id = fin.top OR coalesce(rv.revives, 0) > 0) THEN sv.solvable END AS solvable
+FROM t
+LEFT JOIN o ON {_same_game('o', 't')} AND o.round_id IS NOT DISTINCT FROM t.round_id
+LEFT JOIN so ON {_same_game('so', 't')} AND so.round_id IS NOT DISTINCT FROM t.round_id
+LEFT JOIN rv ON {_same_game('rv', 't')} AND rv.round_id IS NOT DISTINCT FROM t.round_id
+LEFT JOIN dl ON {_same_game('dl', 't')} AND dl.round_id IS NOT DISTINCT FROM t.round_id
+LEFT JOIN va ON {_same_game('va', 't')} AND va.round_id IS NOT DISTINCT FROM t.round_id
+LEFT JOIN sv ON {_same_game('sv', 't')} AND sv.round_id IS NOT DISTINCT FROM t.round_id
+LEFT JOIN fin ON {_same_game('fin', 't')}
+LEFT JOIN fl ON fl.distinct_id = t.player_id AND fl.dt = strftime(CAST(t.round_start AS DATE), '%Y-%m-%d')"""
