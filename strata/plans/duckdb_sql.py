@@ -1160,3 +1160,36 @@ LEFT JOIN va ON {_same_game('va', 't')} AND va.round_id IS NOT DISTINCT FROM t.r
 LEFT JOIN sv ON {_same_game('sv', 't')} AND sv.round_id IS NOT DISTINCT FROM t.round_id
 LEFT JOIN fin ON {_same_game('fin', 't')}
 LEFT JOIN fl ON fl.distinct_id = t.player_id AND fl.dt = strftime(CAST(t.round_start AS DATE), '%Y-%m-%d')"""
+
+STRATEGY_DEATH_REPORT_SQL = f"""
+WITH o AS ({ROUND_OPENING_SQL}), d AS ({ROUND_DEATH_RATE_SQL}), t AS ({ROUND_TOTALS_SQL}),
+fin AS (SELECT player_id, game_id, game_mode, max(round_id) AS top FROM t GROUP BY ALL),
+pos AS (SELECT player_id, game_id, game_mode, round_id, actual, generate_subscripts(actual, 1) AS i FROM o WHERE len(actual) > 0),
+cnt AS (SELECT *, count(*) OVER (PARTITION BY player_id, game_id, game_mode, round_id, actual[i]) AS c FROM pos),
+dom AS (SELECT player_id, game_id, game_mode, round_id, actual[i] AS strategy FROM cnt
+        QUALIFY row_number() OVER (PARTITION BY player_id, game_id, game_mode, round_id ORDER BY c DESC, i) = 1)
+SELECT o.game_mode, dom.strategy, count(*) AS rounds,
+       count(*) FILTER (WHERE o.round_id = fin.top) AS final_rounds,
+       round(count(*) FILTER (WHERE o.round_id = fin.top) / count(*), 6) AS final_share,
+       avg(d.rate) AS mean_death_rate
+FROM o
+LEFT JOIN dom ON {_same_game('dom', 'o')} AND dom.round_id IS NOT DISTINCT FROM o.round_id
+LEFT JOIN d ON {_same_game('d', 'o')} AND d.round_id IS NOT DISTINCT FROM o.round_id
+LEFT JOIN fin ON {_same_game('fin', 'o')}
+GROUP BY ALL"""
+
+BOARD_DIFFICULTY_DAILY_SQL = f"""
+WITH v AS ({ROUND_VALIDITY_SQL}), o AS ({ROUND_OPENING_SQL}), t AS ({ROUND_TOTALS_SQL}),
+d AS ({ROUND_DEATH_RATE_SQL}), s AS ({ROUND_SOLVABILITY_SQL}), c AS ({BOARD_COMPLEXITY_SQL}),
+r AS (
+  SELECT CAST(t.round_start AS DATE) AS day, t.game_mode, c.complexity, d.rate, s.solvable
+  FROM t
+  JOIN v ON {_same_game('v', 't')} AND v.round_id IS NOT DISTINCT FROM t.round_id AND v.code = 1
+  JOIN o ON {_same_game('o', 't')} AND o.round_id IS NOT DISTINCT FROM t.round_id
+  LEFT JOIN c ON c.board = o.board_before
+  LEFT JOIN d ON {_same_game('d', 't')} AND d.round_id IS NOT DISTINCT FROM t.round_id
+  LEFT JOIN s ON {_same_game('s', 't')} AND s.round_id IS NOT DISTINCT FROM t.round_id
+)
+SELECT day, game_mode, count(*) AS rounds, avg(complexity) AS mean_complexity,
+       avg(rate) AS mean_death_rate, round(avg(CASE WHEN coalesce(solvable, 0) = 0 THEN 1.0 ELSE 0.0 END), 6) AS unsolvable_share
+FROM r GROUP BY ALL"""
