@@ -1193,3 +1193,60 @@ r AS (
 SELECT day, game_mode, count(*) AS rounds, avg(complexity) AS mean_complexity,
        avg(rate) AS mean_death_rate, round(avg(CASE WHEN coalesce(solvable, 0) = 0 THEN 1.0 ELSE 0.0 END), 6) AS unsolvable_share
 FROM r GROUP BY ALL"""
+
+
+def _has_full(x: str) -> str:
+    rows = " OR ".join(f"({x} >> {8 * r}) & {_U.format(255)} = {_U.format(255)}" for r in range(8))
+    col = _U.format(72340172838076673)
+    cols = " OR ".join(f"({x} >> {c}) & {col} = {col}" for c in range(8))
+    return f"({rows} OR {cols})"
+
+
+_DISTINCT_FIRSTS = _PLACEMENTS + f""", states AS (
+  SELECT DISTINCT bm, list_sort(opening_tray) AS tk FROM masks WHERE len(opening_tray) = 3
+), firsts AS (
+  SELECT s.bm, s.tk, o.i, o.a, o.b, CAST(p.pm AS UBIGINT) AS q1, s.bm | CAST(p.pm AS UBIGINT) AS raw1,
+         {_clear('(s.bm | CAST(p.pm AS UBIGINT))')} AS m1
+  FROM states s,
+    LATERAL (SELECT 1 AS i, s.tk[1] AS piece, s.tk[2] AS a, s.tk[3] AS b
+             UNION ALL SELECT 2, s.tk[2], s.tk[1], s.tk[3] WHERE s.tk[2] <> s.tk[1]
+             UNION ALL SELECT 3, s.tk[3], s.tk[1], s.tk[2] WHERE s.tk[3] <> s.tk[2]) o
+  JOIN pl p ON p.piece_id = o.piece AND s.bm & CAST(p.pm AS UBIGINT) = 0
+), rounds_all AS (
+  SELECT o.player_id, o.game_id, o.game_mode, o.round_id, v.code,
+         CASE WHEN v.code = 1 THEN list_sum(list_transform(flatten(CAST(o.board_before AS BIGINT[][])),
+              lambda x, i: CASE WHEN x >= 0 THEN CAST(1 AS UBIGINT) << (i - 1) ELSE CAST(0 AS UBIGINT) END)) END AS bm,
+         list_sort(o.opening_tray) AS tk
+  FROM o JOIN v ON v.player_id = o.player_id AND v.game_id IS NOT DISTINCT FROM o.game_id
+    AND v.game_mode IS NOT DISTINCT FROM o.game_mode AND v.round_id IS NOT DISTINCT FROM o.round_id
+)"""
+
+ROUND_SOLUTION_COUNT_SQL = _DISTINCT_FIRSTS + f""", seconds AS (
+  SELECT f.bm, f.tk, o.y, {_clear('(f.m1 | CAST(p.pm AS UBIGINT))')} AS m2
+  FROM firsts f,
+    LATERAL (SELECT f.a AS x, f.b AS y UNION ALL SELECT f.b, f.a WHERE f.b <> f.a) o
+  JOIN pl p ON p.piece_id = o.x AND f.m1 & CAST(p.pm AS UBIGINT) = 0
+), counted AS (
+  SELECT s.bm, s.tk, (SELECT count(*) FROM pl z WHERE z.piece_id = s.y AND s.m2 & CAST(z.pm AS UBIGINT) = 0) AS n
+  FROM seconds s
+), per_state AS (SELECT bm, tk, sum(n) AS n FROM counted GROUP BY ALL)
+SELECT r.player_id, r.game_id, r.game_mode, r.round_id,
+       CASE WHEN r.code = 1 THEN CAST(least(coalesce(ps.n, 0), 10) AS INTEGER) END AS solutions
+FROM rounds_all r LEFT JOIN per_state ps ON ps.bm = r.bm AND ps.tk = r.tk"""
+
+ROUND_CLEAR_REACHABLE_SQL = _DISTINCT_FIRSTS + f""", quiet AS (
+  SELECT * FROM firsts WHERE NOT {_has_full('raw1')}
+), seconds AS (
+  SELECT q.bm, q.tk, o.y, q.raw1 | CAST(p.pm AS UBIGINT) AS raw2
+  FROM quiet q,
+    LATERAL (SELECT q.a AS x, q.b AS y UNION ALL SELECT q.b, q.a WHERE q.b <> q.a) o
+  JOIN pl p ON p.piece_id = o.x AND q.raw1 & CAST(p.pm AS UBIGINT) = 0
+), hits AS (
+  SELECT bm, tk FROM firsts WHERE {_has_full('raw1')}
+  UNION ALL SELECT bm, tk FROM seconds WHERE {_has_full('raw2')}
+  UNION ALL SELECT s.bm, s.tk FROM seconds s JOIN pl z ON z.piece_id = s.y AND s.raw2 & CAST(z.pm AS UBIGINT) = 0
+    WHERE {_has_full('(s.raw2 | CAST(z.pm AS UBIGINT))')}
+), reach AS (SELECT DISTINCT bm, tk FROM hits)
+SELECT r.player_id, r.game_id, r.game_mode, r.round_id, rc.bm IS NOT NULL AS reachable
+FROM rounds_all r LEFT JOIN reach rc ON rc.bm = r.bm AND rc.tk = r.tk
+WHERE r.code = 1"""
