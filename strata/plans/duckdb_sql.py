@@ -1250,3 +1250,45 @@ ROUND_CLEAR_REACHABLE_SQL = _DISTINCT_FIRSTS + f""", quiet AS (
 SELECT r.player_id, r.game_id, r.game_mode, r.round_id, rc.bm IS NOT NULL AS reachable
 FROM rounds_all r LEFT JOIN reach rc ON rc.bm = r.bm AND rc.tk = r.tk
 WHERE r.code = 1"""
+
+BID_ROWS_SQL = """
+WITH ex AS (
+  SELECT event_id, rid, dt, hour, pid, p_type, country, os, bundle_id, ver_n, devicetype,
+         unnest(bid_info) AS txt, unnest(range(len(bid_info))) AS position
+  FROM ad_requests
+), p AS (SELECT *, coalesce(json_valid(txt) AND starts_with(ltrim(txt), '{'), false) AS ok FROM ex)
+SELECT event_id, CAST(position AS INTEGER) AS position, rid, dt, hour, pid, p_type, country, os, bundle_id, ver_n, devicetype,
+       CASE WHEN ok THEN TRY_CAST(json_extract_string(txt, '$.index') AS INTEGER) END AS idx,
+       CASE WHEN ok THEN json_extract_string(txt, '$.dsp_id') END AS dsp_id,
+       CASE WHEN ok THEN json_extract_string(txt, '$.dsp_name') END AS dsp_name,
+       CASE WHEN ok THEN json_extract_string(txt, '$.dsp_g_name') END AS dsp_g_name,
+       CASE WHEN ok THEN json_extract_string(txt, '$.tagid') END AS tagid,
+       CASE WHEN ok THEN json_extract_string(txt, '$.ad_type') END AS ad_type,
+       CASE WHEN ok THEN json_extract_string(txt, '$.adomain') END AS adomain,
+       CASE WHEN ok THEN json_extract_string(txt, '$.crid') END AS crid,
+       CASE WHEN ok THEN TRY_CAST(json_extract_string(txt, '$.fill') AS INTEGER) END AS fill,
+       CASE WHEN ok THEN TRY_CAST(json_extract_string(txt, '$.ret_code') AS INTEGER) END AS ret_code
+FROM p"""
+
+
+def _same_kind_neighbour(dr: int, dc: int) -> str:
+    r, c = f"(i // 8 + {dr})", f"(i % 8 + {dc})"
+    j = f"8 * {r} + {c} + 1"
+    return f"CASE WHEN {r} BETWEEN 0 AND 7 AND {c} BETWEEN 0 AND 7 AND f[{j}] = f[i + 1] THEN lab[{j}] ELSE 99 END"
+
+
+BOARD_REGIONS_SQL = "WITH RECURSIVE " + _BOARD_CELLS[len("\nWITH "):] + f""", it(board, f, lab, n) AS (
+  SELECT board, f, list_transform(range(64), lambda i: i), 0 FROM fl WHERE f IS NOT NULL
+  UNION ALL
+  SELECT board, f, list_transform(range(64), lambda i: least(lab[i + 1], {_same_kind_neighbour(-1, 0)},
+         {_same_kind_neighbour(1, 0)}, {_same_kind_neighbour(0, -1)}, {_same_kind_neighbour(0, 1)})), n + 1
+  FROM it WHERE n < 64
+), done AS (SELECT board, f, lab FROM it WHERE n = 64)
+SELECT fl.board,
+  CASE WHEN fl.f IS NOT NULL THEN CAST(len(list_distinct(list_filter(
+    list_transform(range(64), lambda i: CASE WHEN NOT d.f[i + 1] THEN d.lab[i + 1] END), lambda x: x IS NOT NULL))) AS INTEGER)
+  END AS empty_regions,
+  CASE WHEN fl.f IS NOT NULL THEN CAST(len(list_distinct(list_filter(
+    list_transform(range(64), lambda i: CASE WHEN d.f[i + 1] THEN d.lab[i + 1] END), lambda x: x IS NOT NULL))) AS INTEGER)
+  END AS filled_regions
+FROM fl LEFT JOIN done d USING (board)"""
