@@ -1292,3 +1292,44 @@ SELECT fl.board,
     list_transform(range(64), lambda i: CASE WHEN d.f[i + 1] THEN d.lab[i + 1] END), lambda x: x IS NOT NULL))) AS INTEGER)
   END AS filled_regions
 FROM fl LEFT JOIN done d USING (board)"""
+
+ROUND_BOARD_FEATURES_SQL = f"""
+WITH rf AS ({ROUND_FACT_SQL}), o AS ({ROUND_OPENING_SQL}), cx AS ({BOARD_COMPLEXITY_SQL}),
+rg AS ({BOARD_REGIONS_SQL.replace("WITH RECURSIVE ", "WITH RECURSIVE ", 1)}), ed AS ({BOARD_EDGES_SQL}),
+co AS ({BOARD_CORNERS_SQL}), dr AS ({ROUND_DEATH_RATE_SQL}),
+bc AS (SELECT player_id, game_id, game_mode, round_id, max(best_lines) AS best_lines FROM ({TRAY_BEST_CLEARS_SQL}) GROUP BY ALL)
+SELECT rf.player_id, rf.game_id, rf.game_mode, rf.round_id, cx.complexity, rg.empty_regions, ed.exposed, co.concave,
+       rf.solvable, dr.rate AS death_rate, bc.best_lines
+FROM rf
+JOIN o ON {_same_game('o', 'rf')} AND o.round_id IS NOT DISTINCT FROM rf.round_id
+LEFT JOIN cx ON cx.board = o.board_before LEFT JOIN rg ON rg.board = o.board_before
+LEFT JOIN ed ON ed.board = o.board_before LEFT JOIN co ON co.board = o.board_before
+LEFT JOIN dr ON {_same_game('dr', 'rf')} AND dr.round_id IS NOT DISTINCT FROM rf.round_id
+LEFT JOIN bc ON {_same_game('bc', 'rf')} AND bc.round_id IS NOT DISTINCT FROM rf.round_id
+WHERE rf.game_mode = 0 AND rf.validity = 1 AND rf.solvable IS NOT NULL"""
+
+
+def _over_events(sql: str, events: str) -> str:
+    """A statement evaluated over a subset of the client log instead of all of it."""
+    return sql.replace("FROM game_events", f"FROM ({events}) game_events")
+
+
+_FIRST_DAY = "SELECT * FROM game_events WHERE dt = (SELECT min(dt) FROM game_events)"
+
+DAILY_TELEMETRY_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({_over_events(sql, _FIRST_DAY)})"
+    for name, sql in (("move_fact", MOVE_FACT_SQL), ("revive_rounds", REVIVE_ROUNDS_SQL), ("deal_rounds", DEAL_ROUNDS_SQL),
+                      ("game_detail", GAME_DETAIL_SQL), ("round_fact", ROUND_FACT_SQL), ("game_fact", GAME_FACT_SQL)))
+
+_RESTATED = ("SELECT * FROM game_events WHERE CAST(dt AS DATE) BETWEEN "
+             "(SELECT max(CAST(dt AS DATE)) - 9 FROM game_events) AND (SELECT max(CAST(dt AS DATE)) FROM game_events)")
+_RESTATED_GAMES = _over_events(_EVENTS, _RESTATED) + """
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode FROM k GROUP BY ALL
+HAVING CAST(make_timestamp(min(event_timestamp) * 1000) AS DATE) =
+       (SELECT max(CAST(dt AS DATE)) - 9 FROM game_events)"""
+
+TELEMETRY_RESTATEMENT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, (SELECT max(CAST(dt AS DATE)) - 9 FROM game_events) AS day, count(*) AS rows
+        FROM ({_over_events(sql, _RESTATED)}) t
+        WHERE EXISTS (SELECT 1 FROM ({_RESTATED_GAMES}) g WHERE {_same_game('g', 't')})"""
+    for name, sql in (("move_fact", MOVE_FACT_SQL), ("round_fact", ROUND_FACT_SQL), ("game_fact", GAME_FACT_SQL)))
