@@ -107,12 +107,23 @@ def repeated_windows(documents: DataFrame, window_words: int = WINDOW_WORDS) ->
             ids.append(own)
             starts.append(np.frombuffer(r["starts"], "<u2" if len(r["starts"]) == 2 * len(own) else "<u4"))
         ids, starts = np.concatenate(ids), np.concatenate(starts).astype("<u4")
+        # One packed row for each part of the documents, however many of them repeat something.
+        part = bucket_of(spread(ids.view(np.uint64)), buckets)
+        order = np.argsort(part, kind="stable")
+        parts, first = np.unique(part[order], return_index=True)
+        cut = lambda x: [v.tobytes() for v in np.split(x[order], first[1:])] if len(parts) else []
+        return pd.DataFrame({"part": parts.astype(np.int32), "ids": cut(ids), "starts": cut(starts)})
+
+    def by_document(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = np.frombuffer(b"".join(rows["ids"]), "<i8")
+        starts = np.frombuffer(b"".join(rows["starts"]), "<u4")
         order = np.argsort(ids, kind="stable")
         owners, first = np.unique(ids[order], return_index=True)
-        return pd.DataFrame({"doc_id": owners, "starts": [s.tobytes() for s in np.split(starts[order], first[1:])] if len(owners) else []})
+        return pd.DataFrame({"doc_id": owners, "starts": [s.tobytes() for s in np.split(starts[order], first[1:])]})
 
     packed = documents.select("doc_id", "text").mapInArrow(hash_windows, fields)
-    return packed.groupBy("bucket").applyInPandas(find, "doc_id long, starts binary").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    found = packed.groupBy("bucket").applyInPandas(find, "part int, ids binary, starts binary")
+    return found.groupBy("part").applyInPandas(by_document, "doc_id long, starts binary")
 
 
 def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -130,9 +141,9 @@ def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     @F.pandas_udf("struct<n_words:long,removed:array<struct<start:long,end:long>>,kept:string>")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         out = []
-        for text, blobs in zip(texts, starts):
+        for text, repeated in zip(texts, starts):
             words = text.encode().split() if text else []
-            at = np.frombuffer(b"".join(blobs), "<u4").astype(np.int64) if blobs is not None else np.zeros(0, np.int64)
+            at = np.frombuffer(repeated or b"", "<u4").astype(np.int64)
             change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window_words, minlength=len(words) + 1)
             covered = np.cumsum(change[: len(words) + 1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], covered])))
