@@ -69,6 +69,29 @@ def test_landing_stream_resumes_without_loss_or_duplicates(spark, data_root):
     assert sorted(tuple(r) for r in landed.select(*key).collect()) == sorted(tuple(r) for r in impressions.select(*key).collect())
 
 
+@pytest.mark.parametrize("job", ["ad_stream_landing", "ad_stream_dedup", "ad_stream_funnel", "stream_game_end_counts"])
+def test_resumed_streams_equal_a_fresh_run(spark, data_root, job):
+    """The first days' files, then a resumed run after the rest arrived, over tables that are folders."""
+    d, src, folder = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="resumed-")
+    names = ["game_events"] if job == "stream_game_end_counts" else ["ad_requests", "ad_impressions", "ad_clicks"]
+    for early in (True, False):
+        for name in names:
+            rows = read_table(spark, d, name)
+            rows.where((F.col("dt") < "2025-06-05") == early).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+        resumed = getattr(streams, job)(spark, src, folder)
+    fresh = getattr(streams, job)(spark, d, tempfile.mkdtemp(prefix="fresh-"))
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, fresh.collect()))
+
+
+def test_stream_dedup_keeps_the_earliest_copy(spark, data_root):
+    from strata.operators import ads
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        out = streams.ad_stream_dedup(spark, d, tempfile.mkdtemp(prefix="first-"))
+        batch = ads.first_per_key(read_table(spark, d, "ad_impressions"), ["rid", "dt", "hour"], ["ts", "event_id"])
+        assert sorted(map(repr, out.collect())) == sorted(map(repr, batch.select(*out.columns).collect()))
+
+
 @pytest.mark.parametrize("job", ["ad_stream_funnel", "stream_game_end_counts"])
 def test_windowed_streams_emit_every_window_once(spark, data_root, job):
     folder = tempfile.mkdtemp(prefix="win-")
