@@ -64,6 +64,13 @@ def board_is_empty(text: Column) -> Column:
     )
 
 
+def is_json(text: Column) -> Column:
+    """True when the whole text is one JSON value; parsing a list alone would
+    overlook whatever follows it."""
+    value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"]
+    return value.isNotNull() & ~F.trim(text).endswith("}")
+
+
 def board_code(text: Column) -> Column:
     """Board data-quality code: 1 valid; -103 NULL, unparsable or not a list of
     lists; -100 a cell that is not an integer; -101 not 8 rows of 8."""
@@ -72,7 +79,7 @@ def board_code(text: Column) -> Column:
     bad_shape = (F.size(rows) != 8) | F.exists(rows, lambda r: F.size(r) != 8)
     return (
         F.when(is_int_board(text), F.lit(1))
-        .when(text.isNull() | rows.isNull(), F.lit(-103))
+        .when(text.isNull() | rows.isNull() | ~is_json(text), F.lit(-103))
         .when(text.contains('"') | not_int, F.lit(-100))
         .when(bad_shape, F.lit(-101))
         .otherwise(F.lit(1))
@@ -92,7 +99,7 @@ def tray_code(text: Column) -> Column:
 
     return (
         F.when(text.isNull() | (F.trim(text) == ""), F.lit(-200))
-        .when(items.isNull(), F.lit(-203))
+        .when(items.isNull() | ~is_json(text), F.lit(-203))
         .when(F.size(items) == 0, F.lit(-200))
         .when(text.contains('"') | not_whole, F.lit(-202))
         .when(F.exists(items, out_of_range), F.lit(-201))
@@ -261,13 +268,17 @@ def fit_positions(mask: Column, piece: Column) -> Column:
 
     ``piece`` is a struct of the piece dimension with ``valid`` (in-bounds
     anchors) and cell offsets ``o1``..``o9`` (padded with repeats), so the test
-    is nine shifted ANDs, with no loop over positions.
+    is nine shifted ANDs, with no loop over positions.  Only a piece of more than
+    nine cells loops over the rest of them.  A piece without cells always fits.
     """
     free = bnot(mask)
     acc = piece["valid"]
     for i in range(1, 10):
         acc = band(acc, shr(free, piece[f"o{i}"]))
-    return acc
+    all_bits = F.lit(-1).cast("bigint")
+    more = F.when(F.size(piece["more"]) == 0, all_bits).otherwise(
+        F.aggregate(piece["more"], all_bits, lambda fits, o: band(fits, shr(free, o))))
+    return F.when(piece["cells"] == 0, F.lit(1).cast("bigint")).otherwise(band(acc, more))
 
 
 def fits_anywhere(mask: Column, piece: Column) -> Column:

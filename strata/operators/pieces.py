@@ -1,10 +1,9 @@
 """The piece catalogue as a dimension, and every in-bounds placement.
 
 Pieces never rotate.  A shape is text: '#' a cell, '.' a gap, '/' a new row.
-The dimension is built from the ``pieces`` table with Spark and keeps only ids
-1..MAX_PIECE_ID, the ids a valid tray may hold; piece ids are unique, so it has
-at most 42 rows and 42 x 64 placements whatever the table holds, which is the
-size bound behind broadcasting it.
+The dimension is built from the whole ``pieces`` table with Spark.  Its rows are
+counted first: a catalogue of up to BROADCAST_PIECES pieces is broadcast to the
+joins that use it, a larger one is joined however Spark sees fit.
 """
 
 from __future__ import annotations
@@ -13,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.bits import COL0, band, bor, popcount, shl, shr
-from strata.functions.boards import MAX_PIECE_ID
+
+# Most pieces, of up to 64 placements each, that are broadcast.
+BROADCAST_PIECES = 2_000
+
 
 def piece_dimension(pieces: DataFrame) -> DataFrame:
     """One row per piece: cells, height, width, perimeter, base mask at anchor 0,
-    in-bounds anchors, padded cell offsets o1..o9 and all placement masks."""
-    pieces = pieces.where(F.col("piece_id").between(1, MAX_PIECE_ID))
+    in-bounds anchors, padded cell offsets o1..o9, any more offsets, and all
+    placement masks."""
+    small = pieces.limit(BROADCAST_PIECES + 1).count() <= BROADCAST_PIECES
     lines = pieces.select("piece_id", "shape", "piece_class", "difficulty_weight",
                           F.posexplode(F.split("shape", "/")).alias("dr", "line"))
     cells = lines.select(
@@ -48,19 +51,20 @@ def piece_dimension(pieces: DataFrame) -> DataFrame:
     dim = dim.withColumn("perimeter", (F.col("cells") * 4 - adjacent * 2).cast("int"))
     anchors = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda b: band(shr(F.col("valid"), b), 1) == 1)
     dim = dim.withColumn("anchors", anchors).withColumn("masks", F.transform("anchors", lambda b: shl(base, b)))
-    return dim.select(
+    dim = dim.select(
         "piece_id", "shape", "piece_class", "difficulty_weight",
         F.col("cells").cast("int").alias("cells"), F.col("height").cast("int").alias("height"),
         F.col("width").cast("int").alias("width"), "perimeter", "base", "valid",
-        *[f"o{i}" for i in range(1, 10)], "anchors", "masks",
+        *[f"o{i}" for i in range(1, 10)], F.slice("offsets", 10, 64).alias("more"), "anchors", "masks",
     )
+    return F.broadcast(dim) if small else dim
 
 
 def piece_struct(dim: DataFrame, name: str = "piece") -> DataFrame:
     """The dimension as (piece_id, struct) for attaching a piece to a row."""
     return dim.select(
         F.col("piece_id").alias(f"{name}_id"),
-        F.struct("piece_id", "cells", "valid", *[f"o{i}" for i in range(1, 10)], "masks").alias(name),
+        F.struct("piece_id", "cells", "valid", *[f"o{i}" for i in range(1, 10)], "more", "masks").alias(name),
     )
 
 

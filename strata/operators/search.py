@@ -25,6 +25,8 @@ from strata.operators.moves import R
 from strata.operators.pieces import piece_struct, placements
 
 STATE = ["board_mask", "tray_key"]
+# Stands in for a piece where a tray has fewer than three.
+NO_PIECE = 0
 
 
 def _fits(m: Column, q: Column) -> Column:
@@ -56,7 +58,7 @@ def with_cleared(df: DataFrame, src: str, out: str) -> DataFrame:
 
 
 def dim_select(dims: DataFrame) -> DataFrame:
-    return dims.select("piece_id", "cells", "valid", *[f"o{i}" for i in range(1, 10)], "masks")
+    return dims.select("piece_id", "cells", "valid", *[f"o{i}" for i in range(1, 10)], "more", "masks")
 
 
 def valid_rounds(rollup: DataFrame) -> DataFrame:
@@ -76,20 +78,26 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def search_states(rounds: DataFrame, dims: DataFrame) -> DataFrame:
-    """Distinct (mask, sorted three-piece tray) states with the three piece
-    structs, spread by hash before the expansion."""
-    st = spread(rounds.where(F.size("tray_key") == 3).select(*STATE).distinct(), STATE)
-    ps = F.broadcast(piece_struct(dim_select(dims)))
+    """Distinct (mask, sorted tray) states with three piece structs, spread by
+    hash before the expansion.  The game deals three pieces at most; the slots of
+    a shorter tray hold a piece without cells, which always fits."""
+    st = spread(rounds.where(F.size("tray_key").between(1, 3)).select(*STATE).distinct(), STATE)
+    ps = piece_struct(dim_select(dims))
+    none = F.struct(
+        F.lit(NO_PIECE).alias("piece_id"), F.lit(0).alias("cells"), F.lit(1).alias("valid"),
+        *[F.lit(0).alias(f"o{i}") for i in range(1, 10)], F.array().alias("more"), F.array(F.lit(0)).alias("masks"),
+    ).cast(ps.schema["piece"].dataType)
     for i in range(3):
         p = ps.select(F.col("piece_id").alias(f"_id{i}"), F.col("piece").alias(f"p{i}"))
-        st = st.join(p, F.get("tray_key", i) == F.col(f"_id{i}"), "inner")
+        st = st.join(p, F.get("tray_key", i) == F.col(f"_id{i}"), "left")
+        st = st.withColumn(f"p{i}", F.when(F.size("tray_key") <= i, none).otherwise(F.col(f"p{i}"))).where(F.col(f"p{i}").isNotNull())
     return st.select(*STATE, F.array("p0", "p1", "p2").alias("pieces"))
 
 
 def first_placements(states: DataFrame, distinct_pieces: bool = False) -> DataFrame:
     """Every legal first placement: slot i, its piece, the other two pieces (in
     tray order) and the board m1 after placing and clearing."""
-    ex = states.select(*STATE, F.posexplode("pieces").alias("i", "pc"), "pieces")
+    ex = states.select(*STATE, F.posexplode("pieces").alias("i", "pc"), "pieces").where(F.col("pc")["piece_id"] != NO_PIECE)
     if distinct_pieces:
         prev_id = F.when(F.col("i") > 0, F.get("pieces", F.col("i") - 1)["piece_id"])
         ex = ex.where(prev_id.isNull() | (prev_id != F.col("pc")["piece_id"]))
@@ -103,12 +111,15 @@ def first_placements(states: DataFrame, distinct_pieces: bool = False) -> DataFr
 def second_placements(l1: DataFrame, both_orders: bool, distinct_orders: bool = False) -> DataFrame:
     """Every legal second placement after each first one, for the order (a, b)
     and, when asked, (b, a): ``x`` is placed, ``y`` is the piece left."""
-    orders = [F.struct(F.col("a").alias("x"), F.col("b").alias("y"))]
+    ab = F.struct(F.col("a").alias("x"), F.col("b").alias("y"))
+    orders = F.array(ab)
     if both_orders:
-        orders.append(F.struct(F.col("b").alias("x"), F.col("a").alias("y")))
-    ex = l1.withColumn("_o", F.explode(F.array(*orders)))
-    if distinct_orders:
-        ex = ex.where((F.col("_o")["x"]["piece_id"] != F.col("_o")["y"]["piece_id"]) | (F.col("_o")["x"] == F.col("a")))
+        orders = F.array(ab, F.struct(F.col("b").alias("x"), F.col("a").alias("y")))
+    if both_orders and distinct_orders:
+        orders = F.when(F.col("a")["piece_id"] == F.col("b")["piece_id"], F.array(ab)).otherwise(orders)
+    ex = l1.withColumn("_o", F.explode(orders))
+    # An empty slot counts as played only after every piece.
+    ex = ex.where((F.col("_o")["x"]["piece_id"] != NO_PIECE) | (F.col("_o")["y"]["piece_id"] == NO_PIECE))
     ex = ex.select("*", F.col("_o")["y"].alias("y"), F.explode(F.col("_o")["x"]["masks"]).alias("q2")).drop("_o")
     ex = ex.where(_fits(F.col("m1"), F.col("q2"))).withColumn("m2_raw", bor(F.col("m1"), F.col("q2")))
     return with_cleared(ex, "m2_raw", "m2")
@@ -185,7 +196,7 @@ def death_rate(states: DataFrame) -> DataFrame:
 def best_clears(rounds: DataFrame, dims: DataFrame) -> DataFrame:
     """(mask, piece_id, best_lines): most lines one placement of the piece clears."""
     pairs = rounds.select("board_mask", F.explode("opening_tray").alias("piece_id")).distinct()
-    pl = F.broadcast(placements(dims).select("piece_id", "pmask"))
+    pl = placements(dims).select("piece_id", "pmask")
     j = pairs.join(pl, "piece_id", "inner").where(_fits(F.col("board_mask"), F.col("pmask")))
     j = with_cleared(j.withColumn("_raw", bor(F.col("board_mask"), F.col("pmask"))), "_raw", "_c")
     got = j.groupBy("board_mask", "piece_id").agg(F.max("_c_lines").alias("best_lines"))
@@ -196,7 +207,7 @@ def best_clears(rounds: DataFrame, dims: DataFrame) -> DataFrame:
 def legal_placements(rounds: DataFrame, dims: DataFrame, outcomes: bool = False) -> DataFrame:
     """Every (round, slot, row, col) where the slot's piece fits on the opening board."""
     slots = rounds.select(*R, "board_mask", F.posexplode("opening_tray").alias("slot", "piece_id"))
-    pl = F.broadcast(placements(dims))
+    pl = placements(dims)
     j = slots.join(pl, "piece_id", "inner").where(_fits(F.col("board_mask"), F.col("pmask")))
     if not outcomes:
         return j.select(*R, F.col("slot").cast("int"), "piece_id", "row", "col")

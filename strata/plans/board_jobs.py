@@ -55,7 +55,7 @@ def move_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact ratios of each valid move's piece on the board before it."""
     t = Telemetry(spark, data_dir)
     v = moves.valid_moves(t.sequence).select("uuid", "piece_id", "pos_row", "pos_col", "board_before")
-    pl = F.broadcast(pieces.placements(t.dims))
+    pl = pieces.placements(t.dims)
     j = v.join(pl, (v["piece_id"] == pl["piece_id"]) & (v["pos_row"] == pl["row"]) & (v["pos_col"] == pl["col"]), "left")
     j = j.withColumn("_m", boards.board_mask(F.col("board_before")))
     ok = F.col("_m").isNotNull() & F.col("pmask").isNotNull() & (F.col("_m").bitwiseAND(F.col("pmask")) == 0)
@@ -66,7 +66,7 @@ def move_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 def tray_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     r = t.rollup.where(F.col("opening_tray").isNotNull()).select(*R, F.posexplode("opening_tray").alias("slot", "piece_id"))
-    d = F.broadcast(t.dims.select("piece_id", "cells", "height", "width", "piece_class", "difficulty_weight"))
+    d = t.dims.select("piece_id", "cells", "height", "width", "piece_class", "difficulty_weight")
     return r.join(d, "piece_id", "left").select(*R, F.col("slot").cast("int"), "piece_id", "cells", "height", "width",
                                                "piece_class", "difficulty_weight")
 

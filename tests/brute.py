@@ -49,6 +49,28 @@ def solvable(m: int, tray: list[list[int]]) -> bool:
     return False
 
 
+def play_all(m: int, tray: list[int], placements: dict[int, list[int]]) -> tuple[int, bool]:
+    """Complete placement sequences over distinct piece orders, and whether any
+    legal sequence, complete or not, clears a line."""
+    total, clears = 0, False
+
+    def go(board: int, order: tuple[int, ...]) -> int:
+        nonlocal clears
+        if not order:
+            return 1
+        n = 0
+        for q in placements[order[0]]:
+            if board & q == 0:
+                after, lines = clear(board | q)
+                clears = clears or lines > 0
+                n += go(after, order[1:])
+        return n
+
+    for order in set(permutations(tray)):
+        total += go(m, order)
+    return total, clears
+
+
 def death_rate(m: int, tray: list[list[int]]) -> tuple[float, int, int]:
     dead = alive = 0
     any_first = False

@@ -97,12 +97,13 @@ def test_validity_codes(spark):
     good = brute.board_text(CORNER)
     seven = "[" + ",".join(["[-1,-1,-1,-1,-1,-1,-1,-1]"] * 7) + "]"
     rows = [(None, "[1,2,3]"), (seven, "[1,2,3]"), (good, None), (good, "[1,-1,2]"), (good, "[1,2,43]"),
-            (good, "[1,"), (good, "[1,2,3]"), (good.replace("3", "3.0"), "[1,2,3]"), (good, '["1",2,3]'), (good, "[]")]
+            (good, "[1,"), (good, "[1,2,3]"), (good.replace("3", "3.0"), "[1,2,3]"), (good, '["1",2,3]'), (good, "[]"),
+            (good + " x", "[1,2,3]"), (good + "]", "[1,2,3]"), (good, "[1,2,3] x"), (good, "[1,2,3]}"), (" " + good + " ", " [1, 2,3] ")]
     df = spark.createDataFrame(rows, "board string, tray string")
     code = F.when(boards.board_code(F.col("board")) != 1, boards.board_code(F.col("board"))).otherwise(
         boards.tray_code(F.col("tray")))
     got = [r.code for r in df.select(code.alias("code")).collect()]
-    assert got == [-103, -101, -200, -202, -201, -203, 1, -100, -202, -200]
+    assert got == [-103, -101, -200, -202, -201, -203, 1, -100, -202, -200, -103, -103, -203, -203, 1]
 
 
 def test_contact_piece_9_corner(spark, dims):
@@ -136,6 +137,35 @@ def test_search_hand_worked(spark, dims):
     assert best[(0, 11)] == 0 and best[(0, 5)] == 0 and best[(0, 1)] == 0
 
 
+def test_solution_counts_match_brute_force(spark, dims, shapes):
+    """Crowded boards and trays with equal pieces, and trays of fewer than three."""
+    rng = random.Random(5)
+    cases = []
+    while len(cases) < 14:
+        m = brute.clear(sum(1 << b for b in rng.sample(range(64), rng.randint(40, 54))))[0]
+        a, b = rng.randint(1, 12), rng.randint(1, 12)
+        cases.append((m, [[a, a, b], [a, b, b], [a, a, a], [a, b], [a]][len(cases) % 5]))
+    st = search.search_states(rounds_frame(spark, cases), dims)
+    counts = {(x.board_mask, tuple(x.tray_key)): x.solutions for x in search.solution_count(st).collect()}
+    reach = {(x.board_mask, tuple(x.tray_key)): x.reachable for x in search.clear_reachable(st).collect()}
+    solv = {(x.board_mask, tuple(x.tray_key)): x.solvable for x in search.solvability(st).collect()}
+    for m, tray in cases:
+        k = (brute.to_signed(m), tuple(sorted(tray)))
+        want, clears = brute.play_all(m, tray, {p: brute.piece_placements(shapes[p]) for p in tray})
+        assert (counts[k], reach[k], solv[k]) == (min(want, 10), clears, int(want > 0)), (m, tray)
+
+
+def test_catalogue_beyond_the_usual_pieces(spark):
+    bar = "#####/#####"  # ten cells
+    rows = [(1, "#", 1, 1.0), (43, "##", 1, 1.0), (44, bar, 1, 1.0)]
+    dims = pieces.piece_dimension(spark.createDataFrame(rows, "piece_id int, shape string, piece_class int, difficulty_weight double"))
+    assert {r.piece_id: r.cells for r in dims.collect()} == {1: 1, 43: 2, 44: 10}
+    # Room for the first nine cells of the ten-cell piece, but not for the last.
+    m = ((1 << 64) - 1) & ~(sum(1 << c for c in range(5)) | sum(1 << (8 + c) for c in range(4)))
+    fits = dims.select("piece_id", boards.fits_anywhere(F.lit(brute.to_signed(m)), F.struct("*")).alias("fits")).collect()
+    assert {r.piece_id: r.fits for r in fits} == {1: True, 43: True, 44: False}
+
+
 def test_search_matches_brute_force(spark, dims, shapes):
     rng = random.Random(11)
     cases = []
