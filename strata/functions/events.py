@@ -12,11 +12,17 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 
-def first_copy_order() -> list[Column]:
+def payload_order(properties: Column) -> Column:
+    """A short stand-in for a payload text when copies are put in order."""
+    return F.when(properties.isNotNull(), F.xxhash64(properties))
+
+
+def first_copy_order(payload: Column | None = None) -> list[Column]:
     """Total order choosing the first copy of an event: earliest arrival, then
     client time, then a copy with a payload, so the choice never depends on
     row order even when copies disagree."""
-    return [F.col("dt"), F.col("hour"), F.col("event_timestamp"), F.col("properties").asc_nulls_last(),
+    payload = payload_order(F.col("properties")) if payload is None else payload
+    return [F.col("dt"), F.col("hour"), F.col("event_timestamp"), payload.asc_nulls_last(),
             F.col("event_name").asc_nulls_last(), F.col("distinct_id").asc_nulls_last()]
 
 

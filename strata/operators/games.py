@@ -1,8 +1,9 @@
 """Game-grain tables: game-end detail, per-game rollups of rounds and events,
 and the game table that joins them.
 
-Game events are hash-partitioned once on the internal game key and reduced in
-one aggregate (latest game end, in-game ads, lifecycle); round totals come from
+Game events are reduced in one aggregate on the internal game key (latest game
+end, in-game ads, lifecycle), in part before they are shuffled, so the events that
+one player logged outside any game never meet in one task; round totals come from
 the round rollup, which is partitioned on the same key, so joining them is a
 co-partitioned join with no further shuffle.  Only the player snapshot join
 (player, day) shuffles.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import config
 from strata.functions.events import utc_date_of_ts
-from strata.operators.moves import G, GK, decoded_keys, distinct_within, parsed_events
+from strata.operators.moves import G, GK, decoded_keys, parsed_events
 
 GAME_EVENTS = (
     config.GAME_END_EVENT, config.GAME_END_STATS_EVENT, config.REVIVE_EVENT, config.REVIVE_CLICK_EVENT,
@@ -33,7 +34,7 @@ def _ratio(num: Column, den: Column) -> Column:
 def game_event_rollup(raw: DataFrame) -> DataFrame:
     """Per game (internal key): the latest parsable game end, in-game ad views,
     revenue and requests, and lifecycle fields, in one aggregate."""
-    ev = distinct_within(parsed_events(raw, GAME_EVENTS), GK)
+    ev = parsed_events(raw, GAME_EVENTS)
     p, name = F.col("p"), F.col("event_name")
     order = F.struct("event_ms", "uuid")
     end = (name == config.GAME_END_EVENT) & F.col("parsed")
@@ -154,20 +155,20 @@ def death_reason(final_actual: Column, is_solvable: Column) -> Column:
             .otherwise(F.lit(-1)))
 
 
-def game_fact(events: DataFrame, round_table: DataFrame, games: DataFrame, snapshot: DataFrame) -> DataFrame:
+def game_fact(events: DataFrame, round_table: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each ended game with round totals, slot-order count, final tray, ad revenue,
     real play time, the player's latest arm at the end day, and the death reason.
 
-    ``events`` is the game event rollup, ``round_table`` the round fact and
-    ``games`` the game rollup; all three are keyed and partitioned on the
-    internal game key."""
+    ``events`` is the game event rollup and ``round_table`` the round fact; both
+    are keyed and partitioned on the internal game key."""
     rt = round_table.groupBy(*GK).agg(
         F.count(F.lit(1)).alias("rt_rounds"), F.sum("lines").alias("rt_lines"),
         F.count_if(F.col("slot_order") == "012").alias("rt_012"),
-        F.max_by("opening_tray", "round_id").alias("rt_final_tray"))
-    d = game_detail(events).join(rt, GK, "left").join(
-        events.select(*GK, "inter_views", "rewarded_views", "inter_revenue", "rewarded_revenue", "banner_revenue",
-                      "real_time"), GK, "left").join(games.select(*GK, "final_actual"), GK, "left")
+        F.max_by(F.struct("opening_tray", "_actual"), "round_id").alias("_final"))
+    d = events.where(F.col("_d").isNotNull()).join(rt, GK, "left").withColumns({
+        "end_ts": F.col("_d")["end_ts"], "is_solvable": F.col("_d")["is_solvable"],
+        "rt_final_tray": F.col("_final")["opening_tray"], "final_actual": F.col("_final")["_actual"],
+    })
     j = d.select(
         *G,
         F.coalesce("rt_rounds", F.lit(0)).cast("bigint").alias("rounds"),

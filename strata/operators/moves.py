@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata import config
 from strata.functions import boards
 from strata.functions.events import (
-    dominant, first_copy_order, json_text_list, ms_to_ts, parse_payload, payload_ok, with_game_keys,
+    dominant, first_copy_order, json_text_list, ms_to_ts, parse_payload, payload_ok, payload_order, with_game_keys,
 )
 
 G = ["player_id", "game_id", "game_mode"]
@@ -56,22 +56,27 @@ def decoded_round() -> Column:
     return F.when(F.col("_r") != NULL_INT, F.col("_r")).alias("round_id")
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
+def first_copies(raw: DataFrame, events=None) -> DataFrame:
     """One row per uuid: the earliest arrival (dt, hour), ties by client time.
 
     Rows sharing a uuid are one event even when their contents differ, so this
     runs over every event kind before any kind is selected.  It is a top-1 per
-    key (Catalyst adds a partial limit before the shuffle on uuid)."""
-    w = Window.partitionBy("uuid").orderBy(*first_copy_order())
-    return raw.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    key (Catalyst adds a partial limit before the shuffle on uuid).  Given the
+    kinds a job reads, the payloads of all others stay out of the shuffle."""
+    raw = raw.withColumn("_payload", payload_order(F.col("properties")))
+    if events is not None:
+        raw = raw.withColumn("properties", F.when(F.col("event_name").isin(list(events)), F.col("properties")))
+    w = Window.partitionBy("uuid").orderBy(*first_copy_order(F.col("_payload")))
+    return raw.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy", "_payload")
 
 
 def parsed_events(raw: DataFrame, events=None, deduplicated: bool = False) -> DataFrame:
     """Raw game events, one per uuid, with the payload parsed once and the game
     keys typed; ``deduplicated`` says the input already holds first copies."""
-    df = raw if deduplicated else first_copies(raw)
+    df = raw if deduplicated else first_copies(raw, events)
     df = df if events is None else df.where(F.col("event_name").isin(list(events)))
-    df = df.withColumn("p", parse_payload(F.col("properties")))
+    # A generator keeps filters on the parsed payload from repeating the parse.
+    df = df.select("*", F.explode(F.array(parse_payload(F.col("properties")))).alias("p"))
     df = with_game_keys(df).withColumns({"parsed": payload_ok(F.col("p")), "event_ms": F.col("event_timestamp")})
     return key_columns(df)
 
@@ -160,7 +165,7 @@ def move_sequence(raw: DataFrame, dims: DataFrame | None = None, side_events=())
     seq = seq.withColumn("move_no", F.when(F.col("is_move"), F.row_number().over(wr)))
     if dims is not None:
         cells = dims.select(F.col("piece_id"), F.col("cells").alias("piece_cells"))
-        seq = seq.join(F.broadcast(cells), "piece_id", "left")
+        seq = seq.join(cells, "piece_id", "left")
     else:
         seq = seq.withColumn("piece_cells", F.lit(None).cast("int"))
     board_empty = boards.board_is_empty(F.col("board"))
@@ -261,7 +266,7 @@ def distinct_moves(raw: DataFrame, parsed_only: bool = True) -> DataFrame:
 def move_clear_score(raw: DataFrame, dims: DataFrame) -> DataFrame:
     mv = distinct_moves(raw)
     cells = dims.select("piece_id", F.col("cells").alias("piece_cells"))
-    mv = mv.join(F.broadcast(cells), "piece_id", "left")
+    mv = mv.join(cells, "piece_id", "left")
     board_empty = boards.board_is_empty(F.col("board"))
     n, kk, s = F.col("lines"), F.coalesce(F.col("combo_cnt"), F.lit(-1)), F.col("piece_cells")
     rule_score = (
@@ -278,7 +283,7 @@ def move_clear_score(raw: DataFrame, dims: DataFrame) -> DataFrame:
 def piece_attributes(raw: DataFrame, dims: DataFrame) -> DataFrame:
     mv = distinct_moves(raw, parsed_only=False)
     d = dims.select("piece_id", "cells", "perimeter")
-    return mv.join(F.broadcast(d), "piece_id", "left").select("uuid", "piece_id", "cells", "perimeter")
+    return mv.join(d, "piece_id", "left").select("uuid", "piece_id", "cells", "perimeter")
 
 
 def dominant_strategy(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from strata import config
 from strata.functions import boards
 from strata.functions.events import json_text_list, utc_date_of_ms, utc_date_of_ts
 from strata.operators.moves import (
-    G, NULL_INT, R, RK, decoded_keys, decoded_round, distinct_within, parsed_events, with_validity,
+    G, NULL_INT, R, RK, decoded_keys, decoded_round, parsed_events, with_validity,
 )
 
 
@@ -131,14 +131,13 @@ def revive_rounds(raw: DataFrame) -> DataFrame:
     kinds = [config.REVIVE_OFFER_EVENT, config.REVIVE_CLICK_EVENT, config.REVIVE_EVENT]
     ev = parsed_events(raw, kinds + [config.GAME_END_STATS_EVENT])
     ev = ev.withColumn("colors", json_text_list(F.col("p")["color_list"]))
-    ends = distinct_within(ev.where(F.col("event_name") == config.GAME_END_STATS_EVENT), G)
+    ends = ev.where(F.col("event_name") == config.GAME_END_STATS_EVENT)
     end_colors = ends.groupBy(*G).agg(F.max_by("colors", F.struct("event_ms", "uuid")).alias("end_colors"))
     rv = ev.where(F.col("event_name").isin(kinds)).withColumn(
         "round_id",
         F.when((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("round_id") != -1), F.col("round_id") - 1)
         .otherwise(F.col("round_id")),
     )
-    rv = distinct_within(rv, R)
     is_offer = F.col("event_name") == config.REVIVE_OFFER_EVENT
     counts = rv.groupBy(*R).agg(
         F.count_if(is_offer).alias("offers"),
@@ -195,7 +194,7 @@ def round_fact(rollup: DataFrame, snapshot: DataFrame, solvability: DataFrame) -
     j = rollup.select(
         *R, "_g", "_m", "_r", F.col("moves").cast("int").alias("moves"), "lines", "round_start", "round_end",
         "opening_tray", "slot_order", "revives", "revive_offers", "deal_cost_time", "validity", "board_mask",
-        "is_final", F.date_format(utc_date_of_ts(F.col("round_start")), "yyyy-MM-dd").alias("_day"),
+        F.col("actual").alias("_actual"), "is_final", F.date_format(utc_date_of_ts(F.col("round_start")), "yyyy-MM-dd").alias("_day"),
     )
     flags = snapshot.select(F.col("distinct_id").alias("_pid"), F.col("dt").alias("_sday"), "is_sdk_sample")
     j = j.join(flags, (j["player_id"] == flags["_pid"]) & (j["_day"] == flags["_sday"]), "left")
@@ -211,7 +210,7 @@ def round_fact(rollup: DataFrame, snapshot: DataFrame, solvability: DataFrame) -
     others = j.where(~needs).withColumn("_s", F.lit(None).cast("int"))
     j = searched.unionByName(others)
     return j.select(
-        *R, "_g", "_m", "_r", "moves", "lines", "round_start", "round_end", "opening_tray", "slot_order",
+        *R, "_g", "_m", "_r", "_actual", "moves", "lines", "round_start", "round_end", "opening_tray", "slot_order",
         F.col("revives").cast("bigint").alias("revives"),
         F.col("revive_offers").cast("bigint").alias("revive_offers"),
         "deal_cost_time", "is_sdk_sample", F.col("validity").cast("int").alias("validity"),

@@ -154,7 +154,7 @@ def _write_day_tables(t: Telemetry, base: str, keep_games: DataFrame | None = No
 
     mf = restrict(moves.move_fact(t.sequence)).withColumn("day", F.date_format(F.to_date("move_ts"), "yyyy-MM-dd"))
     rt_full = telemetry_jobs.round_fact_frame(t)
-    rt = restrict(rt_full.drop("_g", "_m", "_r"))
+    rt = restrict(rt_full.drop(*telemetry_jobs.ROUND_INTERNALS))
     gd = restrict(games.game_detail(t.game_events).drop("_g", "_m")).withColumn(
         "day", F.date_format(F.to_date("end_ts"), "yyyy-MM-dd"))
     gf = restrict(telemetry_jobs.game_fact_frame(t, rt_full))

@@ -107,6 +107,10 @@ def player_day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       "latest_arm")
 
 
+# Columns of the round frame that only other jobs read.
+ROUND_INTERNALS = ("_g", "_m", "_r", "_actual")
+
+
 def round_fact_frame(t: Telemetry) -> DataFrame:
     """The round table with its day and internal keys; solvability is searched
     only for endless-mode rounds that are final or revived."""
@@ -118,7 +122,7 @@ def round_fact_frame(t: Telemetry) -> DataFrame:
 
 
 def round_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return round_fact_frame(Telemetry(spark, data_dir)).drop("day", "_g", "_m", "_r")
+    return round_fact_frame(Telemetry(spark, data_dir)).drop("day", *ROUND_INTERNALS)
 
 
 def _game_rollup(t: Telemetry) -> DataFrame:
@@ -169,7 +173,7 @@ def game_death_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_fact_frame(t: Telemetry, round_table: DataFrame | None = None) -> DataFrame:
     rt = round_table if round_table is not None else round_fact_frame(t)
-    return games.game_fact(t.game_events, rt, _game_rollup(t), t.snapshot)
+    return games.game_fact(t.game_events, rt, t.snapshot)
 
 
 def game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
