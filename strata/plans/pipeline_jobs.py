@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,36 +137,42 @@ def _completed(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
-def _write_day_tables(t: Telemetry, base: str, keep_games: DataFrame | None = None) -> dict[str, tuple]:
+def _write_day_tables(t: Telemetry, base: str, day: str, keep_games: DataFrame | None = None,
+                      markers: str | None = None) -> dict[str, DataFrame]:
     """Write move, revive, deal, game detail, round and game tables of the run's
-    input, each partitioned by day; a table whose write already committed in an
-    earlier run of the same folder is kept, so a rerun resumes after the last
-    completed stage.  Returns table -> (path, schema)."""
-    out: dict[str, str] = {}
+    input into the partition of ``day``, whatever the times of its rows, and there
+    into one partition for each player shard, so runs over other days or shards
+    replace nothing of it.  With a folder for markers, a table that an earlier run
+    completed is kept, so a rerun resumes after the last completed one.  Returns
+    the tables."""
+    out: dict[str, DataFrame] = {}
 
     def restrict(df: DataFrame) -> DataFrame:
         if keep_games is None:
             return df
         return df.join(keep_games, [df[k].eqNullSafe(keep_games[k]) for k in G], "left_semi")
 
-    mf = restrict(moves.move_fact(t.sequence)).withColumn("day", F.date_format(F.to_date("move_ts"), "yyyy-MM-dd"))
+    mf = restrict(moves.move_fact(t.sequence))
     rt_full = telemetry_jobs.round_fact_frame(t)
     rt = restrict(rt_full.drop(*telemetry_jobs.ROUND_INTERNALS))
-    gd = restrict(games.game_detail(t.game_events).drop("_g", "_m")).withColumn(
-        "day", F.date_format(F.to_date("end_ts"), "yyyy-MM-dd"))
+    gd = restrict(games.game_detail(t.game_events).drop("_g", "_m"))
     gf = restrict(telemetry_jobs.game_fact_frame(t, rt_full))
-    rv = restrict(t.revives)
-    dl = restrict(t.deals).withColumn("day", F.date_format(F.to_date("deal_ts"), "yyyy-MM-dd"))
+    rv, dl = restrict(t.revives), restrict(t.deals)
     for name, df in (("move_fact", mf), ("revive_rounds", rv), ("deal_rounds", dl), ("game_detail", gd),
                      ("round_fact", rt), ("game_fact", gf)):
-        path = f"{base}/{name}"
-        if not _completed(t.spark, path):
-            sinks.overwrite_partitions(df, path, ["day"])
-        out[name] = (path, df.schema)
+        path, marker = f"{base}/{name}", f"{markers}/{name}"
+        df = df.withColumns({"day": F.lit(day), "shard": ev_ops.shard_of(F.col("player_id")).cast("int")})
+        if markers is None or not _completed(t.spark, marker):
+            sinks.overwrite_partitions(df, path, ["day", "shard"])
+            if markers is not None:
+                t.spark.range(0).write.mode("overwrite").parquet(marker)
+        out[name] = sinks.read_partition(t.spark, path, df.schema, day=day)
     return out
 
 
@@ -173,26 +180,28 @@ def daily_telemetry_run(spark: SparkSession, data_dir: str, day: str | None = No
                         shard_ranges: list[tuple[int, int]] | None = None, folder: str | None = None) -> DataFrame:
     """The daily game chain for one arrival day: the day's rows are staged once
     (a restartable boundary), then the move, side, round and game tables are
-    built from the staged rows and written by day.  Optional player-shard
-    ranges select a subset of players; separate shard runs cover disjoint players."""
+    built from the staged rows and written into that day's partition.  Optional
+    player-shard ranges select a subset of players.  Runs of several days, and of
+    disjoint shard ranges, may share a folder; counts are those of the run's own
+    players."""
     raw = read_table(spark, data_dir, "game_events")
     if day is None:
         day = raw.agg(F.min("dt")).first()[0]
     base = folder or run_folder(spark, "daily_telemetry")
-    part = raw.where(F.col("dt") == day)
+    part, own, shards = raw.where(F.col("dt") == day), F.lit(True), "all"
     if shard_ranges:
-        shard = ev_ops.shard_of(F.col("distinct_id"))
-        cond = None
+        own = F.lit(False)
         for lo, hi in shard_ranges:
-            c = shard.between(lo, hi)
-            cond = c if cond is None else (cond | c)
-        part = part.where(cond)
-    stage = f"{base}/stage/events"
+            own = own | F.col("shard").between(lo, hi)
+        shards = "_".join(f"{lo}-{hi}" for lo, hi in sorted(shard_ranges))
+        part = part.withColumn("shard", ev_ops.shard_of(F.col("distinct_id"))).where(own).drop("shard")
+    run = f"{base}/runs/{day}/{shards}"
+    stage = f"{run}/events"
     staged = (sinks.read_written(spark, stage, part.schema) if _completed(spark, stage)
               else sinks.stage_table(part, stage))
     t = Telemetry(spark, data_dir, raw=staged)
-    paths = _write_day_tables(t, f"{base}/tables")
-    rows = [(name, sinks.read_written(spark, p, sch).count()) for name, (p, sch) in paths.items()]
+    tables = _write_day_tables(t, f"{base}/tables", day, markers=f"{run}/completed")
+    rows = [(name, table.where(own).count()) for name, table in tables.items()]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -206,16 +215,13 @@ def telemetry_restatement(spark: SparkSession, data_dir: str, run_day: str | Non
     d = (_dt.date.fromisoformat(run_day) - _dt.timedelta(days=lag)).isoformat()
     base = folder or run_folder(spark, "restatement")
     part = raw.where((F.col("dt") >= d) & (F.col("dt") <= run_day))
-    staged = sinks.stage_table(part, f"{base}/stage/events")
+    staged = sinks.stage_table(part, f"{base}/restated/{d}/events")
     t = Telemetry(spark, data_dir, raw=staged)
     ev = moves.parsed_events(staged)
     first = ev.groupBy(*G).agg(F.min("event_ms").alias("_first"))
     keep = first.where(utc_date_of_ms(F.col("_first")) == F.to_date(F.lit(d))).select(*G)
-    paths = _write_day_tables(t, f"{base}/tables", keep)
-    out = []
-    for name in ("move_fact", "round_fact", "game_fact"):
-        p, sch = paths[name]
-        out.append(sinks.read_written(spark, p, sch).select(F.lit(name).alias("table_name")))
+    tables = _write_day_tables(t, f"{base}/tables", d, keep)
+    out = [tables[name].select(F.lit(name).alias("table_name")) for name in ("move_fact", "round_fact", "game_fact")]
     u = out[0].unionByName(out[1]).unionByName(out[2])
     return u.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")).select(
         "table_name", F.to_date(F.lit(d)).alias("day"), "rows")

@@ -105,16 +105,24 @@ def test_daily_run_resumes_and_shards_combine(spark, data_root):
     from strata.plans import pipeline_jobs
     d = f"{data_root}/sf0.001"
     folder = tempfile.mkdtemp(prefix="daily-")
-    whole = {r.table_name: r.rows for r in pipeline_jobs.daily_telemetry_run(spark, d, "2025-06-03", folder=folder).collect()}
-    again = {r.table_name: r.rows for r in pipeline_jobs.daily_telemetry_run(spark, d, "2025-06-03", folder=folder).collect()}
-    assert whole == again and whole["move_fact"] > 0
-    parts = [pipeline_jobs.daily_telemetry_run(spark, d, "2025-06-03", shard_ranges=[r], folder=tempfile.mkdtemp(prefix="shard-"))
-             for r in [(1, 4), (5, 7), (8, 10)]]
-    summed = {}
-    for p in parts:
-        for r in p.collect():
-            summed[r.table_name] = summed.get(r.table_name, 0) + r.rows
+    run = lambda **more: {r.table_name: r.rows for r in pipeline_jobs.daily_telemetry_run(spark, d, **more).collect()}
+    files = lambda folder, day: {f"{top}/{f}" for top, _, names in os.walk(f"{folder}/tables") for f in names if f"day={day}" in top}
+    whole = run(day="2025-06-03", folder=folder)
+    before = files(folder, "2025-06-03")
+    assert whole["move_fact"] > 0 and run(day="2025-06-03", folder=folder) == whole
+    # Another day, and a restatement of it, leave the first day's files as they are.
+    other = run(day="2025-06-04", folder=folder)
+    assert other != whole and files(folder, "2025-06-04")
+    pipeline_jobs.telemetry_restatement(spark, d, "2025-06-05", lag=1, folder=folder).collect()
+    assert files(folder, "2025-06-03") == before
+    assert {x.split("day=")[1][:10] for x in files(folder, "")} == {"2025-06-03", "2025-06-04"}
+    # Shard runs add up in one folder.
+    shared, summed = tempfile.mkdtemp(prefix="shards-"), {}
+    for shards in [(1, 4), (5, 7), (8, 10)]:
+        for name, rows in run(day="2025-06-03", shard_ranges=[shards], folder=shared).items():
+            summed[name] = summed.get(name, 0) + rows
     assert summed == whole
+    assert spark.read.parquet(f"{shared}/tables/move_fact").count() == whole["move_fact"]
 
 
 def test_client_json_lines_keep_malformed_rows(spark):
