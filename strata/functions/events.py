@@ -36,6 +36,12 @@ def payload_ok(p: Column) -> Column:
     return p.isNotNull() & p[CORRUPT].isNull()
 
 
+def finite_number(text: Column) -> Column:
+    """A number written as text; NULL for other texts, NaN and infinities."""
+    number = text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def first_text(*cols: Column) -> Column:
     return F.coalesce(*cols)
 

@@ -164,3 +164,44 @@ def top_creatives_daily(impressions: DataFrame, clicks: DataFrame, k: int = 10)
     return top.join(cc, ["dt", "crid"], "left").select(
         "dt", F.col("rank").cast("int").alias("rank"), "crid", "impressions",
         F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"), "revenue")
+
+
+def counted_bids(bid_info: Column) -> Column:
+    """A request's parsable bids, the first of each index; a missing index is one index."""
+    bids = F.filter(F.transform(bid_info, lambda text: F.from_json(text, BID)),
+                    lambda b: b.isNotNull() & b[CORRUPT].isNull())
+    index = F.transform(bids, lambda b: F.coalesce(b["index"].try_cast("int").cast("string"), F.lit("")))
+    return F.filter(bids, lambda b, i: F.array_position(index, F.get(index, i)) == i + 1)
+
+
+def request_wide(requests: DataFrame, impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """One row per request id of any log, from auction to click, across hours.
+
+    The earliest row by (ts, event_id) of each log counts.  The three logs meet in
+    one aggregate on the request id, so repeated rows of a busy id are reduced
+    before the only shuffle, and bid lists are parsed for the rows that are left."""
+    fields = {"dt": "string", "hour": "string", "pid": "string", "ts": "timestamp", "event_id": "bigint",
+              "bid_info": "array<string>", "dsp_id": "string", "crid": "string", "ecpm": "string"}
+
+    def tagged(log: DataFrame, name: str) -> DataFrame:
+        cols = [(F.col(c) if c in log.columns else F.lit(None).cast(t)).alias(c) for c, t in fields.items()]
+        return log.select("rid", F.lit(name).alias("log"), F.struct(*cols).alias("e"))
+
+    logs = tagged(requests, "request").unionByName(tagged(impressions, "impression")).unionByName(tagged(clicks, "click"))
+    order = F.struct("e.ts", "e.event_id")
+    rows = logs.groupBy("rid").agg(*[F.min_by("e", F.when(F.col("log") == name, order)).alias(name)
+                                     for name in ("request", "impression", "click")])
+    rows = rows.select("*", F.explode(F.array(counted_bids(F.col("request.bid_info")))).alias("bids"))
+    first = F.coalesce("request", "impression", "click")
+    win = F.get(F.filter("bids", lambda b: b["ret_code"].try_cast("int") == config.WIN_CODE), 0)
+    return rows.select(
+        "rid", first["dt"].alias("dt"), first["hour"].alias("hour"), first["pid"].alias("pid"),
+        F.col("request.ts").alias("request_ts"),
+        F.when(F.col("bids").isNotNull(), F.size("bids")).cast("bigint").alias("bids"),
+        F.when(F.col("bids").isNotNull(), F.size(F.filter("bids", lambda b: b["fill"].try_cast("int") == 1)))
+        .cast("bigint").alias("fills"),
+        win["dsp_id"].alias("win_dsp_id"), win["crid"].alias("win_crid"),
+        F.col("impression.ts").alias("impression_ts"), F.col("impression.dsp_id").alias("show_dsp_id"),
+        F.col("impression.crid").alias("show_crid"),
+        F.when(F.col("impression").isNotNull(), ecpm_value(F.col("impression.ecpm")) / 1000).cast(REVENUE).alias("revenue"),
+        F.col("click.ts").alias("click_ts"))

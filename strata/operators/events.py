@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions.events import first_copy_order, game_keys, parse_payload, payload_ok, utc_date_of_ms
+from strata.functions.events import finite_number, first_copy_order, game_keys, parse_payload, payload_ok, utc_date_of_ms
 
 
 def dedup_game_events(raw: DataFrame) -> DataFrame:
@@ -70,6 +70,35 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
                     F.round(F.sum("events").over(w) / F.sum("events").over(wt), 6).alias("cum_share"))
 
 
+def player_retention(raw: DataFrame) -> DataFrame:
+    """Returning players and revenue to date per first-seen day and days since.
+
+    Events are reduced to one row per player and day before players are placed in
+    the cohort of their first day.  Only revenue events keep their payload."""
+    revenue_events = [*config.MEDIATION_REVENUE_EVENTS, config.BANNER_REVENUE_EVENT]
+    ev = accept_event_dates(raw).where("accepted").withColumn(
+        "properties", F.when(F.col("event_name").isin(revenue_events), F.col("properties")))
+    order = ["dt", "hour", "event_timestamp", "distinct_id", "event_name", "properties"]
+    copies = Window.partitionBy("uuid").orderBy(*[F.asc_nulls_last(c) for c in order])
+    ev = ev.select("uuid", *order).withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    p = parse_payload(F.col("properties"))
+    paid = (F.col("event_name") == config.BANNER_REVENUE_EVENT) | F.lower(F.trim(p["adFormat"])).isin("inter", "rewarded")
+    days = ev.groupBy("distinct_id", utc_date_of_ms(F.col("event_timestamp")).alias("day")).agg(
+        F.sum(F.when(paid, finite_number(p["revenue"]))).alias("revenue"))
+    days = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("distinct_id")))
+    active = days.groupBy("cohort_day", "day").agg(F.count(F.lit(1)).alias("returned"), F.sum("revenue").alias("revenue"))
+    # From here on there is at most one row for each pair of days.
+    cohorts = active.withColumn("last_day", F.max("day").over(Window.partitionBy(F.lit(0)))).where(
+        F.col("day") == F.col("cohort_day")).select("cohort_day", F.col("returned").alias("players"),
+                                                    F.explode(F.sequence("cohort_day", "last_day")).alias("day"))
+    to_date = Window.partitionBy("cohort_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    returned = F.coalesce("returned", F.lit(0))
+    return cohorts.join(active, ["cohort_day", "day"], "left").select(
+        "cohort_day", F.datediff("day", "cohort_day").alias("day_no"), "players", returned.alias("returned"),
+        F.round(returned / F.col("players"), 6).alias("return_share"),
+        F.sum(F.coalesce("revenue", F.lit(0.0))).over(to_date).alias("revenue_to_date"))
+
+
 def client_event_status(raw: DataFrame, back: int = config.ACCEPT_DAYS_BACK,
                         ahead: int = config.ACCEPT_DAYS_AHEAD) -> DataFrame:
     """Each row with status 'accepted', 'bad_payload' or 'bad_date'."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import config
 from strata.functions.events import utc_date_of_ts
-from strata.operators.moves import G, GK, decoded_keys, parsed_events
+from strata.operators.moves import G, GK, NULL_INT, RK, decoded_keys, parsed_events
 
 GAME_EVENTS = (
     config.GAME_END_EVENT, config.GAME_END_STATS_EVENT, config.REVIVE_EVENT, config.REVIVE_CLICK_EVENT,
@@ -189,3 +189,31 @@ def game_fact(events: DataFrame, round_table: DataFrame, snapshot: DataFrame) ->
     return j.select(*G, "rounds", "lines", "order_012", "final_tray", "inter_views", "rewarded_views",
                     "inter_revenue", "rewarded_revenue", "banner_revenue", "real_time", "latest_arm",
                     "death_reason", F.col("_day").alias("day"))
+
+
+def game_log_audit(raw: DataFrame) -> DataFrame:
+    """What each game's latest game-end event reports against the moves and deals
+    that reached the log.  Rounds are counted first and then summed per game, so
+    both shuffles carry partial results only."""
+    kinds = [config.START_EVENT, config.MOVE_EVENT, config.DEAL_EVENT, config.GAME_END_EVENT]
+    ev = parsed_events(raw, kinds).where(F.col("parsed") & F.col("game_id").isNotNull())
+    p, name = F.col("p"), F.col("event_name")
+    move, end = name == config.MOVE_EVENT, name == config.GAME_END_EVENT
+    rounds = ev.groupBy(*RK).agg(
+        F.count_if(name == config.START_EVENT).alias("starts"), F.count_if(end).alias("ends"),
+        F.count_if(move).alias("moves"), F.count_if(name == config.DEAL_EVENT).alias("deals"),
+        F.max(F.when(move, p["click_rank_per_round"].try_cast("int"))).alias("clicks"),
+        F.max(F.when(move, p["gain_score"].try_cast("bigint"))).alias("score"),
+        F.max(F.when(end, F.struct("event_ms", "uuid", "round_id", p["score"].try_cast("bigint").alias("score")))).alias("end"))
+    logged = (F.col("moves") + F.col("deals") > 0) & (F.col("_r") != NULL_INT)
+    found = rounds.groupBy(*GK).agg(
+        (F.sum("starts") > 0).alias("has_start"), (F.sum("ends") > 0).alias("has_end"), F.sum("moves").alias("moves"),
+        F.sum(F.greatest(F.coalesce(F.col("clicks") - F.col("moves"), F.lit(0)), F.lit(0))).alias("lost_moves"),
+        F.max(F.when(logged, F.col("_r"))).alias("logged_round"), F.count_if(logged & (F.col("_r") >= 1)).alias("_seen"),
+        F.max("score").alias("logged_score"), F.max("end").alias("_end"))
+    last = F.greatest("logged_round", F.col("_end.round_id"), F.lit(0))
+    return found.select(
+        *decoded_keys(), "has_start", "has_end", "moves", "lost_moves", "logged_round",
+        F.col("_end.round_id").alias("reported_round"), (last - F.col("_seen")).cast("bigint").alias("missing_rounds"),
+        "logged_score", F.col("_end.score").alias("reported_score"),
+        (F.col("_end.score") - F.col("logged_score")).alias("score_gap"))

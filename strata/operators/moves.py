@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata import config
 from strata.functions import boards
 from strata.functions.events import (
-    dominant, first_copy_order, json_text_list, ms_to_ts, parse_payload, payload_ok, payload_order, with_game_keys,
+    dominant, finite_number, first_copy_order, json_text_list, ms_to_ts, parse_payload, payload_ok, payload_order, with_game_keys,
 )
 
 G = ["player_id", "game_id", "game_mode"]
@@ -117,6 +117,11 @@ def move_fields(df: DataFrame) -> DataFrame:
         p["travel_id"].try_cast("int").alias("travel_id"),
         p["travel_lv"].try_cast("int").alias("travel_lv"),
         p["cost_time"].try_cast("bigint").alias("cost_time"),
+        p["gain_score"].try_cast("bigint").alias("client_score"),
+        finite_number(p["put_rate"]).alias("put_rate"),
+        F.lower(p["is_clean_screen"]).isin("1", "true").alias("client_empty_board"),
+        p["session_id"].try_cast("bigint").alias("session_id"),
+        "app_version", "network_type",
     )
 
 

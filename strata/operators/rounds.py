@@ -123,6 +123,19 @@ def round_rollup(seq: DataFrame) -> DataFrame:
     ).withColumn("board_mask", F.when(F.col("validity") == 1, boards.board_mask(F.col("board_before"))))
 
 
+def round_client_measures(seq: DataFrame) -> DataFrame:
+    """What the client itself reported in the valid moves of each round.  Missing
+    values are skipped; where none is left the measure is NULL."""
+    weight = F.when(~F.isnan("weight"), F.col("weight"))
+    agg = seq.where(F.col("is_move") & F.col("gap_ok")).groupBy(*RK).agg(
+        F.max("client_score").alias("client_score"), F.sum("move_score").alias("client_points"),
+        F.avg(weight).alias("mean_weight"), F.avg("put_rate").alias("mean_put_rate"),
+        F.sum("action_s").alias("action_s"), F.max("combo_cnt").alias("max_combo"),
+        F.count_if("client_empty_board").alias("client_empty_boards"), F.max("session_id").alias("session_id"),
+        F.max("app_version").alias("app_version"), F.max("network_type").alias("network_type"))
+    return agg.select(*decoded_keys(), decoded_round(), *agg.columns[len(RK):])
+
+
 def revive_rounds(raw: DataFrame) -> DataFrame:
     """Revive offers, clicks and revives per round, with the colour lists shown.
 

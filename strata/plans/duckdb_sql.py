@@ -1333,3 +1333,93 @@ TELEMETRY_RESTATEMENT_SQL = " UNION ALL ".join(
         FROM ({_over_events(sql, _RESTATED)}) t
         WHERE EXISTS (SELECT 1 FROM ({_RESTATED_GAMES}) g WHERE {_same_game('g', 't')})"""
     for name, sql in (("move_fact", MOVE_FACT_SQL), ("round_fact", ROUND_FACT_SQL), ("game_fact", GAME_FACT_SQL)))
+
+AD_REQUEST_WIDE_SQL = """
+WITH r AS (SELECT * FROM ad_requests QUALIFY row_number() OVER (PARTITION BY rid ORDER BY ts, event_id) = 1),
+i AS (SELECT * FROM ad_impressions QUALIFY row_number() OVER (PARTITION BY rid ORDER BY ts, event_id) = 1),
+c AS (SELECT * FROM ad_clicks QUALIFY row_number() OVER (PARTITION BY rid ORDER BY ts, event_id) = 1),
+texts AS (SELECT rid, unnest(bid_info) AS txt, unnest(range(len(bid_info))) AS position FROM r),
+bids AS (
+  SELECT rid, position, json_extract_string(txt, '$.dsp_id') AS dsp_id, json_extract_string(txt, '$.crid') AS crid,
+         TRY_CAST(json_extract_string(txt, '$.fill') AS INTEGER) AS fill,
+         TRY_CAST(json_extract_string(txt, '$.ret_code') AS INTEGER) AS ret_code
+  FROM texts WHERE coalesce(json_valid(txt) AND starts_with(ltrim(txt), '{'), false)
+  QUALIFY row_number() OVER (PARTITION BY rid, TRY_CAST(json_extract_string(txt, '$.index') AS INTEGER) ORDER BY position) = 1),
+counted AS (SELECT rid, count(*) AS bids, count(*) FILTER (WHERE fill = 1) AS fills FROM bids GROUP BY rid),
+won AS (SELECT * FROM bids WHERE ret_code = 10000 QUALIFY row_number() OVER (PARTITION BY rid ORDER BY position) = 1),
+ids AS (SELECT rid FROM r UNION SELECT rid FROM i UNION SELECT rid FROM c)
+SELECT rid, CASE WHEN r.rid IS NOT NULL THEN r.dt WHEN i.rid IS NOT NULL THEN i.dt ELSE c.dt END AS dt,
+       CASE WHEN r.rid IS NOT NULL THEN r.hour WHEN i.rid IS NOT NULL THEN i.hour ELSE c.hour END AS hour,
+       CASE WHEN r.rid IS NOT NULL THEN r.pid WHEN i.rid IS NOT NULL THEN i.pid ELSE c.pid END AS pid,
+       r.ts AS request_ts, CASE WHEN r.rid IS NOT NULL THEN coalesce(bids, 0) END AS bids,
+       CASE WHEN r.rid IS NOT NULL THEN coalesce(fills, 0) END AS fills,
+       won.dsp_id AS win_dsp_id, won.crid AS win_crid, i.ts AS impression_ts, i.dsp_id AS show_dsp_id, i.crid AS show_crid,
+       CASE WHEN i.rid IS NOT NULL THEN
+         CAST(coalesce(TRY_CAST(i.ecpm AS DECIMAL(18,9)), 0) * 0.001 AS DECIMAL(18,9)) END AS revenue,
+       c.ts AS click_ts
+FROM ids LEFT JOIN r USING (rid) LEFT JOIN i USING (rid) LEFT JOIN c USING (rid) LEFT JOIN counted USING (rid)
+LEFT JOIN won USING (rid)"""
+
+PLAYER_RETENTION_SQL = """
+WITH a AS (SELECT *, CAST(make_timestamp(event_timestamp * 1000) AS DATE) AS day FROM game_events),
+e AS (
+  SELECT *, coalesce(json_valid(properties) AND starts_with(ltrim(properties), '{'), false) AS parsed
+  FROM a WHERE CAST(dt AS DATE) - day BETWEEN -2 AND 15
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY dt, hour, event_timestamp, distinct_id NULLS LAST,
+                             event_name NULLS LAST, properties NULLS LAST) = 1),
+paid AS (
+  SELECT distinct_id, day, coalesce(TRY_CAST(CASE WHEN parsed THEN json_extract_string(properties, '$.revenue') END AS DOUBLE), 0) AS revenue
+  FROM e WHERE event_name = 'banner_revenue'
+     OR (event_name IN ('med_revenue_a', 'med_revenue_b', 'med_revenue_c', 'med_revenue_d')
+         AND lower(trim(CASE WHEN parsed THEN json_extract_string(properties, '$.adFormat') END)) IN ('inter', 'rewarded'))),
+first AS (SELECT distinct_id, min(day) AS cohort_day FROM e GROUP BY distinct_id),
+cohorts AS (SELECT cohort_day, count(*) AS players FROM first GROUP BY cohort_day),
+grid AS (SELECT cohort_day, players, unnest(range((SELECT max(day) FROM e) - cohort_day + 1)) AS day_no FROM cohorts),
+back AS (SELECT cohort_day, day - cohort_day AS day_no, count(DISTINCT distinct_id) AS returned
+         FROM e JOIN first USING (distinct_id) GROUP BY ALL),
+sums AS (SELECT cohort_day, day - cohort_day AS day_no, sum(revenue) AS revenue FROM paid JOIN first USING (distinct_id) GROUP BY ALL)
+SELECT cohort_day, CAST(day_no AS INTEGER) AS day_no, players, coalesce(returned, 0) AS returned,
+       round(coalesce(returned, 0) / players, 6) AS return_share,
+       sum(coalesce(revenue, 0)) OVER (PARTITION BY cohort_day ORDER BY day_no) AS revenue_to_date
+FROM grid LEFT JOIN back USING (cohort_day, day_no) LEFT JOIN sums USING (cohort_day, day_no)"""
+
+GAME_LOG_AUDIT_SQL = _EVENTS + f""", x AS (
+  SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r, event_name = 'usr_data_game_start' AS s,
+         event_name = 'game_end' AS e, event_name = 'game_touchend_block_done' AS mv, event_name = 'game_get_block_end' AS d,
+         TRY_CAST(json_extract_string(properties, '$.click_rank_per_round') AS INTEGER) AS clicks,
+         TRY_CAST(json_extract_string(properties, '$.gain_score') AS BIGINT) AS gain
+  FROM k WHERE parsed AND g IS NOT NULL
+    AND event_name IN ('usr_data_game_start', 'game_end', 'game_touchend_block_done', 'game_get_block_end')),
+lost AS (
+  SELECT player_id, game_id, game_mode, sum(greatest(n, 0)) AS lost_moves
+  FROM (SELECT player_id, game_id, game_mode, max(clicks) - count(*) AS n FROM x WHERE mv GROUP BY player_id, game_id, game_mode, r)
+  GROUP BY ALL),
+t AS (
+  SELECT player_id, game_id, game_mode, bool_or(s) AS has_start, bool_or(e) AS has_end, count(*) FILTER (WHERE mv) AS moves,
+         max(r) FILTER (WHERE mv OR d) AS logged_round, list(DISTINCT r) FILTER (WHERE mv OR d) AS seen,
+         max(gain) FILTER (WHERE mv) AS logged_score
+  FROM x GROUP BY ALL),
+ends AS (SELECT player_id, game_id, game_mode, final_round, score FROM ({GAME_DETAIL_SQL}))
+SELECT t.player_id, t.game_id, t.game_mode, has_start, has_end, moves, coalesce(lost_moves, 0) AS lost_moves, logged_round,
+       final_round AS reported_round,
+       len(list_filter(range(1, coalesce(greatest(logged_round, final_round), 0) + 1),
+                       lambda n: NOT list_contains(coalesce(seen, []), n))) AS missing_rounds,
+       logged_score, score AS reported_score, score - logged_score AS score_gap
+FROM t LEFT JOIN lost l ON l.player_id = t.player_id AND l.game_id = t.game_id AND l.game_mode IS NOT DISTINCT FROM t.game_mode
+LEFT JOIN ends n ON n.player_id = t.player_id AND n.game_id = t.game_id AND n.game_mode IS NOT DISTINCT FROM t.game_mode"""
+
+ROUND_CLIENT_MEASURES_SQL = _EVENTS + """, s AS (
+  SELECT *, CASE WHEN parsed THEN properties END AS p,
+         lag(event_timestamp) OVER (PARTITION BY distinct_id, g, m ORDER BY event_timestamp, uuid) AS prev
+  FROM k WHERE event_name IN ('game_touchend_block_done', 'usr_data_game_start'))
+SELECT distinct_id AS player_id, g AS game_id, m AS game_mode, r AS round_id,
+       max(TRY_CAST(json_extract_string(p, '$.gain_score') AS BIGINT)) AS client_score,
+       sum(TRY_CAST(json_extract_string(p, '$.gain_score_per_done') AS BIGINT)) AS client_points,
+       avg(TRY_CAST(json_extract_string(p, '$.weight') AS DOUBLE)) AS mean_weight,
+       avg(TRY_CAST(json_extract_string(p, '$.put_rate') AS DOUBLE)) AS mean_put_rate,
+       sum((event_timestamp - TRY_CAST(json_extract_string(p, '$.last_click_time') AS BIGINT)) / 1000.0) AS action_s,
+       max(TRY_CAST(json_extract_string(p, '$.combo_cnt') AS INTEGER)) AS max_combo,
+       count(*) FILTER (WHERE json_extract_string(p, '$.is_clean_screen') IN ('1', 'true')) AS client_empty_boards,
+       max(TRY_CAST(json_extract_string(p, '$.session_id') AS BIGINT)) AS session_id,
+       max(app_version) AS app_version, max(network_type) AS network_type
+FROM s WHERE event_name = 'game_touchend_block_done' AND event_timestamp > prev GROUP BY ALL"""

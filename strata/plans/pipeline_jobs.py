@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata import config
 from strata.functions.events import utc_date_of_ms
-from strata.operators import games, moves
+from strata.operators import ads, creatives, games, moves
 from strata.operators import events as ev_ops
 from strata.operators.moves import G
 from strata.plans import telemetry_jobs
@@ -85,6 +85,14 @@ def alert_serving_export(spark: SparkSession, data_dir: str, dt: str | None = No
     return served.select(*cols)
 
 
+def ad_request_wide(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the wide request table by (dt, hour) and return it as written."""
+    logs = [read_table(spark, data_dir, name) for name in ("ad_requests", "ad_impressions", "ad_clicks")]
+    wide, path = ads.request_wide(*logs), f"{folder or run_folder(spark, 'ad_request_wide')}/requests"
+    sinks.overwrite_partitions(wide, path, ["dt", "hour"])
+    return sinks.read_written(spark, path, wide.schema).select(*wide.columns)
+
+
 def ad_partition_coverage(spark: SparkSession, data_dir: str, start: str = "2025-06-02 00",
                           end: str = "2025-06-08 23") -> DataFrame:
     """Rows landed per ad log and expected hour, and whether the hour is missing."""

@@ -35,6 +35,10 @@ def approx_daily_players(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct("distinct_id", 0.01).cast("double").alias("players_est"))
 
 
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev_ops.player_retention(Telemetry(spark, data_dir).raw)
+
+
 def think_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     v = moves.valid_moves(Telemetry(spark, data_dir).sequence).where(
         F.col("think_s").isNotNull() & F.col("round_id").isNotNull() & (F.col("round_id") != -1))

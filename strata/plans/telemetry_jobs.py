@@ -89,6 +89,10 @@ def round_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return Telemetry(spark, data_dir).rollup.select(*R, F.col("validity").cast("int").alias("code"))
 
 
+def round_client_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rounds.round_client_measures(Telemetry(spark, data_dir).sequence)
+
+
 def round_player_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     return rounds.round_player_labels(t.rollup, t.snapshot)
@@ -208,3 +212,7 @@ def player_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev_ops.late_arrival_report(Telemetry(spark, data_dir).raw)
+
+
+def game_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return games.game_log_audit(Telemetry(spark, data_dir).raw)
