@@ -67,5 +67,5 @@ def creative_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def creative_safety_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return creatives.creative_safety_report(
         _t(spark, data_dir, "creative_submissions"), _t(spark, data_dir, "creative_scans"),
-        _t(spark, data_dir, "creative_alerts"), _t(spark, data_dir, "ad_impressions"),
-        _t(spark, data_dir, "ad_clicks"))
+        _t(spark, data_dir, "creative_alerts"),
+        creatives.exposure_history(_t(spark, data_dir, "ad_impressions"), _t(spark, data_dir, "ad_clicks")))

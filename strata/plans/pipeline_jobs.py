@@ -10,6 +10,9 @@ wrote.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +26,10 @@ from strata.operators.moves import G
 from strata.plans import telemetry_jobs
 from strata.plans.ad_jobs import creative_safety_report, hourly_ad_funnel
 from strata.plans.context import Telemetry
-from strata.sources import catalog, sinks
+from strata.sources import catalog, client_json, sinks
 from strata.sources.tables import read_table
-from strata.sources.workspace import run_folder
+from strata.sources.workspace import run_folder, run_table
 
-UINT32_MAX = 4_294_967_295
 AD_TABLES = ("ad_requests", "ad_impressions", "ad_clicks", "creative_submissions", "creative_scans", "creative_alerts")
 
 
@@ -36,53 +38,44 @@ def _first_hour(df: DataFrame) -> tuple[str, str]:
     return row["h"]["dt"], row["h"]["hour"]
 
 
-def _check_uint32(df: DataFrame, cols: list[str]) -> None:
-    row = df.agg(*[F.max(c).alias(c) for c in cols], *[F.min(c).alias(f"min_{c}") for c in cols]).first()
-    for c in cols:
-        if row[c] is not None and (row[c] > UINT32_MAX or row[f"min_{c}"] < 0):
-            raise ValueError(f"{c} does not fit an unsigned 32-bit serving column")
+FUNNEL_COUNTERS = ("requests", "fills", "wins", "impressions", "clicks")
+ALERT_COLUMNS = ("dt", "hour", "event_id", "event_name", "project_id", "project_name", "alert_name", "trigger_type_id",
+                 "trigger_type_name", "trigger_metadata", "resp_json", "timestamp", "crid", "country")
 
 
-def funnel_serving_rows(funnel: DataFrame) -> DataFrame:
-    out = sinks.fill_for_serving(funnel).withColumn("revenue", F.col("revenue").cast("decimal(18,6)"))
-    return out
+def _export(job: str, rows: DataFrame, dt: str, hour: str, table: str | None, folder: str | None, counters=()) -> DataFrame:
+    return sinks.serving_export(sinks.fill_for_serving(rows), table or run_table(job), folder or run_folder(rows.sparkSession, job),
+                                dt, hour, counters)
 
 
 def funnel_serving_export(spark: SparkSession, data_dir: str, dt: str | None = None, hour: str | None = None,
-                          folder: str | None = None) -> DataFrame:
-    """Publish one hour of the funnel with no NULLs (staged, swapped, count-checked)."""
+                          table: str | None = None, folder: str | None = None, funnel: DataFrame | None = None) -> DataFrame:
+    """Publish one hour of the funnel with no NULLs to a serving table, from the
+    funnel table if given."""
     if dt is None or hour is None:
         dt, hour = _first_hour(read_table(spark, data_dir, "ad_requests"))
-    base = folder or run_folder(spark, "funnel_serving")
-    rows = funnel_serving_rows(hourly_ad_funnel(spark, data_dir).where((F.col("dt") == dt) & (F.col("hour") == hour)))
-    _check_uint32(rows, ["requests", "fills", "wins", "impressions", "clicks"])
-    served = sinks.serving_export(rows, f"{base}/serving", f"{base}/staging/{dt}-{hour}", dt, hour)
-    return served.select(*rows.columns)
+    funnel = hourly_ad_funnel(spark, data_dir) if funnel is None else funnel
+    rows = funnel.withColumn("revenue", F.col("revenue").cast("decimal(18,6)"))
+    return _export("funnel_serving", rows, dt, hour, table, folder, FUNNEL_COUNTERS)
 
 
 def creative_serving_export(spark: SparkSession, data_dir: str, dt: str | None = None, hour: str | None = None,
-                            folder: str | None = None) -> DataFrame:
-    """Publish one hour of the creative-safety report (NULL text '-', NULL numbers 0)."""
+                            table: str | None = None, folder: str | None = None, report: DataFrame | None = None) -> DataFrame:
+    """Publish one hour of the creative-safety report (NULL text '-', NULL numbers
+    0), from the report table if given."""
     if dt is None or hour is None:
         dt, hour = _first_hour(read_table(spark, data_dir, "creative_submissions"))
-    base = folder or run_folder(spark, "creative_serving")
-    rows = sinks.fill_for_serving(creative_safety_report(spark, data_dir).where((F.col("dt") == dt) & (F.col("hour") == hour)))
-    served = sinks.serving_export(rows, f"{base}/serving", f"{base}/staging/{dt}-{hour}", dt, hour)
-    return served.select(*rows.columns)
+    report = creative_safety_report(spark, data_dir) if report is None else report
+    return _export("creative_serving", report, dt, hour, table, folder)
 
 
 def alert_serving_export(spark: SparkSession, data_dir: str, dt: str | None = None, hour: str | None = None,
-                         folder: str | None = None) -> DataFrame:
+                         table: str | None = None, folder: str | None = None) -> DataFrame:
     """Publish one hour of creative-safety alerts (NULL text '-', NULL timestamp 0)."""
     alerts = read_table(spark, data_dir, "creative_alerts")
     if dt is None or hour is None:
         dt, hour = _first_hour(alerts)
-    base = folder or run_folder(spark, "alert_serving")
-    cols = ["dt", "hour", "event_id", "event_name", "project_id", "project_name", "alert_name", "trigger_type_id",
-            "trigger_type_name", "trigger_metadata", "resp_json", "timestamp", "crid", "country"]
-    rows = sinks.fill_for_serving(alerts.where((F.col("dt") == dt) & (F.col("hour") == hour)).select(*cols))
-    served = sinks.serving_export(rows, f"{base}/serving", f"{base}/staging/{dt}-{hour}", dt, hour)
-    return served.select(*cols)
+    return _export("alert_serving", alerts.select(*ALERT_COLUMNS), dt, hour, table, folder)
 
 
 def ad_request_wide(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -95,9 +88,10 @@ def ad_request_wide(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def ad_partition_coverage(spark: SparkSession, data_dir: str, start: str = "2025-06-02 00",
                           end: str = "2025-06-08 23") -> DataFrame:
-    """Rows landed per ad log and expected hour, and whether the hour is missing."""
+    """Register the ad logs in the catalog; rows landed in each per expected hour,
+    and whether the hour is missing."""
     grid = catalog.hour_grid(spark, start, end)
-    tables = {name: read_table(spark, data_dir, name).select("dt", "hour") for name in AD_TABLES}
+    tables = {name: spark.table(catalog.register_log(spark, data_dir, name)).select("dt", "hour") for name in AD_TABLES}
     return catalog.partition_coverage(grid, tables)
 
 
@@ -235,27 +229,74 @@ def telemetry_restatement(spark: SparkSession, data_dir: str, run_day: str | Non
         "table_name", F.to_date(F.lit(d)).alias("day"), "rows")
 
 
-def hourly_ad_run(spark: SparkSession, data_dir: str, dt: str | None = None, hour: str | None = None) -> DataFrame:
-    """The hourly ad chain: check inputs, build and write the funnel hour, export
-    it, then build, write and export the safety report and the alerts."""
-    req = read_table(spark, data_dir, "ad_requests")
+def _add_exposure(logs: dict[str, DataFrame], dt: str, hour: str, name: str, folder: str) -> DataFrame:
+    """Bring the table of hourly exposure totals up to an hour and return it up to there.
+
+    Only this hour, and landed hours that the table lacks, are counted."""
+    spark = logs["ad_clicks"].sparkSession
+    known = {tuple(k.split("=")[1] for k in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} if (
+        spark.catalog.tableExists(name)) else set()
+    until = (F.col("dt") < dt) | ((F.col("dt") == dt) & (F.col("hour") <= hour))
+    shows, clicks = (logs[n].where(until) for n in ("ad_impressions", "ad_clicks"))
+    landed = shows.select("dt", "hour").union(clicks.select("dt", "hour")).distinct().collect()
+    todo: dict[str, set[str]] = {dt: {hour}}
+    for r in landed:
+        if (r.dt, r.hour) not in known:
+            todo.setdefault(r.dt, set()).add(r.hour)
+    lacking = reduce(or_, [(F.col("dt") == d) & F.col("hour").isin(*hours) for d, hours in todo.items()])
+    totals = creatives.exposure_history(shows.where(lacking), clicks.where(lacking))
+    return sinks.publish_hours(totals, name, folder, [(d, h) for d, hours in todo.items() for h in hours]).where(until)
+
+
+def hourly_ad_run(spark: SparkSession, data_dir: str, dt: str | None = None, hour: str | None = None,
+                  tables: str | None = None, folder: str | None = None) -> DataFrame:
+    """The hourly ad chain: register the landed logs, build the funnel hour and
+    export it, then build and export the safety report, and export the alerts.
+
+    Every output is built once, replaces only its hour, and is exported from the
+    table written.  Runs that share ``tables`` (a name prefix) and ``folder`` fill
+    the same tables and count each hour's exposure once.  The exchange logs must
+    have landed; an hour may have no submissions, scans or alerts."""
+    logs = {name: spark.table(catalog.register_log(spark, data_dir, name)) for name in AD_TABLES}
     if dt is None or hour is None:
-        dt, hour = _first_hour(req)
-    present = req.where((F.col("dt") == dt) & (F.col("hour") == hour)).limit(1).count()
-    if present == 0:
-        raise FileNotFoundError(f"no landed ad requests for {dt} {hour}")
-    base = run_folder(spark, "hourly_ad")
-    funnel = hourly_ad_funnel(spark, data_dir).where((F.col("dt") == dt) & (F.col("hour") == hour))
-    sinks.overwrite_partitions(funnel, f"{base}/funnel", ["dt", "hour"])
-    funnel_rows = sinks.read_partition(spark, f"{base}/funnel", funnel.schema, dt=dt, hour=hour).count()
-    served = funnel_serving_export(spark, data_dir, dt, hour, folder=f"{base}/funnel_export").count()
-    report = creative_safety_report(spark, data_dir).where((F.col("dt") == dt) & (F.col("hour") == hour))
-    sinks.overwrite_partitions(report, f"{base}/report", ["dt", "hour"])
-    report_rows = sinks.read_partition(spark, f"{base}/report", report.schema, dt=dt, hour=hour).count()
-    creatives_served = creative_serving_export(spark, data_dir, dt, hour, folder=f"{base}/report_export").count()
-    alerts_served = alert_serving_export(spark, data_dir, dt, hour, folder=f"{base}/alert_export").count()
-    rows = [("hourly_ad_funnel", funnel_rows), ("funnel_serving_export", served),
-            ("creative_safety_report", report_rows), ("creative_serving_export", creatives_served),
-            ("alert_serving_export", alerts_served)]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
-
+        dt, hour = _first_hour(logs["ad_requests"])
+    for name in ("ad_requests", "ad_impressions", "ad_clicks"):
+        if sinks.of_hour(logs[name], dt, hour).isEmpty():
+            raise FileNotFoundError(f"{name} of {dt} {hour} have not landed")
+    base, prefix = folder or run_folder(spark, "hourly_ad"), tables or run_table("hourly_ad")
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        return sinks.of_hour(sinks.publish_hours(rows, f"{prefix}_{name}", f"{base}/{name}", [(dt, hour)]), dt, hour)
+
+    def place(name: str) -> dict[str, str]:
+        return {"table": f"{prefix}_{name}", "folder": f"{base}/{name}"}
+
+    exchange = [sinks.of_hour(logs[n], dt, hour) for n in ("ad_requests", "ad_impressions", "ad_clicks")]
+    funnel = written("funnel", ads.hourly_ad_funnel(*exchange))
+    served = funnel_serving_export(spark, data_dir, dt, hour, **place("funnel_serving"), funnel=funnel)
+    exposure = _add_exposure(logs, dt, hour, f"{prefix}_exposure", f"{base}/exposure")
+    report = written("safety_report", creatives.creative_safety_report(
+        *[sinks.of_hour(logs[n], dt, hour) for n in ("creative_submissions", "creative_scans")], logs["creative_alerts"], exposure))
+    creatives_served = creative_serving_export(spark, data_dir, dt, hour, **place("safety_serving"), report=report)
+    alerts_served = alert_serving_export(spark, data_dir, dt, hour, **place("alert_serving"))
+    outputs = {"hourly_ad_funnel": funnel, "funnel_serving_export": served, "creative_safety_report": report,
+               "creative_serving_export": creatives_served, "alert_serving_export": alerts_served}
+    return spark.createDataFrame([(name, rows.count()) for name, rows in outputs.items()], "table_name string, rows bigint")
+
+
+def client_json_load(spark: SparkSession, path: str, tables: str | None = None, folder: str | None = None) -> DataFrame:
+    """Load hour folders of client JSON lines into a detail table and a quarantine.
+
+    ``path`` holds folders dt=.../hour=... of text files with one event a line.
+    Accepted events go to ``<tables>_detail``; corrupt lines, with their text, and
+    events of far-off dates go to ``<tables>_quarantine``.  Loading an hour again
+    replaces that hour in both.  Returns what was loaded, one row for each line."""
+    base, prefix = folder or run_folder(spark, "client_json"), tables or run_table("client_json")
+    events = sinks.stage_table(client_json.client_events(client_json.client_lines(spark, path)),
+                               f"{base}/staging/{uuid.uuid4().hex}")
+    hours = [(r.dt, r.hour) for r in events.select("dt", "hour").distinct().collect()]
+    accepted = F.col("status") == "accepted"
+    detail = sinks.publish_hours(events.where(accepted).drop("line"), f"{prefix}_detail", f"{base}/detail", hours)
+    rejected = sinks.publish_hours(events.where(~accepted), f"{prefix}_quarantine", f"{base}/quarantine", hours)
+    loaded = detail.unionByName(rejected.drop("line"))
+    return loaded.join(F.broadcast(spark.createDataFrame(hours, "dt string, hour string")), ["dt", "hour"], "left_semi")

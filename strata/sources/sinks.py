@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources import catalog
+
+UINT32_MAX = 4_294_967_295
+
 
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str], files_per_partition: int | None = None) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
@@ -39,30 +44,44 @@ def read_partition(spark: SparkSession, path: str, schema, **keys: str) -> DataF
 
 
 class ExportMismatch(RuntimeError):
-    """The served row count differs from the staged row count."""
+    """The row count of a new version differs from what it should hold."""
+
+
+def publish_hours(rows: DataFrame, name: str, folder: str, hours: Iterable[tuple[str, str]],
+                  expected: int | None = None) -> DataFrame:
+    """Replace whole (dt, hour) partitions of a catalog table and return the table.
+
+    The rows go to a new folder and are counted there.  Only then are the hours'
+    partitions pointed at it, so readers see an hour as it was or as it is now, a
+    failure leaves it as it was, and an hour without rows becomes empty.  Earlier
+    versions stay on disk for queries that still read them."""
+    spark, version = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    rows.hint("rebalance", "dt", "hour").write.partitionBy("dt", "hour").parquet(version)
+    written = read_written(spark, version, rows.schema).count()
+    if expected is not None and written != expected:
+        raise ExportMismatch(f"{written} rows written for {name}, {expected} expected")
+    catalog.external_table(spark, name, catalog.columns_ddl(rows.schema), folder, ["dt", "hour"])
+    catalog.point_partitions(spark, name, {(dt, hour): f"{version}/dt={dt}/hour={hour}" for dt, hour in hours})
+    return spark.table(name).select(*rows.columns)
+
+
+def of_hour(df: DataFrame, dt: str, hour: str) -> DataFrame:
+    return df.where((F.col("dt") == dt) & (F.col("hour") == hour))
 
 
-def serving_export(df: DataFrame, table_path: str, staging_path: str, dt: str, hour: str) -> DataFrame:
-    """Publish one (dt, hour) of ``df`` to a serving table partitioned by (dt, hour).
+def serving_export(df: DataFrame, name: str, folder: str, dt: str, hour: str, counters: Sequence[str] = ()) -> DataFrame:
+    """Publish one (dt, hour) of ``df`` to a serving table and return the hour as served.
 
-    The hour is staged first and counted; the staged files then replace the
-    served hour in one dynamic partition overwrite (the commit moves the
-    finished partition into place, so readers see the old hour or the new one),
-    and the served count must equal the staged count.  Rerunning replaces the
-    hour, never appends to it.  Rows are written from the executors; nothing
-    passes through the Spark driver.  The returned frame lists the hour's files
-    as served now; a later rerun replaces them, so read the table afresh then.
+    The hour is staged once.  Its ``counters`` must fit unsigned 32-bit columns,
+    and as many rows must reach the serving table as were staged; else the hour
+    served before stays.  Rows are written from the executors.
     """
-    spark = df.sparkSession
-    hour_rows = df.where((F.col("dt") == dt) & (F.col("hour") == hour))
-    staged = stage_table(hour_rows, staging_path)
-    staged_count = staged.count()
-    overwrite_partitions(staged, table_path, ["dt", "hour"])
-    served = read_partition(spark, table_path, staged.schema, dt=dt, hour=hour)
-    served_count = served.count()
-    if served_count != staged_count:
-        raise ExportMismatch(f"served {served_count} rows for {dt} {hour}, staged {staged_count}")
-    return served
+    staged = stage_table(of_hour(df, dt, hour), f"{folder}/staging/{uuid.uuid4().hex}")
+    facts = staged.agg(F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{f.__name__}_{c}") for c in counters for f in (F.min, F.max)]).first()
+    for c in counters:
+        if facts["rows"] and not 0 <= facts[f"min_{c}"] <= facts[f"max_{c}"] <= UINT32_MAX:
+            raise ValueError(f"{c} does not fit an unsigned 32-bit serving column")
+    return of_hour(publish_hours(staged, name, f"{folder}/serving", [(dt, hour)], facts["rows"]), dt, hour)
 
 
 def fill_for_serving(df: DataFrame) -> DataFrame:

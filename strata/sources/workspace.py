@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(base)
@@ -28,3 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job."""
     return f"{checkpoint_root(spark)}/strata/{job}/{uuid.uuid4().hex}"
+
+
+def run_table(job: str) -> str:
+    """A new catalog table name for one run of a job."""
+    return f"{job}_{uuid.uuid4().hex}"

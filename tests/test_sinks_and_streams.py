@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from strata.sources import catalog, sinks
+from strata.plans import ad_jobs, pipeline_jobs
+from strata.sources import catalog, sinks, workspace
 from strata.sources.schemas import TABLES
 from strata.sources.tables import read_table
 from strata.streaming import streams
@@ -23,17 +24,49 @@ def test_partition_overwrite_replaces_only_written_partitions(spark):
     assert got == [("d1", "00", 1), ("d1", "01", 5)]
 
 
-def test_serving_export_rerun_replaces_hour(spark):
-    base = tempfile.mkdtemp(prefix="serve-")
+def test_serving_export_replaces_the_hour_or_leaves_it(spark):
+    base, name = tempfile.mkdtemp(prefix="serve-"), workspace.run_table("serving_test")
     schema = "dt string, hour string, k string, n long"
     first = spark.createDataFrame([("d1", "00", "a", 1), ("d1", "01", "b", 2), ("d1", "01", None, 3)], schema)
-    sinks.serving_export(sinks.fill_for_serving(first), f"{base}/serving", f"{base}/stage1", "d1", "00")
-    served = sinks.serving_export(sinks.fill_for_serving(first), f"{base}/serving", f"{base}/stage2", "d1", "01").collect()
-    again = sinks.serving_export(sinks.fill_for_serving(first), f"{base}/serving", f"{base}/stage3", "d1", "01")
-    assert sorted(tuple(r) for r in served) == sorted(tuple(r) for r in again.collect())
-    assert sorted((r.k, r.n) for r in again.collect()) == [("-", 3), ("b", 2)]
-    whole = sinks.read_written(spark, f"{base}/serving", first.schema)
-    assert whole.count() == 3
+
+    def export(rows, hour):
+        served = sinks.serving_export(sinks.fill_for_serving(rows), name, base, "d1", hour, ["n"])
+        return sorted((r.k, r.n) for r in served.collect())
+
+    assert export(first, "00") == [("a", 1)]
+    assert export(first, "01") == export(first, "01") == [("-", 3), ("b", 2)]
+    # A wrong count or a counter that does not fit stops the export before the hour changes.
+    with pytest.raises(sinks.ExportMismatch):
+        sinks.publish_hours(first.where("hour = '00'"), name, base, [("d1", "01")], expected=5)
+    with pytest.raises(ValueError):
+        export(spark.createDataFrame([("d1", "01", "c", -1)], schema), "01")
+    assert spark.table(name).count() == 3
+    # An hour without rows becomes empty; the other stays.
+    assert export(first.where("hour = '00'"), "01") == []
+    assert [r.k for r in spark.table(name).collect()] == ["a"]
+
+
+def test_hourly_ad_runs_share_their_tables(spark, data_root):
+    d, base, name = f"{data_root}/sf0.01", tempfile.mkdtemp(prefix="hours-"), workspace.run_table("hours_test")
+    for hour in ("00", "04", "04", "16"):
+        counts = {r.table_name: r.rows for r in pipeline_jobs.hourly_ad_run(spark, d, "2025-06-02", hour, name, base).collect()}
+        assert counts["hourly_ad_funnel"] == counts["funnel_serving_export"] > 0
+    assert counts["alert_serving_export"] > 0
+    ran = F.col("hour").isin("00", "04", "16") & (F.col("dt") == "2025-06-02")
+    for table, job in (("funnel", ad_jobs.hourly_ad_funnel), ("safety_report", ad_jobs.creative_safety_report)):
+        want = job(spark, d).where(ran)
+        got = spark.table(f"{name}_{table}").select(*want.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_landed_logs_are_registered_whatever_their_layout(spark, data_root):
+    d, src = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="layout-")
+    clicks = read_table(spark, d, "ad_clicks")
+    clicks.where("dt < '2025-06-05'").write.partitionBy("dt", "hour").parquet(f"{src}/ad_clicks.parquet")
+    early = spark.table(catalog.register_log(spark, src, "ad_clicks")).count()
+    clicks.where("dt >= '2025-06-05'").write.mode("append").partitionBy("dt", "hour").parquet(f"{src}/ad_clicks.parquet")
+    rows = [spark.table(catalog.register_log(spark, x, "ad_clicks")).select("event_id", "dt", "hour").collect() for x in (src, d)]
+    assert early < len(rows[0]) and sorted(rows[0]) == sorted(rows[1])
 
 
 def test_schema_evolution_reads_old_partitions_as_null(spark):
@@ -125,25 +158,31 @@ def test_daily_run_resumes_and_shards_combine(spark, data_root):
     assert spark.read.parquet(f"{shared}/tables/move_fact").count() == whole["move_fact"]
 
 
-def test_client_json_lines_keep_malformed_rows(spark):
-    from strata.operators.events import client_event_status
-    from strata.sources.client_json import read_client_json, split_malformed
-    folder = tempfile.mkdtemp(prefix="json-")
-    # Made-up client log lines for the test: one good event, one with a far-off
-    # client clock, one with a truncated payload, and one line that is not JSON.
-    lines = [
-        '{"uuid":"u1","distinct_id":"p1","event_name":"game_end","properties":"{\\"game_id\\":1}","event_timestamp":1748822400000}',
-        '{"uuid":"u2","distinct_id":"p1","event_name":"game_end","properties":"{\\"game_id\\":2}","event_timestamp":1600000000000}',
-        '{"uuid":"u3","distinct_id":"p1","event_name":"game_end","properties":"{\\"game_id\\":","event_timestamp":1748822400000}',
-        '{"uuid":"u4", "distinct_id":',
-    ]
-    with open(f"{folder}/part-0.json", "w") as fh:
-        fh.write("\n".join(lines) + "\n")
-    df = read_client_json(spark, folder, dt="2025-06-02", hour="00")
-    good, bad = split_malformed(df)
-    assert [r.line for r in bad.collect()] == [lines[3]]
-    got = {r.uuid: r.status for r in client_event_status(good).collect()}
-    assert got == {"u1": "accepted", "u2": "bad_date", "u3": "bad_payload"}
+def test_client_json_hours_are_loaded_and_replaced(spark):
+    src, base, name = tempfile.mkdtemp(prefix="json-"), tempfile.mkdtemp(prefix="loaded-"), workspace.run_table("json_test")
+
+    def land(hour, *lines):
+        os.makedirs(f"{src}/dt=2025-06-02/hour={hour}", exist_ok=True)
+        with open(f"{src}/dt=2025-06-02/hour={hour}/part-0.json", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    def load():
+        return sorted((r.hour, r.status, r.uuid, r.city) for r in pipeline_jobs.client_json_load(spark, src, name, base).collect())
+
+    # Made-up client log lines for the test: a good event, one with a far-off client
+    # clock, one without a time, a truncated line, a list and a line of blanks.
+    good = '{"uuid":"u1","city":"","properties":"{\\"game_id\\":1}","event_timestamp":1748822400000}'
+    land("05", good, good, '{"uuid":"u2","city":" Köln ","event_timestamp":1600000000000}', '{"uuid":"u3"}', '{"uuid":"u4", "city":', "[1]", "  ")
+    land("06", good)
+    want = [("05", "accepted", "u1", "")] * 2 + [("05", "bad_date", "u2", " Köln "), ("05", "bad_date", "u3", None)]
+    got = load()
+    assert [r for r in got if r[1] != "corrupt"] == want + [("06", "accepted", "u1", "")]
+    assert got.count(("05", "corrupt", None, None)) == 3
+    assert {r.line for r in spark.table(f"{name}_quarantine").where("status = 'corrupt'").collect()} == {'{"uuid":"u4", "city":', "[1]", "  "}
+    # The hour is landed again without faults: its old rows go from both tables.
+    land("05", good)
+    assert load() == [("05", "accepted", "u1", ""), ("06", "accepted", "u1", "")]
+    assert spark.table(f"{name}_quarantine").count() == 0
 
 
 def test_stream_funnel_equals_batch(spark, data_root):
