@@ -102,11 +102,12 @@ def test_landing_stream_resumes_without_loss_or_duplicates(spark, data_root):
     assert sorted(tuple(r) for r in landed.select(*key).collect()) == sorted(tuple(r) for r in impressions.select(*key).collect())
 
 
-@pytest.mark.parametrize("job", ["ad_stream_landing", "ad_stream_dedup", "ad_stream_funnel", "stream_game_end_counts"])
+@pytest.mark.parametrize("job", ["ad_stream_landing", "ad_stream_dedup", "ad_stream_funnel", "game_event_stream_landing",
+                                 "stream_game_end_counts"])
 def test_resumed_streams_equal_a_fresh_run(spark, data_root, job):
     """The first days' files, then a resumed run after the rest arrived, over tables that are folders."""
     d, src, folder = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="resumed-")
-    names = ["game_events"] if job == "stream_game_end_counts" else ["ad_requests", "ad_impressions", "ad_clicks"]
+    names = ["game_events"] if "game" in job else ["ad_requests", "ad_impressions", "ad_clicks"]
     for early in (True, False):
         for name in names:
             rows = read_table(spark, d, name)
