@@ -4,8 +4,10 @@ Equal vectors are first merged into one.  Spherical k-means, fitted on a bounded
 sample, then gives each vector a home cell.  A vector also visits every other
 cell in which a near duplicate of it can be at home: if y is at home in cell d,
 it is no nearer to the centre c of another cell, and x is within a distance r of
-y, then x . (c - d) <= r |c - d|.  So no link is lost at a cell's border.  Within
-a cell the vectors at home meet all vectors there, block by block.
+y, then x . (c - d) <= r |c - d|.  So no link is lost at a cell's border.  Either
+of two neighbours could visit the other; for each pair of cells, the vectors of
+one of them do.  Within a cell the vectors at home meet all vectors there, block
+by block.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, spanning_links
@@ -65,15 +67,24 @@ def near_vectors(classes: DataFrame, threshold: float) -> DataFrame:
             x = matrix(frame["vector"], centres.shape[1])
             near = _unit(x) @ np.pad(centres, ((0, 0), (0, x.shape[1] - centres.shape[1]))).T
             home = near.argmax(axis=1)
-            row, cell = np.nonzero(near[np.arange(len(x)), home][:, None] - near <= reach * apart[home])
+            # Of two cells, the higher one's vectors visit the lower if the numbers add up to an odd sum, else the reverse.
+            own, to = home[:, None], np.arange(len(centres))
+            goes = (own == to) | ((own > to) == ((own + to) % 2 == 1))
+            row, cell = np.nonzero(goes & (near[np.arange(len(x)), home][:, None] - near <= reach * apart[home] + 1e-9))
             yield frame.iloc[row].assign(cell=cell.astype(np.int32), home=home[row] == cell)
 
     placed = stored(classes.mapInPandas(assign, "id long, vector array<float>, copies long, cell int, home boolean"), "embedding_dedup")
     # One row for each cell, of which there are few.
-    sizes = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
-    blocks = F.element_at(F.create_map(*[F.lit(x) for c, n in (sizes or {0: 0}).items() for x in (c, -(-n // BLOCK_ROWS) or 1)]), F.col("cell"))
-    placed = placed.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sizes = placed.groupBy("cell").agg(F.count_if("home").alias("at_home"), F.count("*").alias("all")).collect()
+
+    def blocks(rows: str) -> Column:
+        counts = {r["cell"]: -(-r[rows] // BLOCK_ROWS) or 1 for r in sizes} or {0: 1}
+        return F.element_at(F.create_map(*[F.lit(x) for c in counts.items() for x in c]), F.col("cell"))
+
+    def dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+        """Rows with the number of their own block, once for each block that it meets."""
+        numbered = rows.withColumn(own, F.pmod(F.xxhash64("id"), own_blocks).cast("int"))
+        return numbered.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1))).groupBy("cell", "i", "j")
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"a": [], "b": [], "links": []})]
@@ -82,16 +93,21 @@ def near_vectors(classes: DataFrame, threshold: float) -> DataFrame:
             width = max(x.shape[1], y.shape[1])
             x, y = (_unit(np.pad(m, ((0, 0), (0, width - m.shape[1])))) for m in (x, y))
             ids, others, copies = left["id"].to_numpy(), right["id"].to_numpy(), right["copies"].to_numpy()
-            links, a, b = np.zeros(len(x), np.int64), ids[:0], ids[:0]
+            # Vectors at home are on the left in a block of their own; visitors are on the right alone.
+            visits, own_copies = ~right["home"].to_numpy(), left["copies"].to_numpy()
+            links, visitor_links, a, b = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64), ids[:0], ids[:0]
             for at in range(0, len(x), 1024):
                 row, column = np.nonzero(x[at : at + 1024] @ y.T >= threshold)
                 np.add.at(links, at + row, copies[column])
+                np.add.at(visitor_links, column, own_copies[at + row] * visits[column])
                 a, b = spanning_links(np.concatenate([a, ids[at + row]]), np.concatenate([b, others[column]]))
-            out += [pd.DataFrame({"a": ids, "b": None, "links": links})[links > 0], pd.DataFrame({"a": a, "b": b, "links": 0})]
+            out += [pd.DataFrame({"a": i, "b": None, "links": n})[n > 0] for i, n in ((ids, links), (others, visitor_links))]
+            out.append(pd.DataFrame({"a": a, "b": b, "links": 0}))
         return pd.concat(out).astype({"a": "int64", "b": "Int64", "links": "int64"})
 
-    here = placed.where("home").withColumnsRenamed({"own": "i", "other": "j"}).groupBy("cell", "i", "j")
-    return here.cogroup(placed.withColumnsRenamed({"own": "j", "other": "i"}).groupBy("cell", "i", "j")).applyInPandas(compare, "a long, b long, links long")
+    here = dealt(placed.where("home"), "i", blocks("at_home"), "j", blocks("all"))
+    everyone = dealt(placed, "j", blocks("all"), "i", blocks("at_home"))
+    return here.cogroup(everyone).applyInPandas(compare, "a long, b long, links long")
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
