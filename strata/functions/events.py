@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import config
@@ -93,3 +93,10 @@ def dominant(values: Column) -> Column:
     counts = F.transform(values, lambda x: F.size(F.filter(values, lambda y: y.eqNullSafe(x))))
     pos = F.array_position(counts, F.array_max(counts))
     return F.when(F.size(values) > 0, F.element_at(values, pos.cast("int")))
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys of which some may be null; a null equals a null."""
+    other = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(other, same, "left").drop(*[f"_right_{k}" for k in keys])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata import config
 from strata.functions import boards
+from strata.functions.events import join_on_keys
 from strata.operators import moves, pieces, search
 from strata.operators.moves import R
 from strata.plans.context import Telemetry
@@ -126,13 +127,14 @@ def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rf = round_fact_frame(t).drop("_g", "_m", "_r").where((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("validity") == 1)
                                    & F.col("solvable").isNotNull())
     r = t.rollup.select(*R, "board_mask", F.sort_array("opening_tray").alias("tray_key"), "opening_tray")
-    sel = rf.select(*R, "solvable").join(r, R, "inner")
+    sel = join_on_keys(rf.select(*R, "solvable"), r, R)
     states = search.search_states(sel.select(*R, *search.STATE, "opening_tray"), t.dims)
     dr = search.death_rate(states).select(*search.STATE, F.col("rate").alias("death_rate"))
     best = search.best_clears(sel, t.dims).groupBy("board_mask", "piece_id").agg(F.max("best_lines").alias("b"))
     slots = sel.select(*R, "board_mask", F.explode("opening_tray").alias("piece_id")).join(best, ["board_mask", "piece_id"], "left")
     bl = slots.groupBy(*R).agg(F.max(F.coalesce("b", F.lit(0))).alias("best_lines"))
-    j = sel.join(dr, search.STATE, "left").join(bl, R, "left")
+    j = sel.join(dr, search.STATE, "left")
+    j = join_on_keys(j, bl, R)
     m = F.col("board_mask")
     reg, edg, cor = boards.regions(m), boards.edges(m), boards.corners(m)
     return j.select(*R, boards.complexity(m).alias("complexity"), reg["empty_regions"].alias("empty_regions"),

@@ -980,7 +980,8 @@ SELECT w AS window_start, {_DIMS}, sum(requests) AS requests, sum(fills) AS fill
 FROM u GROUP BY ALL"""
 
 HOURLY_AD_RUN_SQL = f"""
-WITH h AS (SELECT min((dt, hour)) AS first FROM ad_requests),
+WITH h AS (SELECT min((dt, hour)) AS first FROM (
+  SELECT dt, hour FROM ad_requests INTERSECT SELECT dt, hour FROM ad_impressions INTERSECT SELECT dt, hour FROM ad_clicks)),
 f AS (SELECT count(*) AS n FROM ({HOURLY_AD_FUNNEL_SQL}) x, h WHERE (x.dt, x.hour) = h.first),
 r AS (SELECT count(*) AS n FROM ({CREATIVE_SAFETY_REPORT_SQL}) x, h WHERE (x.dt, x.hour) = h.first),
 a AS (SELECT count(*) AS n FROM creative_alerts x, h WHERE (x.dt, x.hour) = h.first)

@@ -35,9 +35,12 @@ AD_TABLES = ("ad_requests", "ad_impressions", "ad_clicks", "creative_submissions
 
 def _first_hour(df: DataFrame) -> tuple[str, str]:
     row = df.agg(F.min(F.struct("dt", "hour")).alias("h")).first()
+    if row["h"] is None:
+        raise FileNotFoundError("no hour has landed")
     return row["h"]["dt"], row["h"]["hour"]
 
 
+EXCHANGE_LOGS = ("ad_requests", "ad_impressions", "ad_clicks")
 FUNNEL_COUNTERS = ("requests", "fills", "wins", "impressions", "clicks")
 ALERT_COLUMNS = ("dt", "hour", "event_id", "event_name", "project_id", "project_name", "alert_name", "trigger_type_id",
                  "trigger_type_name", "trigger_metadata", "resp_json", "timestamp", "crid", "country")
@@ -256,11 +259,12 @@ def hourly_ad_run(spark: SparkSession, data_dir: str, dt: str | None = None, hou
     Every output is built once, replaces only its hour, and is exported from the
     table written.  Runs that share ``tables`` (a name prefix) and ``folder`` fill
     the same tables and count each hour's exposure once.  The exchange logs must
-    have landed; an hour may have no submissions, scans or alerts."""
+    have landed; an hour may have no submissions, scans or alerts.  Without an
+    hour, the first one with all exchange logs is run."""
     logs = {name: spark.table(catalog.register_log(spark, data_dir, name)) for name in AD_TABLES}
     if dt is None or hour is None:
-        dt, hour = _first_hour(logs["ad_requests"])
-    for name in ("ad_requests", "ad_impressions", "ad_clicks"):
+        dt, hour = _first_hour(reduce(DataFrame.intersect, [logs[n].select("dt", "hour") for n in EXCHANGE_LOGS]))
+    for name in EXCHANGE_LOGS:
         if sinks.of_hour(logs[name], dt, hour).isEmpty():
             raise FileNotFoundError(f"{name} of {dt} {hour} have not landed")
     base, prefix = folder or run_folder(spark, "hourly_ad"), tables or run_table("hourly_ad")
@@ -271,7 +275,7 @@ def hourly_ad_run(spark: SparkSession, data_dir: str, dt: str | None = None, hou
     def place(name: str) -> dict[str, str]:
         return {"table": f"{prefix}_{name}", "folder": f"{base}/{name}"}
 
-    exchange = [sinks.of_hour(logs[n], dt, hour) for n in ("ad_requests", "ad_impressions", "ad_clicks")]
+    exchange = [sinks.of_hour(logs[n], dt, hour) for n in EXCHANGE_LOGS]
     funnel = written("funnel", ads.hourly_ad_funnel(*exchange))
     served = funnel_serving_export(spark, data_dir, dt, hour, **place("funnel_serving"), funnel=funnel)
     exposure = _add_exposure(logs, dt, hour, f"{prefix}_exposure", f"{base}/exposure")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions.events import utc_date_of_ms, utc_date_of_ts
+from strata.functions.events import join_on_keys, utc_date_of_ms, utc_date_of_ts
 from strata.operators import events as ev_ops
 from strata.operators import games, moves, search
 from strata.operators.moves import G, R
@@ -94,7 +94,7 @@ def level_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     j = _fact_with_detail(t).where(F.col("game_mode") == config.MODE_LEVELS)
     offered = t.revives.where(F.col("offers") > 0).select(*G).distinct().withColumn("_offer", F.lit(1))
-    j = j.join(offered, G, "left")
+    j = join_on_keys(j, offered, G)
     return j.groupBy(F.col("travel_id").alias("season"), F.col("travel_lv").alias("level")).agg(
         F.count(F.lit(1)).alias("games"), F.count_distinct("player_id").alias("players"),
         F.avg("rounds").alias("mean_rounds"),

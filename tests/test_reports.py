@@ -5,6 +5,7 @@ import math
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from strata.functions.events import join_on_keys
 from strata.operators import moves
 from strata.plans import board_jobs, report_jobs, telemetry_jobs
 from strata.plans.context import Telemetry
@@ -85,3 +86,11 @@ def test_board_difficulty_daily_matches_per_round_jobs(spark, data_root):
         assert abs(got[k].mean_complexity - sum(c for c, _, _ in rows) / len(rows)) < 1e-9
         assert abs(got[k].mean_death_rate - sum(r for _, r, _ in rows) / len(rows)) < 1e-9
         assert got[k].unsolvable_share == round(sum(s == 0 for _, _, s in rows) / len(rows), 6)
+
+
+def test_null_keys_match_each_other(spark):
+    left = spark.createDataFrame([("a", None, 1), ("a", "g", 2), (None, "g", 3)], "player_id string, game_id string, n int")
+    right = spark.createDataFrame([("a", None, 10), (None, "g", 30)], "player_id string, game_id string, offers int")
+    found = join_on_keys(left, right, ["player_id", "game_id"])
+    assert found.columns == ["player_id", "game_id", "n", "offers"]
+    assert {(r.n, r.offers) for r in found.collect()} == {(1, 10), (2, None), (3, 30)}
