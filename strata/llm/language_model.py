@@ -1,19 +1,21 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model.
+"""Score texts with an interpolated modified Kneser-Ney n-gram model.
 
-Pairs of neighbouring words are counted across the cluster and end up in sorted
-arrays of 64-bit hashes with their counts, one set of files for each bucket of
-hashes, in the cluster's shared folder.  Workers map these files into memory and
-read only the parts they look up, so the model may be larger than their memory.
+Runs of ``order`` words are counted across the cluster, then the shorter runs that
+end them.  They end up in sorted arrays of 64-bit hashes with their counts, one set
+of files for each bucket of hashes, in the cluster's shared folder.  Workers map
+these files into memory and read only the parts they look up, so the model may be
+larger than their memory.
 
-With c(v w) the count of a pair, t(w) the number of different words before w and
-D the discount for a count of 1, 2 or more (each estimated from the counts of
-counts, and likewise for t):
+With h the words before w, h' the same without the first, and D the discount for a
+count of 1, 2 or more (estimated for each length from its counts of counts):
 
-    p(w | v) = max(c(v w) - D, 0) / c(v) + g(v) p(w)
-    p(w)     = max(t(w) - D', 0) / sum of t + g' / (V + 1)
+    p(w | h) = max(c(h w) - D, 0) / c(h) + g(h) p(w | h')
+    p(w)     = max(c(w) - D, 0) / sum of c + g / (V + 1)
 
-where g(v) and g' are what the discounts took away, and V is the number of
-different words; a word that training did not have is one more.
+where c(h) is the sum of c(h w) over w, g is what the discounts took away, and V is
+the number of different words; a word that training did not have is one more.  The
+longest runs, and those that begin a text, count as often as they occur; for all
+others c is the number of different words before them.
 """
 
 from __future__ import annotations
@@ -30,17 +32,18 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from strata.llm.shared import bucket_of, in_batches, lowered, spread, word_hashes
 from strata.sources.workspace import run_folder
 
 # Characters of text that a task holds as arrays at once.
 BATCH_CHARS = 8_000_000
+# Words in the longest runs that the model knows.
+ORDER = 3
 # Counts that the simple unigram score adds to each word.
 BASE_COUNT = 0.1
 # Hashes that no word has, for a word is free of spaces.
-_BEGIN, _END = (np.uint64(xxh64_intdigest(mark)) for mark in (b"begin of text", b"end of text"))
+_NOTHING, _BEGIN, _END = spread(word_hashes([b"before the text", b"begin of text", b"end of text"]))
 
 
 def _write(array: np.ndarray, uri: str) -> None:
@@ -67,28 +70,34 @@ def _mapped(uri: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
-def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word before, word, words in each text), each text ended by a mark that counts as a word."""
-    hashes = [word_hashes(lowered(t).split()) for t in texts]
-    word = np.concatenate([x for h in hashes for x in (h, [_END])]).astype(np.uint64)
+def _runs(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The last ``order`` words up to each word, a column for each place, and the words in each text.
+
+    Each text is ended by a mark that counts as a word.
+    """
+    hashes = [spread(word_hashes(lowered(t).split())) for t in texts]
+    lead = np.array([*[_NOTHING] * (order - 2), _BEGIN], np.uint64)
+    words = np.concatenate([x for h in hashes for x in (lead, h, [_END])]).astype(np.uint64)
     sizes = np.array([len(h) + 1 for h in hashes])
-    before = np.concatenate([[_BEGIN], word[:-1]]).astype(np.uint64)
-    before[np.cumsum(sizes)[:-1]] = _BEGIN
-    return spread(before), spread(word), sizes
+    at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(sizes) + 1) * len(lead), sizes)
+    return [words[at - back] for back in reversed(range(order))], sizes
 
 
-def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return spread(before * np.uint64(0x9E3779B97F4A7C15) + word)
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    """Hash of each run of words."""
+    key = words[0]
+    for word in words[1:]:
+        key = spread(key * np.uint64(0x9E3779B97F4A7C15) + word)
+    return key
 
 
-def _sum_by(keys: tuple[np.ndarray, ...], values: tuple[np.ndarray, ...]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Sort by the keys, the last of them first, and add up the values of equal keys."""
-    order = np.lexsort(keys)
-    keys = [k[order] for k in keys]
+def _sum_by(key: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where each different key stands, in order of the keys, and the sums of its values."""
+    order = np.argsort(key)
     if not len(order):
-        return keys, list(values)
-    new = np.flatnonzero(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)]))
-    return [k[new] for k in keys], [np.add.reduceat(v[order].astype(np.int64), new) for v in values]
+        return order, [v.astype(np.int64) for v in values]
+    new = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+    return order[new], [np.add.reduceat(v[order].astype(np.int64), new) for v in values]
 
 
 def _counts_of_counts(counts: np.ndarray) -> list[int]:
@@ -103,118 +112,165 @@ def _discounts(n: list[int]) -> np.ndarray:
     return np.array([0, *(min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))])
 
 
-_BLOB = "bucket int, a binary, b binary, c binary, d binary"
-_ARROW = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in "abcd")])
+_FIELDS = ("words", "runs", "counts", "tokens", "found")
+_BLOB = ", ".join(["bucket int", *(f"{c} binary" for c in _FIELDS)])
+_ARROW = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in _FIELDS)])
+
 
+def _small(values: np.ndarray) -> bytes:
+    """Numbers in 1, 2 or 4 bytes each, as the greatest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
 
-def _small(counts: np.ndarray) -> bytes:
-    """Counts in bytes, or in 4 bytes each if one is over 255."""
-    return counts.astype("u1" if not len(counts) or counts.max() < 256 else "<u4").tobytes()
 
+def _numbers(blob: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(blob, f"<u{len(blob) // n}") if n else np.zeros(0, np.uint8)
 
-def _counts(blob: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(blob, "u1" if len(blob) == n else "<u4")
 
+def _deal(words: list[np.ndarray], counts: np.ndarray, tokens: np.ndarray, buckets: int, found: bytes = b"") -> Iterator[dict]:
+    """Add up equal runs and pack them, a row for each bucket of the words before the last.
 
-def train(texts: DataFrame, folder: str) -> dict:
+    Words are sent as places in a list of the row's different words.  ``found``
+    rides along with the first bucket.
+    """
+    first, (counts, tokens) = _sum_by(_key(words), [counts, tokens])
+    words = [w[first] for w in words]
+    bucket = bucket_of(_key(words[:-1] or words), buckets)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1).astype(np.uint64))
+    for b in range(buckets):
+        at = order[edges[b] : edges[b + 1]]
+        if len(at) or found and not b:
+            own, places = np.unique(np.concatenate([w[at] for w in words]), return_inverse=True)
+            yield {"bucket": b, "words": own.tobytes(), "runs": _small(places), "counts": _small(counts[at]), "tokens": _small(tokens[at]), "found": b"" if b else found}
+
+
+def _gather(rows: pd.DataFrame, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Different runs of one bucket in order of their keys, their counts and tokens, and the sum of what rode along."""
+    words, counts, tokens = [], [], []
+    for r in rows.to_dict("records"):
+        own = np.frombuffer(r["words"], "<u8")
+        # The places take 1, 2 or 4 bytes, as the greatest of them needs.
+        places = np.frombuffer(r["runs"], np.min_scalar_type(max(0, len(own) - 1)))
+        n = len(places) // length
+        words.append(own[places].reshape(length, n))
+        counts.append(_numbers(r["counts"], n))
+        tokens.append(_numbers(r["tokens"], n))
+    words = np.concatenate(words, axis=1)
+    first, (counts, tokens) = _sum_by(_key(list(words)), [np.concatenate(counts), np.concatenate(tokens)])
+    return list(words[:, first]), counts, tokens, sum(np.frombuffer(f, "<i8") for f in rows["found"] if f)
+
+
+def _save(folder: str, table: str, bucket: int, keys: np.ndarray, values: list[np.ndarray]) -> None:
+    """Write sorted keys with their values: a byte each, and whole rows apart where one needs more."""
+    values = np.stack(values, axis=1).astype(np.int64)
+    large = np.flatnonzero((values >= 255).any(axis=1))
+    _write(keys, f"{folder}/{table}/keys/{bucket}.npy")
+    _write(np.minimum(values, 255).astype(np.uint8), f"{folder}/{table}/values/{bucket}.npy")
+    _write(np.column_stack([large, values[large]]), f"{folder}/{table}/large/{bucket}.npy")
+
+
+def train(texts: DataFrame, folder: str, order: int = ORDER) -> dict:
     """Count the texts (column text) and write the model's files; returns its totals."""
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in in_batches((t or "" for b in batches for t in b.column("text").to_pylist()), BATCH_CHARS, len):
-            before, word, _ = _pairs(held)
-            (word, before), (n,) = _sum_by((word, before), (np.ones(len(word), np.int64),))
-            # Sorted by the word before, so its buckets lie side by side.
-            edges = np.searchsorted(bucket_of(before, buckets), np.arange(buckets + 1).astype(np.uint64))
-            for b in np.flatnonzero(np.diff(edges)):
-                at = slice(edges[b], edges[b + 1])
-                own, repeats = np.unique(before[at], return_counts=True)
-                yield pa.RecordBatch.from_pylist([{"bucket": int(b), "a": own.tobytes(), "b": repeats.astype("<u4").tobytes(), "c": word[at].tobytes(), "d": _small(n[at])}], _ARROW)
-
-    def write_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(rows["bucket"].iloc[0])
-        word = np.concatenate([np.frombuffer(x, "<u8") for x in rows["c"]])
-        before = np.concatenate([np.repeat(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u4")) for a, b in zip(rows["a"], rows["b"])])
-        n = np.concatenate([_counts(d, len(c) // 8) for c, d in zip(rows["c"], rows["d"])])
-        (word, before), (n,) = _sum_by((word, before), (n,))
-        key = _pair_key(before, word)
-        order = np.argsort(key)
-        _write(key[order], f"{folder}/pair_keys/{bucket}.npy")
-        _write(n[order].astype(np.uint32), f"{folder}/pair_counts/{bucket}.npy")
-        (own,), sums = _sum_by((before,), (n, n == 1, n == 2, n > 2))
-        _write(own, f"{folder}/before_keys/{bucket}.npy")
-        _write(np.stack(sums, axis=1), f"{folder}/before_sums/{bucket}.npy")
-        (word,), (types, tokens) = _sum_by((word,), (np.ones(len(word), np.int64), n))
-        edges = np.searchsorted(bucket_of(word, buckets), np.arange(buckets + 1).astype(np.uint64))
-        cuts = [slice(edges[b], edges[b + 1]) for b in range(buckets)]
-        found = np.array(_counts_of_counts(n), "<i8").tobytes()
-        # The counts of counts ride along with the first row.
-        out = [{"bucket": b, "a": word[c].tobytes(), "b": _small(types[c]), "c": _small(tokens[c]), "d": b"" if b else found} for b, c in enumerate(cuts) if not b or c.start < c.stop]
-        return pd.DataFrame(out)
+            words, _ = _runs(held, order)
+            once = np.ones(len(words[0]), np.uint8)
+            for row in _deal(words, once, once, buckets):
+                yield pa.RecordBatch.from_pylist([row], _ARROW)
+
+    def write_runs(length: int):
+        def write(rows: pd.DataFrame) -> pd.DataFrame:
+            bucket = int(rows["bucket"].iloc[0])
+            words, counts, tokens, found = _gather(rows, length)
+            # Runs that would begin before their text only bring their shorter ends.
+            whole = words[0] != _NOTHING
+            n = counts[whole]
+            _save(folder, f"runs{length}", bucket, _key(words)[whole], [n])
+            before = _key(words[:-1])[whole]
+            first, sums = _sum_by(before, [n, n == 1, n == 2, n > 2])
+            _save(folder, f"before{length}", bucket, before[first], sums)
+            found = np.zeros((order + 1) * 4, np.int64) + found
+            found[4 * length : 4 * length + 4] += _counts_of_counts(n)
+            return pd.DataFrame(_deal(words[1:], np.where(whole, 1, counts), tokens, buckets, found.tobytes()))
+
+        return write
+
+    names = ["words", "types", "tokens", *(f"runs{k}_{i}" for k in range(1, order + 1) for i in range(4))]
 
     def write_words(rows: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(rows["bucket"].iloc[0])
-        word = np.concatenate([np.frombuffer(x, "<u8") for x in rows["a"]])
-        types, tokens = (np.concatenate([_counts(x, len(a) // 8) for a, x in zip(rows["a"], rows[c])]) for c in "bc")
-        (word,), (types, tokens) = _sum_by((word,), (types, tokens))
-        _write(word, f"{folder}/word_keys/{bucket}.npy")
-        _write(np.stack([types, tokens], axis=1), f"{folder}/word_sums/{bucket}.npy")
-        pairs = sum((np.frombuffer(d, "<i8") for d in rows["d"] if d), np.zeros(4, np.int64))
-        more = {f"pairs{i}": [int(pairs[i])] for i in range(4)} | {f"words{i}": [n] for i, n in enumerate(_counts_of_counts(types))}
-        return pd.DataFrame({"words": [len(word)], "types": [int(types.sum())], "tokens": [int(tokens.sum())], **more})
-
-    names = ["words", "types", "tokens", *(f"{x}{i}" for x in ("pairs", "words") for i in range(4))]
+        (word,), types, tokens, found = _gather(rows, 1)
+        _save(folder, "words", int(rows["bucket"].iloc[0]), word, [types, tokens])
+        found = np.zeros((order + 1) * 4, np.int64) + found
+        found[4:8] += _counts_of_counts(types)
+        return pd.DataFrame([[len(word), int(types.sum()), int(tokens.sum()), *found[4:].tolist()]], columns=names)
+
+    runs = texts.select("text").mapInArrow(count, _BLOB)
+    for length in range(order, 1, -1):
+        runs = runs.groupBy("bucket").applyInPandas(write_runs(length), _BLOB)
     total = (
-        texts.select("text").mapInArrow(count, _BLOB).groupBy("bucket").applyInPandas(write_pairs, _BLOB)
-        .groupBy("bucket").applyInPandas(write_words, ", ".join(f"{n} long" for n in names))
+        runs.groupBy("bucket").applyInPandas(write_words, ", ".join(f"{n} long" for n in names))
         .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).first().asDict()
     )
-    return total | {"folder": folder, "buckets": buckets}
+    return total | {"folder": folder, "buckets": buckets, "order": order}
 
 
-def _look_up(keys: np.ndarray, bucket: np.ndarray, folder: str, names: tuple[str, str], columns: int) -> np.ndarray:
-    """Values of the keys, from the files of their buckets; 0 for keys that are not there."""
+def _look_up(keys: np.ndarray, bucket: np.ndarray, folder: str, columns: int) -> np.ndarray:
+    """Values of the keys, a row for each column, from the files of their buckets; 0 for keys that are not there."""
     out = np.zeros((len(keys), columns), np.int64)
     order = np.lexsort((keys, bucket))
     edges = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(1 << 40)))
     for at in np.split(order, edges[1:]) if len(order) else ():
         try:
-            known, values = (_mapped(f"{folder}/{name}/{int(bucket[at[0]])}.npy") for name in names)
+            known, values, large = (_mapped(f"{folder}/{part}/{int(bucket[at[0]])}.npy") for part in ("keys", "values", "large"))
         except FileNotFoundError:  # a bucket that got no words
             continue
+        if not len(known):
+            continue
         place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
         hit = known[place] == keys[at]
-        out[at[hit]] = values[place[hit]].reshape(-1, columns)
-    return out
+        at, place = at[hit], place[hit]
+        got = values[place].astype(np.int64)
+        more = (got == 255).any(axis=1)
+        got[more] = large[np.searchsorted(large[:, 0], place[more]), 1:]
+        out[at] = got
+    return out.T
 
 
 def score_texts(texts: list[str | None], model: dict) -> pd.DataFrame:
     """n_tokens, n_known, base_score and score of each text; scores are log10 probabilities."""
-    before, word, sizes = _pairs(texts)
+    words, sizes = _runs(texts, model["order"])
     folder, buckets = model["folder"], model["buckets"]
-    of_before = bucket_of(before, buckets)
-    types, tokens = _look_up(word, bucket_of(word, buckets), folder, ("word_keys", "word_sums"), 2).T
-    pair = _look_up(_pair_key(before, word), of_before, folder, ("pair_keys", "pair_counts"), 1)[:, 0]
-    total, *kinds = _look_up(before, of_before, folder, ("before_keys", "before_sums"), 4).T
+    discounts = lambda length: _discounts([model[f"runs{length}_{i}"] for i in range(4)])
+    types, tokens = _look_up(words[-1], bucket_of(words[-1], buckets), f"{folder}/words", 2)
 
-    low = _discounts([model[f"words{i}"] for i in range(4)])
-    ones, twos = model["words0"], model["words1"]
+    low = discounts(1)
+    ones, twos = model["runs1_0"], model["runs1_1"]
     taken = low[1:] @ [ones, twos, model["words"] - ones - twos]
     all_types = max(1, model["types"])
-    alone = np.maximum(types - low[np.minimum(types, 3)], 0) / all_types + (taken / all_types if model["types"] else 1.0) / (model["words"] + 1)
-    high = _discounts([model[f"pairs{i}"] for i in range(4)])
-    seen = np.maximum(total, 1)
-    after = np.maximum(pair - high[np.minimum(pair, 3)], 0) / seen + np.where(total > 0, high[1:] @ np.array(kinds) / seen, 1.0) * alone
+    chance = np.maximum(types - low[np.minimum(types, 3)], 0) / all_types + (taken / all_types if model["types"] else 1.0) / (model["words"] + 1)
+    for length in range(2, model["order"] + 1):
+        run = words[-length:]
+        before = _key(run[:-1])
+        bucket = bucket_of(before, buckets)
+        (n,) = _look_up(_key(run), bucket, f"{folder}/runs{length}", 1)
+        total, *kinds = _look_up(before, bucket, f"{folder}/before{length}", 4)
+        high, seen = discounts(length), np.maximum(total, 1)
+        chance = np.maximum(n - high[np.minimum(n, 3)], 0) / seen + np.where(total > 0, high[1:] @ np.array(kinds) / seen, 1.0) * chance
     base = (tokens + BASE_COUNT) / (model["tokens"] + BASE_COUNT * (model["words"] + 1))
     starts = np.cumsum(sizes) - sizes
     add = lambda x: np.add.reduceat(x, starts)
-    return pd.DataFrame({"n_tokens": sizes, "n_known": add((tokens > 0).astype(np.int64)), "base_score": add(np.log10(base)), "score": add(np.log10(after))})
+    return pd.DataFrame({"n_tokens": sizes, "n_known": add((tokens > 0).astype(np.int64)), "base_score": add(np.log10(base)), "score": add(np.log10(chance))})
 
 
-def score_documents(documents: DataFrame, trains: Column) -> DataFrame:
+def score_documents(documents: DataFrame, trains: Column, order: int = ORDER) -> DataFrame:
     """Learn from the documents that ``trains`` holds for, and score all of them.
 
-    documents: doc_id and text; other columns are read only by ``trains``.
+    documents: doc_id and text; other columns are read only by ``trains``.  order:
+    the words in the longest runs that count, 2 or more.
     Returns doc_id, trains, n_tokens (words and the end of the text), n_known
     (those that training had), train_tokens, base_score (under the words' own
     smoothed frequencies) and score (under the model), both log10 probabilities
@@ -224,7 +280,7 @@ def score_documents(documents: DataFrame, trains: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     trains = F.coalesce(trains, F.lit(False))
-    model = train(documents.where(trains).select("text"), run_folder(spark, "language_model"))
+    model = train(documents.where(trains).select("text"), run_folder(spark, "language_model"), order)
 
     @F.pandas_udf("struct<n_tokens:long,n_known:long,base_score:double,score:double>")
     def scores(batch: pd.Series) -> pd.DataFrame:

@@ -4,16 +4,22 @@ import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from strata.llm import queries, source_mixing
+from strata.llm import language_model, queries, source_mixing
 from tests.llm.conftest import DOCUMENTS, documents
 from tests.llm.test_documents import _texts
 
 
-def _kneser_ney(training):
-    """Probability of a word after another, straight from the definition."""
-    pairs = Counter(p for t in training for p in zip([None, *t], [*t, "\n"]))
-    types = Counter(w for _, w in pairs)
+def _kneser_ney(training, order):
+    """Probability of a word after others, straight from the definition."""
+    padded = [(None, *t, "\n") for t in training]
+    raw = [Counter(t[i : i + k] for t in padded for i in range(len(t) - k + 1)) for k in range(order + 1)]
+    counts = [None, *(Counter(r[1:] for r in raw[k + 1]) for k in range(1, order)), raw[order]]
+    for k in range(2, order):
+        counts[k].update({r: n for r, n in raw[k].items() if r[0] is None})
 
     def discounts(counts):
         n = [sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]
@@ -22,37 +28,47 @@ def _kneser_ney(training):
         y = n[0] / (n[0] + 2 * n[1])
         return [0, *(min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
 
-    high, low, after = discounts(pairs), discounts(types), defaultdict(Counter)
-    for (v, w), n in pairs.items():
-        after[v][w] = n
+    lost, after = [None, *map(discounts, counts[1:])], defaultdict(list)
+    for of in counts[1:]:
+        for r, n in of.items():
+            after[r[:-1]].append(n)
 
-    def probability(w, v):
-        rest = sum(low[min(t, 3)] for t in types.values()) / len(pairs)
-        alone = max(types[w] - low[min(types[w], 3)], 0) / len(pairs) + rest / (len(types) + 1)
-        if not after[v]:
-            return alone
-        total = sum(after[v].values())
-        return max(after[v][w] - high[min(after[v][w], 3)], 0) / total + sum(high[min(n, 3)] for n in after[v].values()) / total * alone
+    def probability(w, before):
+        before = before[max(0, len(before) - order + 1) :]
+        found, low = after[before], lost[len(before) + 1]
+        rest = probability(w, before[1:]) if before else 1 / (len(counts[1]) + 1)
+        if not found:
+            return rest
+        n = counts[len(before) + 1][*before, w]
+        return max(n - low[min(n, 3)], 0) / sum(found) + sum(low[min(n, 3)] for n in found) / sum(found) * rest
 
-    assert abs(sum(probability(w, "ba") for w in [*types, "unknown"]) - 1) < 1e-9
+    for before in ((None,), (None, "ba"), training[0][:3]):
+        assert abs(sum(probability(w, tuple(before)) for (w,) in [*counts[1], ("unknown",)]) - 1) < 1e-9
     return probability
 
 
-def test_language_model_matches_its_definition(spark, tables):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_matches_its_definition(spark, tables, order):
     texts = _texts(8, n=120)
+    # One run is so common that its count needs more than a byte.
+    texts[0] = " ".join(["ba be bi"] * 300)
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
     held_out = [zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(texts))]
     training = [w for w, out in zip(words, held_out) if not out]
     counts = Counter(w for t in training for w in [*t, "\n"])
-    total, probability = sum(counts.values()), _kneser_ney(training)
-    found = queries.language_model_scores(spark, tables(documents=documents(texts))).collect()
+    total, probability = sum(counts.values()), _kneser_ney(training, order)
+    table = spark.createDataFrame(*documents(texts))
+    found = language_model.score_documents(table, F.crc32(F.col("doc_id").cast("string")) % 10 != 0, order).collect()
     assert len(found) == len(texts)
     for r in found:
         own = [*words[r.doc_id], "\n"]
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
-        score = sum(math.log10(probability(w, v)) for v, w in zip([None, *own], own))
-        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[r.doc_id], len(own), sum(w in counts for w in own), total)
+        score = sum(math.log10(probability(w, (None, *own[:i]))) for i, w in enumerate(own))
+        assert (not r.trains, r.n_tokens, r.n_known, r.train_tokens) == (held_out[r.doc_id], len(own), sum(w in counts for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-9)
+    if order == 3:
+        scores = queries.language_model_scores(spark, tables(documents=documents(texts))).collect()
+        assert {(r.doc_id, r.held_out, r.score) for r in scores} == {(r.doc_id, not r.trains, r.score) for r in found}
 
 
 def test_every_slot_is_within_a_block_of_the_target(spark):
