@@ -2,7 +2,6 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,21 +70,28 @@ def test_language_model_matches_its_definition(spark, tables, order):
         assert {(r.doc_id, r.held_out, r.score) for r in scores} == {(r.doc_id, not r.trains, r.score) for r in found}
 
 
-def test_every_slot_is_within_a_block_of_the_target(spark):
-    sources = {"a": (50, 7), "b": (9, 3), None: (20, 1), "d": (1, 5), "e": (33, 11)}
-    slots = source_mixing.schedule(spark.createDataFrame([(s, *x) for s, x in sources.items()], "source string, blocks long, share long")).collect()
+@pytest.mark.parametrize("sources", [
+    {"a": (50, 0.7), "b": (9, 0.31), None: (20, 0.1), "d": (1, 0.5), "e": (33, 1.1)},
+    {"hot": (2600, 2600**0.7), **{f"s{i}": (274, 274**0.7) for i in range(19)}},
+    {"few": (20, 9.0), "many": (22, 1.0)},
+])
+def test_every_slot_is_within_a_block_of_the_target(spark, sources):
+    slots = source_mixing.schedule(spark.createDataFrame([(s, *x) for s, x in sources.items()], "source string, blocks long, weight double")).collect()
     order = sorted(slots, key=lambda r: r.slot)
     assert [r.slot for r in order] == list(range(sum(n for n, _ in sources.values())))
-    at = round_ = 0
     for s, (n, _) in sources.items():
         assert [r.block for r in order if r.source == s] == list(range(n))
-    while at < len(order):
-        own = {s: min(share, n - round_ * share) for s, (n, share) in sources.items() if n > round_ * share}
-        size, done = sum(own.values()), Counter()
-        for t, r in enumerate(order[at : at + size], 1):
-            done[r.source] += 1
-            assert all(abs(done[s] - Fraction(t * n, size)) < 1 for s, n in own.items())
-        at, round_ = at + size, round_ + 1
+    left, done, at = {s: n for s, (n, _) in sources.items()}, Counter(), 0
+    share = lambda: {s: sources[s][1] / sum(sources[x][1] for x in left) for s in left}
+    target = share()
+    for r in order:
+        done[r.source] += 1
+        at += 1
+        assert all(abs(done[s] - at * part) < 1 + 1e-6 for s, part in target.items())
+        left[r.source] -= 1
+        if not left[r.source]:  # the others share its slots from here on
+            del left[r.source]
+            target, done, at = share(), Counter(), 0
 
 
 def test_mix_holds_every_document_once(spark):
@@ -93,7 +99,7 @@ def test_mix_holds_every_document_once(spark):
     rows, schema = documents(texts, sources=("a", "b", None, "a"))
     table = spark.createDataFrame(rows + [rows[0], (None, "x", None, "z", 1)], schema)
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0), (None, float("nan")), ("unused", 2.0)], "source string, weight double")
-    placed = source_mixing.mix_order(table, weights, block_chars=500, round_blocks=10).collect()
+    placed = source_mixing.mix_order(table, weights, block_chars=500).collect()
     assert Counter(r.doc_id for r in placed) == Counter([*range(len(texts)), 0, None])
     starts = defaultdict(list)
     for r in placed:
