@@ -17,6 +17,7 @@ from strata.functions.events import json_text_list, utc_date_of_ms, utc_date_of_
 from strata.operators.moves import (
     G, NULL_INT, R, RK, decoded_keys, decoded_round, parsed_events, with_validity,
 )
+from strata.operators.search import or_none_found
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -227,6 +228,6 @@ def round_fact(rollup: DataFrame, snapshot: DataFrame, solvability: DataFrame) -
         F.col("revives").cast("bigint").alias("revives"),
         F.col("revive_offers").cast("bigint").alias("revive_offers"),
         "deal_cost_time", "is_sdk_sample", F.col("validity").cast("int").alias("validity"),
-        F.when(needs, F.when(F.col("validity") == 1, F.coalesce(F.col("_s"), F.lit(0))).otherwise(F.lit(-1))).cast("int").alias("solvable"),
+        F.when(needs, F.when(F.col("validity") == 1, or_none_found(F.col("_s"), F.lit(0), F.col("opening_tray"))).otherwise(F.lit(-1))).cast("int").alias("solvable"),
         F.col("_day").alias("day"),
     )

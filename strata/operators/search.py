@@ -77,11 +77,22 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def searched(tray: Column) -> Column:
+    """Whether the search covers a tray: the game deals three pieces at most."""
+    return F.size(tray).between(1, 3)
+
+
+def or_none_found(result: Column, none: Column, tray: Column) -> Column:
+    """A search's result for a valid round, ``none`` if nothing could be placed, and
+    NULL for a tray that was not searched."""
+    return F.when(searched(tray), F.coalesce(result, none))
+
+
 def search_states(rounds: DataFrame, dims: DataFrame) -> DataFrame:
     """Distinct (mask, sorted tray) states with three piece structs, spread by
-    hash before the expansion.  The game deals three pieces at most; the slots of
-    a shorter tray hold a piece without cells, which always fits."""
-    st = spread(rounds.where(F.size("tray_key").between(1, 3)).select(*STATE).distinct(), STATE)
+    hash before the expansion.  The slots of a tray of fewer than three hold a piece
+    without cells, which always fits."""
+    st = spread(rounds.where(searched(F.col("tray_key"))).select(*STATE).distinct(), STATE)
     ps = piece_struct(dim_select(dims))
     none = F.struct(
         F.lit(NO_PIECE).alias("piece_id"), F.lit(0).alias("cells"), F.lit(1).alias("valid"),

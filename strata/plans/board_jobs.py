@@ -85,13 +85,13 @@ def placement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_solvability(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     j = search.per_round(t.rollup, search.solvability(t.states))
-    return j.select(*R, F.when(F.col("validity") != 1, F.lit(-1)).otherwise(F.coalesce("solvable", F.lit(0))).cast("int").alias("solvable"))
+    return j.select(*R, F.when(F.col("validity") != 1, F.lit(-1)).otherwise(search.or_none_found(F.col("solvable"), F.lit(0), F.col("tray_key"))).cast("int").alias("solvable"))
 
 
 def round_solution_count(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     j = search.per_round(t.rollup, search.solution_count(t.states))
-    return j.select(*R, F.when(F.col("validity") == 1, F.coalesce("solutions", F.lit(0))).cast("int").alias("solutions"))
+    return j.select(*R, F.when(F.col("validity") == 1, search.or_none_found(F.col("solutions"), F.lit(0), F.col("tray_key"))).cast("int").alias("solutions"))
 
 
 def tray_best_clears(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +107,16 @@ def round_clear_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     vr = t.valid_rounds.select(*R, *search.STATE)
     return vr.join(search.clear_reachable(t.states), search.STATE, "left").select(
-        *R, F.coalesce("reachable", F.lit(False)).alias("reachable"))
+        *R, search.or_none_found(F.col("reachable"), F.lit(False), F.col("tray_key")).alias("reachable"))
 
 
 def round_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     j = search.per_round(t.rollup, search.death_rate(t.states))
     ok = F.col("validity") == 1
-    return j.select(*R, F.when(ok, F.coalesce("rate", F.lit(100.0))).alias("rate"),
-                    F.when(ok, F.coalesce("dead", F.lit(0))).cast("bigint").alias("dead"),
-                    F.when(ok, F.coalesce("alive", F.lit(0))).cast("bigint").alias("alive"))
+    return j.select(*R, F.when(ok, search.or_none_found(F.col("rate"), F.lit(100.0), F.col("tray_key"))).alias("rate"),
+                    F.when(ok, search.or_none_found(F.col("dead"), F.lit(0), F.col("tray_key"))).cast("bigint").alias("dead"),
+                    F.when(ok, search.or_none_found(F.col("alive"), F.lit(0), F.col("tray_key"))).cast("bigint").alias("alive"))
 
 
 def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:

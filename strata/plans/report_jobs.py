@@ -134,5 +134,5 @@ def board_difficulty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("complexity", 0.5, 10000).alias("p50_complexity"),
         F.percentile_approx("complexity", 0.9, 10000).alias("p90_complexity"),
         F.avg("rate").alias("mean_death_rate"),
-        F.round(F.avg((F.coalesce(F.col("solvable"), F.lit(0)) == 0).cast("double")), 6).alias("unsolvable_share"),
+        F.round(F.avg((search.or_none_found(F.col("solvable"), F.lit(0), F.col("tray_key")) == 0).cast("double")), 6).alias("unsolvable_share"),
     )

@@ -1,10 +1,12 @@
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.functions import boards
 from strata.operators import pieces, search
+from strata.plans import board_jobs
 from strata.sources.tables import read_table
 from tests import brute
 
@@ -155,6 +157,17 @@ def test_solution_counts_match_brute_force(spark, dims, shapes):
         assert (counts[k], reach[k], solv[k]) == (min(want, 10), clears, int(want > 0)), (m, tray)
 
 
+def test_longer_trays_are_not_reported_as_unsolvable(spark, dims, monkeypatch):
+    rounds = rounds_frame(spark, [(EMPTY, [1, 1, 1]), (CHECKER, [9, 9, 9]), (EMPTY, [1, 1, 1, 1])])
+    tables = SimpleNamespace(rollup=rounds, valid_rounds=rounds, states=search.search_states(rounds, dims))
+    monkeypatch.setattr(board_jobs, "Telemetry", lambda *_: tables)
+    results = lambda job: [tuple(r)[4:] for r in job(spark, "").orderBy("game_id").collect()]
+    assert results(board_jobs.round_solvability) == [(1,), (0,), (None,)]
+    assert results(board_jobs.round_solution_count) == [(10,), (0,), (None,)]
+    assert results(board_jobs.round_clear_reachable) == [(False,), (False,), (None,)]
+    assert results(board_jobs.round_death_rate) == [(0.0, 0, 24192), (100.0, 0, 0), (None, None, None)]
+
+
 def test_catalogue_beyond_the_usual_pieces(spark):
     bar = "#####/#####"  # ten cells
     rows = [(1, "#", 1, 1.0), (43, "##", 1, 1.0), (44, bar, 1, 1.0)]
