@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    embedding_dedup, language_model, license_scan, secret_scan, sequence_packing, simhash_dedup, source_mixing,
+    embedding_dedup, language_model, license_scan, merkle_manifest, secret_scan, sequence_packing, simhash_dedup, source_mixing,
     substring_dedup, toxicity, vector_search,
 )
-from strata.llm.shared import read_corpus, usable
+from strata.llm.shared import read_corpus, stored, usable
 
 
 def tokenizer_file() -> str:
@@ -90,3 +90,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every embedding, at a cosine of 0.95 or more."""
     return embedding_dedup.embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle leaf and path of every document, and whether half of them, without their line breaks, still verify."""
+    documents = read_corpus(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changes = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    one_line = F.when(changes, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    records = stored(documents.select(
+        "doc_id", F.col("source").alias("tree"), merkle_manifest.record_digest(*fields, "text").alias("digest"),
+        merkle_manifest.record_digest(*fields, one_line).alias("found"),
+    ), "merkle_manifest")
+    proven = merkle_manifest.build_manifest(records, ["doc_id"]).select(
+        "*", merkle_manifest.folded("found", "path").alias("folded"), merkle_manifest.siblings_digest("path").alias("proof"),
+    )
+    as_text = lambda digest: F.lower(F.hex(digest))
+    return proven.select(
+        "doc_id", as_text("digest").alias("leaf"), as_text("subroot").alias("subroot"), as_text("root").alias("root"),
+        as_text("proof").alias("proof_sha256"), as_text("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )
