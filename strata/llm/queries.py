@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import (
     embedding_dedup, language_model, license_scan, merkle_manifest, secret_scan, sequence_packing, simhash_dedup, source_mixing,
-    substring_dedup, toxicity, vector_search,
+    substring_dedup, tiered_packing, toxicity, vector_search,
 )
 from strata.llm.shared import read_corpus, stored, usable
 
@@ -110,3 +110,12 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", as_text("digest").alias("leaf"), as_text("subroot").alias("subroot"), as_text("root").alias("root"),
         as_text("proof").alias("proof_sha256"), as_text("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
     )
+
+
+def tiered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every part of every document in windows of 512 to 4096 tokens, and their training steps."""
+    parts = tiered_packing.pack_windows(read_corpus(spark, data_dir, "documents"), tokenizer_file())
+    parts = stored(parts.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "tiered_packing")
+    return tiered_packing.in_steps(parts).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step",
+    )

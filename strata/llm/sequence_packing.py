@@ -19,6 +19,7 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -52,7 +53,8 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        # Their strings stand for their ids wherever a text has them.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
@@ -65,7 +67,7 @@ class WordEncoder(dict):
 
     def __missing__(self, run: bytes) -> bytes:
         text = run.decode()
-        if self.LATIN.fullmatch(text):
+        if self.LATIN.fullmatch(text) and not any(s in text for s in self.special):
             text = unicodedata.normalize("NFC", text).lower()
             if text.isalpha():
                 ids = self._word(text)
@@ -86,7 +88,10 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
 
 
-_encoders: dict[str, WordEncoder] = {}
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, of which a Python worker has one."""
+    return WordEncoder(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -96,8 +101,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
 
     @F.pandas_udf("array<struct<length:int,crc:long>>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if (encoder := _encoders.get(tokenizer_path)) is None:
-            encoder = _encoders[tokenizer_path] = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         for batch in texts:
             rows = []
             for text in batch:
