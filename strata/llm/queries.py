@@ -5,6 +5,7 @@ Each takes a session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from strata.llm import (
     embedding_dedup, language_model, license_scan, merkle_manifest, secret_scan, sequence_packing, simhash_dedup, source_mixing,
-    substring_dedup, tiered_packing, toxicity, vector_search,
+    substring_dedup, tiered_packing, toxicity, vector_codes, vector_search,
 )
-from strata.llm.shared import read_corpus, stored, usable
+from strata.llm.shared import read_corpus, stored, usable, with_group_sum
 
 
 def tokenizer_file() -> str:
@@ -119,3 +120,13 @@ def tiered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiered_packing.in_steps(parts).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step",
     )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with what the code loses, and a digest of the codebooks."""
+    embeddings = read_corpus(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
+    rows, books = vector_codes.encode_vectors(embeddings.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label"))
+    digest = hashlib.sha256(",".join(str(int(x)) for x in books.ravel()).encode()).hexdigest()
+    return with_group_sum(stored(rows, "vector_codes"), "label", "error", "label_error").select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )

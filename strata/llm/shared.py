@@ -86,6 +86,19 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(F.forall(vector, finite), F.lit(False))
 
 
+def with_group_sum(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add the sum of a column over each group, of which null is one.
+
+    rows: a written table, since it is read twice.  The sums are few; each goes to
+    several tasks, over which the rows of its group are spread.
+    """
+    spread_over = 64
+    sums = rows.groupBy(group).agg(F.sum(value).alias(name)).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread_over - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(spread_over)).cast("int"))
+    same = F.col("r.salt").eqNullSafe(F.col("s.salt")) & F.col(f"r.{group}").eqNullSafe(F.col(f"s.{group}"))
+    return salted.alias("r").join(sums.alias("s"), same).select(*(f"r.{c}" for c in rows.columns), name)
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket of each hash, from its upper 32 bits."""
     return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
