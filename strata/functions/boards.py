@@ -239,30 +239,6 @@ def regions(mask: Column) -> dict[str, Column]:
     return {"empty_regions": region_count(bnot(mask)), "filled_regions": region_count(mask)}
 
 
-def full_lines(mask: Column) -> dict[str, Column]:
-    """Full rows and columns of a mask, and the mask with them all emptied at once."""
-    r = mask
-    for k in range(1, 8):
-        r = band(r, shr(mask, k))
-    r = band(r, COL0)
-    c = mask
-    for k in range(1, 8):
-        c = band(c, shr(mask, 8 * k))
-    c = band(c, ROW0)
-    rows_full = bor(*[shl(r, k) for k in range(8)])
-    cols_full = bor(*[shl(c, 8 * k) for k in range(8)])
-    return {
-        "next": band(mask, bnot(bor(rows_full, cols_full))),
-        "rows": popcount(r).cast("int"),
-        "cols": popcount(c).cast("int"),
-        "any": bor(r, c) != 0,
-    }
-
-
-def cleared(mask: Column) -> Column:
-    return full_lines(mask)["next"]
-
-
 def fit_positions(mask: Column, piece: Column) -> Column:
     """Anchors (bounding-box top-left bits) where a piece fits on a mask.
 
@@ -281,10 +257,6 @@ def fit_positions(mask: Column, piece: Column) -> Column:
     return F.when(piece["cells"] == 0, F.lit(1).cast("bigint")).otherwise(band(acc, more))
 
 
-def fits_anywhere(mask: Column, piece: Column) -> Column:
-    return fit_positions(mask, piece) != 0
-
-
 def contact(board: Column, placed: Column) -> dict[str, Column]:
     """How snugly a placed piece mask sits on a board mask.
 

@@ -17,7 +17,7 @@ from strata.functions.events import json_text_list, utc_date_of_ms, utc_date_of_
 from strata.operators.moves import (
     G, NULL_INT, R, RK, decoded_keys, decoded_round, parsed_events, with_validity,
 )
-from strata.operators.search import or_none_found
+from strata.operators.search import valid_rounds
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -198,6 +198,12 @@ def round_player_labels(rollup: DataFrame, snapshot: DataFrame) -> DataFrame:
     return j.select(*R, "game_way_type", "arms", "latest_arm", "is_sdk_sample")
 
 
+def searched_rounds(rollup: DataFrame) -> DataFrame:
+    """Valid endless-mode rounds that are final or revived, whose boards are searched."""
+    ends = F.col("is_final") | (F.col("revives") > 0)
+    return valid_rounds(rollup.where((F.col("game_mode") == config.MODE_ENDLESS) & ends))
+
+
 def round_fact(rollup: DataFrame, snapshot: DataFrame, solvability: DataFrame) -> DataFrame:
     """The round table: totals, opening tray, slot order, revive and deal details,
     sample flag, validity and (for endless-mode final or revived rounds) solvability.
@@ -228,6 +234,6 @@ def round_fact(rollup: DataFrame, snapshot: DataFrame, solvability: DataFrame) -
         F.col("revives").cast("bigint").alias("revives"),
         F.col("revive_offers").cast("bigint").alias("revive_offers"),
         "deal_cost_time", "is_sdk_sample", F.col("validity").cast("int").alias("validity"),
-        F.when(needs, F.when(F.col("validity") == 1, or_none_found(F.col("_s"), F.lit(0), F.col("opening_tray"))).otherwise(F.lit(-1))).cast("int").alias("solvable"),
+        F.when(needs, F.when(F.col("validity") == 1, F.coalesce("_s", F.lit(0))).otherwise(F.lit(-1))).cast("int").alias("solvable"),
         F.col("_day").alias("day"),
     )

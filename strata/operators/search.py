@@ -1,14 +1,20 @@
 """Board search over rounds' opening boards and dealt trays.
 
 Rounds are reduced to distinct states (occupancy mask, sorted tray) -- equal
-boards with equal trays give equal answers -- and the states are spread by a
-hash shuffle before the CPU-heavy expansion.  Placements expand as rows: the
-first by joining the broadcast placement table (bounded by the piece
-catalogue), the second by exploding the next piece's placement masks, both in
-whole-stage codegen with each intermediate mask materialised once.  Whether
-the last piece fits anywhere is one closed-form expression (nine shifted ANDs),
-so the third level never becomes rows.  Partial aggregation folds the second
-level back to one row per first placement before any shuffle.
+boards with equal trays give equal answers -- and these few rows are written, so
+that searches read them instead of the log.  The states are then spread over all
+tasks before the CPU-heavy expansion.
+
+Most boards have room for their tray.  So each order of the pieces is first played
+once, every piece in the first place that fits: a few rows a state instead of
+thousands.  Only states that this leaves open are expanded in full.  Placements
+expand as rows: the first by exploding the piece's placement masks, the second by
+those of the next piece, both in whole-stage codegen with each intermediate mask
+materialised once.  Whether the last piece fits anywhere is one closed-form
+expression (nine shifted ANDs), so the third level never becomes rows.
+
+A tray of more than three pieces is played down to three, level by level; equal
+boards that are reached in several ways are one row with a count.
 
 Lines are cleared after every placement: full rows and columns empty together,
 nothing falls.
@@ -16,19 +22,36 @@ nothing falls.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.bits import COL0, ROW0, band, bnot, bor, popcount, shl, shr
+from strata.functions.bits import COL0, MIN64, ROW0, band, bnot, bor, popcount, shl, shr
 from strata.functions.boards import fit_positions
 from strata.operators.moves import R
 from strata.operators.pieces import piece_struct, placements
+from strata.sources.sinks import stage_table
+from strata.sources.workspace import run_folder
 
 STATE = ["board_mask", "tray_key"]
 # Stands in for a piece where a tray has fewer than three.
 NO_PIECE = 0
 
 
+@dataclass(frozen=True)
+class States:
+    """Distinct boards with their sorted trays, as a written table, and the pieces."""
+
+    rows: DataFrame
+    dims: DataFrame
+    longest_tray: int
+
+    def of_size(self, least: int, most: int) -> DataFrame:
+        return self.rows.where(F.size("tray_key").between(least, most))
+
+
 def _fits(m: Column, q: Column) -> Column:
     return band(m, q) == 0
 
@@ -77,22 +100,21 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def searched(tray: Column) -> Column:
-    """Whether the search covers a tray: the game deals three pieces at most."""
-    return F.size(tray).between(1, 3)
+def _staged(df: DataFrame) -> DataFrame:
+    return stage_table(df, run_folder(df.sparkSession, "board_search"))
 
 
-def or_none_found(result: Column, none: Column, tray: Column) -> Column:
-    """A search's result for a valid round, ``none`` if nothing could be placed, and
-    NULL for a tray that was not searched."""
-    return F.when(searched(tray), F.coalesce(result, none))
+def search_states(rounds: DataFrame, dims: DataFrame) -> States:
+    """The distinct (mask, sorted tray) states of rounds."""
+    rows = _staged(rounds.select(*STATE).distinct())
+    return States(rows, dims, rows.agg(F.max(F.size("tray_key"))).first()[0] or 0)
 
 
-def search_states(rounds: DataFrame, dims: DataFrame) -> DataFrame:
-    """Distinct (mask, sorted tray) states with three piece structs, spread by
-    hash before the expansion.  The slots of a tray of fewer than three hold a piece
-    without cells, which always fits."""
-    st = spread(rounds.where(searched(F.col("tray_key"))).select(*STATE).distinct(), STATE)
+def with_pieces(rows: DataFrame, dims: DataFrame) -> DataFrame:
+    """States of up to three pieces with their three piece structs, spread by hash
+    before the expansion.  The slots of a shorter tray hold a piece without cells,
+    which always fits.  States with a piece that the catalogue lacks are left out."""
+    st = spread(rows.select(*STATE), STATE)
     ps = piece_struct(dim_select(dims))
     none = F.struct(
         F.lit(NO_PIECE).alias("piece_id"), F.lit(0).alias("cells"), F.lit(1).alias("valid"),
@@ -105,6 +127,16 @@ def search_states(rounds: DataFrame, dims: DataFrame) -> DataFrame:
     return st.select(*STATE, F.array("p0", "p1", "p2").alias("pieces"))
 
 
+def _played(pieces: DataFrame, dims: DataFrame, keys: list[str]) -> DataFrame:
+    """Place a piece of the tray (piece_id) wherever it fits: keys, the board after it,
+    the rest of the tray, and ways as they were."""
+    placed = pieces.join(placements(dims).select("piece_id", "pmask"), "piece_id").where(_fits(F.col("board_mask"), F.col("pmask")))
+    placed = with_cleared(placed.withColumn("_raw", bor(F.col("board_mask"), F.col("pmask"))), "_raw", "_next")
+    at = F.array_position("tray_key", F.col("piece_id")).cast("int")
+    rest = F.concat(F.slice("tray_key", 1, at - 1), F.slice("tray_key", at + 1, F.size("tray_key")))
+    return placed.select(*keys, F.col("_next").alias("board_mask"), rest.alias("tray_key"), "ways")
+
+
 def first_placements(states: DataFrame, distinct_pieces: bool = False) -> DataFrame:
     """Every legal first placement: slot i, its piece, the other two pieces (in
     tray order) and the board m1 after placing and clearing."""
@@ -136,35 +168,82 @@ def second_placements(l1: DataFrame, both_orders: bool, distinct_orders: bool =
     return with_cleared(ex, "m2_raw", "m2")
 
 
-def solvability(states: DataFrame) -> DataFrame:
-    """(state, solvable 0/1): some order and placement of all three pieces."""
-    l1 = first_placements(states, distinct_pieces=True).dropDuplicates(STATE + ["pid", "m1"])
-    l2 = second_placements(l1, both_orders=True, distinct_orders=True)
-    ok = fit_positions(F.col("m2"), F.col("y")) != 0
-    got = l2.groupBy(*STATE).agg(F.max(ok.cast("int")).alias("solvable"))
-    return states.select(*STATE).join(got, STATE, "left").select(
-        *STATE, F.coalesce("solvable", F.lit(0)).alias("solvable"))
-
-
-def solution_count(states: DataFrame, cap: int = 10) -> DataFrame:
+def _lowest_bit(bits: Column) -> Column:
+    """Number of the lowest set bit."""
+    return F.when(bits == MIN64, 63).otherwise(popcount(band(bnot(bits), bits - 1)))
+
+
+def first_fit_completions(states: DataFrame) -> DataFrame:
+    """(state, n): complete placements found by playing each different order of the
+    pieces with the first two in the first place that fits them."""
+    piece = lambda i: F.get("pieces", i)
+    orders = F.array_distinct(F.array(*[F.struct(*[piece(i).alias(c) for c, i in zip("xyz", o)]) for o in permutations(range(3))]))
+    df = states.select(*STATE, F.explode(orders).alias("o")).select(*STATE, "o.*")
+    # Without filters between the steps: they would be pushed down, each with a copy of all steps before it.
+    for piece_, before, after in (("x", "board_mask", "m1"), ("y", "m1", "m2")):
+        fits = f"{piece_}_fits"
+        df = df.withColumn(fits, fit_positions(F.col(before), F.col(piece_)))
+        placed = shl(F.get(F.col(piece_)["masks"], 0), _lowest_bit(F.col(fits)))
+        df = with_cleared(df.withColumn("_raw", bor(F.col(before), placed)), "_raw", after)
+    both = (F.col("x_fits") != 0) & (F.col("y_fits") != 0)
+    return df.groupBy(*STATE).agg(F.sum(F.when(both, popcount(fit_positions(F.col("m2"), F.col("z")))).otherwise(0)).alias("n"))
+
+
+def completions(states: States, enough: int) -> DataFrame:
+    """(state, n): complete placement sequences over distinct piece orders, exact up
+    to ``enough``, where counting stops."""
+    n = F.least("n", F.lit(enough)).cast("long").alias("n")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        found = _staged(first_fit_completions(with_pieces(rows, states.dims)))
+        settled = F.col("n") >= enough
+        l1 = first_placements(with_pieces(found.where(~settled), states.dims), distinct_pieces=True)
+        l2 = second_placements(l1, both_orders=True, distinct_orders=True)
+        every = l2.groupBy(*STATE).agg(F.sum(popcount(fit_positions(F.col("m2"), F.col("y")))).alias("n"))
+        return found.where(settled).select(*STATE, n).unionByName(every.select(*STATE, n))
+
+    out = counted(states.of_size(1, 3))
+    if states.longest_tray > 3:
+        root = ["root_mask", "root_tray"]
+        level = states.of_size(4, states.longest_tray).select(
+            F.col("board_mask").alias("root_mask"), F.col("tray_key").alias("root_tray"), *STATE, F.lit(1).cast("long").alias("ways"))
+        for size in range(states.longest_tray, 3, -1):
+            now = F.size("tray_key") == size
+            played = _played(level.where(now).withColumn("piece_id", F.explode(F.array_distinct("tray_key"))), states.dims, root)
+            level = _staged(played.unionByName(level.where(~now)).groupBy(*root, *STATE).agg(F.least(F.sum("ways"), F.lit(enough)).alias("ways")))
+        ends = level.join(counted(level.select(*STATE).distinct()), STATE)
+        out = out.unionByName(ends.groupBy(*root).agg(F.sum(F.col("ways") * F.col("n")).alias("n")).select(
+            F.col("root_mask").alias("board_mask"), F.col("root_tray").alias("tray_key"), n))
+    return states.rows.join(out, STATE, "left").select(*STATE, F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def solvability(states: States) -> DataFrame:
+    """(state, solvable 0/1): some order and placement of all pieces."""
+    return completions(states, 1).select(*STATE, F.col("n").cast("int").alias("solvable"))
+
+
+def solution_count(states: States, cap: int = 10) -> DataFrame:
     """(state, solutions): complete placement sequences over distinct piece orders, capped."""
-    l1 = first_placements(states, distinct_pieces=True)
-    l2 = second_placements(l1, both_orders=True, distinct_orders=True)
-    n = popcount(fit_positions(F.col("m2"), F.col("y")))
-    got = l2.groupBy(*STATE).agg(F.sum(n).alias("n"))
-    return states.select(*STATE).join(got, STATE, "left").select(
-        *STATE, F.least(F.coalesce("n", F.lit(0)), F.lit(cap)).cast("int").alias("solutions"))
+    return completions(states, cap).select(*STATE, F.col("n").cast("int").alias("solutions"))
 
 
-def clear_reachable(states: DataFrame) -> DataFrame:
+def clear_reachable(states: States) -> DataFrame:
     """(state, reachable): some sequence of one to three pieces clears a line.
 
-    Later steps only follow placements that cleared nothing, so their boards are
-    plain unions; the last step tests the remaining piece's placement masks."""
-    l1 = first_placements(states, distinct_pieces=True)
-    first = l1.groupBy(*STATE).agg(F.max((F.col("m1_lines") > 0).cast("int")).alias("r1"))
-    quiet = l1.where(F.col("m1_lines") == 0).dropDuplicates(STATE + ["pid", "m1"])
-    l2 = second_placements(quiet, both_orders=True, distinct_orders=True)
+    States that one placement settles are left out of the second level.  Later
+    steps only follow placements that cleared nothing, so their boards are plain
+    unions; the last step tests the remaining piece's placement masks."""
+    # Of a longer tray, any three pieces may be played.
+    trio = lambda *at: F.array(*[F.get("tray_key", i) for i in at])
+    trios = [trio(i, j, k) for i in range(states.longest_tray) for j in range(i + 1, states.longest_tray) for k in range(j + 1, states.longest_tray)]
+    trays = F.filter(F.array_distinct(F.array(*trios)), lambda t: F.forall(t, lambda x: x.isNotNull())) if trios else F.array("tray_key")
+    own = states.rows.select(
+        *STATE, F.explode(F.when(F.size("tray_key") <= 3, F.array("tray_key")).otherwise(trays)).alias("trio"))
+    short = own.select("board_mask", F.col("trio").alias("tray_key")).distinct()
+    l1 = first_placements(with_pieces(short, states.dims), distinct_pieces=True)
+    first = _staged(l1.groupBy(*STATE).agg((F.max("m1_lines") > 0).alias("hit")))
+    quiet = first_placements(with_pieces(first.where(~F.col("hit")), states.dims), distinct_pieces=True)
+    l2 = second_placements(quiet.dropDuplicates(STATE + ["pid", "m1"]), both_orders=True, distinct_orders=True)
     m2 = F.col("m2_raw")
 
     def completes(z):
@@ -176,27 +255,34 @@ def clear_reachable(states: DataFrame) -> DataFrame:
         return _fits(m2, z) & ((band(r, COL0) != 0) | (band(c, ROW0) != 0))
 
     hit = (F.col("m2_lines") > 0) | F.exists(F.col("y")["masks"], completes)
-    second = l2.groupBy(*STATE).agg(F.max(hit.cast("int")).alias("r2"))
-    out = states.select(*STATE).join(first, STATE, "left").join(second, STATE, "left")
-    return out.select(*STATE, ((F.coalesce("r1", F.lit(0)) + F.coalesce("r2", F.lit(0))) > 0).alias("reachable"))
+    second = l2.groupBy(*STATE).agg(F.max(hit).alias("hit"))
+    hits = first.unionByName(second).where("hit").select("board_mask", F.col("tray_key").alias("trio")).distinct()
+    found = own.join(hits, ["board_mask", "trio"]).select(*STATE, F.lit(True).alias("reachable")).distinct()
+    return states.rows.join(found, STATE, "left").select(*STATE, F.coalesce("reachable", F.lit(False)).alias("reachable"))
 
 
-def death_rate(states: DataFrame) -> DataFrame:
-    """(state, rate, dead, alive) over two-step play paths.
+def death_rate(states: States) -> DataFrame:
+    """(state, rate, dead, alive) over play paths that leave one piece.
 
-    For each slot and legal first placement, both orders of the other two: a
-    second placement is alive when the last piece then fits anywhere.  A first
-    placement with no alive path counts as exactly one dead.
+    For each slot and legal first placement, all orders of the other slots (equal
+    pieces separately): a path that places all but one piece is alive when the last
+    then fits anywhere.  A first placement with no alive path counts as exactly one
+    dead.  In a tray of fewer than three, the empty slots are played last and fit.
     """
-    l1 = first_placements(states)
+    first = ["i", "q"]
+    l1 = first_placements(with_pieces(states.of_size(1, 3), states.dims)).select(*STATE, *first, "m1", "a", "b", F.lit(1).cast("long").alias("ways"))
+    firsts = l1.select(*STATE, *first)
+    if states.longest_tray > 3:
+        more, ends = _longer_paths(states)
+        firsts, l1 = firsts.unionByName(more), l1.unionByName(ends)
     l2 = second_placements(l1, both_orders=True)
-    alive = (fit_positions(F.col("m2"), F.col("y")) != 0).cast("bigint")
-    per_first = l2.groupBy(*STATE, "i", "q").agg(F.sum(alive).alias("al"), F.sum(1 - alive).alias("de"))
-    firsts = l1.select(*STATE, "i", "q").join(per_first, STATE + ["i", "q"], "left")
+    alive = (fit_positions(F.col("m2"), F.col("y")) != 0).cast("bigint") * F.col("ways")
+    per_first = l2.groupBy(*STATE, *first).agg(F.sum(alive).alias("al"), F.sum(F.col("ways") - alive).alias("de"))
+    firsts = firsts.join(per_first, STATE + first, "left")
     al, de = F.coalesce("al", F.lit(0)), F.coalesce("de", F.lit(0))
     per = firsts.select(*STATE, al.alias("alive"), F.when(al == 0, F.lit(1)).otherwise(de).alias("dead"))
     got = per.groupBy(*STATE).agg(F.sum("dead").alias("dead"), F.sum("alive").alias("alive"))
-    out = states.select(*STATE).join(got, STATE, "left")
+    out = states.rows.join(got, STATE, "left")
     dead, alv = F.coalesce("dead", F.lit(0)), F.coalesce("alive", F.lit(0))
     return out.select(
         *STATE,
@@ -204,6 +290,29 @@ def death_rate(states: DataFrame) -> DataFrame:
         dead.cast("bigint").alias("dead"), alv.cast("bigint").alias("alive"))
 
 
+def _longer_paths(states: States) -> tuple[DataFrame, DataFrame]:
+    """First placements from trays of more than three pieces, and the boards to which
+    they lead when two pieces are left, with the number of ways."""
+    root, first = ["root_mask", "root_tray"], ["i", "q"]
+    named = lambda df: df.withColumnsRenamed({"root_mask": "board_mask", "root_tray": "tray_key"})
+    slots = states.of_size(4, states.longest_tray).select(
+        F.col("board_mask").alias("root_mask"), F.col("tray_key").alias("root_tray"), "board_mask", F.posexplode("tray_key").alias("i", "piece_id"))
+    placed = slots.join(placements(states.dims).select("piece_id", F.col("pmask").alias("q")), "piece_id").where(_fits(F.col("board_mask"), F.col("q")))
+    rest = F.filter("root_tray", lambda x, at: at != F.col("i"))
+    level = with_cleared(placed.withColumn("_raw", bor(F.col("board_mask"), F.col("q"))), "_raw", "_next").select(
+        *root, *first, F.col("_next").alias("board_mask"), rest.alias("tray_key"), F.lit(1).cast("long").alias("ways"))
+    level = _staged(level)
+    firsts = named(level.select(*root, *first))
+    for size in range(states.longest_tray - 1, 2, -1):
+        now = F.size("tray_key") == size
+        # Equal pieces are different slots, and each of them makes a way of its own.
+        slots = level.where(now).withColumn("piece_id", F.explode("tray_key"))
+        placed = _played(slots.groupBy(*root, *first, *STATE, "piece_id").agg(F.sum("ways").alias("ways")), states.dims, [*root, *first])
+        level = _staged(placed.unionByName(level.where(~now)).groupBy(*root, *first, *STATE).agg(F.sum("ways").alias("ways")))
+    ends = with_pieces(level.select(*STATE).distinct(), states.dims).select(*STATE, F.get("pieces", 0).alias("a"), F.get("pieces", 1).alias("b"))
+    return firsts, named(level.join(ends, STATE).select(*root, *first, F.col("board_mask").alias("m1"), "a", "b", "ways"))
+
+
 def best_clears(rounds: DataFrame, dims: DataFrame) -> DataFrame:
     """(mask, piece_id, best_lines): most lines one placement of the piece clears."""
     pairs = rounds.select("board_mask", F.explode("opening_tray").alias("piece_id")).distinct()

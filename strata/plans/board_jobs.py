@@ -13,7 +13,10 @@ from strata.functions import boards
 from strata.functions.events import join_on_keys
 from strata.operators import moves, pieces, search
 from strata.operators.moves import R
+from strata.operators.rounds import searched_rounds
 from strata.plans.context import Telemetry
+from strata.sources.sinks import stage_table
+from strata.sources.workspace import run_folder
 
 
 def logged_boards(t: Telemetry) -> DataFrame:
@@ -85,13 +88,13 @@ def placement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_solvability(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     j = search.per_round(t.rollup, search.solvability(t.states))
-    return j.select(*R, F.when(F.col("validity") != 1, F.lit(-1)).otherwise(search.or_none_found(F.col("solvable"), F.lit(0), F.col("tray_key"))).cast("int").alias("solvable"))
+    return j.select(*R, F.when(F.col("validity") != 1, F.lit(-1)).otherwise(F.coalesce("solvable", F.lit(0))).cast("int").alias("solvable"))
 
 
 def round_solution_count(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     j = search.per_round(t.rollup, search.solution_count(t.states))
-    return j.select(*R, F.when(F.col("validity") == 1, search.or_none_found(F.col("solutions"), F.lit(0), F.col("tray_key"))).cast("int").alias("solutions"))
+    return j.select(*R, F.when(F.col("validity") == 1, F.coalesce("solutions", F.lit(0))).cast("int").alias("solutions"))
 
 
 def tray_best_clears(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,29 +110,26 @@ def round_clear_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     vr = t.valid_rounds.select(*R, *search.STATE)
     return vr.join(search.clear_reachable(t.states), search.STATE, "left").select(
-        *R, search.or_none_found(F.col("reachable"), F.lit(False), F.col("tray_key")).alias("reachable"))
+        *R, F.coalesce("reachable", F.lit(False)).alias("reachable"))
 
 
 def round_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
     j = search.per_round(t.rollup, search.death_rate(t.states))
     ok = F.col("validity") == 1
-    return j.select(*R, F.when(ok, search.or_none_found(F.col("rate"), F.lit(100.0), F.col("tray_key"))).alias("rate"),
-                    F.when(ok, search.or_none_found(F.col("dead"), F.lit(0), F.col("tray_key"))).cast("bigint").alias("dead"),
-                    F.when(ok, search.or_none_found(F.col("alive"), F.lit(0), F.col("tray_key"))).cast("bigint").alias("alive"))
+    return j.select(*R, F.when(ok, F.coalesce("rate", F.lit(100.0))).alias("rate"),
+                    F.when(ok, F.coalesce("dead", F.lit(0))).cast("bigint").alias("dead"),
+                    F.when(ok, F.coalesce("alive", F.lit(0))).cast("bigint").alias("alive"))
 
 
 def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final or revived endless-mode valid rounds with their opening board's
     features, solvability, death rate and best single-piece clear."""
-    from strata.plans.telemetry_jobs import round_fact_frame
     t = Telemetry(spark, data_dir)
-    rf = round_fact_frame(t).drop("_g", "_m", "_r").where((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("validity") == 1)
-                                   & F.col("solvable").isNotNull())
-    r = t.rollup.select(*R, "board_mask", F.sort_array("opening_tray").alias("tray_key"), "opening_tray")
-    sel = join_on_keys(rf.select(*R, "solvable"), r, R)
-    states = search.search_states(sel.select(*R, *search.STATE, "opening_tray"), t.dims)
-    dr = search.death_rate(states).select(*search.STATE, F.col("rate").alias("death_rate"))
+    sel = stage_table(searched_rounds(t.rollup).select(*R, "opening_tray", *search.STATE), run_folder(spark, "round_board_features"))
+    states = search.search_states(sel, t.dims)
+    # A tray can be placed in full exactly if some path is alive.
+    dr = search.death_rate(states).select(*search.STATE, F.col("rate").alias("death_rate"), (F.col("alive") > 0).cast("int").alias("solvable"))
     best = search.best_clears(sel, t.dims).groupBy("board_mask", "piece_id").agg(F.max("best_lines").alias("b"))
     slots = sel.select(*R, "board_mask", F.explode("opening_tray").alias("piece_id")).join(best, ["board_mask", "piece_id"], "left")
     bl = slots.groupBy(*R).agg(F.max(F.coalesce("b", F.lit(0))).alias("best_lines"))
@@ -138,8 +138,8 @@ def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
     m = F.col("board_mask")
     reg, edg, cor = boards.regions(m), boards.edges(m), boards.corners(m)
     return j.select(*R, boards.complexity(m).alias("complexity"), reg["empty_regions"].alias("empty_regions"),
-                    edg["exposed"].alias("exposed"), cor["concave"].alias("concave"), F.col("solvable").cast("int"),
-                    F.coalesce("death_rate", F.lit(100.0)).alias("death_rate"), F.col("best_lines").cast("int"))
+                    edg["exposed"].alias("exposed"), cor["concave"].alias("concave"), "solvable",
+                    "death_rate", F.col("best_lines").cast("int"))
 
 
 def round_death_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,9 +124,9 @@ def board_difficulty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         *R, "board_mask", F.sort_array("opening_tray").alias("tray_key"),
         utc_date_of_ts(F.col("round_start")).alias("day"))
     states = t.states
-    dr = search.death_rate(states).select(*search.STATE, "rate")
-    sv = search.solvability(states)
-    j = r.join(dr, search.STATE, "left").join(sv, search.STATE, "left")
+    # A tray can be placed in full exactly if some path is alive.
+    dr = search.death_rate(states).select(*search.STATE, "rate", "alive")
+    j = r.join(dr, search.STATE, "left")
     j = j.withColumn("complexity", boards.complexity(F.col("board_mask")))
     return j.groupBy("day", "game_mode").agg(
         F.count(F.lit(1)).alias("rounds"),
@@ -134,5 +134,5 @@ def board_difficulty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("complexity", 0.5, 10000).alias("p50_complexity"),
         F.percentile_approx("complexity", 0.9, 10000).alias("p90_complexity"),
         F.avg("rate").alias("mean_death_rate"),
-        F.round(F.avg((search.or_none_found(F.col("solvable"), F.lit(0), F.col("tray_key")) == 0).cast("double")), 6).alias("unsolvable_share"),
+        F.round(F.avg((F.col("alive") == 0).cast("double")), 6).alias("unsolvable_share"),
     )

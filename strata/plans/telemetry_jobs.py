@@ -118,11 +118,8 @@ ROUND_INTERNALS = ("_g", "_m", "_r", "_actual")
 def round_fact_frame(t: Telemetry) -> DataFrame:
     """The round table with its day and internal keys; solvability is searched
     only for endless-mode rounds that are final or revived."""
-    needs = t.rollup.where((F.col("game_mode") == config.MODE_ENDLESS) & (F.col("validity") == 1)
-                           & (F.col("is_final") | (F.col("revives") > 0)))
-    states = search.search_states(search.valid_rounds(needs), t.dims)
-    solv = search.solvability(states)
-    return rounds.round_fact(t.rollup, t.snapshot, solv)
+    solvable = search.solvability(search.search_states(rounds.searched_rounds(t.rollup), t.dims))
+    return rounds.round_fact(t.rollup, t.snapshot, solvable)
 
 
 def round_fact(spark: SparkSession, data_dir: str) -> DataFrame:

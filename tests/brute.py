@@ -72,30 +72,27 @@ def play_all(m: int, tray: list[int], placements: dict[int, list[int]]) -> tuple
 
 
 def death_rate(m: int, tray: list[list[int]]) -> tuple[float, int, int]:
+    """Rate, dead and alive paths that leave one piece, for trays of three or more."""
+    def paths(board: int, left: list[int]) -> tuple[int, int]:
+        if len(left) == 1:
+            fits = fits_any(board, tray[left[0]])
+            return (1, 0) if fits else (0, 1)
+        alive = dead = 0
+        for k in left:
+            for q in tray[k]:
+                if board & q == 0:
+                    a, d = paths(clear(board | q)[0], [j for j in left if j != k])
+                    alive, dead = alive + a, dead + d
+        return alive, dead
+
     dead = alive = 0
     any_first = False
-    for i in range(3):
-        others = [j for j in range(3) if j != i]
-        for q1 in tray[i]:
-            if m & q1:
-                continue
-            any_first = True
-            m1 = clear(m | q1)[0]
-            a = d = 0
-            for x, y in (others, others[::-1]):
-                for q2 in tray[x]:
-                    if m1 & q2:
-                        continue
-                    m2 = clear(m1 | q2)[0]
-                    if fits_any(m2, tray[y]):
-                        a += 1
-                    else:
-                        d += 1
-            if a == 0:
-                dead += 1
-            else:
-                alive += a
-                dead += d
+    for i in range(len(tray)):
+        for q in tray[i]:
+            if m & q == 0:
+                any_first = True
+                a, d = paths(clear(m | q)[0], [j for j in range(len(tray)) if j != i])
+                alive, dead = alive + a, dead + (d if a else 1)
     if not any_first:
         return 100.0, 0, 0
     return round(100 * dead / (dead + alive), 4), dead, alive

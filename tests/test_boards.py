@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
@@ -157,15 +158,36 @@ def test_solution_counts_match_brute_force(spark, dims, shapes):
         assert (counts[k], reach[k], solv[k]) == (min(want, 10), clears, int(want > 0)), (m, tray)
 
 
-def test_longer_trays_are_not_reported_as_unsolvable(spark, dims, monkeypatch):
-    rounds = rounds_frame(spark, [(EMPTY, [1, 1, 1]), (CHECKER, [9, 9, 9]), (EMPTY, [1, 1, 1, 1])])
-    tables = SimpleNamespace(rollup=rounds, valid_rounds=rounds, states=search.search_states(rounds, dims))
-    monkeypatch.setattr(board_jobs, "Telemetry", lambda *_: tables)
+def _tables(spark, dims, cases, **more):
+    """Telemetry that holds just these rounds, each the revived final round of a game."""
+    rounds = rounds_frame(spark, cases).withColumns({"is_final": F.lit(True), "revives": F.lit(1)} | more)
+    return SimpleNamespace(rollup=rounds, valid_rounds=rounds.where("validity = 1"), dims=dims, states=search.search_states(rounds, dims))
+
+
+def test_trays_of_four_match_brute_force(spark, dims, shapes, monkeypatch):
+    rng = random.Random(13)
+    cases = [(CHECKER, [9, 9, 9, 9]), (CHECKER, [1, 1, 9, 9])]
+    while len(cases) < 9:  # crowded boards, some of them with a line to complete
+        m = brute.clear(sum(1 << b for b in rng.sample(range(64), rng.randint(47, 56))))[0]
+        a, b, c = (rng.randint(1, 9) for _ in range(3))
+        cases.append((m, [[a, a, b, c], [a, b, c, 1], [a, b, b, b]][len(cases) % 3]))
+    cases.append((EMPTY, [9, 1]))
+    monkeypatch.setattr(board_jobs, "Telemetry", lambda *_: _tables(spark, dims, cases))
     results = lambda job: [tuple(r)[4:] for r in job(spark, "").orderBy("game_id").collect()]
-    assert results(board_jobs.round_solvability) == [(1,), (0,), (None,)]
-    assert results(board_jobs.round_solution_count) == [(10,), (0,), (None,)]
-    assert results(board_jobs.round_clear_reachable) == [(False,), (False,), (None,)]
-    assert results(board_jobs.round_death_rate) == [(0.0, 0, 24192), (100.0, 0, 0), (None, None, None)]
+    want = []
+    for m, tray in cases:
+        places = {p: brute.piece_placements(shapes[p]) for p in tray}
+        total, _ = brute.play_all(m, tray, places)
+        clears = any(brute.play_all(m, trio, places)[1] for trio in combinations(tray, min(3, len(tray))))
+        want.append((int(total > 0), min(total, 10), clears, *brute.death_rate(m, [places[p] for p in tray])))
+    assert [r for (r,) in results(board_jobs.round_solvability)] == [w[0] for w in want]
+    assert [r for (r,) in results(board_jobs.round_solution_count)] == [w[1] for w in want]
+    assert [r for (r,) in results(board_jobs.round_clear_reachable)] == [w[2] for w in want]
+    # The last board and its tray of two are there for the other searches.
+    assert results(board_jobs.round_death_rate)[:-1] == [w[3:] for w in want[:-1]]
+    found = board_jobs.round_board_features(spark, "").orderBy("game_id").collect()
+    assert [(r.solvable, r.death_rate) for r in found][:-1] == [(w[0], w[3]) for w in want[:-1]]
+    assert {w[0] for w in want[:9]} == {0, 1} and {w[2] for w in want} == {True, False}
 
 
 def test_catalogue_beyond_the_usual_pieces(spark):
@@ -175,7 +197,7 @@ def test_catalogue_beyond_the_usual_pieces(spark):
     assert {r.piece_id: r.cells for r in dims.collect()} == {1: 1, 43: 2, 44: 10}
     # Room for the first nine cells of the ten-cell piece, but not for the last.
     m = ((1 << 64) - 1) & ~(sum(1 << c for c in range(5)) | sum(1 << (8 + c) for c in range(4)))
-    fits = dims.select("piece_id", boards.fits_anywhere(F.lit(brute.to_signed(m)), F.struct("*")).alias("fits")).collect()
+    fits = dims.select("piece_id", (boards.fit_positions(F.lit(brute.to_signed(m)), F.struct("*")) != 0).alias("fits")).collect()
     assert {r.piece_id: r.fits for r in fits} == {1: True, 43: True, 44: False}
 
 
