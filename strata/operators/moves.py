@@ -70,15 +70,27 @@ def first_copies(raw: DataFrame, events=None) -> DataFrame:
     return raw.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy", "_payload")
 
 
-def parsed_events(raw: DataFrame, events=None, deduplicated: bool = False) -> DataFrame:
+def is_keyed(log: DataFrame) -> bool:
+    """Whether a log went through ``keyed_log``."""
+    return "_g" in log.columns
+
+
+def keyed_log(raw: DataFrame) -> DataFrame:
+    """First copies of all events with their game keys typed.  Jobs that share a
+    written copy of it remove copies once, and need no further shuffle of the log
+    if it is bucketed on the game key."""
+    return parsed_events(raw).drop("p", "parsed", "event_ms")
+
+
+def parsed_events(raw: DataFrame, events=None) -> DataFrame:
     """Raw game events, one per uuid, with the payload parsed once and the game
-    keys typed; ``deduplicated`` says the input already holds first copies."""
-    df = raw if deduplicated else first_copies(raw, events)
+    keys typed.  A keyed log holds first copies with their keys already."""
+    df = raw if is_keyed(raw) else first_copies(raw, events)
     df = df if events is None else df.where(F.col("event_name").isin(list(events)))
     # A generator keeps filters on the parsed payload from repeating the parse.
     df = df.select("*", F.explode(F.array(parse_payload(F.col("properties")))).alias("p"))
-    df = with_game_keys(df).withColumns({"parsed": payload_ok(F.col("p")), "event_ms": F.col("event_timestamp")})
-    return key_columns(df)
+    df = df if is_keyed(raw) else key_columns(with_game_keys(df))
+    return df.withColumns({"parsed": payload_ok(F.col("p")), "event_ms": F.col("event_timestamp")})
 
 
 def distinct_within(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -135,7 +147,7 @@ def move_sequence(raw: DataFrame, dims: DataFrame | None = None, side_events=())
     cells); without it piece_cells is NULL.
     """
     ev = parsed_events(raw, list(SEQUENCE_EVENTS) + list(side_events))
-    seq = move_fields(distinct_within(ev, GK))
+    seq = move_fields(ev if is_keyed(raw) else distinct_within(ev, GK))
     w = Window.partitionBy(*GK, "is_seq").orderBy("event_ms", "uuid")
     is_clear = F.col("is_move") & (F.col("lines") > 0)
     combo = F.coalesce(F.col("combo_cnt"), F.lit(-1))

@@ -22,7 +22,7 @@ from strata import config
 from strata.functions.events import utc_date_of_ms
 from strata.operators import ads, creatives, games, moves
 from strata.operators import events as ev_ops
-from strata.operators.moves import G
+from strata.operators.moves import GK
 from strata.plans import telemetry_jobs
 from strata.plans.ad_jobs import creative_safety_report, hourly_ad_funnel
 from strata.plans.context import Telemetry
@@ -148,43 +148,44 @@ def _completed(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _write_day_tables(t: Telemetry, base: str, day: str, keep_games: DataFrame | None = None,
+def _write_day_tables(t: Telemetry, base: str, day: str, stage: str, whole_day: bool = True,
                       markers: str | None = None) -> dict[str, DataFrame]:
     """Write move, revive, deal, game detail, round and game tables of the run's
     input into the partition of ``day``, whatever the times of its rows, and there
-    into one partition for each player shard, so runs over other days or shards
-    replace nothing of it.  With a folder for markers, a table that an earlier run
-    completed is kept, so a rerun resumes after the last completed one.  Returns
-    the tables."""
+    into one partition for each player shard.  A run of the whole day leaves nothing
+    of what the day held; others replace the shards that they have rows of.  The
+    round measures are staged in ``stage``, by game, for the search and both tables.
+    With a folder for markers, a table that an earlier run completed is kept, so a
+    rerun resumes after the last completed one.  Returns the tables."""
     out: dict[str, DataFrame] = {}
-
-    def restrict(df: DataFrame) -> DataFrame:
-        if keep_games is None:
-            return df
-        return df.join(keep_games, [df[k].eqNullSafe(keep_games[k]) for k in G], "left_semi")
-
-    mf = restrict(moves.move_fact(t.sequence))
-    rt_full = telemetry_jobs.round_fact_frame(t)
-    rt = restrict(rt_full.drop(*telemetry_jobs.ROUND_INTERNALS))
-    gd = restrict(games.game_detail(t.game_events).drop("_g", "_m"))
-    gf = restrict(telemetry_jobs.game_fact_frame(t, rt_full))
-    rv, dl = restrict(t.revives), restrict(t.deals)
-    for name, df in (("move_fact", mf), ("revive_rounds", rv), ("deal_rounds", dl), ("game_detail", gd),
-                     ("round_fact", rt), ("game_fact", gf)):
-        path, marker = f"{base}/{name}", f"{markers}/{name}"
+    moved, done = moves.move_fact(t.sequence), {}
+    for name in ("move_fact", "revive_rounds", "deal_rounds", "game_detail", "round_fact", "game_fact"):
+        done[name] = markers is not None and _completed(t.spark, f"{markers}/{name}")
+    if not (done["round_fact"] and done["game_fact"]):
+        t.rollup = sinks.stage_bucketed(t.rollup, f"{stage}/{uuid.uuid4().hex}", GK)
+    rounds_ = telemetry_jobs.round_fact_frame(t)
+    tables = {
+        "move_fact": moved, "revive_rounds": t.revives, "deal_rounds": t.deals, "game_detail": games.game_detail(t.game_events).drop("_g", "_m"),
+        "round_fact": rounds_.drop(*telemetry_jobs.ROUND_INTERNALS), "game_fact": telemetry_jobs.game_fact_frame(t, rounds_),
+    }
+    for name, df in tables.items():
+        path = f"{base}/{name}"
         df = df.withColumns({"day": F.lit(day), "shard": ev_ops.shard_of(F.col("player_id")).cast("int")})
-        if markers is None or not _completed(t.spark, marker):
-            sinks.overwrite_partitions(df, path, ["day", "shard"])
+        if not done[name]:
+            if whole_day:
+                sinks.overwrite_day(df, path, day, ["shard"])
+            else:
+                sinks.overwrite_partitions(df, path, ["day", "shard"])
             if markers is not None:
-                t.spark.range(0).write.mode("overwrite").parquet(marker)
+                t.spark.range(0).write.mode("overwrite").parquet(f"{markers}/{name}")
         out[name] = sinks.read_partition(t.spark, path, df.schema, day=day)
     return out
 
 
 def daily_telemetry_run(spark: SparkSession, data_dir: str, day: str | None = None,
                         shard_ranges: list[tuple[int, int]] | None = None, folder: str | None = None) -> DataFrame:
-    """The daily game chain for one arrival day: the day's rows are staged once
-    (a restartable boundary), then the move, side, round and game tables are
+    """The daily game chain for one arrival day: the day's events are staged once,
+    without copies and by game (a restartable boundary), then the move, side, round and game tables are
     built from the staged rows and written into that day's partition.  Optional
     player-shard ranges select a subset of players.  Runs of several days, and of
     disjoint shard ranges, may share a folder; counts are those of the run's own
@@ -202,10 +203,11 @@ def daily_telemetry_run(spark: SparkSession, data_dir: str, day: str | None = No
         part = part.withColumn("shard", ev_ops.shard_of(F.col("distinct_id"))).where(own).drop("shard")
     run = f"{base}/runs/{day}/{shards}"
     stage = f"{run}/events"
-    staged = (sinks.read_written(spark, stage, part.schema) if _completed(spark, stage)
-              else sinks.stage_table(part, stage))
+    log = moves.keyed_log(part)
+    staged = (sinks.read_written(spark, stage, log.schema) if _completed(spark, stage)
+              else sinks.stage_bucketed(log, stage, GK))
     t = Telemetry(spark, data_dir, raw=staged)
-    tables = _write_day_tables(t, f"{base}/tables", day, markers=f"{run}/completed")
+    tables = _write_day_tables(t, f"{base}/tables", day, f"{run}/rounds", not shard_ranges, f"{run}/completed")
     rows = [(name, table.where(own).count()) for name, table in tables.items()]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
@@ -220,16 +222,15 @@ def telemetry_restatement(spark: SparkSession, data_dir: str, run_day: str | Non
     d = (_dt.date.fromisoformat(run_day) - _dt.timedelta(days=lag)).isoformat()
     base = folder or run_folder(spark, "restatement")
     part = raw.where((F.col("dt") >= d) & (F.col("dt") <= run_day))
-    staged = sinks.stage_table(part, f"{base}/restated/{d}/events")
-    t = Telemetry(spark, data_dir, raw=staged)
-    ev = moves.parsed_events(staged)
-    first = ev.groupBy(*G).agg(F.min("event_ms").alias("_first"))
-    keep = first.where(utc_date_of_ms(F.col("_first")) == F.to_date(F.lit(d))).select(*G)
-    tables = _write_day_tables(t, f"{base}/tables", d, keep)
-    out = [tables[name].select(F.lit(name).alias("table_name")) for name in ("move_fact", "round_fact", "game_fact")]
-    u = out[0].unionByName(out[1]).unionByName(out[2])
-    return u.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")).select(
-        "table_name", F.to_date(F.lit(d)).alias("day"), "rows")
+    run = f"{base}/restated/{d}/{uuid.uuid4().hex}"
+    staged = sinks.stage_bucketed(moves.keyed_log(part), f"{run}/events", GK)
+    # Only the day's games go on to the moves, rounds and searches.
+    first = staged.groupBy(*GK).agg(F.min("event_timestamp").alias("_first"))
+    own = first.where(utc_date_of_ms(F.col("_first")) == F.to_date(F.lit(d)))
+    t = Telemetry(spark, data_dir, raw=staged.join(own, GK, "left_semi"))
+    tables = _write_day_tables(t, f"{base}/tables", d, f"{run}/rounds")
+    rows = [(name, _dt.date.fromisoformat(d), tables[name].count()) for name in ("move_fact", "round_fact", "game_fact")]
+    return spark.createDataFrame(rows, "table_name string, day date, rows bigint")
 
 
 def _add_exposure(logs: dict[str, DataFrame], dt: str, hour: str, name: str, folder: str) -> DataFrame:

@@ -23,6 +23,11 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str], files_pe
      .partitionBy(*keys).parquet(path))
 
 
+def overwrite_day(df: DataFrame, path: str, day: str, keys: Sequence[str]) -> None:
+    """Replace all that a day holds, also the partitions that get no rows now."""
+    df.drop("day").hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(f"{path}/day={day}")
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Materialise a stage as Parquet and read it back, cutting lineage so a
     later stage restarts from the written table rather than recomputing."""
@@ -30,6 +35,16 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     return read_written(df.sparkSession, path, df.schema)
 
 
+def stage_bucketed(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Stage a table in buckets of its keys: windows, aggregates and joins on these
+    or more keys read it without a shuffle."""
+    spark = df.sparkSession
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"staged_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, *keys).saveAsTable(name))
+    return spark.table(name)
+
+
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table with the writer's schema, so partition values keep
     their declared types (an hour '00' stays text) and an empty table reads."""

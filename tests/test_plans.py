@@ -66,3 +66,16 @@ def test_funnel_filters_reach_the_scan(spark, data_root):
     plan = plan_of(df)
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert scans and all("PushedFilters: [IsNotNull(dt), EqualTo(dt,2025-06-03)" in s for s in scans)
+
+
+def test_staged_log_is_not_shuffled_again(spark, data_root, tmp_path):
+    # Copies are removed once, before the log is written by game.
+    from strata.operators import moves, rounds
+    from strata.plans.context import Telemetry
+    from strata.sources import sinks
+    t = Telemetry(spark, f"{data_root}/sf0.001")
+    staged = sinks.stage_bucketed(moves.keyed_log(t.raw), f"{tmp_path}/log", moves.GK)
+    t = Telemetry(spark, f"{data_root}/sf0.001", raw=staged)
+    for df in (moves.move_fact(t.sequence), rounds.round_rollup(t.round_sequence)):
+        keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_of(df))
+        assert not [k for k in keys if "piece_id" not in k]

@@ -150,6 +150,12 @@ def test_daily_run_resumes_and_shards_combine(spark, data_root):
     pipeline_jobs.telemetry_restatement(spark, d, "2025-06-05", lag=1, folder=folder).collect()
     assert files(folder, "2025-06-03") == before
     assert {x.split("day=")[1][:10] for x in files(folder, "")} == {"2025-06-03", "2025-06-04"}
+    # A restatement leaves nothing of what the day held before.
+    again = lambda place: sorted(map(repr, pipeline_jobs.telemetry_restatement(spark, d, "2025-06-05", lag=1, folder=place).collect()))
+    fresh = tempfile.mkdtemp(prefix="restated-")
+    assert again(folder) == again(fresh)
+    rows = lambda place, name: sorted(map(repr, spark.read.parquet(f"{place}/tables/{name}/day=2025-06-04").collect()))
+    assert all(rows(folder, name) == rows(fresh, name) for name in ("move_fact", "round_fact", "game_fact"))
     # Shard runs add up in one folder.
     shared, summed = tempfile.mkdtemp(prefix="shards-"), {}
     for shards in [(1, 4), (5, 7), (8, 10)]:
