@@ -76,8 +76,3 @@ def above(x: Column) -> Column:
 
 def below(x: Column) -> Column:
     return shr(x, 8)
-
-
-def dilate(x: Column) -> Column:
-    """x grown by one cell in the four side directions."""
-    return bor(x, above(x), below(x), left_of(x), right_of(x))

@@ -2,18 +2,18 @@
 
 A logged board is JSON text of 8 lists of 8 integers; a negative cell is empty,
 anything else filled.  Every feature is a closed-form expression over the 64-bit
-occupancy mask, so it runs inside whole-stage codegen; only region counting
-needs a bounded loop (``aggregate`` over at most 100 steps).
+occupancy mask, so it runs inside whole-stage codegen; only counting regions takes
+several steps, each a projection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.bits import (
-    COL0, COL7, MIN64, NOT_COL7, NOT_ROW7, ROW0, ROW7,
-    above, band, below, bnot, bor, dilate, left_of, popcount, right_of, shl, shr,
+    COL0, COL7, NOT_COL7, NOT_ROW7, ROW0, ROW7,
+    above, band, below, bnot, bor, left_of, popcount, right_of, shl, shr,
 )
 
 # Highest piece id of the catalogue; tray ids must lie in 1..MAX_PIECE_ID.
@@ -212,31 +212,27 @@ def corners(mask: Column) -> dict[str, Column]:
     }
 
 
-def region_count(region: Column) -> Column:
-    """Number of 4-connected groups of set bits.
+def with_regions(df: DataFrame, mask: str) -> DataFrame:
+    """Add empty_regions and filled_regions: the 4-connected groups of cells of each
+    kind on the board in column ``mask`` (NULL for a NULL mask).
 
-    A flood fill in a bounded loop: seed at the lowest remaining bit, grow by one
-    cell per step, and close the group when it stops growing.  Every step seeds,
-    grows by at least one cell or closes a group, so cells + groups <= 96 steps
-    always suffice.
+    All groups shrink towards the top left at once.  A cell goes when the cells to
+    its right and below are not set; one comes when these two and the one between
+    them are.  This neither parts nor joins groups, and turns each into a single cell
+    before it vanishes, which is when it is counted.  After 15 steps none is left.
+    Each step is a projection of its own, since it reads the last one many times.
     """
-    init = F.struct(region.alias("rem"), F.lit(0).cast("bigint").alias("fill"), F.lit(0).alias("cnt"))
-
-    def step(acc, _):
-        rem, fill, cnt = acc["rem"], acc["fill"], acc["cnt"]
-        seed = F.when(rem == MIN64, F.lit(MIN64)).otherwise(rem.bitwiseAND(-rem))
-        grown = band(dilate(fill), rem)
-        return (
-            F.when(fill == 0, F.struct(rem.alias("rem"), F.when(rem == 0, F.lit(0).cast("bigint")).otherwise(seed).alias("fill"), cnt.alias("cnt")))
-            .when(grown == fill, F.struct(band(rem, bnot(fill)).alias("rem"), F.lit(0).cast("bigint").alias("fill"), (cnt + 1).alias("cnt")))
-            .otherwise(F.struct(rem.alias("rem"), grown.alias("fill"), cnt.alias("cnt")))
-        )
-
-    return F.when(region.isNotNull(), F.aggregate(F.sequence(F.lit(1), F.lit(100)), init, step, lambda acc: acc["cnt"]))
-
-
-def regions(mask: Column) -> dict[str, Column]:
-    return {"empty_regions": region_count(bnot(mask)), "filled_regions": region_count(mask)}
+    df = df.withColumns({"_empty": bnot(F.col(mask)), "_filled": F.col(mask), "empty_regions": F.lit(0), "filled_regions": F.lit(0)})
+    for _ in range(15):
+        step = {}
+        for kind in ("empty", "filled"):
+            m = F.col(f"_{kind}")
+            right, down = right_of(m), below(m)
+            step[f"_{kind}"] = bor(band(m, bor(right, down)), band(right, down, below(right)))
+            alone = band(m, bnot(bor(right, down, left_of(m), above(m))))
+            step[f"{kind}_regions"] = F.col(f"{kind}_regions") + popcount(alone)
+        df = df.withColumns(step)
+    return df.drop("_empty", "_filled")
 
 
 def fit_positions(mask: Column, piece: Column) -> Column:

@@ -38,8 +38,7 @@ def board_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     b = logged_boards(Telemetry(spark, data_dir))
-    r = boards.regions(F.col("mask"))
-    return b.select("board", r["empty_regions"].alias("empty_regions"), r["filled_regions"].alias("filled_regions"))
+    return boards.with_regions(b, "mask").select("board", "empty_regions", "filled_regions")
 
 
 def board_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +135,8 @@ def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
     j = sel.join(dr, search.STATE, "left")
     j = join_on_keys(j, bl, R)
     m = F.col("board_mask")
-    reg, edg, cor = boards.regions(m), boards.edges(m), boards.corners(m)
-    return j.select(*R, boards.complexity(m).alias("complexity"), reg["empty_regions"].alias("empty_regions"),
+    j, edg, cor = boards.with_regions(j, "board_mask"), boards.edges(m), boards.corners(m)
+    return j.select(*R, boards.complexity(m).alias("complexity"), "empty_regions",
                     edg["exposed"].alias("exposed"), cor["concave"].alias("concave"), "solvable",
                     "death_rate", F.col("best_lines").cast("int"))
 

@@ -18,6 +18,8 @@ CHANNEL = sum(1 << (8 * r + c) for r in range(8) for c in range(8) if c not in (
 CHANNEL_PLUS = CHANNEL | (1 << 3)
 CHECKER = sum(1 << (8 * r + c) for r in range(8) for c in range(8) if (r + c) % 2 == 0)
 
+SPIRAL = int("".join(["11111111", "00000001", "11111101", "10000101", "10110101", "10111101", "10000001", "11111111"])[::-1], 2)
+
 
 @pytest.fixture(scope="module")
 def dims(spark, data_root):
@@ -33,10 +35,10 @@ def shapes(spark, data_root):
 def features(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "board string").withColumn("mask", boards.board_mask(F.col("board")))
     m = F.col("mask")
-    e, c, g = boards.edges(m), boards.corners(m), boards.regions(m)
+    e, c = boards.edges(m), boards.corners(m)
     cols = [boards.complexity(m).alias("complexity"), boards.empty_cells(m).alias("empty")]
-    cols += [v.alias(k) for k, v in {**e, **c, **g}.items()]
-    return {r.board: r for r in df.select("board", "mask", *cols).collect()}
+    cols += [v.alias(k) for k, v in {**e, **c}.items()]
+    return {r.board: r for r in boards.with_regions(df, "mask").select("board", "mask", "empty_regions", "filled_regions", *cols).collect()}
 
 
 def test_complexity_hand_worked(spark):
@@ -60,7 +62,7 @@ def test_corner_board_geometry(spark):
 
 def test_regions_match_flood_fill(spark):
     rng = random.Random(7)
-    masks = [rng.getrandbits(64) & rng.getrandbits(64) for _ in range(30)] + [CHECKER, FULL, EMPTY]
+    masks = [rng.getrandbits(64) & rng.getrandbits(64) for _ in range(100)] + [CHECKER, FULL, EMPTY, SPIRAL]
     texts = [brute.board_text(m) for m in masks]
     got = features(spark, texts)
 
