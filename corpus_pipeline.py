@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a training sequence."""
-    return sequence_packing.packed_documents(documents, queries.tokenizer_file())
+    """Tokenize the documents and give every piece its place in a training sequence, in the order of the mix."""
+    return sequence_packing.packed_in_order(documents, queries.tokenizer_file())
 
 
 STAGES = [

@@ -35,6 +35,8 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 # Parts in which pieces of one length are numbered, so that no length meets in one task.
 PARTS = 256
+# Parts of an order of documents that are packed by themselves.
+STRETCHES = 16
 # Words whose ids a Python worker remembers.
 CACHED_WORDS = 1_200_000
 
@@ -94,8 +96,8 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row for each piece of each document: doc_id, piece, start, length and ids_crc32."""
+def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, keep: list[str] = []) -> DataFrame:
+    """One row for each piece of each document: doc_id, piece, start, length, ids_crc32 and the columns to keep."""
     width = 4 * sequence_tokens
     end = np.array([END_TOKEN], "<u4").tobytes()
 
@@ -110,9 +112,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
                 rows.append([{"length": len(c) // 4, "crc": zlib.crc32(c)} for c in cuts])
             yield pd.Series(rows)
 
-    return documents.select("doc_id", F.posexplode(pieces("text")).alias("piece", "p")).select(
+    return documents.select("doc_id", *keep, F.posexplode(pieces("text")).alias("piece", "p")).select(
         "doc_id", "piece", (F.col("piece").cast("long") * sequence_tokens).alias("start"),
-        F.col("p.length").cast("long").alias("length"), F.col("p.crc").alias("ids_crc32"),
+        F.col("p.length").cast("long").alias("length"), F.col("p.crc").alias("ids_crc32"), *keep,
     )
 
 
@@ -178,49 +180,58 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[int, list[in
     return plan
 
 
-def pack_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, stretch: str | None = None) -> DataFrame:
     """Add sequence_id and offset to pieces of 1 to ``sequence_tokens`` tokens.
 
-    pieces: doc_id, piece and length, with any other columns.  The pieces of a
-    sequence follow each other without gaps from offset 0.
+    pieces: doc_id, piece and length, with any other columns but these two.  The
+    pieces of a sequence follow each other without gaps from offset 0.  stretch names
+    a column of a few whole numbers from 0: pieces share a sequence only within a
+    stretch, and the sequences are numbered by stretch.
     """
     spark = pieces.sparkSession
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int")
-    counts = pieces.groupBy("length", part.alias("part")).count()
-    in_length = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    rows = pieces.select(
+        F.struct("*").alias("row"), F.col("length").cast("int").alias("length"), (F.col(stretch).cast("int") if stretch else F.lit(0)).alias("stretch"),
+        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int").alias("part"),
+    )
+    counts = rows.groupBy("stretch", "length", "part").count()
+    in_length = Window.partitionBy("stretch", "length").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     before = counts.withColumn("before", F.sum("count").over(in_length) - F.col("count")).drop("count")
-    # At most one row for each length up to that of a sequence.
-    totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    # At most one row for each stretch and each length up to that of a sequence.
+    totals: dict[int, dict[int, int]] = {}
+    for r in counts.groupBy("stretch", "length").agg(F.sum("count").alias("n")).collect():
+        totals.setdefault(r["stretch"], {})[r["length"]] = r["n"]
 
-    taken: dict[int, int] = {}
     entries, sequence = [], 0
-    for repeats, lengths in plan_sequences(totals, sequence_tokens):
-        offset = 0
-        for length, each in Counter(lengths).items():
-            first = taken.get(length, 0)
-            entries.append((length, first, each, sequence, offset))
-            taken[length] = first + each * repeats
-            offset += each * length
-        sequence += repeats
+    for own, lengths_left in sorted(totals.items()):
+        taken: dict[int, int] = {}
+        for repeats, lengths in plan_sequences(lengths_left, sequence_tokens):
+            offset = 0
+            for length, each in Counter(lengths).items():
+                first = taken.get(length, 0)
+                entries.append((own * (sequence_tokens + 1) + length, first, each, sequence, offset))
+                taken[length] = first + each * repeats
+                offset += each * length
+            sequence += repeats
     table = np.array(sorted(entries), np.int64).reshape(-1, 5)
     shared = spark.sparkContext.broadcast(table)
 
     @F.pandas_udf("struct<sequence_id:long,offset:long>")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+    def place(stretch: pd.Series, length: pd.Series, number: pd.Series) -> pd.DataFrame:
         table = shared.value
-        n, at = number.to_numpy(), np.zeros(len(number), np.int64)
-        for own in np.unique(length.to_numpy()):
-            rows = length.to_numpy() == own
+        n, size, at = number.to_numpy(), length.to_numpy().astype(np.int64), np.zeros(len(number), np.int64)
+        kind = stretch.to_numpy().astype(np.int64) * (sequence_tokens + 1) + size
+        for own in np.unique(kind):
+            rows = kind == own
             first, end = np.searchsorted(table[:, 0], [own, own + 1])
             at[rows] = first + np.searchsorted(table[first:end, 1], n[rows], side="right") - 1
         _, first, each, sequence, offset = table[at].T
-        return pd.DataFrame({"sequence_id": sequence + (n - first) // each, "offset": offset + (n - first) % each * length.to_numpy()})
+        return pd.DataFrame({"sequence_id": sequence + (n - first) // each, "offset": offset + (n - first) % each * size})
 
-    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
+    number = F.row_number().over(Window.partitionBy("stretch", "length", "part").orderBy("row.doc_id", "row.piece")) - 1
     return (
-        pieces.withColumn("part", part).withColumn("number", number.cast("long")).join(before, ["length", "part"])
-        .withColumn("place", place("length", F.col("number") + F.col("before")))
-        .select(*pieces.columns, "place.sequence_id", "place.offset")
+        rows.withColumn("number", number.cast("long")).join(before, ["stretch", "length", "part"])
+        .withColumn("place", place("stretch", "length", F.col("number") + F.col("before")))
+        .select("row.*", "place.sequence_id", "place.offset")
     )
 
 
@@ -235,3 +246,22 @@ def packed_documents(documents: DataFrame, tokenizer_path: str, sequence_tokens:
     each by itself.  No rows give no rows.
     """
     return pack_sequences(stored(token_pieces(documents, tokenizer_path, sequence_tokens), "packing"), sequence_tokens)
+
+
+def packed_in_order(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, stretches: int = STRETCHES) -> DataFrame:
+    """As ``packed_documents``, with the sequences in the order of the documents' files.
+
+    documents: a table as read from its files, whose order is that of the files'
+    names and of the rows in them.  It is cut into stretches of equal numbers of
+    documents, and each is packed by itself, so an order that was written before, such
+    as a mix of sources, goes on to the sequences.
+    """
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    pieces = stored(token_pieces(documents.withColumns(place), tokenizer_path, sequence_tokens, list(place)), "packing")
+    # One row for each file.
+    files = pieces.where("piece = 0").groupBy("_file").agg(F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    stretch = F.floor((F.col("_before") + F.col("_row")) * stretches / F.col("_all"))
+    dealt = pieces.join(files, "_file").withColumn("_stretch", F.least(stretch, F.lit(stretches - 1)).cast("int")).drop("_file", "_row", "_before", "_all")
+    return pack_sequences(dealt, sequence_tokens, "_stretch").drop("_stretch")

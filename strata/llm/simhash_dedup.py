@@ -160,29 +160,32 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int =
     """Fingerprint and near-duplicate group of every document.
 
     documents: doc_id (long) and text; other columns are not read.  Returns
-    doc_id, print (the fingerprint as a signed long) and component_id, the
-    smallest doc_id reachable over links.  Null, empty and blank texts have
+    doc_id, text_hash (which tells apart rows that share a doc_id), print (the
+    fingerprint as a signed long), component (a fingerprint that names the group) and
+    component_id, the smallest doc_id reachable over links.  Null, empty and blank texts have
     fingerprint 0, which links like any other; texts shorter than a shingle are
     one shingle.  Copies of a text meet in its fingerprint and are never paired.
     Repeated rows each give a row.  A null doc_id gives a row, and its group
     takes its name from the others, if there are any.  No rows give no rows.
     """
-    marked = stored(documents.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")), job)
+    marked = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"), shingle_words).alias("print")), job)
     prints = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), job)
     groups = connected_components(near_links(prints.select("print"), max_bits, job), job)
     named = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(names, "component").select("print", "component_id")
-    return marked.join(classes, "print").select("doc_id", "print", "component_id")
+    classes = named.join(names, "component").select("print", "component", "component_id")
+    return marked.join(classes, "print").select("doc_id", "text_hash", "print", "component", "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies: each group keeps its smallest doc_id.
 
-    All columns stay as they are.  Rows that repeat a doc_id are copies, of
-    which one stays.  Rows without a doc_id stay.
+    All columns stay as they are.  Rows that repeat a doc_id and its text are copies,
+    of which one stays; other texts under that doc_id are documents of their own.
+    Rows without a doc_id stay.
     """
-    groups = simhash_groups(documents, shingle_words, max_bits)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    known = documents.where("doc_id IS NOT NULL").join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = simhash_groups(documents.where("doc_id IS NOT NULL"), shingle_words, max_bits)
+    leaders = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(F.col("first").alias("_own"))
+    own = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    known = documents.where("doc_id IS NOT NULL").withColumn("_own", own).join(leaders, "_own", "left_semi").dropDuplicates(["_own"])
     return known.select(documents.columns).unionByName(documents.where("doc_id IS NULL"))

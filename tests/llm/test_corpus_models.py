@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import language_model, queries, source_mixing
+from strata.llm import language_model, queries, sequence_packing, simhash_dedup, source_mixing
 from tests.llm.conftest import DOCUMENTS, documents
 from tests.llm.test_documents import _texts
 
@@ -121,7 +122,8 @@ def test_pipeline_keeps_clean_documents(spark, tables):
     table = queries.read_corpus(spark, folder, "documents")
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
-        table = stage(spark, table, folder).cache()
+        stage(spark, table, folder).write.parquet(f"{folder}/{name}")
+        table = spark.read.parquet(f"{folder}/{name}")
         kept[name] = {r.doc_id for r in table.collect()}
         assert name == "packing" or table.columns == ["doc_id", "text", "lang", "source", "n_chars", "found"]
         if name == "secrets":
@@ -130,3 +132,34 @@ def test_pipeline_keeps_clean_documents(spark, tables):
     assert kept["near_duplicates"] < kept["toxicity"]
     assert kept["near_duplicates"] == kept["secrets"] == kept["source_mix"] == kept["packing"]
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == kept["packing"]
+
+
+def test_sequences_follow_the_mix(spark, tmp_path):
+    rng = random.Random(3)
+    sources = ["large"] * 5 + ["small"]
+    rows, schema = documents([" ".join(["ab"] * rng.randint(1, 300)) for _ in range(900)], sources)
+    weights = spark.createDataFrame([("large", 1.0), ("small", 1.0)], "source string, weight double")
+    table = spark.createDataFrame(rows, schema)
+    places = {r.doc_id: (r.slot, r.start) for r in source_mixing.mix_order(table, weights, block_chars=5000).collect()}
+    # Written in the order of the mix, over several files.
+    order = spark.createDataFrame([(i, *p) for i, p in places.items()], "doc_id long, slot long, start long")
+    table.join(order, "doc_id").repartitionByRange(7, "slot", "start").sortWithinPartitions("slot", "start").select(table.columns).write.parquet(f"{tmp_path}/mixed")
+    packed = sequence_packing.packed_in_order(spark.read.parquet(f"{tmp_path}/mixed"), queries.tokenizer_file(), 512, stretches=6).collect()
+    source, last = {r[0]: r[3] for r in rows}, max(r.sequence_id for r in packed)
+    share = lambda part: sum(r.length for r in part if source[r.doc_id] == "small") / sum(r.length for r in part)
+    # Both sources have half of the mix until the small one is used up, after a third of all text.
+    assert 0.4 < share([r for r in packed if r.sequence_id < last * 0.3]) < 0.6
+    assert share([r for r in packed if r.sequence_id > last * 0.55]) == 0
+    rank = {i: n * 6 // len(places) for n, i in enumerate(sorted(places, key=places.get))}
+    bounds = defaultdict(list)
+    for r in packed:
+        bounds[rank[r.doc_id]].append(r.sequence_id)
+    assert all(max(bounds[k]) < min(bounds[k + 1]) for k in range(5))
+
+
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    texts = _texts(14, n=12, words=200)[:12]
+    rows, schema = documents([texts[0], texts[2]])
+    rows += [(1, texts[0], "en", "a", 0), rows[1], (None, texts[0], "en", "a", 0)]
+    kept = simhash_dedup.keep_one_of_each(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("0", texts[0]), ("1", texts[2]), ("None", texts[0])])
