@@ -56,3 +56,6 @@ RESTATEMENT_LAG_DAYS = 9
 
 # Number of stable player shards for splitting a day's move work.
 PLAYER_SHARDS = 10
+
+# Silence after which a player's next event starts a new visit.
+VISIT_PAUSE_MS = 30 * 60 * 1000

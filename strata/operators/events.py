@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import config
@@ -70,21 +70,59 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
                     F.round(F.sum("events").over(w) / F.sum("events").over(wt), 6).alias("cum_share"))
 
 
+def accepted_first_copies(raw: DataFrame) -> DataFrame:
+    """One row per uuid of the events with a credible client clock: the first to arrive."""
+    order = ["dt", "hour", "event_timestamp", "distinct_id", "event_name", "properties"]
+    copies = Window.partitionBy("uuid").orderBy(*[F.asc_nulls_last(c) for c in order])
+    accepted = accept_event_dates(raw).where("accepted")
+    return accepted.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy", "lag_days", "accepted")
+
+
+def paid_revenue(p: Column) -> Column:
+    """In-game ad revenue of an event with payload ``p``; NULL for events that bring none."""
+    name, kind = F.col("event_name"), F.lower(F.trim(p["adFormat"])).isin("inter", "rewarded")
+    paid = (name == config.BANNER_REVENUE_EVENT) | (name.isin(*config.MEDIATION_REVENUE_EVENTS) & kind)
+    return F.when(paid, finite_number(p["revenue"]))
+
+
+def player_visits(raw: DataFrame, pause_ms: int = config.VISIT_PAUSE_MS) -> DataFrame:
+    """Each player's events, parted where the player was silent for more than a pause.
+
+    Events are first joined to runs within six hours of one player, each run then one
+    row; only these rows meet for a player, however many events there are."""
+    p = F.col("p")
+    ev = accepted_first_copies(raw).where("distinct_id IS NOT NULL").select("*", F.explode(F.array(parse_payload(F.col("properties")))).alias("p"))
+    keys = game_keys(F.col("game_id"), F.col("game_type"), F.col("round_id"), p)
+    ev = ev.select(
+        F.col("distinct_id").alias("player_id"), F.col("event_timestamp").alias("ms"), F.floor(F.col("event_timestamp") / 21_600_000).alias("part"),
+        F.when(keys["game_id"].isNotNull(), F.struct(keys["game_id"].alias("game_id"), keys["game_mode"].alias("game_mode"))).alias("game"),
+        (F.col("event_name") == config.MOVE_EVENT).cast("long").alias("moves"), paid_revenue(p).alias("revenue"),
+    )
+
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        """Add no, which grows by one with every row that starts after a pause."""
+        by_time = Window.partitionBy(*keys).orderBy(start, end)
+        silent = F.col(start) - F.lag(end).over(by_time) > pause_ms
+        return rows.withColumn("_new", F.coalesce(silent, F.lit(True)).cast("int")).withColumn("no", F.sum("_new").over(by_time))
+
+    runs = numbered(ev, ["player_id", "part"], "ms", "ms").groupBy("player_id", "part", "no").agg(
+        F.min("ms").alias("start"), F.max("ms").alias("end"), F.count(F.lit(1)).alias("events"), F.collect_set("game").alias("games"),
+        F.sum("moves").alias("moves"), F.sum("revenue").alias("revenue")).drop("no")
+    return numbered(runs, ["player_id"], "start", "end").groupBy("player_id", F.col("no").cast("int").alias("visit_no")).agg(
+        F.timestamp_millis(F.min("start")).alias("visit_start"), F.timestamp_millis(F.max("end")).alias("visit_end"),
+        F.sum("events").alias("events"), F.size(F.array_distinct(F.flatten(F.collect_list("games")))).cast("long").alias("games"),
+        F.sum("moves").alias("moves"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
 def player_retention(raw: DataFrame) -> DataFrame:
     """Returning players and revenue to date per first-seen day and days since.
 
     Events are reduced to one row per player and day before players are placed in
     the cohort of their first day.  Only revenue events keep their payload."""
     revenue_events = [*config.MEDIATION_REVENUE_EVENTS, config.BANNER_REVENUE_EVENT]
-    ev = accept_event_dates(raw).where("accepted").withColumn(
-        "properties", F.when(F.col("event_name").isin(revenue_events), F.col("properties")))
-    order = ["dt", "hour", "event_timestamp", "distinct_id", "event_name", "properties"]
-    copies = Window.partitionBy("uuid").orderBy(*[F.asc_nulls_last(c) for c in order])
-    ev = ev.select("uuid", *order).withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
-    p = parse_payload(F.col("properties"))
-    paid = (F.col("event_name") == config.BANNER_REVENUE_EVENT) | F.lower(F.trim(p["adFormat"])).isin("inter", "rewarded")
+    ev = accepted_first_copies(raw.withColumn("properties", F.when(F.col("event_name").isin(revenue_events), F.col("properties"))))
     days = ev.groupBy("distinct_id", utc_date_of_ms(F.col("event_timestamp")).alias("day")).agg(
-        F.sum(F.when(paid, finite_number(p["revenue"]))).alias("revenue"))
+        F.sum(paid_revenue(parse_payload(F.col("properties")))).alias("revenue"))
     days = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("distinct_id")))
     active = days.groupBy("cohort_day", "day").agg(F.count(F.lit(1)).alias("returned"), F.sum("revenue").alias("revenue"))
     # From here on there is at most one row for each pair of days.

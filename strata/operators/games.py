@@ -11,11 +11,12 @@ co-partitioned join with no further shuffle.  Only the player snapshot join
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import config
-from strata.functions.events import utc_date_of_ts
+from strata.functions import boards
+from strata.functions.events import join_on_keys, utc_date_of_ts
 from strata.operators.moves import G, GK, NULL_INT, RK, decoded_keys, parsed_events
 
 GAME_EVENTS = (
@@ -217,3 +218,24 @@ def game_log_audit(raw: DataFrame) -> DataFrame:
         F.col("_end.round_id").alias("reported_round"), (last - F.col("_seen")).cast("bigint").alias("missing_rounds"),
         "logged_score", F.col("_end.score").alias("reported_score"),
         (F.col("_end.score") - F.col("logged_score")).alias("score_gap"))
+
+
+def survival_curve(details: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per mode and last round of some game: games that came so far, and the chance to end there.
+
+    details: the games with a logged end (G, final_round); rounds: G, round_id and
+    board_before.  A game without a logged end counts up to its last known round."""
+    known = details.select(*G, "final_round", F.lit(True).alias("ended"), F.lit(None).cast("int").alias("round_id")).unionByName(
+        rounds.select(*G, F.lit(None).cast("int").alias("final_round"), F.lit(False).alias("ended"), "round_id"))
+    last = F.coalesce(F.max("final_round"), F.max("round_id"))
+    each = known.where("game_id IS NOT NULL").groupBy(*G).agg(last.alias("round_no"), F.max("ended").alias("ended")).where("round_no >= 1")
+    ends = each.groupBy("game_mode", "round_no").agg(F.count(F.lit(1)).alias("games"), F.count_if("ended").alias("ended"))
+    # From here on there is one row for each mode and last round.
+    onward = Window.partitionBy("game_mode").orderBy(F.desc("round_no")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("game_mode").orderBy("round_no").rowsBetween(Window.unboundedPreceding, 0)
+    curve = ends.withColumn("reached", F.sum("games").over(onward)).withColumn("hazard", F.col("ended") / F.col("reached"))
+    curve = curve.withColumn("survival", F.product(1 - F.col("hazard")).over(so_far))
+    boards_ = rounds.groupBy("game_mode", F.col("round_id").alias("round_no")).agg(
+        F.avg(boards.complexity(boards.board_mask(F.col("board_before")))).alias("mean_complexity"))
+    return join_on_keys(curve, boards_, ["game_mode", "round_no"]).select(
+        "game_mode", "round_no", "reached", "ended", "hazard", "survival", "mean_complexity")

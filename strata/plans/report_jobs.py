@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata import config
 from strata.functions.events import join_on_keys, utc_date_of_ms, utc_date_of_ts
 from strata.operators import events as ev_ops
-from strata.operators import games, moves, search
+from strata.operators import creatives, games, moves, search
 from strata.operators.moves import G, R
 from strata.plans.context import Telemetry
 from strata.plans.telemetry_jobs import game_fact_frame
@@ -39,6 +39,20 @@ def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev_ops.player_retention(Telemetry(spark, data_dir).raw)
 
 
+def player_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev_ops.player_visits(Telemetry(spark, data_dir).raw)
+
+
+def round_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Telemetry(spark, data_dir)
+    return games.survival_curve(games.game_detail(t.game_events), t.rollup.select(*R, "board_before"))
+
+
+def creative_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Telemetry(spark, data_dir)
+    return creatives.creative_incidents(t.table("creative_alerts"), t.table("ad_impressions"), t.table("ad_clicks"))
+
+
 def think_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     v = moves.valid_moves(Telemetry(spark, data_dir).sequence).where(
         F.col("think_s").isNotNull() & F.col("round_id").isNotNull() & (F.col("round_id") != -1))
