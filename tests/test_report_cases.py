@@ -16,7 +16,7 @@ MINUTE = 60_000
 
 
 def at(ms):
-    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.fromtimestamp(ms / 1000)
 
 
 def table(spark, name, rows):
