@@ -23,6 +23,7 @@ nothing falls.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
@@ -105,9 +106,10 @@ def _staged(df: DataFrame) -> DataFrame:
 
 
 def search_states(rounds: DataFrame, dims: DataFrame) -> States:
-    """The distinct (mask, sorted tray) states of rounds."""
+    """The distinct (mask, sorted tray) states of rounds.  The pieces are written too,
+    as each step of a search joins them several times."""
     rows = _staged(rounds.select(*STATE).distinct())
-    return States(rows, dims, rows.agg(F.max(F.size("tray_key"))).first()[0] or 0)
+    return States(rows, _staged(dims), rows.agg(F.max(F.size("tray_key"))).first()[0] or 0)
 
 
 def with_pieces(rows: DataFrame, dims: DataFrame) -> DataFrame:
@@ -176,9 +178,15 @@ def _lowest_bit(bits: Column) -> Column:
 def first_fit_completions(states: DataFrame) -> DataFrame:
     """(state, n): complete placements found by playing each different order of the
     pieces with the first two in the first place that fits them."""
-    piece = lambda i: F.get("pieces", i)
-    orders = F.array_distinct(F.array(*[F.struct(*[piece(i).alias(c) for c, i in zip("xyz", o)]) for o in permutations(range(3))]))
-    df = states.select(*STATE, F.explode(orders).alias("o")).select(*STATE, "o.*")
+    ids = [F.get("pieces", i)["piece_id"] for i in range(3)]
+
+    def order(slots: tuple[int, ...]) -> Column:
+        # Equal pieces are neighbours in a sorted tray; they are played in that order only.
+        again = [ids[i] == ids[i + 1] for i in (0, 1) if slots.index(i) > slots.index(i + 1)]
+        return F.when(~reduce(Column.__or__, again, F.lit(False)), F.array(*map(F.lit, slots)))
+
+    df = states.select(*STATE, "pieces", F.explode(F.array(*map(order, permutations(range(3))))).alias("o")).where("o IS NOT NULL")
+    df = df.select(*STATE, *[F.get("pieces", F.get("o", i)).alias(c) for i, c in enumerate("xyz")])
     # Without filters between the steps: they would be pushed down, each with a copy of all steps before it.
     for piece_, before, after in (("x", "board_mask", "m1"), ("y", "m1", "m2")):
         fits = f"{piece_}_fits"

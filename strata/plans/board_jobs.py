@@ -86,19 +86,19 @@ def placement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_solvability(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    j = search.per_round(t.rollup, search.solvability(t.states))
+    j = search.per_round(t.openings, search.solvability(t.states))
     return j.select(*R, F.when(F.col("validity") != 1, F.lit(-1)).otherwise(F.coalesce("solvable", F.lit(0))).cast("int").alias("solvable"))
 
 
 def round_solution_count(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    j = search.per_round(t.rollup, search.solution_count(t.states))
+    j = search.per_round(t.openings, search.solution_count(t.states))
     return j.select(*R, F.when(F.col("validity") == 1, F.coalesce("solutions", F.lit(0))).cast("int").alias("solutions"))
 
 
 def tray_best_clears(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    vr = t.valid_rounds
+    vr = search.valid_rounds(t.openings)
     best = search.best_clears(vr, t.dims)
     slots = vr.select(*R, "board_mask", F.posexplode("opening_tray").alias("slot", "piece_id"))
     j = slots.join(best, ["board_mask", "piece_id"], "left")
@@ -107,14 +107,14 @@ def tray_best_clears(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_clear_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    vr = t.valid_rounds.select(*R, *search.STATE)
+    vr = search.valid_rounds(t.openings).select(*R, *search.STATE)
     return vr.join(search.clear_reachable(t.states), search.STATE, "left").select(
         *R, F.coalesce("reachable", F.lit(False)).alias("reachable"))
 
 
 def round_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Telemetry(spark, data_dir)
-    j = search.per_round(t.rollup, search.death_rate(t.states))
+    j = search.per_round(t.openings, search.death_rate(t.states))
     ok = F.col("validity") == 1
     return j.select(*R, F.when(ok, F.coalesce("rate", F.lit(100.0))).alias("rate"),
                     F.when(ok, F.coalesce("dead", F.lit(0))).cast("bigint").alias("dead"),

@@ -11,7 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import games, moves, pieces, rounds, search
+from strata.sources.sinks import stage_table
 from strata.sources.tables import read_table
+from strata.sources.workspace import run_folder
 
 
 class Telemetry:
@@ -67,5 +69,17 @@ class Telemetry:
         return search.valid_rounds(self.rollup)
 
     @cached_property
-    def states(self) -> DataFrame:
-        return search.search_states(self.valid_rounds, self.dims)
+    def written_rollup(self) -> DataFrame:
+        """The round rollup as a table, for jobs that read all of it more than once."""
+        return stage_table(self.rollup, run_folder(self.spark, "rollup"))
+
+    @cached_property
+    def openings(self) -> DataFrame:
+        """Opening board and tray of every round, written once: a board search reads them
+        for its states and again for its result."""
+        rows = self.rollup.select(*moves.R, "round_start", "validity", "board_mask", "opening_tray")
+        return stage_table(rows, run_folder(self.spark, "openings"))
+
+    @cached_property
+    def states(self) -> search.States:
+        return search.search_states(search.valid_rounds(self.openings), self.dims)

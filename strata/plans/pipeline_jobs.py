@@ -162,7 +162,7 @@ def _write_day_tables(t: Telemetry, base: str, day: str, stage: str, whole_day:
     for name in ("move_fact", "revive_rounds", "deal_rounds", "game_detail", "round_fact", "game_fact"):
         done[name] = markers is not None and _completed(t.spark, f"{markers}/{name}")
     if not (done["round_fact"] and done["game_fact"]):
-        t.rollup = sinks.stage_bucketed(t.rollup, f"{stage}/{uuid.uuid4().hex}", GK)
+        t.rollup = t.written_rollup = sinks.stage_bucketed(t.rollup, f"{stage}/{uuid.uuid4().hex}", GK)
     rounds_ = telemetry_jobs.round_fact_frame(t)
     tables = {
         "move_fact": moved, "revive_rounds": t.revives, "deal_rounds": t.deals, "game_detail": games.game_detail(t.game_events).drop("_g", "_m"),

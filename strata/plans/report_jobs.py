@@ -134,7 +134,7 @@ def board_difficulty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     death rate, and the share of rounds whose tray cannot be placed in full."""
     from strata.functions import boards
     t = Telemetry(spark, data_dir)
-    r = t.rollup.where(F.col("validity") == 1).select(
+    r = t.openings.where(F.col("validity") == 1).select(
         *R, "board_mask", F.sort_array("opening_tray").alias("tray_key"),
         utc_date_of_ts(F.col("round_start")).alias("day"))
     states = t.states

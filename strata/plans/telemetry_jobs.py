@@ -118,8 +118,8 @@ ROUND_INTERNALS = ("_g", "_m", "_r", "_actual")
 def round_fact_frame(t: Telemetry) -> DataFrame:
     """The round table with its day and internal keys; solvability is searched
     only for endless-mode rounds that are final or revived."""
-    solvable = search.solvability(search.search_states(rounds.searched_rounds(t.rollup), t.dims))
-    return rounds.round_fact(t.rollup, t.snapshot, solvable)
+    solvable = search.solvability(search.search_states(rounds.searched_rounds(t.written_rollup), t.dims))
+    return rounds.round_fact(t.written_rollup, t.snapshot, solvable)
 
 
 def round_fact(spark: SparkSession, data_dir: str) -> DataFrame:

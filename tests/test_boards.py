@@ -163,7 +163,7 @@ def test_solution_counts_match_brute_force(spark, dims, shapes):
 def _tables(spark, dims, cases, **more):
     """Telemetry that holds just these rounds, each the revived final round of a game."""
     rounds = rounds_frame(spark, cases).withColumns({"is_final": F.lit(True), "revives": F.lit(1)} | more)
-    return SimpleNamespace(rollup=rounds, valid_rounds=rounds.where("validity = 1"), dims=dims, states=search.search_states(rounds, dims))
+    return SimpleNamespace(rollup=rounds, openings=rounds, valid_rounds=rounds.where("validity = 1"), dims=dims, states=search.search_states(rounds, dims))
 
 
 def test_trays_of_four_match_brute_force(spark, dims, shapes, monkeypatch):
