@@ -20,20 +20,15 @@ others c is the number of different words before them.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import bucket_of, in_batches, lowered, spread, word_hashes
+from strata.llm.shared import bucket_of, in_batches, lowered, mapped_array, save_array, spread, word_hashes
 from strata.sources.workspace import run_folder
 
 # Characters of text that a task holds as arrays at once.
@@ -46,30 +41,6 @@ BASE_COUNT = 0.1
 _NOTHING, _BEGIN, _END = spread(word_hashes([b"before the text", b"begin of text", b"end of text"]))
 
 
-def _write(array: np.ndarray, uri: str) -> None:
-    """Save an array under its final name only when it is complete."""
-    system, path = fs.FileSystem.from_uri(uri)
-    system.create_dir(os.path.dirname(path), recursive=True)
-    part = f"{path}.{uuid.uuid4().hex}"
-    with system.open_output_stream(part) as out:
-        np.lib.format.write_array(out, np.ascontiguousarray(array))
-    system.move(part, path)
-
-
-@lru_cache(maxsize=4096)
-def _mapped(uri: str) -> np.ndarray:
-    """A saved array, mapped into memory; from a remote store by way of an unnamed local copy."""
-    system, path = fs.FileSystem.from_uri(uri)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.load(path, mmap_mode="r")
-    with tempfile.NamedTemporaryFile() as copy:
-        with system.open_input_stream(path) as source:
-            while block := source.read(1 << 24):
-                copy.write(block)
-        copy.flush()
-        return np.load(copy.name, mmap_mode="r")
-
-
 def _runs(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The last ``order`` words up to each word, a column for each place, and the words in each text.
 
@@ -164,9 +135,9 @@ def _save(folder: str, table: str, bucket: int, keys: np.ndarray, values: list[n
     """Write sorted keys with their values: a byte each, and whole rows apart where one needs more."""
     values = np.stack(values, axis=1).astype(np.int64)
     large = np.flatnonzero((values >= 255).any(axis=1))
-    _write(keys, f"{folder}/{table}/keys/{bucket}.npy")
-    _write(np.minimum(values, 255).astype(np.uint8), f"{folder}/{table}/values/{bucket}.npy")
-    _write(np.column_stack([large, values[large]]), f"{folder}/{table}/large/{bucket}.npy")
+    save_array(keys, f"{folder}/{table}/keys/{bucket}.npy")
+    save_array(np.minimum(values, 255).astype(np.uint8), f"{folder}/{table}/values/{bucket}.npy")
+    save_array(np.column_stack([large, values[large]]), f"{folder}/{table}/large/{bucket}.npy")
 
 
 def train(texts: DataFrame, folder: str, order: int = ORDER) -> dict:
@@ -225,7 +196,7 @@ def _look_up(keys: np.ndarray, bucket: np.ndarray, folder: str, columns: int) ->
     edges = np.flatnonzero(np.diff(bucket[order], prepend=np.uint64(1 << 40)))
     for at in np.split(order, edges[1:]) if len(order) else ():
         try:
-            known, values, large = (_mapped(f"{folder}/{part}/{int(bucket[at[0]])}.npy") for part in ("keys", "values", "large"))
+            known, values, large = (mapped_array(f"{folder}/{part}/{int(bucket[at[0]])}.npy") for part in ("keys", "values", "large"))
         except FileNotFoundError:  # a bucket that got no words
             continue
         if not len(known):

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -33,9 +39,9 @@ def lowered(text: str | None) -> bytes:
     return text.encode().lower() if text else b""
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(words: list[bytes], seed: int = 0) -> np.ndarray:
     """64-bit hash of each word."""
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(xxh64_intdigest, words, repeat(seed)), np.uint64, len(words))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -115,3 +121,27 @@ def in_batches(texts: Iterator, limit: int, size) -> Iterator[list]:
             held, total = [], 0
     if held:
         yield held
+
+
+def save_array(array: np.ndarray, uri: str) -> None:
+    """Save an array under its final name only when it is complete."""
+    system, path = fs.FileSystem.from_uri(uri)
+    system.create_dir(os.path.dirname(path), recursive=True)
+    part = f"{path}.{uuid.uuid4().hex}"
+    with system.open_output_stream(part) as out:
+        np.lib.format.write_array(out, np.ascontiguousarray(array))
+    system.move(part, path)
+
+
+@lru_cache(maxsize=4096)
+def mapped_array(uri: str) -> np.ndarray:
+    """A saved array, mapped into memory; from a remote store by way of an unnamed local copy."""
+    system, path = fs.FileSystem.from_uri(uri)
+    if isinstance(system, fs.LocalFileSystem):
+        return np.load(path, mmap_mode="r")
+    with tempfile.NamedTemporaryFile() as copy:
+        with system.open_input_stream(path) as source:
+            while block := source.read(1 << 24):
+                copy.write(block)
+        copy.flush()
+        return np.load(copy.name, mmap_mode="r")

@@ -1,14 +1,17 @@
 """Remove passages that documents repeat word for word.
 
 Every run of a fixed number of words gets a Rabin-Karp hash, rolled over the
-hashes of its words.  The hashes are dealt out to buckets across the cluster,
-and in each bucket all places but a hash's first are marked.  The marked windows
-of a document then merge into the longest intervals to remove.
+hashes of its words.  A first pass counts 48 bits of these hashes across the
+cluster and writes those that come more than once as sorted arrays.  A second pass
+maps these into memory and sends on only the windows they hold, with their full
+hash and another one over differently hashed words: windows are equal if all 128
+bits are.  All places but a window's first are marked, and the marked windows of a
+document merge into the longest intervals to remove.
 
 A task first settles repeats among its own documents, so a passage that is in a
 third of them leaves a task once.  Hashes travel in packed arrays, since there
-are as many of them as words.  Windows are compared by at least 56 bits of their
-hashes and by their bucket; no texts are compared.
+are as many of them as words.  The number of buckets that they are dealt out to
+grows with the texts, so that a task's share does not.
 """
 
 from __future__ import annotations
@@ -22,32 +25,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import bucket_of, in_batches, spread, window_hashes, word_hashes
+from strata.llm.shared import bucket_of, in_batches, mapped_array, save_array, spread, window_hashes, word_hashes
+from strata.sources.workspace import run_folder
 
 WINDOW_WORDS = 20
 # Characters of text that a task hashes at once.
 BATCH_CHARS = 10_000_000
-HASH_BYTES = 7
+# Characters of all texts for each bucket of hashes.
+BUCKET_CHARS = 100_000_000
+# Bits that the first pass leaves out of a hash.
+UNCOUNTED = np.uint64(16)
 
 
-def _pack(hashes: np.ndarray, owner: np.ndarray, start: np.ndarray, ids: np.ndarray) -> dict:
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted numbers as their differences, first all low bytes, then the next ones."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8")[:, 0], dtype=np.uint64)
+
+
+def _twice(keys: np.ndarray) -> np.ndarray:
+    """The different ones among sorted keys that come more than once."""
+    return np.unique(keys[1:][keys[1:] == keys[:-1]])
+
+
+def _pack(hashes: np.ndarray, checks: np.ndarray, owner: np.ndarray, start: np.ndarray, ids: np.ndarray) -> dict:
     """Windows in order of owner (an index into ids) and start."""
     owners, counts = np.unique(owner, return_counts=True)
-    small = not len(start) or start.max() < 1 << 16
     return {
-        "hashes": np.ascontiguousarray(hashes.astype("<u8")[:, None].view(np.uint8)[:, :HASH_BYTES]).tobytes(),
-        "starts": start.astype("<u2" if small else "<u4").tobytes(),
+        "hashes": hashes.astype("<u8").tobytes(), "checks": checks.astype("<u8").tobytes(), "starts": start.astype("<u4").tobytes(),
         "ids": ids[owners].astype("<i8").tobytes(), "counts": counts.astype("<u4").tobytes(),
     }
 
 
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    packed = np.frombuffer(row["hashes"], np.uint8).reshape(-1, HASH_BYTES)
-    hashes = np.zeros((len(packed), 8), np.uint8)
-    hashes[:, :HASH_BYTES] = packed
-    starts = np.frombuffer(row["starts"], "<u2" if len(row["starts"]) == 2 * len(packed) else "<u4")
-    ids = np.repeat(np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["counts"], "<u4"))
-    return hashes.view("<u8")[:, 0], ids, starts.astype(np.int64)
+def _joined(rows: list[dict], field: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(r[field] for r in rows), kind)
+
+
+def _equal_windows(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """A number for each window, the same where both hashes are."""
+    order = np.lexsort((checks, hashes))
+    new = (np.diff(hashes[order], prepend=np.uint64(0)) != 0) | (np.diff(checks[order], prepend=np.uint64(0)) != 0)
+    out = np.zeros(len(order), np.int64)
+    out[order] = np.cumsum(new)
+    return out
 
 
 def _not_first(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -70,42 +93,81 @@ def repeated_windows(documents: DataFrame, window_words: int = WINDOW_WORDS) ->
     Returns doc_id and starts, arrays of little-endian unsigned 32-bit word
     numbers.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fields = "bucket int, hashes binary, starts binary, ids binary, counts binary, settled boolean"
-    arrow = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("hashes", "starts", "ids", "counts")), ("settled", pa.bool_())])
-
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((i, t) for b in batches for i, t in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()) if t and i is not None)
+    spark = documents.sparkSession
+    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    chars = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // BUCKET_CHARS)
+    folder = run_folder(spark, "repeated_windows")
+    fields = ("hashes", "checks", "starts", "ids", "counts")
+    blob = ", ".join(["bucket int", *(f"{c} binary" for c in fields), "settled boolean"])
+    arrow = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in fields), ("settled", pa.bool_())])
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Some documents in order of their ids, how many windows each has, and the hashes of these."""
+        rows = ((i, t) for b in batches for i, t in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()))
         for held in in_batches(rows, BATCH_CHARS, lambda r: len(r[1])):
             held.sort(key=lambda r: r[0])
-            ids = np.array([i for i, _ in held], np.int64)
             windows = [window_hashes(word_hashes(t.encode().split()), window_words) for _, t in held]
-            sizes = np.array([len(w) for w in windows])
-            hashes = spread(np.concatenate(windows))
-            del windows, held
-            owner = np.repeat(np.arange(len(ids)), sizes)
-            start = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            again = _not_first(hashes, ids[owner], start)
-            bucket = bucket_of(hashes, buckets)
-            for settled, mask in ((False, ~again), (True, again)):
-                mine = np.flatnonzero(mask)
-                mine = mine[np.argsort(bucket[mine], kind="stable")]
-                edges = np.searchsorted(bucket[mine], np.arange(buckets + 1).astype(np.uint64))
-                for b in np.flatnonzero(np.diff(edges)):
-                    at = mine[edges[b] : edges[b + 1]]
-                    row = _pack(hashes[at[:0] if settled else at], owner[at], start[at], ids) | {"bucket": int(b), "settled": settled}
+            yield held, np.array([len(w) for w in windows]), spread(np.concatenate(windows))
+
+    def by_bucket(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Where the hashes of each bucket are, in their order."""
+        bucket = bucket_of(hashes, buckets)
+        order = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1).astype(np.uint64))
+        for b in np.flatnonzero(np.diff(edges)):
+            yield int(b), order[edges[b] : edges[b + 1]]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, hashes in hashed(batches):
+            for b, at in by_bucket(hashes):
+                keys = np.sort(hashes[at] >> UNCOUNTED)
+                # Once is enough to know a key, and twice to know that it repeats.
+                keys = np.sort(np.concatenate([np.unique(keys), _twice(keys)]))
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "keys": [_pack_sorted(keys)]})
+
+    def save(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = _twice(np.sort(np.concatenate([_unpack_sorted(k) for k in rows["keys"]])))
+        save_array(keys, f"{folder}/{rows['bucket'].iloc[0]}.npy")
+        return pd.DataFrame({"repeated": [len(keys)]})
+
+    def in_saved(hashes: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(hashes), bool)
+        for b, at in by_bucket(hashes):
+            known, keys = mapped_array(f"{folder}/{b}.npy"), hashes[at] >> UNCOUNTED
+            if len(known):
+                out[at] = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+        return out
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, sizes, hashes in hashed(batches):
+            ids = np.array([i for i, _ in held], np.int64)
+            at = np.flatnonzero(in_saved(hashes))
+            begins = np.cumsum(sizes) - sizes
+            owner = np.repeat(np.arange(len(ids)), sizes)[at]
+            start, hashes = at - begins[owner], hashes[at]
+            checks = np.zeros(len(at), np.uint64)
+            owners, first = np.unique(owner, return_index=True)
+            for o, mine in zip(owners, np.split(np.arange(len(at)), first[1:])):
+                checks[mine] = window_hashes(word_hashes(held[o][1].encode().split(), seed=1), window_words)[start[mine]]
+            again = _not_first(_equal_windows(hashes, checks), ids[owner], start)
+            for settled in (False, True):
+                own = np.flatnonzero(again == settled)
+                for b, place in by_bucket(hashes[own]):
+                    w = own[place]
+                    sent = w[:0] if settled else w
+                    row = _pack(hashes[sent], checks[sent], owner[w], start[w], ids) | {"bucket": b, "settled": settled}
                     yield pa.RecordBatch.from_pylist([row], arrow)
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        open_ = rows[~rows["settled"]].to_dict("records")
-        parts = [_unpack(r) for r in open_]
-        hashes, ids, starts = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 3
-        again = _not_first(hashes, ids, starts)
-        ids, starts = [ids[again]], [starts[again]]
-        for r in rows[rows["settled"]].to_dict("records"):
-            own = np.repeat(np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["counts"], "<u4"))
-            ids.append(own)
-            starts.append(np.frombuffer(r["starts"], "<u2" if len(r["starts"]) == 2 * len(own) else "<u4"))
+        ids, starts = [], []
+        for settled in (False, True):
+            part = rows[rows["settled"] == settled].to_dict("records")
+            own = np.repeat(_joined(part, "ids", "<i8"), _joined(part, "counts", "<u4"))
+            at = _joined(part, "starts", "<u4").astype(np.int64)
+            again = np.ones(len(own), bool) if settled else _not_first(_equal_windows(_joined(part, "hashes", "<u8"), _joined(part, "checks", "<u8")), own, at)
+            ids.append(own[again])
+            starts.append(at[again])
         ids, starts = np.concatenate(ids), np.concatenate(starts).astype("<u4")
         # One packed row for each part of the documents, however many of them repeat something.
         part = bucket_of(spread(ids.view(np.uint64)), buckets)
@@ -121,8 +183,8 @@ def repeated_windows(documents: DataFrame, window_words: int = WINDOW_WORDS) ->
         owners, first = np.unique(ids[order], return_index=True)
         return pd.DataFrame({"doc_id": owners, "starts": [s.tobytes() for s in np.split(starts[order], first[1:])]})
 
-    packed = documents.select("doc_id", "text").mapInArrow(hash_windows, fields)
-    found = packed.groupBy("bucket").applyInPandas(find, "part int, ids binary, starts binary")
+    texts.mapInArrow(count, "bucket int, keys binary").groupBy("bucket").applyInPandas(save, "repeated long").agg(F.sum("repeated")).first()
+    found = texts.mapInArrow(send, blob).groupBy("bucket").applyInPandas(find, "part int, ids binary, starts binary")
     return found.groupBy("part").applyInPandas(by_document, "doc_id long, starts binary")
 
 
