@@ -1,4 +1,7 @@
 import random
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -52,6 +55,17 @@ def test_complexity_hand_worked(spark):
     assert got[texts[FULL]].mask == -1
 
 
+def test_complexity_of_many_boards_is_compiled(spark, tmp_path):
+    spark.range(40).select(F.when(F.col("id") > 0, F.xxhash64("id")).alias("mask")).write.parquet(str(tmp_path / "masks"))
+    rows = boards.with_complexity(spark.read.parquet(str(tmp_path / "masks")), "mask", "score")
+    assert all(r.score == r.plain for r in rows.withColumn("plain", boards.complexity(F.col("mask"))).collect())
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
+
+
 def test_corner_board_geometry(spark):
     t = brute.board_text(CORNER)
     r = features(spark, [t])[t]
