@@ -30,8 +30,8 @@ def round_features(rollup: DataFrame, dims: DataFrame) -> DataFrame:
         F.sum("cells").alias("tray_cells"), F.avg("difficulty_weight").alias("tray_weight"))
     m = F.col("board_mask")
     e, c = boards.edges(m), boards.corners(m)
-    f = r.join(tray, R, "left").select(
-        *R, boards.complexity(m).cast("double").alias("complexity"), boards.empty_cells(m).cast("double").alias("empty_cells"),
+    f = boards.with_complexity(r.join(tray, R, "left"), "board_mask").select(
+        *R, F.col("complexity").cast("double").alias("complexity"), boards.empty_cells(m).cast("double").alias("empty_cells"),
         e["exposed"].cast("double").alias("exposed"), c["concave"].cast("double").alias("concave"),
         F.coalesce("tray_cells", F.lit(0)).cast("double").alias("tray_cells"),
         F.coalesce("tray_weight", F.lit(1.0)).cast("double").alias("tray_weight"),

@@ -33,7 +33,7 @@ def board_masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     b = logged_boards(Telemetry(spark, data_dir))
-    return b.select("board", boards.complexity(F.col("mask")).alias("complexity"))
+    return boards.with_complexity(b, "mask").select("board", "complexity")
 
 
 def board_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +135,8 @@ def round_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
     j = sel.join(dr, search.STATE, "left")
     j = join_on_keys(j, bl, R)
     m = F.col("board_mask")
-    j, edg, cor = boards.with_regions(j, "board_mask"), boards.edges(m), boards.corners(m)
-    return j.select(*R, boards.complexity(m).alias("complexity"), "empty_regions",
+    j, edg, cor = boards.with_regions(boards.with_complexity(j, "board_mask"), "board_mask"), boards.edges(m), boards.corners(m)
+    return j.select(*R, "complexity", "empty_regions",
                     edg["exposed"].alias("exposed"), cor["concave"].alias("concave"), "solvable",
                     "death_rate", F.col("best_lines").cast("int"))
 
