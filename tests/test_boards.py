@@ -235,3 +235,21 @@ def test_search_matches_brute_force(spark, dims, shapes):
         pls = [brute.piece_placements(shapes[p]) for p in tray]
         assert solv[k] == int(brute.solvable(m, pls))
         assert dr[k] == brute.death_rate(m, pls)
+
+
+def test_reachable_clears_need_no_played_boards(spark, dims, monkeypatch):
+    monkeypatch.delattr(search, "with_cleared")
+    # Row 0 lacks five cells, and the rest is a checker where no piece of two cells fits.
+    m = (CHECKER & ~0xFFFF) | 0b11100000
+    st = search.search_states(rounds_frame(spark, [(m, [1, 1, 5]), (m, [1, 1, 1]), (FULL, [1, 1, 1])]), dims)
+    got = {(r.board_mask, *r.tray_key): r.reachable for r in search.clear_reachable(st).collect()}
+    assert got == {(brute.to_signed(m), 1, 1, 5): True, (brute.to_signed(m), 1, 1, 1): False, (-1, 1, 1, 1): False}
+
+
+def test_second_placements_are_counted_where_room_is_left(spark, dims):
+    st = search.search_states(rounds_frame(spark, [(EMPTY, [1, 5, 11])]), dims)
+    firsts = search.first_placements(search.with_pieces(st.rows, st.dims)).withColumn("ways", F.lit(1).cast("long"))
+    steps = search._second_steps(firsts, st.beyond)
+    # One row for each order of the other two pieces, instead of one for each placement.
+    assert steps.count() == 2 * firsts.count()
+    assert steps.agg(F.sum("placed"), F.sum("lost")).first()[1] == 0
