@@ -231,3 +231,8 @@ def test_stream_game_end_counts_equal_batch(spark, data_root):
                                           F.sum(F.coalesce(F.col("p")["score"].try_cast("bigint"), F.lit(0))).alias("score"))
     cols = ["window_start", "game_mode", "games", "score"]
     assert sorted(tuple(r) for r in out.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_staged_tables_are_written_small(spark, tmp_path):
+    sinks.stage_table(spark.range(3), str(tmp_path / "staged"))
+    assert list((tmp_path / "staged").glob("*.zstd.parquet"))
