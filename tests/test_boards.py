@@ -55,6 +55,22 @@ def test_complexity_hand_worked(spark):
     assert got[texts[FULL]].mask == -1
 
 
+def test_board_text_is_searched_only_once(spark, capsys):
+    row = lambda *cells: "[" + ",".join(cells) + "]"
+    empty, spaced = row(*["-1"] * 8), row(*[" -12 "] * 8)
+    texts = {
+        row(*[empty] * 8): (0, True), row(*[spaced] * 8): (0, True), row(*[empty] * 7, row(*["-1"] * 7, "3")): (-(1 << 63), False),
+        row(row("-0", *["-1"] * 7), *[empty] * 7): (1, False), row(row(" 5", *["-1"] * 7), *[empty] * 7): (1, False),
+        row(row("-1.5", *["-1"] * 7), *[empty] * 7): (None, True), row(*[empty] * 7): (None, False), "[]": (None, False), None: (None, False),
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "board string")
+    df = df.select("board", boards.board_mask(F.col("board")).alias("mask"), boards.board_is_empty(F.col("board")).alias("is_empty"))
+    assert {r.board: (r.mask, r.is_empty) for r in df.collect()} == texts
+    capsys.readouterr()
+    df.select("mask").explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 2
+
+
 def test_complexity_of_many_boards_is_compiled(spark, tmp_path):
     spark.range(40).select(F.when(F.col("id") > 0, F.xxhash64("id")).alias("mask")).write.parquet(str(tmp_path / "masks"))
     rows = boards.with_complexity(spark.read.parquet(str(tmp_path / "masks")), "mask", "score")
