@@ -6,6 +6,7 @@ import re
 import pytest
 
 from strata.plans import ad_jobs, board_jobs, telemetry_jobs
+from strata.plans.context import Telemetry
 
 JOBS = {
     "move_fact": telemetry_jobs.move_fact,
@@ -79,3 +80,9 @@ def test_staged_log_is_not_shuffled_again(spark, data_root, tmp_path):
     for df in (moves.move_fact(t.sequence), rounds.round_rollup(t.round_sequence)):
         keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_of(df))
         assert not [k for k in keys if "piece_id" not in k]
+
+
+def test_round_table_writes_only_what_it_reads(spark, data_root):
+    written = Telemetry(spark, f"{data_root}/sf0.001").written_rollup.columns
+    assert {"slot_order", "board_mask"} <= set(written)
+    assert not {"board_before", "tray_text", "positions", "rule_score"} & set(written)
