@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from strata.plans import ad_jobs, board_jobs, telemetry_jobs
+from strata.plans import ad_jobs, board_jobs, report_jobs, telemetry_jobs
 from strata.plans.context import Telemetry
 
 JOBS = {
@@ -86,3 +86,8 @@ def test_round_table_writes_only_what_it_reads(spark, data_root):
     written = Telemetry(spark, f"{data_root}/sf0.001").written_rollup.columns
     assert {"slot_order", "board_mask"} <= set(written)
     assert not {"board_before", "tray_text", "positions", "rule_score"} & set(written)
+
+
+def test_game_reports_do_not_read_the_log_again(spark, data_root):
+    report = report_jobs.experiment_arm_outcomes(spark, f"{data_root}/sf0.001")
+    assert not [f for f in report.inputFiles() if "game_events.parquet" in f]
