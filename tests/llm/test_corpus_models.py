@@ -71,6 +71,14 @@ def test_language_model_matches_its_definition(spark, tables, order):
         assert {(r.doc_id, r.held_out, r.score) for r in scores} == {(r.doc_id, not r.trains, r.score) for r in found}
 
 
+def test_language_model_takes_few_bytes_for_each_word(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [(" ".join(f"w{rng.randrange(3000)}" for _ in range(2000)),) for _ in range(100)]
+    model = language_model.train(spark.createDataFrame(texts, "text string"), f"file://{tmp_path}")
+    assert model["tokens"] == 200_100 and model["runs3_0"] > 100_000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.npy")) < 20 * model["tokens"]
+
+
 @pytest.mark.parametrize("sources", [
     {"a": (50, 0.7), "b": (9, 0.31), None: (20, 0.1), "d": (1, 0.5), "e": (33, 1.1)},
     {"hot": (2600, 2600**0.7), **{f"s{i}": (274, 274**0.7) for i in range(19)}},
