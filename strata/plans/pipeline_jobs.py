telemetry_restatement: write the day's games once for all tables

Symptom: telemetry_restatement looked for the day's games among all staged events again for each table, and searched boards and summed game events twice.
Evidence: 12.7 million rows were read for 0.75 million events; the plans had 45 exchanges and 23 generators.
Fix: The day's games are written once after they are found. The rounds with their board search, and each game's event totals, are written once for the tables made of them; daily_telemetry_run shares this step.
Effect: at 1 GB of input CPU 1891 -> 1629 s, shuffle 6.28 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 11.81 -> 3.94 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 5723 -> 5038 s, shuffle 37.86 -> 37.75 GB, spill 0.00 -> 0.00 GB, read 68.15 -> 22.24 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1743 -> 1676 s, shuffle 6.19 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 11.79 -> 3.89 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -153,8 +153,9 @@ def _write_day_tables(t: Telemetry, base: str, day: str, stage: str, whole_day:
     """Write move, revive, deal, game detail, round and game tables of the run's
     input into the partition of ``day``, whatever the times of its rows, and there
     into one partition for each player shard.  A run of the whole day leaves nothing
-    of what the day held; others replace the shards that they have rows of.  The
-    round measures are staged in ``stage``, by game, for the search and both tables.
+    of what the day held; others replace the shards that they have rows of.  What
+    several tables are made of is worked out once and staged in ``stage``: the round
+    measures, the rounds with their board search, and the totals of each game's events.
     With a folder for markers, a table that an earlier run completed is kept, so a
     rerun resumes after the last completed one.  Returns the tables."""
     out: dict[str, DataFrame] = {}
@@ -164,6 +165,10 @@ def _write_day_tables(t: Telemetry, base: str, day: str, stage: str, whole_day:
     if not (done["round_fact"] and done["game_fact"]):
         t.rollup = t.written_rollup = sinks.stage_bucketed(t.rollup, f"{stage}/{uuid.uuid4().hex}", GK)
     rounds_ = telemetry_jobs.round_fact_frame(t)
+    if not (done["round_fact"] or done["game_fact"]):
+        rounds_ = sinks.stage_table(rounds_, f"{stage}/{uuid.uuid4().hex}")
+    if not (done["game_detail"] or done["game_fact"]):
+        t.game_events = sinks.stage_bucketed(t.game_events, f"{stage}/{uuid.uuid4().hex}", GK)
     tables = {
         "move_fact": moved, "revive_rounds": t.revives, "deal_rounds": t.deals, "game_detail": games.game_detail(t.game_events).drop("_g", "_m"),
         "round_fact": rounds_.drop(*telemetry_jobs.ROUND_INTERNALS), "game_fact": telemetry_jobs.game_fact_frame(t, rounds_),
@@ -224,10 +229,11 @@ def telemetry_restatement(spark: SparkSession, data_dir: str, run_day: str | Non
     part = raw.where((F.col("dt") >= d) & (F.col("dt") <= run_day))
     run = f"{base}/restated/{d}/{uuid.uuid4().hex}"
     staged = sinks.stage_bucketed(moves.keyed_log(part), f"{run}/events", GK)
-    # Only the day's games go on to the moves, rounds and searches.
+    # Only the day's games go on to the moves, rounds and searches.  They are written,
+    # so that no table looks for them again among the other days' events.
     first = staged.groupBy(*GK).agg(F.min("event_timestamp").alias("_first"))
     own = first.where(utc_date_of_ms(F.col("_first")) == F.to_date(F.lit(d)))
-    t = Telemetry(spark, data_dir, raw=staged.join(own, GK, "left_semi"))
+    t = Telemetry(spark, data_dir, raw=sinks.stage_bucketed(staged.join(own, GK, "left_semi"), f"{run}/games", GK))
     tables = _write_day_tables(t, f"{base}/tables", d, f"{run}/rounds")
     rows = [(name, _dt.date.fromisoformat(d), tables[name].count()) for name in ("move_fact", "round_fact", "game_fact")]
     return spark.createDataFrame(rows, "table_name string, day date, rows bigint")

@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from strata.plans import ad_jobs, board_jobs, report_jobs, telemetry_jobs
+from strata.plans import ad_jobs, board_jobs, pipeline_jobs, report_jobs, telemetry_jobs
 from strata.plans.context import Telemetry
+from strata.sources.tables import read_table
 
 JOBS = {
     "move_fact": telemetry_jobs.move_fact,
@@ -91,3 +92,24 @@ def test_round_table_writes_only_what_it_reads(spark, data_root):
 def test_game_reports_do_not_read_the_log_again(spark, data_root):
     report = report_jobs.experiment_arm_outcomes(spark, f"{data_root}/sf0.001")
     assert not [f for f in report.inputFiles() if "game_events.parquet" in f]
+
+
+def test_restatement_works_out_shared_rows_once(spark, data_root, tmp_path, monkeypatch):
+    d, day = f"{data_root}/sf0.001", {"run_day": "2025-06-05", "lag": 1}
+    want = pipeline_jobs.telemetry_restatement(spark, d, **day).collect()
+    assert all(r.rows for r in want)
+    # Made up for the test: every event comes twice, and some players log one without a game or payload.
+    events = read_table(spark, d, "game_events")
+    odd = events.limit(5).selectExpr("* EXCEPT (uuid, event_name, properties, game_id, game_type, round_id)", "concat('odd-', uuid) AS uuid",
+                                     "'unknown' AS event_name", *[f"CAST(NULL AS STRING) AS {c}" for c in ("properties", "game_id", "game_type", "round_id")])
+    events.union(events).unionByName(odd).write.parquet(f"{tmp_path}/game_events.parquet")
+    for name in ("pieces", "player_flags", "player_arms"):
+        read_table(spark, d, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    inputs, written, write_tables, write_day = [], {}, pipeline_jobs._write_day_tables, pipeline_jobs.sinks.overwrite_day
+    monkeypatch.setattr(pipeline_jobs, "_write_day_tables", lambda t, *args: inputs.append(t.raw) or write_tables(t, *args))
+    monkeypatch.setattr(pipeline_jobs.sinks, "overwrite_day", lambda df, path, *args: written.update({path.split("/")[-1]: df}) or write_day(df, path, *args))
+    assert pipeline_jobs.telemetry_restatement(spark, str(tmp_path), **day).collect() == want
+    # The day's games are looked for once, and neither payloads nor boards are read again for these tables.
+    assert "Join" not in plan_of(inputs[0])
+    for name in ("game_detail", "round_fact", "game_fact"):
+        assert "Generate" not in plan_of(written[name])
