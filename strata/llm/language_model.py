@@ -303,9 +303,11 @@ def _search(runs: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndar
         middle = (low + high) >> 1
         less = runs[middle] & mask < wanted
         low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-        done = low == high
-        out[at[done]] = low[done]
-        at, low, high, wanted = (x[~done] for x in (at, low, high, wanted))
+        out[at] = low
+        left = np.flatnonzero(low < high)
+        # Long searches end late: until then nothing has to be copied.
+        if len(left) < len(at):
+            at, low, high, wanted = (x[left] for x in (at, low, high, wanted))
     return out
 
 

@@ -4,6 +4,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,20 @@ def test_language_model_matches_its_definition(spark, tables, order):
         assert {(r.doc_id, r.held_out, r.score) for r in scores} == {(r.doc_id, not r.trains, r.score) for r in found}
 
 
+def test_runs_are_found_within_their_range():
+    rng = np.random.default_rng(5)
+    runs = np.sort(rng.integers(0, 300, 1000).astype(np.uint64))
+    low, high = np.sort(rng.integers(0, 1001, (2, 5000)), axis=0)
+    high[:50] = low[:50]
+    wanted = rng.integers(0, 310, 5000).astype(np.uint64)
+    want = [a + np.searchsorted(runs[a:b], w) for a, b, w in zip(low, high, wanted)]
+    # The bits outside the mask belong to the next run and do not count.
+    found = language_model._search(runs | np.uint64(1 << 40), low, high, wanted, np.uint64((1 << 40) - 1))
+    assert found.tolist() == want
+    none = np.zeros(0, np.int64)
+    assert len(language_model._search(runs, none, none, wanted[:0], np.uint64(1023))) == 0
+
+
 def test_language_model_takes_few_bytes_for_each_word(spark, tmp_path):
     rng = random.Random(5)
     texts = [(" ".join(f"w{rng.randrange(3000)}" for _ in range(2000)),) for _ in range(100)]
