@@ -218,6 +218,17 @@ def test_stream_funnel_equals_batch(spark, data_root):
     assert rows(out) == rows(batch)
 
 
+def test_first_rows_of_an_hour_keep_only_what_is_counted(spark):
+    rows = [("2025-06-02 10:20:00", 2, 0, "r", 0, "late"), ("2025-06-02 10:10:00", 3, 1, "r", 0, "second"), ("2025-06-02 10:10:00", 3, 0, "r", 0, None),
+            ("2025-06-02 10:30:00", 4, 0, "r", None, "no index"), ("2025-06-02 11:00:00", 1, 0, "r", 0, "next hour"), ("2025-06-02 10:00:00", 5, 0, None, 0, "no id")]
+    bids = spark.createDataFrame(rows * 2, "ts string, event_id long, position int, rid string, idx int, crid string").selectExpr(
+        "* EXCEPT (ts)", "CAST(ts AS TIMESTAMP) AS ts", "'2025-06-02' AS dt", "'12' AS hour")
+    first = streams.earliest_in_hour(bids, ["rid", "idx"], ["ts", "event_id", "position"])
+    assert first.columns == ["ts", "rid", "idx", "crid"]
+    got = {(r.hour, r.rid, r.idx, r.crid) for r in first.withColumn("hour", F.hour("ts")).collect()}
+    assert first.count() == 4 and got == {(10, "r", 0, None), (10, "r", None, "no index"), (11, "r", 0, "next hour"), (10, None, 0, "no id")}
+
+
 def test_stream_game_end_counts_equal_batch(spark, data_root):
     from strata import config
     from strata.operators import events as ev_ops
